@@ -1,0 +1,92 @@
+"""A live list of bans for flooding addresses."""
+
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from footfall.functions.clock import MINUTE, floor_to
+from footfall.functions.fields import first_ip
+from footfall.operators.lines import where_found
+from footfall.operators.ranking import total_by
+from footfall.streaming.job import SLOT_SECONDS, FeedJob
+
+
+class FloodBans(FeedJob):
+    """Bans an address at the end of any 10 seconds in which it sends ``threshold`` messages.
+
+    A ban lasts ``ban_seconds``. Floods during a ban neither extend it nor start another, so each
+    ban depends on the one before. A micro-batch therefore keeps the bans begun before its earliest
+    slot and works out the later ones again; on a live feed that is the last few minutes.
+    """
+
+    grain_seconds = 10
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        slot_seconds: int = SLOT_SECONDS,
+        threshold: int = 10,
+        ban_seconds: int = 5 * MINUTE,
+    ):
+        super().__init__(spark, folder, slot_seconds)
+        if ban_seconds <= 0 or ban_seconds % self.grain_seconds:
+            raise ValueError(f"ban_seconds must be a positive multiple of {self.grain_seconds}")
+        self._threshold = threshold
+        self._ban_seconds = ban_seconds
+        self._bans = self.table(
+            "bans", "ip string, banned_at timestamp, trigger_num bigint, blocked_num bigint"
+        )
+
+    def settings(self) -> dict[str, Any]:
+        return super().settings() | {"threshold": self._threshold, "ban_seconds": self._ban_seconds}
+
+    def process(self, batch: DataFrame, epoch: int) -> None:
+        if epoch <= self._bans.last_change():
+            return
+        messages = self.first_deliveries(where_found(batch, ip=first_ip("line")), epoch, "ip")
+        tick = floor_to(F.unix_seconds("arrived_at"), self.grain_seconds).alias("tick")
+        counts = messages.groupBy("ip", tick).agg(F.count("*").alias("num"))
+        journal, slots = self.record("counts", counts, epoch, F.timestamp_seconds("tick"))
+        if not slots:
+            return
+        since = self.slots_around(slots[:1], before=self._ban_seconds)[0]
+        open_slots = self.slots_since(self._bans, since)
+
+        def revised() -> DataFrame:
+            ticks = total_by(journal.read(self.slots_since(journal, since)), "ip", "tick")
+            stored = self._bans.read(open_slots)
+            stored = stored.selectExpr("ip", "unix_seconds(banned_at) AS start", "trigger_num")
+            settled = stored.where(F.col("start") <= slots[0])
+            floods = ticks.where((F.col("tick") >= slots[0]) & (F.col("num") >= self._threshold))
+            floods = floods.select("ip", F.col("tick") + self.grain_seconds, "num")
+            return self.slotted(self._count_blocked(self._impose(settled.union(floods)), ticks), "banned_at")
+
+        self._bans.change(epoch, revised, covering=open_slots)
+
+    def result(self) -> DataFrame:
+        """Every ban once, running ones included, with the messages that it would have blocked."""
+        return self._bans.read().drop("slot")
+
+    def _impose(self, proposals: DataFrame) -> DataFrame:
+        """Keep each ``(ip, start, trigger_num)`` whose flood lies outside the last ban kept.
+
+        An address has at most one proposal per 10 seconds under revision, whatever it sends.
+        """
+        lists = proposals.groupBy("ip").agg(
+            F.sort_array(F.collect_list(F.struct("start", "trigger_num"))).alias("proposals")
+        )
+        return lists.selectExpr(
+            "ip",
+            f"""inline(aggregate(proposals, slice(proposals, 1, 1), (bans, next) ->
+                    IF(next.start > element_at(bans, -1).start + {self._ban_seconds},
+                       concat(bans, array(next)), bans)))""",
+        )
+
+    def _count_blocked(self, bans: DataFrame, ticks: DataFrame) -> DataFrame:
+        covered = F.expr(f"explode(sequence(start, start + {self._ban_seconds - 1}, {self.grain_seconds}))")
+        blocked = bans.withColumn("tick", covered).join(ticks, ["ip", "tick"], "left")
+        return blocked.groupBy("ip", F.timestamp_seconds("start").alias("banned_at"), "trigger_num").agg(
+            F.expr("coalesce(sum(num), 0) AS blocked_num")
+        )
