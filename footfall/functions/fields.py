@@ -5,14 +5,13 @@ without one. ``site`` is the site's URL prefix with its final slash, like ``http
 """
 
 import re
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A dotted address (no boundary or octet check), an absolute URL that white space follows, and the
-# board id in a query string.
-IP_PATTERN = r"(?:[0-9]{1,3}\.){3}[0-9]{1,3}"
+# board id in a query string. The possessive quantifiers only spare backtracking that cannot help.
+IP_PATTERN = r"[0-9]{1,3}+\.[0-9]{1,3}+\.[0-9]{1,3}+\.[0-9]{1,3}"
 URL_PATTERN = r"https?://\S*+(?=\s)"
 BOARD_ID_PATTERN = r"fid=([0-9]+)"
 
@@ -37,11 +36,11 @@ def first_ip(line: Column | str) -> Column:
     return first_match(line, IP_PATTERN)
 
 
-def ip_number(ip: Column | str) -> Column:
-    """``a<<24 | b<<16 | c<<8 | d`` for the address ``a.b.c.d``; octets above 255 are not refused."""
-    octets = F.split(ip, r"\.")
-    shifted = [F.shiftleft(octets[place].cast("long"), 24 - 8 * place) for place in range(4)]
-    return reduce(lambda number, octet: number.bitwiseOR(octet), shifted)
+def ip_number(column: str) -> Column:
+    """``a<<24 | b<<16 | c<<8 | d`` for the address ``a.b.c.d``; octets may exceed 255."""
+    octets = [f"substring_index(substring_index({column}, '.', {n}), '.', -1)" for n in (1, 2, 3, 4)]
+    shifted = [f"shiftleft(bigint({octet}), {24 - 8 * place})" for place, octet in enumerate(octets)]
+    return F.expr(" | ".join(shifted))
 
 
 def first_url(line: Column | str) -> Column:

@@ -30,6 +30,12 @@ def classify(lines: DataFrame, rules: Sequence[Rule], name: str = "label") -> Da
     return lines.withColumn(name, first_label("line", rules))
 
 
+def filter_lines(rows: DataFrame, drop_empty: bool = False, required: Sequence[str] = ()) -> DataFrame:
+    """Drop rows of :func:`with_fields` that lack a ``required`` field or stand for empty lines."""
+    rows = rows.where("NOT is_empty") if drop_empty else rows
+    return rows.dropna(subset=list(required)) if required else rows
+
+
 def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns that a filter or join will test, evaluating each once per row.
 
@@ -47,4 +53,4 @@ def where_found(rows: DataFrame, **columns: Column) -> DataFrame:
 
 def lines_per_ip(lines: DataFrame) -> DataFrame:
     """``(ip, num)``; lines without an address are counted under null."""
-    return lines.groupBy(fields.first_ip("line").alias("ip")).agg(F.count("*").alias("num"))
+    return lines.select(fields.first_ip("line").alias("ip")).groupBy("ip").agg(F.count("*").alias("num"))

@@ -64,4 +64,5 @@ def group_summary(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
 
 def with_group_summary(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
     """Add ``aggregates`` over each non-null ``key``, without a window's one task per key."""
-    return rows.join(group_summary(rows, key, *aggregates), key)
+    summary = group_summary(rows, key, *aggregates)
+    return rows.join(summary, key).select(*rows.columns, *summary.columns[1:])

@@ -1,25 +1,34 @@
-"""Pairs of rows, for results that are pairs by definition."""
+"""Pairs of rows, for results that are pairs by definition.
+
+Members are hashed into tiles of about ``tile_size``, and the join key is a pair of tiles. The pairs
+of a large group are thus made by many tasks, each with a bounded share.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.lookup import group_summary
 
+TILE_SIZE = 500
 
-def pairs_within(rows: DataFrame, group: str, member: str, tile_size: int = 500) -> DataFrame:
-    """``(group, a, b)`` with ``a < b`` for every two members of a group. ``rows`` is read twice.
 
-    A group is hashed into tiles of about ``tile_size`` members, and the join key is a pair of
-    tiles. The pairs of a large group are thus made by many tasks, each with a bounded share.
-    """
+def pairs_within(rows: DataFrame, group: str, member: str, tile_size: int = TILE_SIZE) -> DataFrame:
+    """``(group, a, b)`` with ``a < b`` for every two members of a group. ``rows`` is read twice."""
     sizes = group_summary(rows, group, F.count("*").alias("members")).where("members > 1")
-    tiled = rows.join(sizes, group).selectExpr("*", f"ceil(members / {tile_size}) AS tiles")
+    return _by_tiles(rows.join(sizes, group), [group], member, tile_size)
+
+
+def pairs_among(rows: DataFrame, member: str, members: int, tile_size: int = TILE_SIZE) -> DataFrame:
+    """``(a, b)`` with ``a < b`` for every two of the rows, of which there are ``members``."""
+    return _by_tiles(rows.withColumn("members", F.lit(max(members, 1))), [], member, tile_size)
+
+
+def _by_tiles(rows: DataFrame, keys: Sequence[str], member: str, tile_size: int) -> DataFrame:
+    tiled = rows.selectExpr("*", f"ceil(members / {tile_size}) AS tiles")
     tiled = tiled.selectExpr("*", f"pmod(xxhash64({member}), tiles) AS tile")
-    left = tiled.selectExpr(
-        group, "tile AS low", "explode(sequence(tile, tiles - 1)) AS high", f"{member} AS one"
-    )
-    right = tiled.selectExpr(
-        group, "explode(sequence(0L, tile)) AS low", "tile AS high", f"{member} AS other"
-    )
-    paired = left.join(right, [group, "low", "high"]).where("low < high OR one < other")
-    return paired.selectExpr(group, "least(one, other) AS a", "greatest(one, other) AS b")
+    left = tiled.selectExpr(*keys, "tile AS low", "explode(sequence(tile, tiles - 1)) AS high", f"{member} AS one")
+    right = tiled.selectExpr(*keys, "explode(sequence(0L, tile)) AS low", "tile AS high", f"{member} AS other")
+    paired = left.join(right, [*keys, "low", "high"]).where("low < high OR one < other")
+    return paired.selectExpr(*keys, "least(one, other) AS a", "greatest(one, other) AS b")

@@ -7,15 +7,15 @@ from footfall.functions.fields import IP_PATTERN, ip_number
 from footfall.operators.lines import with_computed
 from footfall.operators.lookup import Lookup
 from footfall.operators.ordering import with_previous
-from footfall.storage.scratch import pin
+from footfall.storage.scratch import pin_and_measure
 
 LAST_ADDRESS = 2**32 - 1
 RANGE_COLUMNS = ["start_num", "end_num", "location"]
 
-# Octets run up to 999, so an address number takes up to 34 bits.
-_ADDRESS_BITS = 34
-_PADDING = "".join(map(chr, range(0x21)))
+# Blocks of addresses have 2^bits members: the two sizes of the index, and the step from one size
+# to the next in the overlap check.
 _NARROW_BITS, _WIDE_BITS = 8, 16
+_STEP_BITS = 3
 
 
 def judge_range_lines(lines: DataFrame) -> DataFrame:
@@ -25,9 +25,10 @@ def judge_range_lines(lines: DataFrame) -> DataFrame:
     an address with any earlier line that is neither malformed nor inverted, so the ``ok`` ranges
     are disjoint whatever the order of the file.
     """
-    parsed = pin(_parse(lines))
-    overlapping = _overlapping_lines(parsed.where("start_num <= end_num"))
-    judged = parsed.join(overlapping.withColumn("overlaps", F.lit(True)), "line_no", "left")
+    parsed, seen = pin_and_measure(_parse(lines), widest=F.expr("max(end_num - start_num + 1)"))
+    overlapping = _overlapping(parsed.where("start_num <= end_num"), seen["widest"] or 1)
+    flagged = parsed.selectExpr("*", "false AS flag").union(overlapping.selectExpr("*", "true"))
+    judged = flagged.groupBy(*parsed.columns).agg(F.expr("bool_or(flag) AS `overlaps`"))
     status = F.expr(
         """CASE WHEN start_num IS NULL THEN 'malformed'
                 WHEN start_num > end_num THEN 'inverted'
@@ -43,56 +44,58 @@ def usable_ranges(judged: DataFrame) -> DataFrame:
 
 
 def _parse(lines: DataFrame) -> DataFrame:
-    padding = F.lit(_PADDING)
-    cut = with_computed(lines, fields=F.split(F.trim("line", padding), "\t"))
-    first, last, location = (F.trim(F.get("fields", place), padding) for place in range(3))
-    cut = with_computed(cut, first=first, last=last, place=location)
-    address = rf"^{IP_PATTERN}\z"
-    sound = F.col("first").rlike(address) & F.col("last").rlike(address) & F.isnotnull("place")
-    return cut.withColumn("sound", sound).select(
-        "line_no",
-        "line",
-        F.when(F.col("sound"), ip_number("first")).alias("start_num"),
-        F.when(F.col("sound"), ip_number("last")).alias("end_num"),
-        F.when(F.col("sound"), F.col("place")).alias("location"),
+    def trimmed(text: str) -> str:
+        return rf"regexp_replace({text}, r'^[\x00- ]+|[\x00- ]+\z', '')"
+
+    cut = with_computed(lines, fields=F.expr(rf"split({trimmed('line')}, '\t')"))
+    low, high, place = (F.expr(trimmed(f"get(fields, {n})")) for n in range(3))
+    address = rf"r'^{IP_PATTERN}\z'"
+    checked = with_computed(cut, low=low, high=high, place=place).selectExpr(
+        "*", f"low RLIKE {address} AND high RLIKE {address} AND place IS NOT NULL AS sound"
+    )
+    values = {"start_num": ip_number("low"), "end_num": ip_number("high"), "location": F.col("place")}
+    return checked.select(
+        "line_no", "line", *(F.when(F.col("sound"), value).alias(name) for name, value in values.items())
     )
 
 
-def _overlapping_lines(ranges: DataFrame) -> DataFrame:
-    """The ``line_no`` of every range that overlaps an earlier one, without pairing ranges up.
+def _overlapping(ranges: DataFrame, widest: int) -> DataFrame:
+    """Every range that overlaps an earlier one, at least once, found without pairing ranges up.
 
-    Two ranges overlap exactly if one holds the other's start. Each range marks the aligned
-    power-of-two blocks that it is made of (its CIDR blocks) and the blocks that its start lies in.
+    Two ranges overlap exactly if one holds the other's start. Each range marks the aligned blocks
+    that it is made of, as in CIDR notation, and the blocks of every size that its start lies in.
     Overlapping ranges then leave opposite marks on some block, and the earliest line per block and
     kind of mark settles it. That is a plain aggregation, however many ranges pile up.
     """
-    levels = ranges.selectExpr("*", f"explode(sequence(0, {_ADDRESS_BITS})) AS level").selectExpr(
-        "line_no",
-        "level",
-        "shiftright(start_num, level) AS home",
-        "shiftright(start_num - 1, level) + 1 AS first_inside",
-        "shiftright(end_num + 1, level) - 1 AS last_inside",
+    sizes = ranges.selectExpr(
+        "*", f"explode(sequence(0, {abs(widest).bit_length() - 1}, {_STEP_BITS})) AS bits"
+    ).selectExpr(
+        "*",
+        "shiftright(start_num, bits) AS home",
+        "shiftright(start_num - 1, bits) + 1 AS first_inside",
+        "shiftright(end_num + 1, bits) - 1 AS last_inside",
     )
-    marks = levels.selectExpr(
-        "line_no",
-        "level",
-        """stack(3,
-            false, home,
-            true, IF(first_inside <= last_inside AND first_inside % 2 = 1, first_inside, NULL),
-            true, IF(first_inside <= last_inside AND last_inside % 2 = 0, last_inside, NULL)
-        ) AS (covers, place)""",
+    # Only the blocks at either end are marked; larger ones cover those in between.
+    siblings = 2**_STEP_BITS - 1
+    runs = sizes.selectExpr(
+        "*",
+        f"""stack(3,
+            false, home, home,
+            true, first_inside, least(last_inside, (first_inside - 1) | {siblings}),
+            true, greatest(first_inside, (last_inside + 1) & ~{siblings}), last_inside
+        ) AS (covers, low, high)""",
     )
-    marks = marks.where("place IS NOT NULL").selectExpr(
-        "line_no", "covers", "place * 64 + level AS block"
+    marks = runs.where("low <= high").selectExpr(
+        *ranges.columns, "covers", "explode(sequence(low * 64 + bits, high * 64 + bits, 64)) AS block"
     )
-    earliest = marks.groupBy("block").agg(
+    earliest = marks.groupBy(F.col("block").alias("contested")).agg(
         F.expr("min(IF(covers, line_no, NULL)) AS first_cover"),
         F.expr("min(IF(covers, NULL, line_no)) AS first_start"),
-        F.max("line_no").alias("last_line"),
+        F.expr("max(line_no) AS last_line"),
     )
-    contested = earliest.dropna().where("least(first_cover, first_start) < last_line")
-    beaten = marks.join(contested, "block").where("IF(covers, first_start, first_cover) < line_no")
-    return beaten.select("line_no").distinct()
+    contested = Lookup(earliest.dropna().where("least(first_cover, first_start) < last_line"))
+    beaten = F.expr("block = contested AND IF(covers, first_start, first_cover) < line_no")
+    return contested.join(marks, beaten, "left_semi").select(ranges.columns)
 
 
 def gaps_between(ranges: DataFrame) -> DataFrame:

@@ -28,14 +28,14 @@ REQUEST_FIELDS_SCHEMA = (
     "status bigint, bytes_sent bigint, bytes_received bigint, millis bigint"
 )
 
+# The pattern fixes the shape, and the cast refuses dates and times that do not exist.
 _EPOCH_SECOND = r"""
-    CASE WHEN left(line, 20) RLIKE r'^(?!0000)\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d '
-    THEN unix_date(try_cast(left(line, 10) AS date)) * 86400L
-        + int(substr(line, 12, 2)) * 3600 + int(substr(line, 15, 2)) * 60 + int(substr(line, 18, 2))
+    CASE WHEN left(line, 20) RLIKE r'^(?!0000)\d\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d '
+    THEN bigint(try_cast(left(line, 19) AS timestamp_ntz) - TIMESTAMP_NTZ '1970-01-01 00:00:00')
     END"""
 _THREAD_ID = r"""
-    CASE WHEN startswith(path, '/thread-')
-    THEN bigint(nullif(regexp_extract(path, r'^/thread-(\d{1,18})-\d+-\d+\.html\z', 1), ''))
+    CASE WHEN startswith(path, '/thread-') AND path RLIKE r'^/thread-\d{1,18}-\d+-\d+\.html\z'
+    THEN bigint(substring_index(substring_index(path, '-', 2), '-', -1))
     END"""
 
 

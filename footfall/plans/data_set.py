@@ -6,7 +6,7 @@ from footfall.functions.clock import HOUR
 from footfall.operators.boards import BoardIndex, index_board_lines
 from footfall.operators.ranges import RangeIndex, judge_range_lines, usable_ranges
 from footfall.operators.requests import parse_requests
-from footfall.sources.feeds import RecordedFeed
+from footfall.sources.feeds import RECORDED, Subscription
 from footfall.sources.files import write_log_files, write_numbered_lines
 from footfall.sources.tables import read_table
 from footfall.storage.scratch import scratch_folder
@@ -38,7 +38,7 @@ class DataSet:
 
     def feed(self, topics: str | None = None) -> DataFrame:
         """The recorded live feed as a stream."""
-        return RecordedFeed(self._folder, topics).read(self._spark)
+        return Subscription(RECORDED + self._folder, topics).read(self._spark)
 
     def ranges(self) -> DataFrame:
         """The usable address ranges."""

@@ -24,10 +24,14 @@ _MEASURES = {"num": "bigint", "rate": "double"}
 
 
 class Layout(Enum):
-    """How a report is stored: with its typed columns, or as two columns of text."""
+    """How a report is stored: with its typed columns, or as two columns of text.
+
+    Short strings differ from strings only in giving rates with the digits of a 32-bit float.
+    """
 
     TYPED = "typed"
     STRINGS = "strings"
+    SHORT_STRINGS = "short-strings"
 
 
 @dataclass(frozen=True)
@@ -67,7 +71,8 @@ class Report:
         """The projection from the finished report to ``layout``."""
         if layout is Layout.TYPED:
             return [F.col(name) for name in self.columns]
-        return [F.expr(sql).alias(name) for name, sql in self.strings.items()]
+        shortened = {"rate": "string(float(rate))"} if layout is Layout.SHORT_STRINGS else {}
+        return [F.expr(shortened.get(name, sql)).alias(name) for name, sql in self.strings.items()]
 
     def as_items(self, stored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """Rows of the text layout as ``(collection, item, num, rate)``, a shape all reports share."""

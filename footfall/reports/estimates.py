@@ -10,7 +10,7 @@ from footfall.functions.fields import first_board_id, first_ip, first_url
 from footfall.operators.boards import BoardIndex
 from footfall.operators.lines import where_found
 from footfall.operators.lookup import row_bytes, sized
-from footfall.operators.pairs import pairs_within
+from footfall.operators.pairs import pairs_among
 from footfall.operators.requests import from_known_clients
 from footfall.reports.quality import LATENCY_PERCENTS
 from footfall.storage.scratch import pin_and_measure
@@ -61,10 +61,11 @@ def heavy_urls(lines: DataFrame, min_share: float = 0.005, error: float = 0.001)
     groups = urls.groupBy((F.spark_partition_id() % _MERGE_GROUPS).alias("part")).agg(
         F.expr(f"approx_top_k_accumulate(url, {tracked}) AS sketch"), F.count("*").alias("num")
     )
-    merged = groups.agg(
+    # Grouped by a constant, because combining no sketches at all is an error.
+    merged = groups.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("num").alias("total")
     )
-    found = merged.where("total > 0").selectExpr(f"inline(approx_top_k_estimate(sketch, {most}))", "total")
+    found = merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {most}))", "total")
     return found.toDF("url", "num", "total").where(F.col("num") >= (min_share - error) * F.col("total"))
 
 
@@ -89,11 +90,10 @@ def board_overlap(lines: DataFrame, boards: BoardIndex) -> DataFrame:
     audiences = where_found(visits, ip=first_ip("line")).groupBy("id")
     audiences = audiences.agg(F.theta_sketch_agg("ip", SKETCH_BITS).alias("sketch"))
     audiences = audiences.withColumn("visitors", _estimate("sketch"))
-    audiences, seen = pin_and_measure(audiences, size=F.sum(row_bytes(audiences)))
+    audiences, seen = pin_and_measure(audiences, boards=F.count("*"), size=F.sum(row_bytes(audiences)))
 
-    pairs = pairs_within(audiences.select("id", F.lit(0).alias("forum")), "forum", "id", tile_size=32)
+    pairs = pairs_among(audiences, "id", seen["boards"]).toDF("id_a", "id_b")
     # Comparing two sketches is slow and a pair of ids is tiny, so spread the pairs over all cores.
-    pairs = pairs.selectExpr("a AS id_a", "b AS id_b")
     pairs = pairs.repartition(lines.sparkSession.sparkContext.defaultParallelism, "id_a", "id_b")
     for side in "ab":
         named = audiences.toDF(*(f"{name}_{side}" for name in audiences.columns))

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.operators.boards import BoardIndex
+from footfall.operators.lines import filter_lines
 from footfall.operators.ordering import with_total_before
 from footfall.operators.ranges import RANGE_COLUMNS, RangeIndex
 from footfall.operators.ranking import top_k, total_by, with_rate
@@ -37,8 +38,7 @@ def location_share(hits: DataFrame, ranges: RangeIndex, by: Sequence[str] = ())
 
 def top_articles(hits: DataFrame, k: int = TOP_ARTICLES, by: Sequence[str] = ()) -> DataFrame:
     """The ``k`` article URLs on most lines, ties in URL order."""
-    articles = total_by(hits, *by, F.col("article_url").alias("url")).where("url IS NOT NULL")
-    return top_k(articles, k, [F.desc("num"), "url"], by)
+    return top_k(_per_value(hits, "article_url", "url", by), k, [F.desc("num"), "url"], by)
 
 
 def board_pv(hits: DataFrame, boards: BoardIndex, by: Sequence[str] = ()) -> DataFrame:
@@ -51,22 +51,22 @@ def board_pv(hits: DataFrame, boards: BoardIndex, by: Sequence[str] = ()) -> Dat
 
 def search_usage(hits: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Lines per kind of search."""
-    return total_by(hits, *by, F.col("search_label").alias("search")).dropna(subset="search")
+    return _per_value(hits, "search_label", "search", by)
 
 
 def nav_usage(hits: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Lines per navigation entry."""
-    return total_by(hits, *by, F.col("nav_label").alias("type")).dropna(subset="type")
+    return _per_value(hits, "nav_label", "type", by)
 
 
 def direct_vs_indirect(hits: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Lines of direct and of referred visits."""
-    return total_by(hits, *by, F.col("visit_type").alias("type"))
+    return _per_value(hits, "visit_type", "type", by)
 
 
 def suspicious_ips(hits: DataFrame, k: int = TOP_ADDRESSES, by: Sequence[str] = ()) -> DataFrame:
     """The ``k`` addresses on most non-empty lines. The null address competes too, last in a tie."""
-    addresses = pv_by_ip(hits.where("NOT is_empty"), by)
+    addresses = pv_by_ip(filter_lines(hits, drop_empty=True), by)
     return top_k(addresses, k, [F.desc("num"), F.asc_nulls_last("ip")], by)
 
 
@@ -96,12 +96,15 @@ def url_chunks_by_ip(
     return pieces.withColumn("num", in_chunk).groupBy(*by, "ip", "chunk_no").agg(_url_list())
 
 
-def _url_list() -> Column:
-    runs = F.sort_array(F.collect_list(F.struct("url", "num")))
-    repeated = F.transform(runs, lambda run: F.array_repeat(run["url"], run["num"].cast("int")))
-    return F.flatten(repeated).alias("urls")
-
-
 def word_count(hits: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Occurrences per token, from hits with a ``word`` column."""
     return total_by(hits, *by, "word")
+
+
+def _per_value(hits: DataFrame, field: str, name: str, by: Sequence[str]) -> DataFrame:
+    return total_by(filter_lines(hits, required=[field]), *by, F.col(field).alias(name))
+
+
+def _url_list() -> Column:
+    runs = "sort_array(collect_list(struct(url, num)))"
+    return F.expr(f"flatten(transform({runs}, run -> array_repeat(run.url, int(run.num)))) AS urls")

@@ -1,6 +1,6 @@
 """Live feeds of log lines.
 
-Every feed is a stream of ``(topic, partition_no, msg_offset, arrived_at, line)``. The first three
+A feed is a stream of ``(topic, partition_no, msg_offset, arrived_at, line)``. The first three
 columns identify a message, ``arrived_at`` is the broker's timestamp, and ``line`` is null for a
 message without a value.
 """
@@ -15,68 +15,64 @@ from footfall.sources.tables import stream_table
 MESSAGE_ID = ["topic", "partition_no", "msg_offset"]
 MESSAGE_ID_SCHEMA = "topic string, partition_no bigint, msg_offset bigint"
 
-
-def topic_names(topics: str) -> list[str]:
-    """The distinct names in a comma-separated topic list."""
-    names = [name.strip() for name in topics.split(",") if name.strip()]
-    if not names:
-        raise ValueError(f"no topic in {topics!r}")
-    return list(dict.fromkeys(names))
+RECORDED = "recorded:"
 
 
 @dataclass(frozen=True)
-class KafkaFeed:
-    """A subscription to Kafka topics. Needs the ``spark-sql-kafka`` package.
+class Subscription:
+    """A consumer ``group``'s subscription to a comma-separated list of ``topics``.
+
+    ``brokers`` lists Kafka's ``host:port`` addresses, which needs the ``spark-sql-kafka`` package.
+    It may instead be ``recorded:<folder>``, to play back the ``log_messages`` table of a data set;
+    only then can ``topics`` be left out, to get them all.
 
-    The first start begins at the earliest offset; later ones resume from the job's checkpoint.
-    ``messages_per_batch`` spreads a backlog over several micro-batches, and ``min_tasks`` lets
-    several tasks share a busy partition.
+    The first start begins at the earliest offset, and later ones resume from the job's checkpoint.
+    ``batch_limit`` spreads a backlog over micro-batches of that many messages, or files of a
+    recording. ``min_tasks`` lets several tasks share a busy Kafka partition.
     """
 
     brokers: str
-    topics: str
-    group: str
-    messages_per_batch: int | None = None
+    topics: str | None = None
+    group: str = "footfall"
+    batch_limit: int | None = None
     min_tasks: int | None = None
 
-    def options(self) -> dict[str, str]:
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The feed, with message keys dropped."""
+        if not self.brokers.startswith(RECORDED):
+            return from_kafka_records(spark.readStream.load(format="kafka", **self.kafka_options()))
+        folder = self.brokers.removeprefix(RECORDED)
+        messages = stream_table(spark, folder, "log_messages", self.batch_limit)
+        if self.topics is not None:
+            messages = messages.where(F.col("topic").isin(self.topic_names()))
+        return messages.select(*MESSAGE_ID, "arrived_at", "line")
+
+    def topic_names(self) -> list[str]:
+        """The distinct names in the topic list."""
+        names = [name.strip() for name in (self.topics or "").split(",") if name.strip()]
+        if not names:
+            raise ValueError("name at least one topic")
+        return list(dict.fromkeys(names))
+
+    def kafka_options(self) -> dict[str, str]:
         """The options of Spark's Kafka source for this subscription."""
         options = {
             "kafka.bootstrap.servers": self.brokers,
-            "subscribe": ",".join(topic_names(self.topics)),
+            "subscribe": ",".join(self.topic_names()),
             "groupIdPrefix": self.group,
             "startingOffsets": "earliest",
-            "maxOffsetsPerTrigger": self.messages_per_batch,
+            "maxOffsetsPerTrigger": self.batch_limit,
             "minPartitions": self.min_tasks,
         }
         return {name: str(value) for name, value in options.items() if value is not None}
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The feed, with values decoded as UTF-8 and keys dropped."""
-        records = spark.readStream.format("kafka").options(**self.options()).load()
-        return records.select(
-            "topic",
-            F.col("partition").cast("long").alias("partition_no"),
-            F.col("offset").alias("msg_offset"),
-            F.col("timestamp").alias("arrived_at"),
-            F.col("value").cast("string").alias("line"),
-        )
-
 
-@dataclass(frozen=True)
-class RecordedFeed:
-    """The ``log_messages`` table of a data set, played back in place of a broker.
-
-    ``topics`` is a comma-separated list; without one, every topic is delivered.
-    """
-
-    folder: str
-    topics: str | None = None
-    files_per_batch: int | None = None
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The feed, from the first recorded message on, with keys dropped."""
-        messages = stream_table(spark, self.folder, "log_messages", self.files_per_batch)
-        if self.topics is not None:
-            messages = messages.where(F.col("topic").isin(topic_names(self.topics)))
-        return messages.select(*MESSAGE_ID, "arrived_at", "line")
+def from_kafka_records(records: DataFrame) -> DataFrame:
+    """Rows of Spark's Kafka source as a feed, with values decoded as UTF-8."""
+    return records.select(
+        "topic",
+        F.col("partition").cast("long").alias("partition_no"),
+        F.col("offset").alias("msg_offset"),
+        F.col("timestamp").alias("arrived_at"),
+        F.col("value").cast("string").alias("line"),
+    )

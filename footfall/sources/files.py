@@ -1,6 +1,6 @@
 """Raw text files: access logs, and the range and board files whose line order matters."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.fields import first_match
@@ -17,11 +17,16 @@ def read_log_files(spark: SparkSession, *paths: str) -> DataFrame:
     """
     lines = spark.read.text(list(paths), recursiveFileLookup=True)
     folder = first_match("_metadata.file_path", "/file_name=([^/]+)/[^/]+$", 1)
-    # The name is escaped twice, as a partition value and as a URI. Neither escapes a plus sign.
-    for _ in range(2):
-        folder = F.url_decode(F.replace(folder, F.lit("+"), F.lit("%2B")))
-    name = F.coalesce(F.replace(folder, F.lit(_UNNAMED)), "_metadata.file_name")
-    return lines.select(name.alias("file_name"), F.col("value").alias("line"))
+    # Paths come as URIs, and the name in a folder is escaped once more as a partition value.
+    name = F.coalesce(
+        F.replace(_unescape(_unescape("folder")), F.lit(_UNNAMED)), _unescape("_metadata.file_name")
+    )
+    return lines.withColumn("folder", folder).select(name.alias("file_name"), F.col("value").alias("line"))
+
+
+def _unescape(text: Column | str) -> Column:
+    """Decode ``%XX`` escapes but leave plus signs alone."""
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
 def write_log_files(lines: DataFrame, folder: str) -> None:
@@ -45,7 +50,8 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
         F.count("*").alias("size"), F.max("place").alias("last_place")
     )
     lines_so_far = F.sum("size").over(Window.orderBy("file", "split"))
-    offsets = splits.select("file", "split", (lines_so_far - F.col("last_place")).alias("offset"))
+    offset = (lines_so_far - F.col("last_place")).alias("offset")
+    offsets = splits.coalesce(1).select("file", "split", offset)
     numbered = lines.join(F.broadcast(offsets), ["file", "split"])
     return numbered.select((F.col("place") + F.col("offset")).alias("line_no"), "line")
 

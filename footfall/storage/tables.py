@@ -22,8 +22,8 @@ def hash_bucket(key: str, buckets: int) -> Column:
 class Table:
     """A folder of plain Parquet files with a declared schema, partitioned by ``partition_by``.
 
-    In the methods, a *partition* is a value of the first partition column: a number or a date.
-    One job writes to a table at a time.
+    In the methods, a *partition* is a value of the first partition column, a number or a date, or
+    its text. One job writes to a table at a time.
     """
 
     def __init__(
@@ -49,18 +49,16 @@ class Table:
         names = SharedPath(self.spark, self.path).child_names()
         return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
-    def replace(self, rows: DataFrame) -> list[Any]:
+    def replace(self, rows: DataFrame) -> list[str]:
         """Overwrite the innermost folders that ``rows`` fall in, and return their partitions.
 
         Repeating the call changes nothing. ``rows`` must not be read from this table; see
         :meth:`change` for that.
         """
-        observed, seen = observe(
-            rows.select(self.schema.names), partitions=F.collect_set(self.partition_by[0])
-        )
+        observed, seen = observe(rows.select(self.schema.names), partitions=self._partitions_of_rows())
         writer = observed.write.partitionBy(*self.partition_by).mode("overwrite")
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
-        return sorted(seen.get["partitions"])
+        return seen.get["partitions"]
 
     def change(
         self, change_no: int, revise: Callable[[], DataFrame], covering: Iterable[Any] = ()
@@ -82,9 +80,9 @@ class Table:
 
     def fold(
         self, change_no: int, increments: DataFrame, combine: Callable[[DataFrame], DataFrame]
-    ) -> list[Any]:
+    ) -> list[str]:
         """Upsert: ``combine`` the increments with the stored rows of the partitions they touch."""
-        increments, seen = pin_and_measure(increments, touched=F.collect_set(self.partition_by[0]))
+        increments, seen = pin_and_measure(increments, touched=self._partitions_of_rows())
         self.change(change_no, lambda: combine(self.read(seen["touched"]).unionByName(increments)))
         return seen["touched"]
 
@@ -118,5 +116,8 @@ class Table:
         else:
             (folder / f"{last_no}.{last_state}").rename(folder / f"{change_no}.{state}")
 
+    def _partitions_of_rows(self) -> Column:
+        return F.collect_set(self.partition_by[0]).cast("array<string>")
+
     def _folder_of(self, partition: Any) -> str:
         return f"{self.path}/{self.partition_by[0]}={partition}"

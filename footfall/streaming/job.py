@@ -94,7 +94,7 @@ class FeedJob(ABC):
         """
         entries = self.slotted(rows, time).withColumn("epoch", F.lit(epoch).cast("long"))
         journal = Table(self.spark, f"{self.folder}/{name}", entries.schema, ["slot", "epoch"])
-        return journal, journal.replace(entries)
+        return journal, sorted(map(int, journal.replace(entries)))
 
     def first_deliveries(self, rows: DataFrame, epoch: int, *columns: Column | str) -> DataFrame:
         """The id, ``arrived_at`` and ``columns`` of the messages not delivered before, once each.

@@ -12,7 +12,7 @@ from footfall.operators.ranges import RangeIndex
 from footfall.operators.ranking import top_k, total_by
 from footfall.operators.requests import parse_requests
 from footfall.reports.traffic import TOP_ARTICLES
-from footfall.storage.scratch import pin
+from footfall.storage.paths import SharedPath
 from footfall.storage.tables import Table, hash_bucket
 from footfall.streaming.job import SLOT_SECONDS, FeedJob
 
@@ -99,8 +99,8 @@ class DailyLeaderboard(FeedJob):
 class NewVisitors(FeedJob):
     """Each address of the feed that the ``archive`` of log lines has never seen, with its location.
 
-    The archive is reduced to its distinct addresses once. A micro-batch scans them against its own
-    addresses, and merges the rest into the stored table, which holds each address once.
+    The first start reduces the archive to a table of its addresses. A micro-batch scans those against
+    its own addresses, and merges the rest into the stored table, which holds each address once.
     """
 
     def __init__(
@@ -112,7 +112,11 @@ class NewVisitors(FeedJob):
         buckets: int = BUCKETS,
     ):
         super().__init__(spark, folder)
-        self._known = pin(archive.select(first_ip("line").alias("known_ip")).distinct())
+        known = SharedPath(spark, f"{folder}/known_addresses")
+        if not (known / "_SUCCESS").exists():
+            addresses = archive.select(first_ip("line").alias("known_ip")).distinct()
+            addresses.write.mode("append").parquet(str(known))
+        self._known = spark.read.schema("known_ip string").parquet(str(known))
         self._ranges = ranges
         self._buckets = buckets
         self._visitors = Table(
