@@ -3,32 +3,25 @@
 import inspect
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Sequence
-from dataclasses import replace
 
-from pyspark.sql import SparkSession
-
-from footfall.jobs.batch_reports import load_context, store_reports
+from footfall.jobs.batch_reports import run_batch_reports
+from footfall.jobs.report_setup import ReportSetup
 from footfall.jobs.side_tables import load_ranges
+from footfall.jobs.stream_reports import run_stream_reports
 from footfall.plans.index import all_queries
-from footfall.reports.catalog import (
-    CONTENT_REPORTS,
-    REPORTS,
-    VISITOR_REPORTS,
-    Layout,
-    ReportContext,
-    choose,
-)
+from footfall.reports.catalog import CONTENT_REPORTS, REPORTS, VISITOR_REPORTS, Layout, choose
 from footfall.reports.traffic import TOP_ADDRESSES, TOP_ARTICLES
 from footfall.session import build_session
 from footfall.sources.feeds import Subscription
 from footfall.sources.files import read_log_files
-from footfall.storage.stores import FolderStore, MongoStore, Store
+from footfall.storage.stores import FolderStore, MongoStore
 from footfall.streaming.bans import FloodBans
 from footfall.streaming.event_time import LiveVisits, MinuteTraffic, RateAlerts, SearchFollowups
 from footfall.streaming.ingest import FeedHealth, RequestIngest
-from footfall.streaming.interval_reports import INTERVAL_SECONDS, IntervalReports
-from footfall.streaming.job import SLOT_SECONDS, FeedJob
+from footfall.streaming.interval_reports import INTERVAL_SECONDS
+from footfall.streaming.job import SLOT_SECONDS
 from footfall.streaming.running_totals import DailyLeaderboard, NewVisitors, RunningPageViews
+from footfall.streaming.surges import SurgeSuspects
 
 # The jobs of `watch` that need nothing but the feed.
 _FEED_JOBS = {
@@ -38,6 +31,7 @@ _FEED_JOBS = {
     "minute-traffic": MinuteTraffic,
     "rate-alerts": RateAlerts,
     "bans": FloodBans,
+    "surges": SurgeSuspects,
     "visits": LiveVisits,
     "search-followups": SearchFollowups,
 }
@@ -56,24 +50,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _run_batch(args: Namespace) -> None:
-    spark, store = build_session(), _store(args)
-    context = _context(spark, args, store)
-    store_reports(read_log_files(spark, *args.log), args.reports, context, store, Layout(args.layout))
+    run_batch_reports(build_session(), args.log, _setup(args))
 
 
 def _run_stream(args: Namespace) -> None:
-    spark, store = build_session(), _store(args)
-    job = IntervalReports(
-        spark,
-        args.folder,
-        args.reports,
-        _context(spark, args, store),
-        store,
-        Layout(args.layout),
-        args.interval,
-        args.slot,
-    )
-    _follow(job, args)
+    spark = build_session()
+    feed = _subscription(args).read(spark)
+    run_stream_reports(spark, feed, _setup(args), args.folder, args.interval, args.slot, args.once)
 
 
 def _run_watch(args: Namespace) -> None:
@@ -85,7 +68,7 @@ def _run_watch(args: Namespace) -> None:
         job = NewVisitors(spark, args.folder, read_log_files(spark, *args.log), ranges)
     else:
         job = _FEED_JOBS[args.job](spark, args.folder, slot)
-    _follow(job, args)
+    job.start(_subscription(args).read(spark), None if args.once else args.interval).awaitTermination()
 
 
 def _run_query(args: Namespace) -> None:
@@ -101,24 +84,22 @@ def _list_queries(_: Namespace) -> None:
         print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
 
 
-def _follow(job: FeedJob, args: Namespace) -> None:
-    subscription = Subscription(args.brokers, args.topics, args.group, args.batch_limit, args.min_tasks)
-    feed = subscription.read(job.spark)
-    if args.once:
-        job.catch_up(feed)
-    else:
-        job.start(feed, args.interval).awaitTermination()
-
-
-def _store(args: Namespace) -> Store:
-    if args.store.startswith(_MONGO_SCHEMES):
-        return MongoStore(args.store, args.database)
-    return FolderStore(args.store, args.format)
+def _subscription(args: Namespace) -> Subscription:
+    return Subscription(args.brokers, args.topics, args.group, args.batch_limit, args.min_tasks)
 
 
-def _context(spark: SparkSession, args: Namespace, store: Store) -> ReportContext:
-    context = load_context(spark, args.site, store, args.ranges, args.boards)
-    return replace(context, top_articles=args.top_articles, top_addresses=args.top_addresses)
+def _setup(args: Namespace) -> ReportSetup:
+    in_mongo = args.store.startswith(_MONGO_SCHEMES)
+    return ReportSetup(
+        site=args.site,
+        names=args.reports,
+        store=MongoStore(args.store, args.database) if in_mongo else FolderStore(args.store, args.format),
+        ranges_path=args.ranges,
+        boards_path=args.boards,
+        layout=Layout(args.layout),
+        top_articles=args.top_articles,
+        top_addresses=args.top_addresses,
+    )
 
 
 def _needed_options(args: Namespace) -> list[str]:

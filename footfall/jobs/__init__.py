@@ -1 +1 @@
-"""Batch jobs: they read files or tables, run reports and keep stored tables up to date."""
+"""Jobs: they read files, tables or feeds, run reports and keep stored tables up to date."""

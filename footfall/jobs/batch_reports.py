@@ -6,28 +6,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.concurrency import side_by_side
-from footfall.jobs.side_tables import load_boards, load_ranges
-from footfall.reports.catalog import CONTENT_REPORTS, REPORTS, Layout, ReportContext, compute
+from footfall.jobs.report_setup import ReportSetup
+from footfall.reports.catalog import REPORTS, Layout, ReportContext, compute
 from footfall.sources.files import read_log_files
 from footfall.storage.stores import Store
 
 
-def load_context(
-    spark: SparkSession,
-    site: str,
-    store: Store,
-    ranges_path: str | None = None,
-    boards_path: str | None = None,
-) -> ReportContext:
-    """Read and check the side files that are given. Rejected range lines go to ``store``."""
-    ranges, boards = side_by_side(
-        spark,
-        lambda: load_ranges(spark, ranges_path, store) if ranges_path else None,
-        lambda: load_boards(spark, boards_path) if boards_path else None,
-    )
-    return ReportContext(site, ranges, boards)
-
-
 def store_reports(
     lines: DataFrame,
     names: Sequence[str],
@@ -44,16 +28,7 @@ def store_reports(
     side_by_side(lines.sparkSession, *(partial(append, *report) for report in reports.items()))
 
 
-def run_batch_reports(
-    spark: SparkSession,
-    log_path: str,
-    site: str,
-    store: Store,
-    names: Sequence[str] = CONTENT_REPORTS,
-    ranges_path: str | None = None,
-    boards_path: str | None = None,
-    layout: Layout = Layout.STRINGS,
-) -> None:
-    """Run the named reports over the text files under ``log_path`` and append them to ``store``."""
-    context = load_context(spark, site, store, ranges_path, boards_path)
-    store_reports(read_log_files(spark, log_path), names, context, store, layout)
+def run_batch_reports(spark: SparkSession, log_paths: Sequence[str], setup: ReportSetup) -> None:
+    """Run the reports of ``setup`` over the text files under ``log_paths`` and store them."""
+    lines = read_log_files(spark, *log_paths)
+    store_reports(lines, setup.names, setup.load_context(spark), setup.store, setup.layout)

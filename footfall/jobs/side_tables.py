@@ -3,30 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.operators.boards import BoardIndex, index_board_lines
-from footfall.operators.ranges import RangeIndex, judge_range_lines, usable_ranges
+from footfall.operators.ranges import RangeIndex, validate_range_lines, usable_ranges
 from footfall.sources.files import read_numbered_lines
 from footfall.storage.scratch import pin
 from footfall.storage.stores import Store
 
 RANGES = "ip_ranges"
 REJECTED_RANGES = "rejected_ip_ranges"
-JUDGED_RANGE_SCHEMA = (
-    "line_no bigint, line string, status string, start_num bigint, end_num bigint, location string"
-)
 
 
 def screen_ranges(lines: DataFrame, store: Store) -> DataFrame:
-    """Judge the lines of a range file, and append the rejected ones to ``store`` with their status."""
-    judged = pin(judge_range_lines(lines))
-    store.append(REJECTED_RANGES, judged.where("status != 'ok'"))
-    return judged
+    """Validate the lines of a range file, and append the rejected ones to ``store`` with their status."""
+    checked = pin(validate_range_lines(lines))
+    store.append(REJECTED_RANGES, checked.where("status != 'ok'"))
+    return checked
 
 
 def import_ranges(lines: DataFrame, store: Store) -> DataFrame:
     """Like :func:`screen_ranges`, also storing the accepted ranges. Use one store per release."""
-    judged = screen_ranges(lines, store)
-    store.append(RANGES, usable_ranges(judged))
-    return judged
+    checked = screen_ranges(lines, store)
+    store.append(RANGES, usable_ranges(checked))
+    return checked
 
 
 def load_ranges(spark: SparkSession, path: str, store: Store) -> RangeIndex:

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.clock import MINUTE, floor_to
+from footfall.functions.pages import LOGIN_PATH, SEARCH_PATH
 from footfall.operators.requests import from_known_clients
-from footfall.reports.visits import SEARCH_PATH
 from footfall.storage.scratch import pin, pin_and_measure
 
 # Kinds of request; each kind's share of a client's requests is a feature.
@@ -17,7 +17,7 @@ _SHARES = {
     "asset_share": "NOT is_page",
     "thread_share": "thread_id IS NOT NULL",
     "search_share": f"path = '{SEARCH_PATH}'",
-    "login_share": "path = '/member.php'",
+    "login_share": f"path = '{LOGIN_PATH}'",
     "no_referrer_share": "referrer IS NULL",
     "bare_agent_share": "agent IS NULL OR NOT contains(agent, '(')",
     "crawler_agent_share": "contains(agent, 'http')",
@@ -73,8 +73,9 @@ def abuse_scores(requests: DataFrame, verdicts: DataFrame, held_out: Column) ->
             array_to_vector(F.array(*FEATURES)).alias("features"), F.col("label").cast("double")
         )
         model = LogisticRegression(regParam=0.01, tol=1e-4).fit(training)
-        terms = [f"{weight!r}D * {name}" for weight, name in zip(model.coefficients.tolist(), FEATURES)]
-        score = F.expr(f"1 / (1 + exp(-({model.intercept!r}D + {' + '.join(terms)})))")
+        # Six decimals hide the order in which tasks finished, so that a rerun gives equal scores.
+        terms = [f"{weight:.6f}D * {name}" for weight, name in zip(model.coefficients, FEATURES)]
+        score = F.expr(f"1 / (1 + exp(-({model.intercept:.6f}D + {' + '.join(terms)})))")
     else:
         score = F.lit((known["abusive"] + 1) / (known["abusive"] + known["harmless"] + 2))
     return clients.select("client", "label", "held_out", score.alias("score"))

@@ -1,6 +1,6 @@
 """Forecasting hourly visitors from the site's daily and weekly rhythm."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.clock import HOUR
@@ -11,8 +11,9 @@ WEEK_HOURS = 7 * 24
 
 # An hour with more than _SPIKE times the usual visitors of that time of day counts as that many.
 _SPIKE = 2
-# A week of history weighs this much of the week after it.
-_WEEKLY_DECAY = 0.8
+# A week of history weighs this much of the week after it, for the rhythm and for the level.
+_RHYTHM_DECAY = 0.8
+_LEVEL_DECAY = 0.2
 # How many weeks of evidence an hour of the week needs to outweigh the general rhythm.
 _PRIOR_WEEKS = 2
 
@@ -39,34 +40,36 @@ def with_forecast(hours: DataFrame, history: DataFrame, now: int) -> DataFrame:
     """Add ``forecast`` to ``hours`` from ``(hour, visitors)`` before ``now``, all in epoch hours.
 
     The general rhythm is the level of the time of day times a factor for the weekday. Each hour of
-    the week departs from it as far as its own history bears out. Attacks are clipped first, and
-    recent weeks count most.
+    the week departs from it as far as its own history bears out, and the whole week is scaled to
+    the most recent level. Attacks are clipped first.
     """
-    history = history.selectExpr("*", "pmod(hour, 24) AS time_of_day")
-    usual = F.median("visitors").over(Window.partitionBy("time_of_day"))
+    usual = F.expr("median(nullif(visitors, 0)) OVER (PARTITION BY pmod(hour, 24))")
     observed = history.select(
         F.expr(f"pmod(hour, {WEEK_HOURS}) AS time_of_week"),
         F.least("visitors", _SPIKE * (usual + 1)).alias("visitors"),
-        F.expr(f"power({_WEEKLY_DECAY}, ({now} - 1 - hour) div {WEEK_HOURS}) AS weight"),
+        F.expr(f"({now} - 1 - hour) div {WEEK_HOURS} AS age"),
     )
-    unobserved = history.sparkSession.range(WEEK_HOURS, numPartitions=1).selectExpr("id", "0D", "0D")
-    week = observed.union(unobserved).groupBy("time_of_week").agg(
-        F.expr("sum(visitors * weight) AS mass"), F.sum("weight").alias("weight")
+    all_hours = history.sparkSession.range(WEEK_HOURS, numPartitions=1).toDF("time_of_week")
+    week = observed.unionByName(all_hours, allowMissingColumns=True).groupBy("time_of_week").agg(
+        F.expr(f"sum(visitors * power({_RHYTHM_DECAY}, age)) AS mass"),
+        F.expr(f"sum(power({_RHYTHM_DECAY}, age)) AS weight"),
+        F.expr(f"sum(visitors * power({_LEVEL_DECAY}, age)) AS recent_mass"),
+        F.expr(f"sum(power({_LEVEL_DECAY}, age)) AS recent_weight"),
     )
 
     def mean_over(part: str) -> str:
         return f"try_divide(sum(mass) OVER ({part}), sum(weight) OVER ({part}))"
 
     # These windows run over the 168 hours of one week.
-    rhythm = week.selectExpr(
+    rhythm = week.fillna(0).selectExpr(
         "*",
+        "try_divide(sum(recent_mass) OVER (), sum(recent_weight) OVER ()) AS recent",
         f"{mean_over('')} AS overall",
         f"{mean_over('PARTITION BY time_of_week % 24')} AS by_time",
         f"{mean_over('PARTITION BY time_of_week div 24')} AS by_day",
     )
     general = "coalesce(by_time, overall, 0) * coalesce(try_divide(by_day, overall), 1)"
-    model = rhythm.selectExpr(
-        "time_of_week", f"(mass + {_PRIOR_WEEKS} * {general}) / (weight + {_PRIOR_WEEKS}) AS forecast"
-    )
+    own = f"(mass + {_PRIOR_WEEKS} * {general}) / (weight + {_PRIOR_WEEKS})"
+    model = rhythm.selectExpr("time_of_week", f"{own} * coalesce(try_divide(recent, overall), 1) AS forecast")
     placed = hours.selectExpr("*", f"pmod(hour, {WEEK_HOURS}) AS time_of_week")
     return placed.join(F.broadcast(model), "time_of_week").drop("time_of_week")

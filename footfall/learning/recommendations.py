@@ -16,6 +16,8 @@ REGULAR_THREADS = 3
 _SPAN = 5
 _NEIGHBOURS = 30
 _SHRINK = 10
+# The score that the most read thread gets for its popularity: enough to break ties and fill lists.
+_POPULARITY = 0.001
 
 
 def recommend_threads(requests: DataFrame, k: int = 10, hold_out_latest: bool = False) -> DataFrame:
@@ -23,12 +25,13 @@ def recommend_threads(requests: DataFrame, k: int = 10, hold_out_latest: bool =
 
     Threads are scored by item-to-item similarity and the rest rank by popularity, so a list is
     short only if fewer unread threads exist. With ``hold_out_latest``, each such client's newest
-    thread is hidden from the model, so that the lists can be checked against it.
+    thread is hidden from the model, so that the lists can be histories against it.
     """
     histories = pin(_histories(requests, hold_out_latest))
     regulars = histories.where("regular").drop("regular")
+    suggested = _similar(histories, regulars).unionByName(_popular(histories, regulars, k))
     already_read = regulars.selectExpr("client", "thread_id", "0D AS score", "true AS is_read")
-    candidates = already_read.union(_similar(histories, regulars)).union(_popular(histories, regulars, k))
+    candidates = suggested.withColumn("is_read", F.lit(False)).unionByName(already_read)
     scored = candidates.groupBy("client", "thread_id").agg(
         F.round(F.sum("score"), 12).alias("score"), F.bool_or("is_read").alias("is_read")
     )
@@ -40,16 +43,17 @@ def _histories(requests: DataFrame, hold_out_latest: bool) -> DataFrame:
     """``(client, thread_id, age, regular)``, where age 0 is the thread first opened most recently."""
     reads = thread_reads(requests).groupBy("client", "thread_id").agg(F.min("second").alias("opened"))
     aged = with_total_before(reads, ["client"], [F.desc("opened"), F.desc("thread_id")], F.lit(1), "age")
-    judged = with_group_summary(aged, "client", (F.count("*") >= REGULAR_THREADS).alias("regular"))
+    histories = with_group_summary(aged, "client", (F.count("*") >= REGULAR_THREADS).alias("regular"))
     if hold_out_latest:
-        judged = judged.withColumn("age", F.expr("age - int(regular)")).where("age >= 0")
-    return judged.select("client", "thread_id", "age", "regular")
+        histories = histories.withColumn("age", F.expr("age - int(regular)")).where("age >= 0")
+    return histories.select("client", "thread_id", "age", "regular")
 
 
 def _similar(histories: DataFrame, readers: DataFrame) -> DataFrame:
     """For each thread that one of ``readers`` has read, its neighbours and their scores."""
-    reach = histories.selectExpr("*", f"explode(sequence(1, {_SPAN})) AS distance")
-    reach = reach.selectExpr("client", "thread_id AS other", "age + distance AS age", "1 / distance AS weight")
+    reach = histories.selectExpr("*", f"explode(sequence(1, {_SPAN})) AS distance").selectExpr(
+        "client", "thread_id AS other", "age + distance AS age", "1 / distance AS weight"
+    )
     related = reach.join(histories, ["client", "age"]).selectExpr(
         "stack(2, thread_id, other, other, thread_id) AS (origin, neighbour)", "weight"
     )
@@ -57,7 +61,8 @@ def _similar(histories: DataFrame, readers: DataFrame) -> DataFrame:
     strongest = top_k(weights, _NEIGHBOURS, [F.desc("weight"), "neighbour"], ["origin"])
     score = F.col("weight") / (F.sum("weight").over(Window.partitionBy("origin")) + _SHRINK)
     model = Lookup(strongest.select("origin", "neighbour", score.alias("score")))
-    return model.join(readers, F.expr("thread_id = origin")).selectExpr("client", "neighbour", "score", "false")
+    found = model.join(readers, F.expr("thread_id = origin"))
+    return found.selectExpr("client", "neighbour AS thread_id", "score")
 
 
 def _popular(histories: DataFrame, readers: DataFrame, k: int) -> DataFrame:
@@ -67,6 +72,6 @@ def _popular(histories: DataFrame, readers: DataFrame, k: int) -> DataFrame:
     """
     counts = histories.groupBy(F.col("thread_id").alias("popular")).count()
     chart = Lookup(with_total_before(counts, [], [F.desc("count"), "popular"], F.lit(1), "place"))
-    wanted = readers.selectExpr("client", f"explode(sequence(IF(age = 0, 0, age + {k}), age + {k})) AS wanted")
-    found = chart.join(wanted, F.expr("wanted = place"))
-    return found.selectExpr("client", "popular", "1e-3 / (1 + place)", "false")
+    wanted = f"explode(sequence(IF(age = 0, 0, age + {k}), age + {k})) AS wanted"
+    found = chart.join(readers.selectExpr("client", wanted), F.expr("wanted = place"))
+    return found.selectExpr("client", "popular AS thread_id", f"{_POPULARITY}D / (1 + place) AS score")

@@ -4,18 +4,18 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions.pages import FORUM_PATH, HOME_PATH, SEARCH_PATH
 from footfall.operators.requests import from_known_clients
-from footfall.reports.visits import FORUM_PATH, SEARCH_PATH
-from footfall.storage.scratch import pin
+from footfall.storage.scratch import pin_and_measure
 
 SHARES = {
     "thread_share": "thread_id IS NOT NULL",
     "forum_share": f"path = '{FORUM_PATH}'",
     "search_share": f"path = '{SEARCH_PATH}'",
-    "home_share": "path = '/home.php'",
+    "home_share": f"path = '{HOME_PATH}'",
 }
 
-# The shares sum to at most 1, so cutting each into 16 steps gives at most 4,845 cells.
+# The widest spread of any share is cut into this many steps, which gives at most 17^4 cells.
 _GRID_STEPS = 16
 _RESTARTS = 10
 _MAX_UNSETTLED = 0.01
@@ -29,25 +29,31 @@ def visitor_segments(requests: DataFrame, segments: int = 5, seed: int = 0) -> D
     coarse grid, whose size does not depend on the number of visitors.
     """
     shares = [F.expr(f"count_if({kind}) / count(*) AS {name}") for name, kind in SHARES.items()]
-    points = pin(from_known_clients(requests).where("is_page").groupBy("client").agg(*shares))
-    means = [F.avg(name) for name in SHARES]
-
-    grid = points.groupBy(*(F.expr(f"floor({name} * {_GRID_STEPS})") for name in SHARES))
-    cells = np.array(sorted(grid.agg(F.count("*"), *means).collect()), dtype=float)
-    if not len(cells):
+    points, seen = pin_and_measure(
+        from_known_clients(requests).where("is_page").groupBy("client").agg(*shares),
+        spread=F.greatest(*(F.expr(f"max({name}) - min({name})") for name in SHARES)),
+    )
+    if not seen["spread"]:
         return points.withColumn("segment", F.lit(0).cast("long"))
-    weights, places = cells[:, len(SHARES)], cells[:, -len(SHARES) :]
+
+    step = seen["spread"] / _GRID_STEPS
+    weights, places = _summarize(points, [F.floor(F.col(name) / step) for name in SHARES], F.count("*"))
     centres = _best_start(places, weights, segments, np.random.default_rng(seed))
 
     previous = F.lit(-1)
     while True:
         segment = _nearest(centres)
-        assigned = points.withColumn("segment", segment)
-        unsettled = F.count_if(F.col("segment") != previous)
-        summary = np.array(sorted(assigned.groupBy("segment").agg(unsettled, F.count("*"), *means).collect()))
-        if summary[:, 1].sum() <= _MAX_UNSETTLED * summary[:, 2].sum():
+        unsettled, centres = _summarize(points, [segment], F.count_if(segment != previous))
+        if unsettled.sum() <= _MAX_UNSETTLED * weights.sum():
             return points.withColumn("segment", previous)
-        previous, centres = segment, summary[:, -len(SHARES) :]
+        previous = segment
+
+
+def _summarize(points: DataFrame, keys: list[Column], count: Column) -> tuple[np.ndarray, np.ndarray]:
+    """The ``count`` and the mean shares of each grid cell or segment, in the order of its keys."""
+    groups = points.groupBy(*keys).agg(count, *(F.avg(name) for name in SHARES))
+    summary = np.array(sorted(groups.collect()), dtype=float)[:, len(keys) :]
+    return summary[:, 0], summary[:, 1:]
 
 
 def _nearest(centres: np.ndarray) -> Column:

@@ -26,9 +26,9 @@ def pairs_among(rows: DataFrame, member: str, members: int, tile_size: int = TIL
 
 
 def _by_tiles(rows: DataFrame, keys: Sequence[str], member: str, tile_size: int) -> DataFrame:
-    tiled = rows.selectExpr("*", f"ceil(members / {tile_size}) AS tiles")
-    tiled = tiled.selectExpr("*", f"pmod(xxhash64({member}), tiles) AS tile")
-    left = tiled.selectExpr(*keys, "tile AS low", "explode(sequence(tile, tiles - 1)) AS high", f"{member} AS one")
-    right = tiled.selectExpr(*keys, "explode(sequence(0L, tile)) AS low", "tile AS high", f"{member} AS other")
+    tiled = rows.selectExpr(*keys, f"{member} AS one", f"ceil(members / {tile_size}) AS tiles")
+    tiled = tiled.selectExpr("*", "pmod(xxhash64(one), tiles) AS tile")
+    left = tiled.selectExpr(*keys, "tile AS low", "explode(sequence(tile, tiles - 1)) AS high", "one")
+    right = tiled.selectExpr(*keys, "explode(sequence(0L, tile)) AS low", "tile AS high", "one AS other")
     paired = left.join(right, [*keys, "low", "high"]).where("low < high OR one < other")
     return paired.selectExpr(*keys, "least(one, other) AS a", "greatest(one, other) AS b")

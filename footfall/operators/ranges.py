@@ -18,7 +18,7 @@ _NARROW_BITS, _WIDE_BITS = 8, 16
 _STEP_BITS = 3
 
 
-def judge_range_lines(lines: DataFrame) -> DataFrame:
+def validate_range_lines(lines: DataFrame) -> DataFrame:
     """Parse ``(line_no, line)`` rows of ``first<TAB>last<TAB>location`` and give each a ``status``.
 
     The status is ``malformed``, ``inverted``, ``overlap`` or ``ok``. A range overlaps if it shares
@@ -28,19 +28,19 @@ def judge_range_lines(lines: DataFrame) -> DataFrame:
     parsed, seen = pin_and_measure(_parse(lines), widest=F.expr("max(end_num - start_num + 1)"))
     overlapping = _overlapping(parsed.where("start_num <= end_num"), seen["widest"] or 1)
     flagged = parsed.selectExpr("*", "false AS flag").union(overlapping.selectExpr("*", "true"))
-    judged = flagged.groupBy(*parsed.columns).agg(F.expr("bool_or(flag) AS `overlaps`"))
+    checked = flagged.groupBy(*parsed.columns).agg(F.expr("bool_or(flag) AS `overlaps`"))
     status = F.expr(
         """CASE WHEN start_num IS NULL THEN 'malformed'
                 WHEN start_num > end_num THEN 'inverted'
                 WHEN `overlaps` THEN 'overlap'
                 ELSE 'ok' END"""
     )
-    return judged.select("line_no", "line", status.alias("status"), *RANGE_COLUMNS)
+    return checked.select("line_no", "line", status.alias("status"), *RANGE_COLUMNS)
 
 
-def usable_ranges(judged: DataFrame) -> DataFrame:
-    """The disjoint ``(start_num, end_num, location)`` rows among judged range lines."""
-    return judged.where("status = 'ok'").select(RANGE_COLUMNS)
+def usable_ranges(checked: DataFrame) -> DataFrame:
+    """The disjoint ``(start_num, end_num, location)`` rows among validated range lines."""
+    return checked.where("status = 'ok'").select(RANGE_COLUMNS)
 
 
 def _parse(lines: DataFrame) -> DataFrame:
@@ -150,8 +150,3 @@ class RangeIndex:
                 AND _number >= start_num AND _number <= end_num"""
         )
         return self._index.join(rows, holds, "left")
-
-
-def index_range_lines(lines: DataFrame) -> RangeIndex:
-    """The usable ranges among ``(line_no, line)`` rows, ready for lookups."""
-    return RangeIndex(usable_ranges(judge_range_lines(lines)))

@@ -67,11 +67,11 @@ def with_request_columns(lines: DataFrame) -> DataFrame:
     ``is_page`` (not an asset), ``is_error`` and, when a thread is read, ``thread_id``.
     """
     cut = with_computed(lines, fields=F.split("line", " "), stamp=F.expr(_EPOCH_SECOND))
-    judged = cut.selectExpr(
+    checked = cut.selectExpr(
         "*",
         "stamp IS NOT NULL AND size(fields) = 12 AND NOT array_contains(fields, '') AS is_request",
     )
-    typed = judged.selectExpr(
+    typed = checked.selectExpr(
         "* EXCEPT (fields, stamp)",
         *(f"CASE WHEN is_request THEN {value} END AS `{name}`" for name, value in _COLUMNS.items()),
     )

@@ -7,6 +7,15 @@ from footfall.plans.data_set import HOST, DataSet
 from footfall.reports import audience, visits
 
 
+def _with_source(rows: str) -> str:
+    return f"""(
+    SELECT *, {sql.ascii_lower("referrer")} AS lowered,
+           nullif(regexp_extract(lowered, '^https?://([^/:?#]+)', 1), '') AS referrer_host,
+           CASE WHEN referrer IS NULL THEN 'direct' WHEN referrer_host IS NULL THEN 'other'
+                WHEN referrer_host = '{HOST}' THEN 'internal' ELSE 'external' END AS source
+    FROM {rows})"""
+
+
 def daily_pv_uv(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Page views and unique, new and weekly active visitors of each day."""
     return audience.daily_pv_uv(DataSet(spark, sf_dir).requests())
@@ -72,15 +81,10 @@ def referrer_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 REFERRER_SOURCES_SQL = f"""
-SELECT CASE WHEN referrer IS NULL THEN 'direct' WHEN referrer_host IS NULL THEN 'other'
-            WHEN referrer_host = '{HOST}' THEN 'internal' ELSE 'external' END AS source,
-       referrer_host, count(*) AS num, count(DISTINCT client) AS visitors,
+SELECT source, referrer_host, count(*) AS num, count(DISTINCT client) AS visitors,
        count(*) FILTER (is_page) AS page_views,
        coalesce(sum(bytes_sent) FILTER (NOT is_page), 0)::BIGINT AS asset_bytes
-FROM (SELECT *, {sql.ascii_lower("referrer")} AS lowered,
-             nullif(regexp_extract(lowered, '^https?://([^/:?#]+)', 1), '') AS referrer_host
-      FROM {sql.REQUESTS})
-GROUP BY ALL"""
+FROM {_with_source(sql.REQUESTS)} GROUP BY ALL"""
 
 
 def agent_family_share(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -146,3 +150,34 @@ SELECT day, count(DISTINCT client) AS searchers,
        count(DISTINCT client) FILTER (method = 'POST' AND path = '/forum.php' AND second > first_read)
            AS posters
 FROM opened GROUP BY day"""
+
+
+def visit_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which referring sites bring visits that stay long, read much and post."""
+    return visits.visit_sources(DataSet(spark, sf_dir).requests(), HOST)
+
+
+VISIT_SOURCES_SQL = f"""
+WITH visits AS (
+    SELECT first(referrer ORDER BY second, line_id) AS referrer, count(*) FILTER (is_page) AS page_views,
+           max(second) - min(second) AS seconds, bool_or(method = 'POST' AND path = '/forum.php') AS posted
+    FROM {sql.in_visits(sql.CLIENT_REQUESTS, "second, line_id")} GROUP BY client, visit_no)
+SELECT source, referrer_host, count(*) AS visits, avg(page_views) AS mean_page_views,
+       avg(seconds) AS mean_seconds, count(*) FILTER (posted) AS posting_visits
+FROM {_with_source("visits")} GROUP BY ALL"""
+
+
+def page_dwell_times(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How long visitors stay on each kind of page before they open the next."""
+    return visits.page_dwell_times(DataSet(spark, sf_dir).requests())
+
+
+PAGE_DWELL_TIMES_SQL = f"""
+WITH stays AS (
+    SELECT regexp_replace(path, '[0-9]+', 'N', 'g') AS endpoint,
+           lead(second) OVER (PARTITION BY client ORDER BY second, line_id) - second AS seconds
+    FROM {sql.CLIENT_REQUESTS} WHERE is_page)
+SELECT endpoint, len(times) AS timed_views, times[(len(times) * 50 + 99) // 100] AS p50_seconds,
+       times[(len(times) * 90 + 99) // 100] AS p90_seconds
+FROM (SELECT endpoint, list(seconds ORDER BY seconds) AS times
+      FROM stays WHERE seconds <= 1800 GROUP BY ALL)"""

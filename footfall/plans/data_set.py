@@ -1,15 +1,21 @@
 """The example forum's tables in the shapes that reports and jobs take."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from footfall.concurrency import side_by_side
 from footfall.functions.clock import HOUR
+from footfall.jobs.report_setup import ReportSetup
 from footfall.operators.boards import BoardIndex, index_board_lines
-from footfall.operators.ranges import RangeIndex, judge_range_lines, usable_ranges
+from footfall.operators.ranges import RangeIndex, validate_range_lines, usable_ranges
 from footfall.operators.requests import parse_requests
+from footfall.reports.catalog import Layout, choose
 from footfall.sources.feeds import RECORDED, Subscription
 from footfall.sources.files import write_log_files, write_numbered_lines
 from footfall.sources.tables import read_table
 from footfall.storage.scratch import scratch_folder
+from footfall.storage.stores import FolderStore
 
 HOST = "forum.example.com"
 SITE = f"http://{HOST}/"
@@ -42,7 +48,7 @@ class DataSet:
 
     def ranges(self) -> DataFrame:
         """The usable address ranges."""
-        return usable_ranges(judge_range_lines(self.table("ip_range_lines")))
+        return usable_ranges(validate_range_lines(self.table("ip_range_lines")))
 
     def range_index(self) -> RangeIndex:
         return RangeIndex(self.ranges())
@@ -56,3 +62,13 @@ class DataSet:
         write = write_log_files if name == "access_log" else write_numbered_lines
         write(self.table(name), folder)
         return folder
+
+    def report_setup(self, names: Sequence[str], layout: Layout) -> ReportSetup:
+        """A setup for the named reports, with the side files that they need and an empty store."""
+        needed = {report.side_table for report in choose(names)}
+        ranges, boards = side_by_side(
+            self._spark,
+            lambda: self.as_text_files("ip_range_lines") if "ranges" in needed else None,
+            lambda: self.as_text_files("board_lines") if "boards" in needed else None,
+        )
+        return ReportSetup(SITE, names, FolderStore(scratch_folder(self._spark)), ranges, boards, layout)

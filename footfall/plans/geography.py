@@ -47,7 +47,7 @@ def range_gap_traffic(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 RANGE_GAP_TRAFFIC_SQL = f"""
 WITH bounds AS (
-    SELECT start_num, end_num FROM {sql.judged_ranges()} WHERE status = 'ok'
+    SELECT start_num, end_num FROM {sql.validated_ranges()} WHERE status = 'ok'
     UNION ALL SELECT -1, -1),
 gaps AS (
     SELECT end_num + 1 AS gap_start,

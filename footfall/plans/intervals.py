@@ -5,21 +5,13 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.concurrency import side_by_side
+from footfall.jobs.stream_reports import run_stream_reports
 from footfall.plans import report_sql, sql
-from footfall.plans.data_set import REPLAY_SLOT_SECONDS, SITE, DataSet
-from footfall.reports.catalog import (
-    CONTENT_REPORTS,
-    REPORTS,
-    VISITOR_REPORTS,
-    Layout,
-    ReportContext,
-    choose,
-)
+from footfall.plans.data_set import REPLAY_SLOT_SECONDS, DataSet
+from footfall.reports.catalog import CONTENT_REPORTS, REPORTS, VISITOR_REPORTS, Layout, choose
 from footfall.sources.tables import stream_table
 from footfall.storage.scratch import scratch_folder
-from footfall.storage.stores import FolderStore
-from footfall.streaming.interval_reports import IntervalReports, read_intervals
+from footfall.streaming.interval_reports import read_intervals
 
 
 def _replay(
@@ -30,18 +22,10 @@ def _replay(
     feed: DataFrame | None = None,
 ) -> list[DataFrame]:
     """Stream the recorded feed through the named reports and read each collection back."""
-    data, reports = DataSet(spark, sf_dir), choose(names)
-    needed = {report.side_table for report in reports}
-    ranges, boards = side_by_side(
-        spark,
-        lambda: data.range_index() if "ranges" in needed else None,
-        lambda: data.board_index() if "boards" in needed else None,
-    )
-    context, folder = ReportContext(SITE, ranges, boards), scratch_folder(spark)
-    store = FolderStore(f"{folder}/reports")
-    job = IntervalReports(spark, folder, names, context, store, layout, slot_seconds=REPLAY_SLOT_SECONDS)
-    job.catch_up(data.feed() if feed is None else feed)
-    return [read_intervals(spark, store, report, layout) for report in reports]
+    data = DataSet(spark, sf_dir)
+    feed, setup = data.feed() if feed is None else feed, data.report_setup(names, layout)
+    run_stream_reports(spark, feed, setup, scratch_folder(spark), slot_seconds=REPLAY_SLOT_SECONDS, once=True)
+    return [read_intervals(spark, setup.store, report, layout) for report in choose(names)]
 
 
 def _replay_one(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:

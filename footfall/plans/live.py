@@ -9,6 +9,7 @@ from footfall.streaming.bans import FloodBans
 from footfall.streaming.event_time import LiveVisits, MinuteTraffic, RateAlerts, SearchFollowups
 from footfall.streaming.ingest import FeedHealth, RequestIngest, land_lines, read_landed_lines
 from footfall.streaming.running_totals import DailyLeaderboard, NewVisitors, RunningPageViews
+from footfall.streaming.surges import SurgeSuspects
 
 LIVE_TOPICS = "weblog,weblog_mobile"
 
@@ -183,3 +184,22 @@ bans AS (
 SELECT ip, make_timestamp(since * 1000000) AS banned_at, trigger_num,
        coalesce(sum(num) FILTER (tick BETWEEN since AND since + 299), 0)::BIGINT AS blocked_num
 FROM bans JOIN ticks USING (ip) GROUP BY ALL"""
+
+
+def stream_surge_suspects(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 10 busiest addresses of those 10 seconds that carry over three times the recent traffic."""
+    job = SurgeSuspects(spark, scratch_folder(spark), REPLAY_SLOT_SECONDS)
+    job.catch_up(DataSet(spark, sf_dir).feed())
+    return job.result()
+
+
+STREAM_SURGE_SUSPECTS_SQL = f"""
+WITH counts AS (
+    SELECT time_bucket(INTERVAL 10 SECOND, {sql.ARRIVED_AT}) AS batch_start, {sql.IP} AS ip, count(*) AS num
+    FROM {sql.MESSAGES} WHERE ip IS NOT NULL GROUP BY ALL),
+surges AS (
+    FROM (SELECT batch_start, sum(num)::BIGINT AS batch_num FROM counts GROUP BY ALL)
+    WINDOW earlier AS (ORDER BY epoch(batch_start) RANGE BETWEEN 300 PRECEDING AND 10 PRECEDING)
+    QUALIFY batch_num * count(*) OVER earlier > 3 * sum(batch_num) OVER earlier)
+SELECT *, row_number() OVER (PARTITION BY batch_start ORDER BY num DESC, ip) AS rank_no
+FROM counts JOIN surges USING (batch_start) QUALIFY rank_no <= 10"""

@@ -36,7 +36,7 @@ def ip_range_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     return import_ranges(lines, FolderStore(scratch_folder(spark))).drop("line")
 
 
-IP_RANGE_LOAD_SQL = f"FROM {sql.judged_ranges()}"
+IP_RANGE_LOAD_SQL = f"FROM {sql.validated_ranges()}"
 
 
 def board_dim_load(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -73,3 +73,14 @@ FROM (SELECT day, regexp_replace(path, '[0-9]+', 'N', 'g') AS endpoint, count(*)
              count(*) FILTER (status > 0) AS errors, coalesce(sum(bytes_sent), 0)::BIGINT AS bytes_sent,
              list(millis ORDER BY millis) FILTER (millis IS NOT NULL) AS times
       FROM {sql.REQUESTS} GROUP BY ALL)"""
+
+
+def log_silences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Pauses of over 30 minutes in the archive, which point to an outage or to lost lines."""
+    return quality.log_silences(DataSet(spark, sf_dir).requests())
+
+
+LOG_SILENCES_SQL = f"""
+SELECT lag(requested_at) OVER (ORDER BY second) AS last_request_at, requested_at AS next_request_at,
+       second - lag(second) OVER (ORDER BY second) AS silent_seconds
+FROM {sql.REQUESTS} QUALIFY silent_seconds > 1800"""

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from footfall.learning.abuse import latest_verdicts
 from footfall.plans import sql
 from footfall.plans.data_set import DataSet
 from footfall.reports import security
@@ -36,6 +37,39 @@ FROM (SELECT *, count(*) OVER (PARTITION BY client ORDER BY second RANGE 59 PREC
 GROUP BY client"""
 
 
+def rate_limit_impact(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For six candidate rate limits, the requests refused and the abusive and harmless clients hit."""
+    data = DataSet(spark, sf_dir)
+    return security.rate_limit_impact(data.requests(), latest_verdicts(data.table("ip_verdicts")))
+
+
+RATE_LIMIT_IMPACT_SQL = f"""
+WITH tried AS (
+    SELECT *, unnest([5, 10, 20, 50, 100, 200])::BIGINT AS per_minute
+    FROM (SELECT client, row_number() OVER (PARTITION BY client, date_trunc('minute', requested_at)) AS nth
+          FROM {sql.CLIENT_REQUESTS})),
+labels AS (
+    SELECT ip AS client, arg_max(abusive, (reviewed_at, verdict_id)) AS label FROM ip_verdicts GROUP BY ip)
+SELECT per_minute, count(*) FILTER (nth > per_minute) AS refused_num,
+       count(DISTINCT client) FILTER (nth > per_minute) AS clients_hit,
+       count(DISTINCT client) FILTER (nth > per_minute AND label) AS abusive_hit,
+       count(DISTINCT client) FILTER (nth > per_minute AND NOT label) AS harmless_hit
+FROM tried LEFT JOIN labels USING (client) GROUP BY per_minute"""
+
+
+def login_bursts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Runs of 10 or more login attempts by one client in quick succession: password guessing."""
+    return security.login_bursts(DataSet(spark, sf_dir).requests())
+
+
+_LOGIN_ATTEMPTS = f"(FROM {sql.CLIENT_REQUESTS} WHERE method = 'POST' AND path = '/member.php')"
+LOGIN_BURSTS_SQL = f"""
+SELECT client, min(requested_at) AS started_at, max(requested_at) AS ended_at, count(*) AS attempts,
+       count(*) FILTER (status > 0) AS errors
+FROM {sql.in_visits(_LOGIN_ATTEMPTS, "second", idle_seconds=300)}
+GROUP BY client, visit_no HAVING attempts >= 10"""
+
+
 def suspicious_subnets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each day's 10 address blocks with most active addresses, to expose spread-out attacks."""
     return security.suspicious_subnets(DataSet(spark, sf_dir).requests())

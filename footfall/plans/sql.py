@@ -47,7 +47,7 @@ def number(ip: str) -> str:
     return f"({' | '.join(octets)})"
 
 
-def judged_ranges(table: str = "ip_range_lines") -> str:
+def validated_ranges(table: str = "ip_range_lines") -> str:
     """Every line of a range table with its status."""
     padding = r"'^[\x00-\x20]+|[\x00-\x20]+$'"
     return f"""(
@@ -82,7 +82,7 @@ def located(rows: str, table: str = "ip_range_lines") -> str:
            CASE WHEN ip IS NULL THEN 'no_ip'
                 WHEN r.start_num IS NULL THEN 'unmatched' ELSE 'matched' END AS ip_status
     FROM (SELECT *, {IP} AS ip, {number("ip")} AS ip_num FROM {rows}) l
-    LEFT JOIN (FROM {judged_ranges(table)} WHERE status = 'ok') r
+    LEFT JOIN (FROM {validated_ranges(table)} WHERE status = 'ok') r
       ON ip_num BETWEEN r.start_num AND r.end_num)"""
 
 
@@ -118,9 +118,9 @@ THREAD_MOVES = f"""(
 ARRIVED_AT = "make_timestamp(epoch_us(arrived_at))"
 
 
-def in_visits(rows: str, order: str) -> str:
-    """Requests plus ``visit_no``, which counts each client's pauses of over 30 minutes."""
+def in_visits(rows: str, order: str, idle_seconds: int = 1800) -> str:
+    """Requests plus ``visit_no``, which counts each client's pauses of over ``idle_seconds``."""
     return f"""(
-    SELECT *, count(*) FILTER (pause > 1800) OVER (PARTITION BY client ORDER BY {order}) AS visit_no
+    SELECT *, count(*) FILTER (pause > {idle_seconds}) OVER (PARTITION BY client ORDER BY {order}) AS visit_no
     FROM (SELECT *, second - lag(second) OVER (PARTITION BY client ORDER BY {order}) AS pause
           FROM {rows}))"""

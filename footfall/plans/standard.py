@@ -27,17 +27,12 @@ def _run_from_files(
     spark: SparkSession, sf_dir: str, names: Sequence[str], layout: Layout
 ) -> list[DataFrame]:
     """Run the batch job on the data set's raw files and read each report's collection back."""
-    data, reports = DataSet(spark, sf_dir), choose(names)
-    needed = {report.side_table for report in reports}
-    log, ranges, boards = side_by_side(
-        spark,
-        lambda: data.as_text_files("access_log"),
-        lambda: data.as_text_files("ip_range_lines") if "ranges" in needed else None,
-        lambda: data.as_text_files("board_lines") if "boards" in needed else None,
+    data = DataSet(spark, sf_dir)
+    log, setup = side_by_side(
+        spark, lambda: data.as_text_files("access_log"), lambda: data.report_setup(names, layout)
     )
-    store = FolderStore(scratch_folder(spark))
-    run_batch_reports(spark, log, SITE, store, names, ranges, boards, layout)
-    return [store.read(spark, report.collection, report.schema(layout)) for report in reports]
+    run_batch_reports(spark, [log], setup)
+    return [setup.store.read(spark, report.collection, report.schema(layout)) for report in choose(names)]
 
 
 def _compute(lines: DataFrame, name: str) -> DataFrame:

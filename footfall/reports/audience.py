@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.clock import HOUR, MINUTE, floor_to
-from footfall.functions.fields import first_match, visit_type
-from footfall.functions.text import ascii_lower
+from footfall.functions.fields import visit_type
+from footfall.functions.pages import referrer_host, traffic_source
 from footfall.operators.agents import with_agent_family
 from footfall.operators.ranking import with_rate
 from footfall.operators.requests import from_known_clients
@@ -111,15 +111,9 @@ def referrer_sources(requests: DataFrame, own_host: str) -> DataFrame:
     ``asset_bytes`` is what was sent for images, scripts and downloads. For an external host it is
     the bandwidth which that site takes by embedding them.
     """
-    host = ascii_lower(first_match("referrer", "(?i)^https?://([^/:?#]+)", 1))
-    source = (
-        F.when(F.isnull("referrer"), "direct")
-        .when(F.isnull("referrer_host"), "other")
-        .when(F.col("referrer_host") == own_host, "internal")
-        .otherwise("external")
-    )
-    referred = requests.withColumn("referrer_host", host)
-    return referred.groupBy(source.alias("source"), "referrer_host").agg(
+    referred = requests.withColumn("referrer_host", referrer_host("referrer"))
+    source = traffic_source("referrer", "referrer_host", own_host).alias("source")
+    return referred.groupBy(source, "referrer_host").agg(
         F.count("*").alias("num"),
         visitors(),
         F.count_if("is_page").alias("page_views"),

@@ -85,7 +85,7 @@ def frequent_board_sets(
     if seen["baskets"] < needed:
         sets = baskets.limit(0).withColumn("freq", F.lit(0).cast("long"))
     else:
-        # The miner rounds support * baskets up; half a basket less is safe from float error.
+        # The miner needs ceil(support * baskets); half a basket less is safe from float error.
         sets = FPGrowth(minSupport=(needed - 0.5) / seen["baskets"]).fit(baskets).freqItemsets
     return sets.select(
         F.array_join(F.sort_array("items"), ",").alias("board_ids"),

@@ -72,8 +72,8 @@ def heavy_urls(lines: DataFrame, min_share: float = 0.005, error: float = 0.001)
 def latency_quantiles(requests: DataFrame, rank_error: float = 0.001) -> DataFrame:
     """Each hour's median, 95th and 99th percentile response time, off by ``rank_error`` in rank."""
     fractions = [percent / 100 for percent in LATENCY_PERCENTS.values()]
-    hours = requests.where("millis IS NOT NULL").groupBy(period_start("requested_at", HOUR).alias("hour_start"))
-    hours = hours.agg(
+    hour_start = period_start("requested_at", HOUR).alias("hour_start")
+    hours = requests.where("millis IS NOT NULL").groupBy(hour_start).agg(
         F.count("*").alias("num"),
         F.percentile_approx("millis", fractions, ceil(1 / rank_error)).alias("quantiles"),
     )

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.fields import first_match
+from footfall.functions.pages import FRONT_PATH
 from footfall.operators.communities import communities
 from footfall.operators.graphs import pagerank, shortest_paths
 from footfall.operators.lines import where_found
 
-FRONT_PAGE = "/"
-
 
 def thread_moves(requests: DataFrame, site: str) -> DataFrame:
     """``(src, dst)`` for each read of thread ``dst`` that another thread ``src`` referred to."""
@@ -35,4 +34,4 @@ def click_depth(requests: DataFrame, site: str) -> DataFrame:
     """The fewest clicks from the front page to each page, and the page before it on that way."""
     origin = first_match("referrer", rf"^{re.escape(site.removesuffix('/'))}(/[^?#]*)", 1)
     links = where_found(requests.where("is_page"), src=origin).withColumnRenamed("path", "dst")
-    return shortest_paths(links, FRONT_PAGE).withColumnRenamed("node", "path")
+    return shortest_paths(links, FRONT_PATH).withColumnRenamed("node", "path")

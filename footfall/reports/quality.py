@@ -3,16 +3,19 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.clock import HOUR, period_start
+from footfall.functions.clock import HOUR, floor_to, period_start
+from footfall.functions.pages import endpoint
 from footfall.functions.text import digest
 from footfall.operators.boards import BoardIndex
 from footfall.operators.lines import with_fields
+from footfall.operators.ordering import with_previous
 from footfall.operators.percentiles import exact_percentiles
 from footfall.operators.requests import parse_requests, with_request_columns
 from footfall.sources.feeds import MESSAGE_ID
 from footfall.storage.scratch import pin
 
 LATENCY_PERCENTS = {"p50_millis": 50, "p95_millis": 95, "p99_millis": 99}
+SILENCE_SECONDS = HOUR // 2
 
 
 def filter_accounts(lines: DataFrame, site: str, boards: BoardIndex) -> DataFrame:
@@ -94,13 +97,26 @@ def feed_archive_reconcile(archive: DataFrame, messages: DataFrame) -> DataFrame
     )
 
 
-def endpoint_health(requests: DataFrame) -> DataFrame:
-    """Errors, bytes and exact response-time percentiles per day and endpoint.
+def log_silences(requests: DataFrame, min_seconds: int = SILENCE_SECONDS) -> DataFrame:
+    """Every pause of more than ``min_seconds`` between two requests: an outage, or lines lost.
 
-    An endpoint is a path with each run of digits replaced by ``N``.
+    No such pause fits inside a period of that length, so only each period's bounds are ordered.
     """
+    periods = requests.groupBy(floor_to("second", min_seconds).alias("period")).agg(
+        F.min("second").alias("first_second"), F.max("second").alias("last_second")
+    )
+    pauses = with_previous(periods, [], ["period"], ["last_second"]).selectExpr(
+        "timestamp_seconds(previous.last_second) AS last_request_at",
+        "timestamp_seconds(first_second) AS next_request_at",
+        "first_second - previous.last_second AS silent_seconds",
+    )
+    return pauses.where(F.col("silent_seconds") > min_seconds)
+
+
+def endpoint_health(requests: DataFrame) -> DataFrame:
+    """Errors, bytes and exact response-time percentiles per day and endpoint."""
     keys = ["day", "endpoint"]
-    endpoints = requests.withColumn("endpoint", F.regexp_replace("path", "[0-9]+", "N"))
+    endpoints = requests.withColumn("endpoint", endpoint("path"))
     histogram = endpoints.groupBy(*keys, "millis").agg(
         F.count("*").alias("num"),
         F.count_if("is_error").alias("errors"),

@@ -1,5 +1,6 @@
 """Floods, scrapers and rings of addresses."""
 
+from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
@@ -7,17 +8,20 @@ from pyspark.sql import functions as F
 
 from footfall.functions.clock import HOUR, MINUTE, floor_to, period_start
 from footfall.functions.fields import first_ip, first_match, ip_number
+from footfall.functions.pages import LOGIN_PATH
 from footfall.operators.graphs import connected_components
 from footfall.operators.lines import where_found
 from footfall.operators.lookup import with_group_summary
 from footfall.operators.ranking import top_k, total_by
 from footfall.operators.requests import from_known_clients, thread_reads
+from footfall.operators.sessions import activity, group_into_visits, stretches, visit_summary
 from footfall.operators.similarity import similar_sets
 from footfall.reports.traffic import TOP_ADDRESSES
 from footfall.storage.scratch import pin
 
 ATTACK_FACTOR = 5
 BLOCK_SIZE = 256
+RATE_LIMITS = (5, 10, 20, 50, 100, 200)
 
 
 def attack_suspects(
@@ -59,6 +63,35 @@ def ip_peak_rates(requests: DataFrame, span_seconds: int = MINUTE) -> DataFrame:
     )
 
 
+def rate_limit_impact(
+    requests: DataFrame, labels: DataFrame, limits: Sequence[int] = RATE_LIMITS
+) -> DataFrame:
+    """What each limit on a client's requests per clock minute would have refused, and from whom.
+
+    ``labels`` has one ``(client, label)`` row for each client found abusive or harmless.
+    """
+    minutes = from_known_clients(requests).groupBy("client", floor_to("second", MINUTE)).count()
+    tried = minutes.withColumn("per_minute", F.explode(F.lit(sorted(set(limits))).cast("array<bigint>")))
+    clients = tried.groupBy("client", "per_minute").agg(
+        F.expr("sum(greatest(count - per_minute, 0)) AS refused")
+    )
+    return clients.join(labels, "client", "left").groupBy("per_minute").agg(
+        F.sum("refused").alias("refused_num"),
+        F.expr("count_if(refused > 0) AS clients_hit"),
+        F.expr("count_if(refused > 0 AND label) AS abusive_hit"),
+        F.expr("count_if(refused > 0 AND NOT label) AS harmless_hit"),
+    )
+
+
+def login_bursts(requests: DataFrame, min_attempts: int = 10, idle_seconds: int = 5 * MINUTE) -> DataFrame:
+    """Password guessing: runs of login posts by one client with no pause over ``idle_seconds``."""
+    attempts = from_known_clients(requests).where(f"method = 'POST' AND path = '{LOGIN_PATH}'")
+    parts = stretches(attempts, idle_seconds, *activity(), F.count_if("is_error").alias("errors"))
+    runs = group_into_visits(parts, idle_seconds).agg(*visit_summary(), F.sum("errors").alias("errors"))
+    bursts = runs.where(F.col("num") >= min_attempts)
+    return bursts.selectExpr("client", "started_at", "ended_at", "num AS attempts", "errors")
+
+
 def suspicious_subnets(requests: DataFrame, k: int = TOP_ADDRESSES) -> DataFrame:
     """Each day's ``k`` blocks of 256 addresses in which most addresses are active."""
     numbered = where_found(requests, ip=first_ip("line")).withColumn("number", ip_number("ip"))

@@ -4,6 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.clock import floor_to
+from footfall.functions.pages import FORUM_PATH, SEARCH_PATH, endpoint, referrer_host, traffic_source
+from footfall.operators.ordering import with_previous
+from footfall.operators.percentiles import exact_percentiles
 from footfall.operators.requests import from_known_clients
 from footfall.operators.sessions import (
     IDLE_SECONDS,
@@ -14,17 +17,40 @@ from footfall.operators.sessions import (
 )
 from footfall.storage.scratch import pin
 
-SEARCH_PATH = "/search.php"
-FORUM_PATH = "/forum.php"
+_IS_POST = f"method = 'POST' AND path = '{FORUM_PATH}'"
 
 
 def visit_sessions(requests: DataFrame, idle_seconds: int = IDLE_SECONDS) -> DataFrame:
     """One row per visit, with the referrer that it came in by."""
-    entry = F.min(F.struct("second", "line_id", "referrer")).alias("entry")
-    parts = stretches(from_known_clients(requests), idle_seconds, *activity(), entry)
-    visits = group_into_visits(parts, idle_seconds)
-    entry_referrer = F.min("entry")["referrer"].alias("entry_referrer")
-    return visits.agg(*visit_summary(), entry_referrer).drop("visit_no")
+    return _visits(requests, idle_seconds).drop("posted")
+
+
+def visit_sources(requests: DataFrame, own_host: str, idle_seconds: int = IDLE_SECONDS) -> DataFrame:
+    """What the visits that come in from each source are worth: their pages, length and posts."""
+    visits = _visits(requests, idle_seconds).withColumn("referrer_host", referrer_host("entry_referrer"))
+    source = traffic_source("entry_referrer", "referrer_host", own_host).alias("source")
+    return visits.groupBy(source, "referrer_host").agg(
+        F.count("*").alias("visits"),
+        F.avg("page_views").alias("mean_page_views"),
+        F.avg(F.unix_seconds("ended_at") - F.unix_seconds("started_at")).alias("mean_seconds"),
+        F.count_if("posted").alias("posting_visits"),
+    )
+
+
+def _visits(requests: DataFrame, idle_seconds: int) -> DataFrame:
+    parts = stretches(
+        from_known_clients(requests),
+        idle_seconds,
+        *activity(),
+        F.min(F.struct("second", "line_id", "referrer")).alias("entry"),
+        F.expr(f"bool_or({_IS_POST}) AS posted"),
+    )
+    visits = group_into_visits(parts, idle_seconds).agg(
+        *visit_summary(),
+        F.min("entry")["referrer"].alias("entry_referrer"),
+        F.bool_or("posted").alias("posted"),
+    )
+    return visits.drop("visit_no")
 
 
 def landing_exit_pages(requests: DataFrame, idle_seconds: int = IDLE_SECONDS) -> DataFrame:
@@ -57,6 +83,21 @@ def landing_exit_pages(requests: DataFrame, idle_seconds: int = IDLE_SECONDS) ->
     return pages.withColumn("bounce_rate", F.try_divide("bounces", "landings"))
 
 
+def page_dwell_times(requests: DataFrame, idle_seconds: int = IDLE_SECONDS) -> DataFrame:
+    """Per endpoint, the exact median and 90th percentile of the seconds until the next page.
+
+    The last page of a visit has no next page, so it is not among the ``timed_views``.
+    """
+    views = from_known_clients(requests).where("is_page")
+    views = views.select("client", "second", "line_id", endpoint("path").alias("endpoint"))
+    steps = with_previous(views, ["client"], ["second", "line_id"], ["second", "endpoint"])
+    stays = steps.selectExpr("previous.endpoint", "second - previous.second AS seconds")
+    stays = stays.where(F.col("seconds") <= idle_seconds).groupBy("endpoint", "seconds")
+    histogram = pin(stays.agg(F.count("*").alias("num")))
+    times = exact_percentiles(histogram, ["endpoint"], "seconds", {"p50_seconds": 50, "p90_seconds": 90})
+    return histogram.groupBy("endpoint").agg(F.sum("num").alias("timed_views")).join(times, "endpoint")
+
+
 def search_funnel(requests: DataFrame) -> DataFrame:
     """Per day with a search: the visitors who search, then read a thread, then post.
 
@@ -68,7 +109,7 @@ def search_funnel(requests: DataFrame) -> DataFrame:
         "day",
         f"IF(path = '{SEARCH_PATH}', second, NULL) AS searched",
         "IF(thread_id IS NOT NULL, second, NULL) AS opened",
-        f"IF(method = 'POST' AND path = '{FORUM_PATH}', second, NULL) AS posted",
+        f"IF({_IS_POST}, second, NULL) AS posted",
     )
     days = steps.dropna("all", subset=["searched", "opened", "posted"]).groupBy("client", "day").agg(
         F.min("searched").alias("first_search"),

@@ -3,8 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.fields import first_match
-
+_FOLDER_PREFIX = "file_name="
 # The folder name Spark uses for an empty partition value.
 _UNNAMED = "__HIVE_DEFAULT_PARTITION__"
 
@@ -16,17 +15,22 @@ def read_log_files(spark: SparkSession, *paths: str) -> DataFrame:
     :func:`write_log_files`; its lines then carry that name.
     """
     lines = spark.read.text(list(paths), recursiveFileLookup=True)
-    folder = first_match("_metadata.file_path", "/file_name=([^/]+)/[^/]+$", 1)
+    folder = F.expr("substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)")
+    lines = lines.select("value", "_metadata.file_name", folder.alias("folder"))
     # Paths come as URIs, and the name in a folder is escaped once more as a partition value.
-    name = F.coalesce(
-        F.replace(_unescape(_unescape("folder")), F.lit(_UNNAMED)), _unescape("_metadata.file_name")
+    folder_name = _unescape(_unescape(F.substr("folder", F.lit(len(_FOLDER_PREFIX) + 1))))
+    name = (
+        F.when(F.col("folder") == _FOLDER_PREFIX + _UNNAMED, "")
+        .when(F.col("folder").startswith(_FOLDER_PREFIX), folder_name)
+        .otherwise(_unescape(F.col("file_name")))
     )
-    return lines.withColumn("folder", folder).select(name.alias("file_name"), F.col("value").alias("line"))
+    return lines.select(name.alias("file_name"), F.col("value").alias("line"))
 
 
-def _unescape(text: Column | str) -> Column:
+def _unescape(text: Column) -> Column:
     """Decode ``%XX`` escapes but leave plus signs alone."""
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    decoded = F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    return F.when(text.contains("%"), decoded).otherwise(text)
 
 
 def write_log_files(lines: DataFrame, folder: str) -> None:
@@ -40,7 +44,7 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     Each task numbers the lines of its own split. Only one row per split, its line count, is
     brought together and broadcast back as an offset.
     """
-    lines = spark.read.text(path).select(
+    lines = spark.read.text(path, lineSep="\n").select(
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split"),

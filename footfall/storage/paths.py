@@ -29,9 +29,13 @@ class SharedPath:
 
     def child_names(self) -> list[str]:
         """The names directly inside this folder; none if it does not exist."""
-        if not self.exists():
+        children = self._fs.listStatus(self._path) if self.exists() else []
+        if not len(children):
             return []
-        return [status.getPath().getName() for status in self._fs.listStatus(self._path)]
+        # The listing leaves the JVM as one string, "{a,b}". Entry by entry, a long one takes seconds.
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(children)
+        listing = self._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+        return f",{listing[1:-1]}".split(f",{paths[0].getParent().toString()}/")[1:]
 
     def read_text(self) -> str:
         stream = self._fs.open(self._path)

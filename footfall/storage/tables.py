@@ -49,16 +49,20 @@ class Table:
         names = SharedPath(self.spark, self.path).child_names()
         return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
-    def replace(self, rows: DataFrame) -> list[str]:
+    def replace(self, rows: DataFrame, covering: Iterable[Any] = ()) -> list[str]:
         """Overwrite the innermost folders that ``rows`` fall in, and return their partitions.
 
-        Repeating the call changes nothing. ``rows`` must not be read from this table; see
-        :meth:`change` for that.
+        Partitions in ``covering`` that get no rows are emptied. Repeating the call changes nothing.
+        ``rows`` must not be read from this table; see :meth:`change` for that.
         """
         observed, seen = observe(rows.select(self.schema.names), partitions=self._partitions_of_rows())
         writer = observed.write.partitionBy(*self.partition_by).mode("overwrite")
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
-        return seen.get["partitions"]
+        written = seen.get["partitions"]
+        for folder in map(self._folder_of, set(map(str, covering)).difference(written)):
+            if SharedPath(self.spark, folder).exists():
+                self.read([]).drop(*self.partition_by).write.mode("overwrite").parquet(folder)
+        return written
 
     def change(
         self, change_no: int, revise: Callable[[], DataFrame], covering: Iterable[Any] = ()
@@ -67,8 +71,7 @@ class Table:
 
         The new rows are staged beside the table and only then copied in, so a run that dies
         halfway is completed from the staged copy and never recomputed from half-written data.
-        Changes are numbered in ascending order, and a number seen before is skipped. Partitions in
-        ``covering`` that get no new rows are emptied.
+        Changes are numbered in ascending order, and a number seen before is skipped.
         """
         if change_no <= self.last_change():
             return
@@ -95,11 +98,8 @@ class Table:
 
     def _apply_staged(self, change_no: int) -> None:
         staged = self.spark.read.schema(self.schema).parquet(f"{self.path}/_staged/rows")
-        written = {str(partition) for partition in self.replace(staged)}
         covered = SharedPath(self.spark, f"{self.path}/_staged/covering.json").read_text()
-        for partition in set(json.loads(covered)) - written:
-            nothing = staged.drop(*self.partition_by).limit(0)
-            nothing.write.mode("overwrite").parquet(self._folder_of(partition))
+        self.replace(staged, json.loads(covered))
         self._mark(change_no, _APPLIED)
 
     def _marker(self) -> tuple[int, str | None]:

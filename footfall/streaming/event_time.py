@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from footfall.concurrency import side_by_side
 from footfall.functions.clock import MINUTE, floor_to, period_start
+from footfall.functions.pages import SEARCH_PATH
 from footfall.operators.ranking import total_by
 from footfall.operators.requests import from_known_clients, parse_requests
 from footfall.operators.sessions import (
@@ -21,7 +22,6 @@ from footfall.operators.sessions import (
     stretches,
     visit_summary,
 )
-from footfall.reports.visits import SEARCH_PATH
 from footfall.sources.feeds import MESSAGE_ID, MESSAGE_ID_SCHEMA
 from footfall.storage.tables import Table
 from footfall.streaming.job import SLOT_SECONDS, FeedJob

@@ -9,7 +9,7 @@ from footfall.functions.clock import MINUTE, period_start
 from footfall.operators.requests import REQUEST_FIELDS_SCHEMA, rejection_reason, with_request_columns
 from footfall.sources.feeds import MESSAGE_ID, MESSAGE_ID_SCHEMA
 from footfall.storage.tables import Table
-from footfall.streaming.job import SLOT_SECONDS, FeedJob
+from footfall.streaming.job import SLOT_SECONDS, FeedJob, resumable_writer
 
 
 def land_lines(feed: DataFrame, folder: str, every_seconds: int | None = None) -> StreamingQuery:
@@ -17,9 +17,8 @@ def land_lines(feed: DataFrame, folder: str, every_seconds: int | None = None) -
 
     Without ``every_seconds`` the query ends once it has caught up.
     """
-    trigger = {"processingTime": f"{every_seconds} seconds"} if every_seconds else {"availableNow": True}
-    writer = feed.where("line IS NOT NULL").select(*MESSAGE_ID, "line").writeStream.trigger(**trigger)
-    return writer.start(f"{folder}/lines", "parquet", checkpointLocation=f"{folder}/checkpoint")
+    lines = feed.where("line IS NOT NULL").select(*MESSAGE_ID, "line")
+    return resumable_writer(lines, folder, every_seconds).start(f"{folder}/lines", "parquet")
 
 
 def read_landed_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,9 +7,10 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from footfall.functions.clock import MINUTE, floor_to
+from footfall.operators.lookup import Lookup
 from footfall.sources.feeds import MESSAGE_ID
 from footfall.storage.paths import SharedPath
 from footfall.storage.tables import Table
@@ -18,12 +19,20 @@ TRIGGER_SECONDS = 10
 SLOT_SECONDS = MINUTE
 
 
+def resumable_writer(feed: DataFrame, folder: str, every_seconds: int | None) -> DataStreamWriter:
+    """A writer that checkpoints under ``folder``. Without an interval it ends once caught up."""
+    writer = feed.writeStream.option("checkpointLocation", f"{folder}/checkpoint")
+    if every_seconds is None:
+        return writer.trigger(availableNow=True)
+    return writer.trigger(processingTime=f"{every_seconds} seconds")
+
+
 class FeedJob(ABC):
     """A job that keeps its checkpoint, journals and tables under ``folder``.
 
     Stored rows are partitioned into *slots* of ``slot_seconds``, named by the epoch second at which
-    they start. A micro-batch reads and rewrites only the slots it affects, so its cost does not
-    grow with the job's age. Short slots suit a live feed; long ones spare a replay many small files.
+    they start. A micro-batch reads and rewrites only the slots it affects, however long the job
+    has run. Short slots suit a live feed; long ones spare a replay many small files.
     """
 
     #: Slots must be a multiple of this, so that no group of the job's result spans two of them.
@@ -44,18 +53,14 @@ class FeedJob(ABC):
         """The parameters that the stored state depends on; a restart must keep them."""
         return {"job": type(self).__name__, "slot_seconds": self.slot_seconds}
 
-    def start(self, feed: DataFrame, every_seconds: int = TRIGGER_SECONDS) -> StreamingQuery:
-        """Follow ``feed`` from where the last run stopped, until the query is stopped."""
-        return self._start(feed, processingTime=f"{every_seconds} seconds")
+    def start(self, feed: DataFrame, every_seconds: int | None = TRIGGER_SECONDS) -> StreamingQuery:
+        """Follow ``feed`` from where the last run stopped; see :func:`resumable_writer`."""
+        self._keep_settings()
+        return resumable_writer(feed, self.folder, every_seconds).foreachBatch(self.process).start()
 
     def catch_up(self, feed: DataFrame) -> None:
         """Process what ``feed`` holds since the last run, then return."""
-        self._start(feed, availableNow=True).awaitTermination()
-
-    def _start(self, feed: DataFrame, **trigger: Any) -> StreamingQuery:
-        self._keep_settings()
-        writer = feed.writeStream.foreachBatch(self.process).trigger(**trigger)
-        return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
+        self.start(feed, None).awaitTermination()
 
     def _keep_settings(self) -> None:
         saved = SharedPath(self.spark, f"{self.folder}/settings.json")
@@ -105,6 +110,12 @@ class FeedJob(ABC):
         messages = rows.select(*MESSAGE_ID, "arrived_at", *columns).distinct()
         journal, slots = self.record("deliveries", messages, epoch, "arrived_at")
         delivered = journal.read(slots)
-        earlier = delivered.where(F.col("epoch") < epoch).select(MESSAGE_ID)
-        fresh = delivered.where(F.col("epoch") == epoch).join(earlier, MESSAGE_ID, "left_anti")
-        return fresh.select(messages.columns)
+        current = delivered.where(F.col("epoch") == epoch).select(messages.columns)
+        earlier = delivered.where(F.col("epoch") < epoch)
+        if earlier.isEmpty():
+            return current
+        # Only ids are shuffled to find the copies. They are few as a rule, and then broadcast.
+        copies = earlier.join(current, MESSAGE_ID, "left_semi")
+        copies = Lookup(copies.selectExpr(*(f"{name} AS copied_{name}" for name in MESSAGE_ID)))
+        is_copy = " AND ".join(f"{name} = copied_{name}" for name in MESSAGE_ID)
+        return copies.join(current, F.expr(is_copy), "left_anti")

@@ -1,0 +1,71 @@
+"""Naming suspects only while the live feed surges."""
+
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from footfall.functions.clock import MINUTE, floor_to
+from footfall.functions.fields import first_ip
+from footfall.operators.lines import where_found
+from footfall.operators.ranking import top_k, total_by
+from footfall.reports.traffic import TOP_ADDRESSES
+from footfall.streaming.job import SLOT_SECONDS, FeedJob
+
+
+class SurgeSuspects(FeedJob):
+    """The ``k`` busiest addresses of each 10 seconds with over ``factor`` times the usual messages.
+
+    Usual is the mean of the intervals with messages in the five minutes before; an interval with
+    none before it is never a surge. Messages without an address are ignored.
+    """
+
+    grain_seconds = 10
+    baseline_seconds = 5 * MINUTE
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        slot_seconds: int = SLOT_SECONDS,
+        factor: int = 3,
+        k: int = TOP_ADDRESSES,
+    ):
+        super().__init__(spark, folder, slot_seconds)
+        self._factor = factor
+        self._k = k
+        self._suspects = self.table(
+            "surge_suspects", "batch_start timestamp, ip string, num bigint, batch_num bigint, rank_no bigint"
+        )
+
+    def settings(self) -> dict[str, Any]:
+        return super().settings() | {"factor": self._factor}
+
+    def process(self, batch: DataFrame, epoch: int) -> None:
+        messages = self.first_deliveries(where_found(batch, ip=first_ip("line")), epoch, "ip")
+        tick = floor_to(F.unix_seconds("arrived_at"), self.grain_seconds).alias("tick")
+        counts = messages.groupBy("ip", tick).agg(F.count("*").alias("num"))
+        journal, slots = self.record("counts", counts, epoch, F.timestamp_seconds("tick"))
+
+        affected = self.slots_around(slots, after=self.baseline_seconds)
+        surges = self._surges(journal.read(self.slots_around(affected, before=self.baseline_seconds)))
+        addresses = total_by(journal.read(affected), "slot", "tick", "ip")
+        suspects = top_k(addresses, self._k, [F.desc("num"), "ip"], ["tick"]).join(surges, "tick")
+        # Late messages can raise a baseline and so withdraw a surge.
+        self._suspects.replace(suspects.withColumn("batch_start", F.timestamp_seconds("tick")), affected)
+
+    def result(self) -> DataFrame:
+        """The stored suspects with their messages, and ``batch_num``, all messages of the interval."""
+        return self._suspects.read().drop("slot")
+
+    def _surges(self, counts: DataFrame) -> DataFrame:
+        """``(tick, batch_num)`` of the surges. Each total is lent to the intervals it is a baseline for."""
+        later = f"explode(sequence(0, {self.baseline_seconds}, {self.grain_seconds})) AS later"
+        totals = total_by(counts, "tick").selectExpr("*", later)
+        checked = totals.groupBy(F.expr("tick + later AS tick")).agg(
+            F.expr("sum(num) FILTER (WHERE later = 0) AS batch_num"),
+            F.expr("sum(num) FILTER (WHERE later > 0) AS earlier_num"),
+            F.expr("count_if(later > 0) AS earlier_ticks"),
+        )
+        surges = checked.where(f"batch_num * earlier_ticks > {self._factor} * earlier_num")
+        return surges.select("tick", "batch_num")

@@ -44,6 +44,7 @@ _ODD_REQUESTS = [
     # An hour that daylight saving skips in the tests' time zone.
     request(-86400 + 9000, "10.0.0.2"),
     *(request(second, "10.0.0.3") for second in (0, 1800, 3601, 3540, 3599, 7200, 86399, 86400)),
+    *(request(n * 300 + n // 10, "10.0.0.8", "/member.php", method="POST", status=n % 3) for n in range(19)),
 ]
 
 _KEYWORDS = [
@@ -157,7 +158,11 @@ def awkward_tables():
         "ip_range_next_lines": list(enumerate(["10.0.0.2\t10.0.0.6\tNorthland", *RANGE_LINES[6:]])),
         "board_lines": list(enumerate(BOARD_LINES))[::-1],
         "place_regions": [("North", "North", True), ("Northland C", "City", False), ("So", "North", False)],
-        "agent_rules": [(9, "browser/", "Browser", False), (2, "bot/", "Robot", True), (5, ".*", "None", True)],
+        "agent_rules": [
+            (9, "browser/", "Browser", False),
+            (2, "bot/", "Robot", True),
+            (5, ".*", "Nobody", True),
+        ],
         "ip_verdicts": [
             (1, "10.0.0.1", False, at(0)),
             (2, "10.0.0.1", True, at(0)),

@@ -10,6 +10,7 @@ from footfall.jobs.address_locations import AddressLocations
 from footfall.jobs.article_totals import ArticleTotals
 from footfall.jobs.batch_reports import run_batch_reports
 from footfall.jobs.hourly_rollup import HourlyRollup
+from footfall.jobs.report_setup import ReportSetup
 from footfall.jobs.request_table import RequestTable
 from footfall.jobs.side_tables import import_ranges
 from footfall.plans.data_set import SITE
@@ -31,7 +32,7 @@ def run_on_files(spark, tmp_path):
         (tmp_path / "log").write_text("".join(f"{line}\n" for line in lines))
         store = FolderStore(f"{tmp_path}/store")
         side_files = f"{tmp_path}/ranges", f"{tmp_path}/boards"
-        run_batch_reports(spark, f"{tmp_path}/log", SITE, store, names, *side_files, layout)
+        run_batch_reports(spark, [f"{tmp_path}/log"], ReportSetup(SITE, names, store, *side_files, layout))
         return lambda collection: spark.read.parquet(f"{store.root}/{collection}")
 
     return run
@@ -60,7 +61,7 @@ def test_every_collection_has_its_two_string_columns(run_on_files):
         assert_rows(stored(collection), rows)
     assert ("1.1.1.1", "[null,null,null]") in rows_of(stored("urls_by_ip"))
     assert ("GET", "4") in rows_of(stored("word_count"))
-    assert_rows(stored("rejected_ip_ranges").select("line_no", "line", "status"), [(2, "broken", "malformed")])
+    assert_rows(stored("rejected_ip_ranges"), [(2, "broken", "malformed", None, None, None)])
 
 
 def test_short_strings_give_rates_in_single_precision(run_on_files):
@@ -121,10 +122,8 @@ def test_article_totals_skip_a_file_that_is_offered_again(spark, tmp_path):
     tripwire = F.when(F.col("file_name") == "b", F.raise_error("read again")).otherwise(F.col("line"))
     assert totals.load(spark.read.parquet(f"{tmp_path}/offered").withColumn("line", tripwire)) == ["a", "c"]
     assert totals.load(offered) == []
-    assert_rows(
-        totals.read(),
-        [(url(thread(1)), 3, 2, "a", "b"), (url(thread(2)), 1, 1, "b", "b"), (url(thread(3)), 1, 1, "c", "c")],
-    )
+    expected = {1: (3, 2, "a", "b"), 2: (1, 1, "b", "b"), 3: (1, 1, "c", "c")}
+    assert_rows(totals.read(), [(url(thread(n)), *values) for n, values in expected.items()])
 
 
 @pytest.mark.parametrize("failing_step", ["fold", "_apply_staged"])

@@ -64,7 +64,8 @@ def test_pagerank_weighs_repeats_and_spreads_dead_ends(spark, join_mode):
 def test_shortest_paths_take_the_least_parent(spark, join_mode):
     links = ["/b", "/a", "ac", "bc", "c/", "cc", "cd", "db", "de", "xy", "ya"]
     found = shortest_paths(frame(spark, "src string, dst string", links), "/")
-    assert_rows(found, [("/", 0, None), ("a", 1, "/"), ("b", 1, "/"), ("c", 2, "a"), ("d", 3, "c"), ("e", 4, "d")])
+    expected = [("/", 0, None), ("a", 1, "/"), ("b", 1, "/"), ("c", 2, "a"), ("d", 3, "c"), ("e", 4, "d")]
+    assert_rows(found, expected)
 
 
 def test_components_of_a_long_chain_a_hub_and_loners(spark, many_tasks):

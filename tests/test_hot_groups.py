@@ -31,7 +31,8 @@ def by_key(rows):
 def test_running_totals_continue_across_tasks(spark, many_tasks):
     rows = skewed_rows()
     expected = [(*row, sum(r[2] for r in group[:n])) for group in by_key(rows) for n, row in enumerate(group)]
-    assert_rows(with_total_before(frame(spark, SCHEMA, rows), ["key"], ["place"], F.col("value"), "n"), expected)
+    summed = with_total_before(frame(spark, SCHEMA, rows), ["key"], ["place"], F.col("value"), "before")
+    assert_rows(summed, expected)
 
 
 def test_the_previous_row_may_lie_in_another_task(spark, many_tasks):

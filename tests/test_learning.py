@@ -89,7 +89,8 @@ def test_fewer_kinds_of_visitor_than_segments(spark):
 
 def test_recommendations_beat_popularity(spark, large_data):
     histories = f"""SELECT client, list(thread_id ORDER BY opened, thread_id)
-                    FROM (SELECT client, thread_id, min(second) AS opened FROM {sql.THREAD_READS} GROUP BY ALL)
+                    FROM (SELECT client, thread_id, min(second) AS opened
+                          FROM {sql.THREAD_READS} GROUP BY ALL)
                     GROUP BY client"""
     known = dict(duck(large_data, histories)[1])
     held_out = {client: threads.pop() for client, threads in known.items() if len(threads) >= 3}

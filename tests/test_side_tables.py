@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from footfall.operators.agents import with_agent_family
 from footfall.operators.boards import index_board_lines, parse_boards
-from footfall.operators.ranges import LAST_ADDRESS, RangeIndex, gaps_between, judge_range_lines
+from footfall.operators.ranges import LAST_ADDRESS, RangeIndex, gaps_between, validate_range_lines
 from footfall.sources.tables import SCHEMAS
 from tests.awkward import BOARD_LINES, RANGE_LINES
 from tests.support import assert_rows, frame, numbered, physical_plan, rows_of
@@ -17,10 +17,10 @@ RANGE_SCHEMA = "start_num bigint, end_num bigint, location string"
 
 
 def test_each_range_line_gets_a_status(spark):
-    judged = rows_of(judge_range_lines(numbered(spark, RANGE_LINES)).orderBy("line_no").drop("line"))
-    assert judged[0] == (1, "ok", 167772416, 167772671, "Northland City, Net")
-    assert judged[-1] == (len(RANGE_LINES), "malformed", None, None, None)
-    assert [status for _, status, *_ in judged] == [
+    checked = rows_of(validate_range_lines(numbered(spark, RANGE_LINES)).orderBy("line_no").drop("line"))
+    assert checked[0] == (1, "ok", 167772416, 167772671, "Northland City, Net")
+    assert checked[-1] == (len(RANGE_LINES), "malformed", None, None, None)
+    assert [status for _, status, *_ in checked] == [
         *["ok"] * 3,
         *["overlap", "overlap", "inverted", "ok", "overlap"],
         *["ok"] * 3,
@@ -33,7 +33,8 @@ def test_overlaps_match_a_comparison_of_all_pairs(spark, many_tasks, space_bits)
     rng = random.Random(space_bits)
     ranges = []
     for _ in range(400):
-        start = rng.choice([rng.randrange(2**space_bits), *(end + rng.randrange(2) for _, end in ranges[-1:])])
+        touching = [end + rng.randrange(2) for _, end in ranges[-1:]]
+        start = rng.choice([rng.randrange(2**space_bits), *touching])
         end = start + rng.randrange(2 ** rng.randrange(space_bits - 6))
         ranges.append((min(start, LAST_ADDRESS), min(end, LAST_ADDRESS)))
     ranges += [ranges[0]] * 200
@@ -45,7 +46,7 @@ def test_overlaps_match_a_comparison_of_all_pairs(spark, many_tasks, space_bits)
         (n + 1, "overlap" if any(a <= end and start <= b for a, b in ranges[:n]) else "ok")
         for n, (start, end) in enumerate(ranges)
     ]
-    assert_rows(judge_range_lines(numbered(spark, lines)).select("line_no", "status"), expected)
+    assert_rows(validate_range_lines(numbered(spark, lines)).select("line_no", "status"), expected)
 
 
 def test_lookups_match_a_scan_of_all_ranges(spark, join_mode):
@@ -54,7 +55,8 @@ def test_lookups_match_a_scan_of_all_ranges(spark, join_mode):
         start += rng.choice([0, 0, 1, 700])
         ranges.append((start, start + rng.choice([0, 5, 255, 256, 70_000, 3_000_000]), f"place {n}"))
         start = ranges[-1][1] + 1
-    numbers = [None, *(bound + step for low, high, _ in ranges for bound in (low, high) for step in (-1, 0, 1))]
+    bounds = [bound for low, high, _ in ranges for bound in (low, high)]
+    numbers = [None, *(bound + step for bound in bounds for step in (-1, 0, 1))]
 
     index = RangeIndex(frame(spark, RANGE_SCHEMA, ranges))
     found = index.attach(frame(spark, "number bigint", [(n,) for n in numbers]), F.col("number"))
@@ -106,4 +108,5 @@ def test_the_first_rule_names_the_agent(spark, max_inline_rules, catch_all):
         (None, None, None),
     ]
     agents = frame(spark, "agent string", [row[:1] for row in expected])
-    assert_rows(with_agent_family(agents, frame(spark, SCHEMAS["agent_rules"], rules), max_inline_rules), expected)
+    named = with_agent_family(agents, frame(spark, SCHEMAS["agent_rules"], rules), max_inline_rules)
+    assert_rows(named, expected)

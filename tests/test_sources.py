@@ -13,8 +13,8 @@ def test_log_files_are_read_from_nested_folders(spark, tmp_path):
     (tmp_path / "server").mkdir()
     (tmp_path / "a b+c.log").write_bytes(b'#head\r\n\r\n "x"\t\\ \r\nlast')
     (tmp_path / "server" / "b.log.gz").write_bytes(gzip.compress(b"same\nsame\n"))
-    expected = [("a b+c.log", line) for line in ("#head", "", ' "x"\t\\ ', "last")] + [("b.log.gz", "same")] * 2
-    assert_rows(read_log_files(spark, str(tmp_path)), expected)
+    expected = [("a b+c.log", line) for line in ("#head", "", ' "x"\t\\ ', "last")]
+    assert_rows(read_log_files(spark, str(tmp_path)), expected + [("b.log.gz", "same")] * 2)
 
 
 def test_log_lines_and_file_names_survive_a_round_trip(spark, tmp_path):

@@ -53,7 +53,7 @@ def test_a_change_is_applied_once(table):
 
 @pytest.mark.parametrize("after_writing", [False, True])
 def test_an_interrupted_change_is_completed_not_repeated(table, after_writing):
-    def crash(rows):
+    def crash(rows, covering):
         if after_writing:
             Table.replace(table, rows.where("part = 1"))
         raise OSError("the cluster went away")
@@ -74,7 +74,8 @@ def test_a_covered_partition_can_become_empty(table):
 
 @pytest.mark.parametrize("file_format", ["parquet", "orc", "json"])
 def test_a_folder_store_appends_and_keeps_empty_strings(spark, tmp_path, file_format):
-    store, schema, rows = FolderStore(str(tmp_path), file_format), "ip string, num string", [("", "1"), (None, "2")]
+    store = FolderStore(str(tmp_path), file_format)
+    schema, rows = "ip string, num string", [("", "1"), (None, "2")]
     assert_rows(store.read(spark, "views", schema), [])
     store.append("views", frame(spark, schema, rows))
     store.append("views", frame(spark, schema, rows))

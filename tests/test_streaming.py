@@ -20,6 +20,7 @@ from footfall.streaming.event_time import LiveVisits, MinuteTraffic, RateAlerts,
 from footfall.streaming.ingest import FeedHealth, RequestIngest, land_lines, read_landed_lines
 from footfall.streaming.interval_reports import IntervalReports, read_intervals
 from footfall.streaming.running_totals import DailyLeaderboard, NewVisitors, RunningPageViews
+from footfall.streaming.surges import SurgeSuspects
 from tests.awkward import awkward_messages
 from tests.support import arrow_table, assert_rows, at, duck, frame, message, request, rows_of, thread
 
@@ -71,6 +72,7 @@ JOBS = {
     "visits": (plain(LiveVisits), live.STREAM_VISIT_SESSIONS_SQL),
     "search followups": (plain(SearchFollowups), live.STREAM_SEARCH_FOLLOWUPS_SQL),
     "bans": (plain(FloodBans), live.STREAM_IP_BANS_SQL),
+    "surges": (plain(SurgeSuspects), live.STREAM_SURGE_SUSPECTS_SQL),
 }
 
 
@@ -102,8 +104,9 @@ def catch_up_and_crash(job, feed):
     job.process = process
 
 
-def rough_ride(spark, folder, data, make_job, order):
+def rough_ride(spark, folder, data, name, order):
     """A job's result after three deliveries, a restart before each, and one retried batch."""
+    make_job, _ = JOBS[name]
     messages = sorted(awkward_messages(), key=lambda row: row[3])
     if order == "shuffled":
         random.Random(8).shuffle(messages)
@@ -125,10 +128,8 @@ def rides(request, spark, awkward_data, tmp_path_factory):
     cases = [(item.callspec.params["name"], item.callspec.params["order"]) for item in items]
     data = DataSet(spark, awkward_data)
     with ThreadPoolExecutor(max_workers=4) as pool:
-        return {
-            (name, order): pool.submit(rough_ride, spark, tmp_path_factory.mktemp("ride"), data, JOBS[name][0], order)
-            for name, order in cases
-        }
+        folders = {case: tmp_path_factory.mktemp("ride") for case in cases}
+        return {case: pool.submit(rough_ride, spark, folders[case], data, *case) for case in cases}
 
 
 @pytest.mark.parametrize("order", ["by arrival", "shuffled"])
@@ -172,7 +173,8 @@ def test_a_read_answers_the_searches_of_the_five_minutes_before(spark, tmp_path)
 
 
 def test_untimely_requests_go_to_a_side_output(spark, tmp_path):
-    job = feed_batches(MinuteTraffic(spark, str(tmp_path)), [(s, request()) for s in (-0.001, 0, 600, 600.001)])
+    arrivals = [(delay, request()) for delay in (-0.001, 0, 600, 600.001)]
+    job = feed_batches(MinuteTraffic(spark, str(tmp_path)), arrivals)
     assert_rows(job.result(), [(at(0), 2, 1, 0, 2)])
     assert_rows(job.untimely().select("msg_offset", "line"), [(0, request()), (3, request())])
 
