@@ -4,6 +4,7 @@ import inspect
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Sequence
 
+from footfall.functions.clock import DAY
 from footfall.jobs.batch_reports import run_batch_reports
 from footfall.jobs.report_setup import ReportSetup
 from footfall.jobs.side_tables import load_ranges
@@ -65,7 +66,7 @@ def _run_watch(args: Namespace) -> None:
         job = DailyLeaderboard(spark, args.folder, args.site, slot)
     elif args.job == "new-visitors":
         ranges = load_ranges(spark, args.ranges, FolderStore(args.folder))
-        job = NewVisitors(spark, args.folder, read_log_files(spark, *args.log), ranges)
+        job = NewVisitors(spark, args.folder, read_log_files(spark, *args.log), ranges, args.slot or DAY)
     else:
         job = _FEED_JOBS[args.job](spark, args.folder, slot)
     job.start(_subscription(args).read(spark), None if args.once else args.interval).awaitTermination()

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 MINUTE = 60
 HOUR = 60 * MINUTE
+DAY = 24 * HOUR
 
 
 def floor_to(number: Column | str, step: int) -> Column:

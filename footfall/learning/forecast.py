@@ -14,6 +14,8 @@ _SPIKE = 2
 # A week of history weighs this much of the week after it, for the rhythm and for the level.
 _RHYTHM_DECAY = 0.8
 _LEVEL_DECAY = 0.2
+# Weeks before these would weigh next to nothing, and one stray date could add centuries of them.
+_MEMORY_WEEKS = 104
 # How many weeks of evidence an hour of the week needs to outweigh the general rhythm.
 _PRIOR_WEEKS = 2
 
@@ -32,7 +34,7 @@ def backtest_last_week(requests: DataFrame) -> DataFrame:
         hours = requests.sparkSession.range(start, stop).toDF("hour")
         return hours.join(counted, "hour", "left").fillna(0)
 
-    week = with_forecast(series(cut, end), series(first, cut), cut)
+    week = with_forecast(series(cut, end), series(max(first, cut - _MEMORY_WEEKS * WEEK_HOURS), cut), cut)
     return week.selectExpr(f"timestamp_seconds(hour * {HOUR}) AS hour_start", "visitors", "forecast")
 
 

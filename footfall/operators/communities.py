@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from footfall.operators.graphs import connected_components
 from footfall.operators.lookup import with_group_summary
-from footfall.storage.scratch import scratch_folder, write_and_measure
+from footfall.storage.scratch import scratch_folder, write_and_measure, write_aside
 
 CLEAR_MODULARITY = 0.4
 MIN_MERGE_GAIN = 0.05
@@ -61,19 +61,17 @@ def communities(edges: DataFrame) -> DataFrame:
 
 def _measure(links: DataFrame, members: DataFrame | None, folder: str) -> _Grouping:
     """Add up parallel ``links`` and work out the modularity. Without ``members``, labels are nodes."""
-    links, totals = write_and_measure(
-        links.groupBy("src", "dst").agg(F.sum("weight").alias("weight")),
+    summed, totals = write_and_measure(
+        links.groupingSets([["src", "dst"], ["src"]], "src", "dst").agg(F.sum("weight").alias("weight")),
         f"{folder}/links",
-        ends=F.expr("coalesce(sum(weight), 0)"),
+        ends=F.expr("coalesce(sum(IF(dst IS NULL, weight, 0)), 0)"),
+        squares=F.expr("sum(IF(dst IS NULL, power(weight, 2), 0))"),
         inside=F.expr("sum(IF(src = dst, weight, 0))"),
     )
-    degrees, spread = write_and_measure(
-        links.groupBy("src").agg(F.expr("double(sum(weight)) AS degree")),
-        f"{folder}/degrees",
-        squares=F.expr("sum(degree * degree)"),
-    )
     ends = totals["ends"]
-    modularity = totals["inside"] / ends - spread["squares"] / ends**2 if ends else 0.0
+    modularity = totals["inside"] / ends - totals["squares"] / ends**2 if ends else 0.0
+    links = summed.where("dst IS NOT NULL")
+    degrees = summed.where("dst IS NULL").selectExpr("src", "double(weight) AS degree")
     members = degrees.selectExpr("src AS node", "src AS label") if members is None else members
     return _Grouping(members, links, degrees, ends, modularity)
 
@@ -95,7 +93,7 @@ def _merge_groups(grouping: _Grouping, level: int, folder: str) -> _Grouping:
             AS score""",
     )
     choices = scored.where("score > 0").groupBy("src").agg(F.max_by("dst", "score").alias("dst"))
-    choices, _ = write_and_measure(choices, f"{folder}/choices", groups=F.count("*"))
+    choices = write_aside(choices, f"{folder}/choices")
     mutual = choices.join(choices.toDF("dst", "src"), ["src", "dst"], "left_semi")
     renames = choices.join(mutual.selectExpr("dst", "least(src, dst) AS renamed"), "dst")
     renames = renames.select("src", "renamed")
@@ -121,7 +119,7 @@ def _move_nodes(nodes: _Grouping, grouping: _Grouping, step: int, folder: str) -
     chosen = options.groupBy(F.col("src").alias("node")).agg(
         F.expr(f"max_by(label, struct({gain}, label = own, label)) AS label")
     )
-    chosen, _ = write_and_measure(chosen, f"{folder}/members", nodes=F.count("*"))
+    chosen = write_aside(chosen, f"{folder}/members")
     return _measure(_rename(_rename(nodes.links, "src", chosen), "dst", chosen), chosen, folder)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.lookup import row_bytes, sized, with_group_summary
-from footfall.storage.scratch import pin, pin_and_measure, scratch_folder, write_and_measure
+from footfall.storage.scratch import pin, pin_and_measure, scratch_folder, write_and_measure, write_aside
 
 
 def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -69,7 +69,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     folder = scratch_folder(edges.sparkSession)
     downward = edges.selectExpr("greatest(src, dst) AS src", "least(src, dst) AS dst").distinct()
-    given, _ = write_and_measure(downward, f"{folder}/edges", edges=F.count("*"))
+    given = write_aside(downward, f"{folder}/edges")
     links = given.where("src != dst")
     for step in count():
         links, change = write_and_measure(

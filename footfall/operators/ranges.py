@@ -1,5 +1,7 @@
 """Address ranges: checking the range file, and finding the range that holds an address."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ RANGE_COLUMNS = ["start_num", "end_num", "location"]
 # Blocks of addresses have 2^bits members: the two sizes of the index, and the step from one size
 # to the next in the overlap check.
 _NARROW_BITS, _WIDE_BITS = 8, 16
-_STEP_BITS = 3
+_STEP_BITS = 2
 
 
 def validate_range_lines(lines: DataFrame) -> DataFrame:
@@ -120,20 +122,18 @@ class RangeIndex:
 
     def __init__(self, ranges: DataFrame):
         self._columns = ranges.columns
-        narrow = F.col("end_num") - F.col("start_num") < 2**_NARROW_BITS
-        filed = ranges.withColumn("_bits", F.when(narrow, _NARROW_BITS).otherwise(_WIDE_BITS))
-        filed = filed.selectExpr(
-            "*", "explode(sequence(shiftright(start_num, _bits), shiftright(end_num, _bits))) _place"
+        tier = f"IF(end_num - start_num < {2**_NARROW_BITS}, {_NARROW_BITS}, {_WIDE_BITS}) AS _bits"
+        filed = ranges.selectExpr("*", tier).selectExpr(
+            "*", "explode(sequence(shiftright(start_num, _bits), shiftright(end_num, _bits))) AS _place"
         )
         self._index = Lookup(filed.selectExpr("_place * 64 + _bits AS _block", *self._columns))
 
     def attach(self, rows: DataFrame, number: Column) -> DataFrame:
         """Add the columns of the range that holds ``number``, null if none does. Keeps every row."""
-        found = self._probe(rows.withColumn("_number", number), _NARROW_BITS)
-        narrow = F.when(F.isnotnull("start_num"), F.struct(*self._columns))
-        found = self._probe(found.select(*rows.columns, "_number", narrow.alias("_narrow")), _WIDE_BITS)
-        either = [F.coalesce(f"_narrow.{name}", name).alias(name) for name in self._columns]
-        return found.select(*rows.columns, *either)
+        tiers = _NARROW_BITS, _WIDE_BITS
+        found = reduce(self._probe, tiers, rows.withColumn("_number", number))
+        merged = [F.coalesce(*(f"_{name}{bits}" for bits in tiers)).alias(name) for name in self._columns]
+        return found.select(*rows.columns, *merged)
 
     def locate(self, rows: DataFrame) -> DataFrame:
         """:meth:`attach` by the ``ip`` column, plus ``ip_status``: matched, unmatched or no_ip."""
@@ -149,4 +149,5 @@ class RangeIndex:
             f"""shiftright(_number, {bits}) * 64 + {bits} = _block
                 AND _number >= start_num AND _number <= end_num"""
         )
-        return self._index.join(rows, holds, "left")
+        found = self._index.join(rows, holds, "left").drop("_block")
+        return found.withColumnsRenamed({name: f"_{name}{bits}" for name in self._columns})

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.lookup import with_group_summary
-from footfall.operators.pairs import pairs_within
+from footfall.operators.ordering import with_total_before
+from footfall.operators.pairs import TILE_SIZE, pairs_within
 from footfall.storage.scratch import pin
 
 HASHES_PER_BAND = 6
@@ -34,7 +35,7 @@ def similar_sets(rows: DataFrame, min_size: int, min_similarity: Fraction) -> Da
     sets = owners.where("owner = representative").select("owner", "size")
     set_items = pin(items.join(sets, "owner"))
 
-    candidates = _candidates(set_items, band_count(float(min_similarity)))
+    candidates = candidate_pairs(set_items, min_similarity)
     overlaps = (
         candidates.join(set_items.toDF("a", "item", "size_a"), "a")
         .join(set_items.toDF("b", "item", "size_b"), ["b", "item"])
@@ -68,9 +69,38 @@ def _with_representative(items: DataFrame, min_size: int) -> DataFrame:
     return with_group_summary(owners, "fingerprint", F.min("owner").alias("representative"))
 
 
-def _candidates(set_items: DataFrame, bands: int) -> DataFrame:
-    """The distinct ``(a, b)`` whose MinHash values agree throughout some band."""
+def _buckets(set_items: DataFrame, min_similarity: Fraction) -> DataFrame:
+    """``(owner, bucket, members)`` for sets whose MinHash values agree throughout some band."""
+    bands = f"explode(sequence(1, {band_count(float(min_similarity))})) AS band"
     least_hashes = ", ".join(f"min(xxhash64(band, {n}, item))" for n in range(HASHES_PER_BAND))
-    banded = set_items.selectExpr("owner", "item", f"explode(sequence(1, {bands})) AS band")
-    buckets = banded.groupBy("owner", "band").agg(F.expr(f"xxhash64({least_hashes}) AS bucket"))
-    return pairs_within(buckets, "bucket", "owner").select("a", "b").distinct()
+    buckets = set_items.selectExpr("owner", "item", bands).groupBy("owner", "band")
+    buckets = buckets.agg(F.expr(f"xxhash64({least_hashes}) AS bucket")).drop("band")
+    return with_group_summary(buckets, "bucket", F.count("*").alias("members")).where("members > 1")
+
+
+def candidate_pairs(set_items: DataFrame, min_similarity: Fraction) -> DataFrame:
+    """The ``(a, b)`` among ``(owner, item, size)`` rows that share a bucket and a rare item.
+
+    Popular items crowd many unlike sets into one bucket. Asking for a rare item thins them out and
+    loses no similar pair: in order of rarity, the first common item of two similar sets must leave
+    enough items after it in both, and more so in the smaller one (Xiao et al., 2008).
+    """
+
+    def leaves(share: Fraction) -> str:
+        return f"(size - place) * {share.denominator} >= size * {share.numerator}"
+
+    buckets = pin(_buckets(set_items, min_similarity))
+    items = set_items.join(buckets.select("owner").distinct(), "owner", "left_semi")
+    counted = with_group_summary(items, "item", F.count("*").alias("holders"))
+    placed = with_total_before(counted, ["owner"], ["holders", "item"], F.lit(1), "place")
+    rare = placed.join(buckets, "owner").selectExpr(
+        "*", "struct(size, owner) AS one", f"ceil(members / {TILE_SIZE}) AS tiles"
+    )
+    smaller = rare.where(leaves(2 * min_similarity / (1 + min_similarity))).selectExpr(
+        "bucket", "item", "explode(sequence(0L, tiles - 1)) AS tile", "one"
+    )
+    larger = rare.where(leaves(min_similarity)).selectExpr(
+        "bucket", "item", "pmod(xxhash64(owner), tiles) AS tile", "one AS other"
+    )
+    paired = smaller.join(larger, ["bucket", "item", "tile"]).where("one < other")
+    return paired.selectExpr("one.owner AS a", "other.owner AS b").distinct()

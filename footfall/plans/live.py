@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from footfall.functions.clock import DAY
 from footfall.plans import sql
 from footfall.plans.data_set import REPLAY_SLOT_SECONDS, SITE, DataSet
 from footfall.storage.scratch import scratch_folder
@@ -107,7 +108,8 @@ WHERE ip IS NOT NULL GROUP BY ALL"""
 
 def stream_event_time_traffic(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Requests, visitors and errors per minute of request time, with untimely lines set apart."""
-    job = MinuteTraffic(spark, scratch_folder(spark), REPLAY_SLOT_SECONDS)
+    # Resent lines are scattered over earlier days, which hourly slots would cut into tiny files.
+    job = MinuteTraffic(spark, scratch_folder(spark), DAY)
     job.catch_up(DataSet(spark, sf_dir).feed())
     return job.result()
 

@@ -43,8 +43,8 @@ def ascii_lower(text: str) -> str:
 
 def number(ip: str) -> str:
     """The number of a dotted address."""
-    octets = (f"(TRY_CAST(split_part({ip}, '.', {n}) AS BIGINT) << {32 - 8 * n})" for n in range(1, 5))
-    return f"({' | '.join(octets)})"
+    octets = [f"TRY_CAST(split_part({ip}, '.', {n}) AS USMALLINT)::BIGINT" for n in (1, 2, 3, 4)]
+    return "(({} << 24) | ({} << 16) | ({} << 8) | {})".format(*octets)
 
 
 def validated_ranges(table: str = "ip_range_lines") -> str:

@@ -21,6 +21,8 @@ TOP_ARTICLES = 50
 TOP_ADDRESSES = 10
 URLS_PER_CHUNK = 1000
 
+_STRIDE = 10_000
+
 
 def pv_by_ip(hits: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Lines per client address; those without one are counted under null."""
@@ -87,9 +89,10 @@ def url_chunks_by_ip(
     """
     runs = total_by(hits, *by, "ip", "url")
     runs = with_total_before(runs, [*by, "ip"], ["url"], F.col("num"), "start")
-    pieces = runs.selectExpr(
-        "*", f"explode(sequence(start div {size}, (start + num - 1) div {size})) AS chunk_no"
-    )
+    # One URL may fill millions of chunks, so they are counted off in two steps, not in one array.
+    last = f"(start + num - 1) div {size}"
+    runs = runs.selectExpr("*", f"explode(sequence(start div {size}, {last}, {_STRIDE})) AS base")
+    pieces = runs.selectExpr("*", f"explode(sequence(base, least(base + {_STRIDE - 1}, {last}))) AS chunk_no")
     in_chunk = F.expr(
         f"least(start + num, (chunk_no + 1) * {size}) - greatest(start, chunk_no * {size})"
     )

@@ -43,17 +43,20 @@ def pin_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dic
     return pin(observed), observation.get
 
 
-def write_and_measure(
-    rows: DataFrame, path: str, **measures: Column
-) -> tuple[DataFrame, dict[str, Any]]:
-    """Like :func:`pin_and_measure`, through a new Parquet table at ``path``.
+def write_aside(rows: DataFrame, path: str) -> DataFrame:
+    """Like :func:`pin`, through a new Parquet table at ``path``.
 
     A checkpoint inherits the size estimate of its plan, which a loop of self-joins squares on every
     pass. A written table starts again from its real size.
     """
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def write_and_measure(rows: DataFrame, path: str, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like :func:`write_aside`, also returning the named aggregates from the same pass."""
     observed, observation = observe(rows, **measures)
-    observed.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path), observation.get
+    return write_aside(observed, path), observation.get
 
 
 def observe(rows: DataFrame, **measures: Column) -> tuple[DataFrame, Observation]:

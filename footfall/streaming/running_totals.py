@@ -5,6 +5,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.functions.clock import DAY
 from footfall.functions.fields import first_article_url, first_ip
 from footfall.operators.lines import where_found
 from footfall.operators.lookup import Lookup
@@ -99,8 +100,9 @@ class DailyLeaderboard(FeedJob):
 class NewVisitors(FeedJob):
     """Each address of the feed that the ``archive`` of log lines has never seen, with its location.
 
-    The first start reduces the archive to a table of its addresses. A micro-batch scans those against
-    its own addresses, and merges the rest into the stored table, which holds each address once.
+    The first start reduces the archive to a table of its addresses. A micro-batch scans those and
+    the reported ones for its own addresses. An address stays in the slot that it was first reported
+    in, so older slots are rewritten only if an earlier message turns up.
     """
 
     def __init__(
@@ -109,41 +111,41 @@ class NewVisitors(FeedJob):
         folder: str,
         archive: DataFrame,
         ranges: RangeIndex,
-        buckets: int = BUCKETS,
+        slot_seconds: int = DAY,
     ):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, slot_seconds)
+        self._ranges = ranges
+        self._visitors = self.table("new_visitors", "ip string, first_arrived_at timestamp, location string")
         known = SharedPath(spark, f"{folder}/known_addresses")
         if not (known / "_SUCCESS").exists():
             addresses = archive.select(first_ip("line").alias("known_ip")).distinct()
             addresses.write.mode("append").parquet(str(known))
-        self._known = spark.read.schema("known_ip string").parquet(str(known))
-        self._ranges = ranges
-        self._buckets = buckets
-        self._visitors = Table(
-            spark,
-            f"{folder}/new_visitors",
-            "ip string, first_arrived_at timestamp, location string, bucket int",
-            ["bucket"],
-        )
-
-    def settings(self) -> dict[str, Any]:
-        return super().settings() | {"buckets": self._buckets}
+        self._archived = spark.read.schema("known_ip string").parquet(str(known))
 
     def process(self, batch: DataFrame, epoch: int) -> None:
+        if epoch <= self._visitors.last_change():
+            return
         addresses = where_found(batch, ip=first_ip("line")).groupBy("ip")
         arrivals = Lookup(addresses.agg(F.min("arrived_at").alias("first_arrived_at")))
-        returning = arrivals.join(self._known, F.col("known_ip") == F.col("ip"), "left_semi")
-        unseen = arrivals.rows.join(returning.toDF("ip"), "ip", "left_anti")
-        located = self._ranges.locate(unseen).select(
-            "ip", "first_arrived_at", "location", hash_bucket("ip", self._buckets).alias("bucket")
+
+        reported = self._visitors.read().selectExpr(
+            "ip AS known_ip", "first_arrived_at AS reported_at", "slot AS reported_slot"
+        )
+        known = reported.unionByName(self._archived, allowMissingColumns=True)
+        same_ip = F.col("known_ip") == F.col("ip")
+        compared = arrivals.rows.join(arrivals.join(known, same_ip, "left_semi"), same_ip, "left")
+        news = compared.where("known_ip IS NULL OR first_arrived_at < reported_at")
+
+        located = self.slotted(self._ranges.locate(news), "first_arrived_at").selectExpr(
+            "ip", "first_arrived_at", "location", "coalesce(reported_slot, slot) AS slot"
         )
         self._visitors.fold(epoch, located, self._earliest)
 
     def result(self) -> DataFrame:
         """The addresses reported so far."""
-        return self._visitors.read().drop("bucket")
+        return self._visitors.read().drop("slot")
 
     @staticmethod
     def _earliest(sightings: DataFrame) -> DataFrame:
         first = F.min(F.struct("first_arrived_at", "location")).alias("first")
-        return sightings.groupBy("bucket", "ip").agg(first).select("bucket", "ip", "first.*")
+        return sightings.groupBy("slot", "ip").agg(first).select("slot", "ip", "first.*")

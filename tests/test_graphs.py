@@ -9,7 +9,7 @@ import pytest
 
 from footfall.operators.communities import communities
 from footfall.operators.graphs import connected_components, pagerank, shortest_paths
-from footfall.operators.similarity import similar_sets
+from footfall.operators.similarity import candidate_pairs, similar_sets
 from footfall.plans import sql
 from footfall.plans.content import thread_communities
 from footfall.plans.security import similar_scrapers
@@ -106,6 +106,15 @@ def test_similar_sets_with_clones_and_borderline_pairs(spark, many_tasks):
     assert_rows(similar_sets(rows, 10, Fraction(7, 10)), similar_pairs(sets))
 
 
+def test_items_that_everyone_has_do_not_pair_everyone(spark):
+    # 3,000 owners have the same 7 items and 3 of their own, so every two have a similarity of 7/13.
+    rows = spark.range(30_000).selectExpr("id div 10 AS owner", "IF(id % 10 < 7, id % 10, id) AS item")
+    near_twin = spark.range(10).selectExpr("-1L AS owner", "IF(id < 9, id, -1) AS item")
+    set_items = rows.union(near_twin).selectExpr("*", "10L AS size")
+    candidates = rows_of(candidate_pairs(set_items, Fraction(7, 10)))
+    assert (-1, 0) in candidates and len(candidates) < 3000
+
+
 def test_all_scrapers_of_the_forum_are_found(spark, large_data):
     sets = defaultdict(set)
     for client, thread_id in duck(large_data, f"SELECT client, thread_id FROM {sql.THREAD_READS}")[1]:

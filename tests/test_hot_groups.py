@@ -19,7 +19,7 @@ SCHEMA = "key string, place bigint, value bigint"
 
 def skewed_rows():
     rng = random.Random(3)
-    keys = ["hot"] * 6 + ["a", "m", "z", None]
+    keys = ["hot"] * 6 + [None] * 4 + ["a", "m", "z"]
     return [(rng.choice(keys), place, rng.randrange(9)) for place in range(600)]
 
 

@@ -61,7 +61,9 @@ JOBS = {
         live.STREAM_DAILY_TOP_ARTICLES_SQL,
     ),
     "new visitors": (
-        lambda spark, folder, data: NewVisitors(spark, folder, data.lines(), data.range_index()),
+        lambda spark, folder, data: NewVisitors(
+            spark, folder, data.lines(), data.range_index(), SLOT_SECONDS
+        ),
         live.STREAM_NEW_VISITORS_SQL,
     ),
     "ingest": (plain(RequestIngest), live.STREAM_REQUEST_INGEST_SQL),
