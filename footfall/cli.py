@@ -3,10 +3,14 @@
 import inspect
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from footfall.functions.clock import DAY
+from footfall.jobs.article_totals import ArticleTotals
 from footfall.jobs.batch_reports import run_batch_reports
+from footfall.jobs.hourly_rollup import HourlyRollup
 from footfall.jobs.report_setup import ReportSetup
+from footfall.jobs.request_table import RequestTable
 from footfall.jobs.side_tables import load_ranges
 from footfall.jobs.stream_reports import run_stream_reports
 from footfall.plans.index import all_queries
@@ -15,7 +19,7 @@ from footfall.reports.traffic import TOP_ADDRESSES, TOP_ARTICLES
 from footfall.session import build_session
 from footfall.sources.feeds import Subscription
 from footfall.sources.files import read_log_files
-from footfall.storage.stores import FolderStore, MongoStore
+from footfall.storage.stores import FolderStore, MongoStore, Store
 from footfall.streaming.bans import FloodBans
 from footfall.streaming.event_time import LiveVisits, MinuteTraffic, RateAlerts, SearchFollowups
 from footfall.streaming.ingest import FeedHealth, RequestIngest
@@ -72,6 +76,21 @@ def _run_watch(args: Namespace) -> None:
     job.start(_subscription(args).read(spark), None if args.once else args.interval).awaitTermination()
 
 
+def _run_load_requests(args: Namespace) -> None:
+    spark = build_session()
+    RequestTable(spark, args.folder).load(read_log_files(spark, *args.log))
+
+
+def _run_load_articles(args: Namespace) -> None:
+    spark = build_session()
+    loaded = ArticleTotals(spark, args.folder, args.site).load(read_log_files(spark, *args.log))
+    print(f"new files loaded: {len(loaded)}")
+
+
+def _run_rollup(args: Namespace) -> None:
+    HourlyRollup(build_session(), args.folder).run(_store(args), args.reports, args.since)
+
+
 def _run_query(args: Namespace) -> None:
     result = all_queries()[args.name](build_session(), args.data)
     if args.output:
@@ -89,12 +108,17 @@ def _subscription(args: Namespace) -> Subscription:
     return Subscription(args.brokers, args.topics, args.group, args.batch_limit, args.min_tasks)
 
 
+def _store(args: Namespace) -> Store:
+    if args.store.startswith(_MONGO_SCHEMES):
+        return MongoStore(args.store, args.database)
+    return FolderStore(args.store, args.format)
+
+
 def _setup(args: Namespace) -> ReportSetup:
-    in_mongo = args.store.startswith(_MONGO_SCHEMES)
     return ReportSetup(
         site=args.site,
         names=args.reports,
-        store=MongoStore(args.store, args.database) if in_mongo else FolderStore(args.store, args.format),
+        store=_store(args),
         ranges_path=args.ranges,
         boards_path=args.boards,
         layout=Layout(args.layout),
@@ -105,10 +129,14 @@ def _setup(args: Namespace) -> ReportSetup:
 
 def _needed_options(args: Namespace) -> list[str]:
     """The options that are required only by some choices of the others."""
-    if "reports" not in args:
-        return _JOB_OPTIONS.get(getattr(args, "job", None), [])
-    side_tables = [REPORTS[name].side_table for name in args.reports if REPORTS[name].side_table]
-    return side_tables + (["database"] if args.store.startswith(_MONGO_SCHEMES) else [])
+    if args.command == "watch":
+        return _JOB_OPTIONS.get(args.job, [])
+    needed = []
+    if args.command in ("batch", "stream"):
+        needed += [REPORTS[name].side_table for name in args.reports if REPORTS[name].side_table]
+    if "store" in args and args.store.startswith(_MONGO_SCHEMES):
+        needed.append("database")
+    return needed
 
 
 def _report_names(text: str) -> list[str]:
@@ -122,14 +150,24 @@ def _site(url: str) -> str:
     return url.removesuffix("/") + "/"
 
 
-def _add_report_options(command: ArgumentParser, default_reports: Sequence[str]) -> None:
+def _time(text: str) -> datetime:
+    time = datetime.fromisoformat(text)
+    return time.replace(tzinfo=time.tzinfo or UTC)
+
+
+def _add_store_options(command: ArgumentParser, default_reports: Sequence[str]) -> None:
     add = command.add_argument
-    add("--site", required=True, type=_site, help="the site's URL, like http://forum.example.com/")
+    add("--reports", type=_report_names, default=",".join(default_reports), help="(%(default)s)")
     add("--store", required=True, help="a folder, or a MongoDB URI")
     add("--database", help="the MongoDB database")
     add("--format", default="parquet", help="the file format of a folder store (%(default)s)")
+
+
+def _add_report_options(command: ArgumentParser, default_reports: Sequence[str]) -> None:
+    _add_store_options(command, default_reports)
+    add = command.add_argument
+    add("--site", required=True, type=_site, help="the site's URL, like http://forum.example.com/")
     add("--layout", default=Layout.STRINGS.value, choices=[layout.value for layout in Layout])
-    add("--reports", type=_report_names, default=",".join(default_reports), help="(%(default)s)")
     add("--ranges", help="the tab-separated address-range file")
     add("--boards", help="the JSON Lines board file")
     add("--top-articles", type=int, default=TOP_ARTICLES, help="(%(default)s)")
@@ -151,7 +189,7 @@ def _add_feed_options(command: ArgumentParser) -> None:
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="footfall", description=__doc__)
-    commands = parser.add_subparsers(required=True)
+    commands = parser.add_subparsers(dest="command", required=True)
 
     batch = commands.add_parser("batch", help="append reports over log files to a store")
     batch.add_argument("--log", required=True, nargs="+", help="log files or folders")
@@ -171,6 +209,21 @@ def _parser() -> ArgumentParser:
     watch.add_argument("--ranges", help="for new-visitors: the address-range file")
     watch.set_defaults(run=_run_watch)
 
+    requests = commands.add_parser("load-requests", help="load log files into the request table")
+    requests.set_defaults(run=_run_load_requests)
+    articles = commands.add_parser("load-articles", help="add new log files to the article totals")
+    articles.add_argument("--site", required=True, type=_site, help="the site's URL")
+    articles.set_defaults(run=_run_load_articles)
+    for load in (requests, articles):
+        load.add_argument("--log", required=True, nargs="+", help="log files or folders")
+        load.add_argument("--folder", required=True, help="the folder of the job's tables")
+
+    rollup = commands.add_parser("rollup", help="compact stored interval reports into hourly totals")
+    _add_store_options(rollup, ["pv_by_ip", "direct_vs_indirect"])
+    rollup.add_argument("--folder", required=True, help="the folder of the hourly table")
+    rollup.add_argument("--since", type=_time, help="the first hour to redo, like 2024-03-11T05:00 (UTC)")
+    rollup.set_defaults(run=_run_rollup)
+
     query = commands.add_parser("query", help="run a ready-made query over a data set")
     query.add_argument("name", choices=all_queries(), metavar="name", help="see the list command")
     query.add_argument("--data", required=True, help="the folder of the data set's Parquet tables")

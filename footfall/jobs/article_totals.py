@@ -32,12 +32,12 @@ class ArticleTotals:
     def load(self, lines: DataFrame) -> list[str]:
         """Add whole files, given as ``(file_name, line)`` rows, and return the names of new ones.
 
-        The names become a filter on the scan, so the lines of files loaded before are not read.
+        The recorded names, one per file, become a filter on the scan, so files that were loaded
+        before are not read.
         """
         last_load = self._totals.last_change()
-        loaded = self._files.read().where(F.col("load_no") <= last_load)
-        unseen = lines.select("file_name").distinct().join(loaded, "file_name", "left_anti")
-        names = sorted(row.file_name for row in unseen.collect())
+        loaded = _file_names(self._files.read().where(F.col("load_no") <= last_load))
+        names = _file_names(lines.where(~F.col("file_name").isin(loaded)))
         if names:
             record = lines.sparkSession.range(last_load + 1, last_load + 2, numPartitions=1)
             self._files.replace(record.toDF("load_no").withColumn("file_name", F.explode(F.lit(names))))
@@ -57,6 +57,10 @@ class ArticleTotals:
         return _add_up(per_file.withColumn("bucket", hash_bucket("url", self._buckets)))
 
 
+def _file_names(rows: DataFrame) -> list[str]:
+    return sorted(row.file_name for row in rows.select("file_name").distinct().collect())
+
+
 def _add_up(totals: DataFrame) -> DataFrame:
     return totals.groupBy("bucket", "url").agg(
         F.sum("num").alias("num"),

@@ -1,9 +1,17 @@
 """Loading raw log files into a typed request table."""
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.concurrency import side_by_side
-from footfall.operators.requests import REQUEST_FIELDS_SCHEMA, rejection_reason, with_request_columns
+from footfall.operators.requests import (
+    REQUEST_FIELDS_SCHEMA,
+    rejection_reason,
+    with_derived_columns,
+    with_request_columns,
+)
 from footfall.storage.tables import Table
 
 
@@ -41,3 +49,10 @@ class RequestTable:
             lambda: self.requests.replace(parsed.where("is_request")),
             lambda: self.quarantine.replace(rejected),
         )
+
+    def read(self, days: Iterable[date] | None = None) -> DataFrame:
+        """The requests of all or some days, for any report that does not look at the raw ``line``.
+
+        This spares the parsing, and reads only the days and columns that the report uses.
+        """
+        return with_derived_columns(self.requests.read(days))

@@ -44,7 +44,6 @@ def _number(place: int) -> str:
 
 
 _COLUMNS = {
-    "second": "stamp",
     "requested_at": "timestamp_seconds(stamp)",
     "day": "date_from_unix_date(int(floor(stamp / 86400)))",
     "method": "fields[2]",
@@ -63,8 +62,7 @@ _COLUMNS = {
 def with_request_columns(lines: DataFrame) -> DataFrame:
     """Keep every line and add ``is_request`` and the request's columns, null for other lines.
 
-    Besides :data:`REQUEST_FIELDS` these are ``second`` (since the epoch), ``requested_at``, ``day``,
-    ``is_page`` (not an asset), ``is_error`` and, when a thread is read, ``thread_id``.
+    These are ``requested_at``, ``day``, the :data:`REQUEST_FIELDS` and :func:`with_derived_columns`.
     """
     cut = with_computed(lines, fields=F.split("line", " "), stamp=F.expr(_EPOCH_SECOND))
     checked = cut.selectExpr(
@@ -75,8 +73,14 @@ def with_request_columns(lines: DataFrame) -> DataFrame:
         "* EXCEPT (fields, stamp)",
         *(f"CASE WHEN is_request THEN {value} END AS `{name}`" for name, value in _COLUMNS.items()),
     )
-    return typed.selectExpr(
+    return with_derived_columns(typed)
+
+
+def with_derived_columns(requests: DataFrame) -> DataFrame:
+    """Add ``second`` (since the epoch), ``is_page`` (not an asset), ``is_error`` and ``thread_id``."""
+    return requests.selectExpr(
         "*",
+        "unix_seconds(requested_at) AS second",
         "path = '/' OR endswith(path, '.php') OR endswith(path, '.html') AS is_page",
         "status > 0 AS is_error",
         f"{_THREAD_ID} AS thread_id",

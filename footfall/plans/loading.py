@@ -24,7 +24,7 @@ from footfall.streaming.interval_reports import IntervalReports
 
 def log_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The archive written out as text files and read back, one row per line with its file."""
-    return read_log_files(spark, DataSet(spark, sf_dir).as_text_files("access_log"))
+    return read_log_files(spark, DataSet(spark, sf_dir).as_text_files("access_log")).drop("line_id")
 
 
 LOG_SCAN_SQL = "SELECT file_name, line FROM access_log"

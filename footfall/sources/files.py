@@ -9,7 +9,9 @@ _UNNAMED = "__HIVE_DEFAULT_PARTITION__"
 
 
 def read_log_files(spark: SparkSession, *paths: str) -> DataFrame:
-    """``(file_name, line)`` for every line of every file under ``paths``, blank ones included.
+    """``(line_id, file_name, line)`` for every line of every file under ``paths``, blank ones too.
+
+    ``line_id`` is unique and ascends within a file, but is not a line number.
 
     A log too big for one file may be a folder of parts called ``file_name=<name>``, as written by
     :func:`write_log_files`; its lines then carry that name.
@@ -24,7 +26,7 @@ def read_log_files(spark: SparkSession, *paths: str) -> DataFrame:
         .when(F.col("folder").startswith(_FOLDER_PREFIX), folder_name)
         .otherwise(_unescape(F.col("file_name")))
     )
-    return lines.select(name.alias("file_name"), F.col("value").alias("line"))
+    return lines.select(F.monotonically_increasing_id(), name, "value").toDF("line_id", "file_name", "line")
 
 
 def _unescape(text: Column) -> Column:

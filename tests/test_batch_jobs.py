@@ -13,8 +13,9 @@ from footfall.jobs.hourly_rollup import HourlyRollup
 from footfall.jobs.report_setup import ReportSetup
 from footfall.jobs.request_table import RequestTable
 from footfall.jobs.side_tables import import_ranges
-from footfall.plans.data_set import SITE
+from footfall.plans.data_set import SITE, DataSet
 from footfall.reports.catalog import REPORTS, Layout, ReportContext, compute
+from footfall.reports.visits import visit_sessions
 from footfall.sources.tables import SCHEMAS
 from footfall.storage.stores import FolderStore
 from footfall.storage.tables import Table
@@ -108,6 +109,12 @@ def test_late_lines_join_their_day_and_a_reload_adds_nothing(spark, tmp_path):
     )
 
 
+def test_reports_give_the_same_from_the_stored_requests(spark, awkward_data, tmp_path):
+    data, table = DataSet(spark, awkward_data), RequestTable(spark, str(tmp_path))
+    table.load(data.lines())
+    assert_rows(visit_sessions(table.read()), rows_of(visit_sessions(data.requests())))
+
+
 def article_lines(spark, files):
     rows = [(name, f"x {url(thread(n))}") for name, threads in files.items() for n in threads]
     return frame(spark, "file_name string, line string", rows)

@@ -1,9 +1,11 @@
 """The command line, from arguments to stored output."""
 
+import gzip
+
 import pytest
 
 from footfall.cli import main
-from footfall.plans import intervals, live, standard
+from footfall.plans import intervals, live, loading, standard
 from tests.support import assert_rows, duck, request, thread, url
 
 
@@ -17,14 +19,33 @@ def test_batch_appends_the_chosen_reports(spark, tmp_path):
     assert_rows(spark.read.json(f"{tmp_path}/store/pv_1"), [("10.0.0.1", "3")])
 
 
-def test_stream_resumes_without_recounting(spark, small_data, tmp_path):
+def test_stream_resumes_without_recounting_and_rolls_up(spark, small_data, tmp_path):
     for _ in range(2):
         main(
             f"stream --brokers recorded:{small_data} --folder {tmp_path}/job --store {tmp_path}/store "
-            "--site http://forum.example.com/ --layout typed --slot 3600 --once".split()
+            "--site http://forum.example.com/ --slot 3600 --once".split()
         )
-    columns, expected = duck(small_data, intervals.STREAM_SUSPICIOUS_IPS_SQL)
-    assert_rows(spark.read.parquet(f"{tmp_path}/store/danger_IP_8").select(columns), expected)
+    _, expected = duck(small_data, intervals.STREAM_SUSPICIOUS_IPS_SQL)
+    expected = [(start, str(num), f"Some({ip})" if ip else "None") for start, _, ip, num in expected]
+    assert_rows(spark.read.parquet(f"{tmp_path}/store/danger_IP_8").drop("slot"), expected)
+
+    main(f"rollup --store {tmp_path}/store --folder {tmp_path} --since 2024-03-11T00:30".split())
+    columns, expected = duck(small_data, loading.STORED_REPORT_ROLLUP_SQL)
+    assert_rows(spark.read.parquet(f"{tmp_path}/hourly_totals").select(columns), expected)
+
+
+def test_loads_can_be_pointed_at_a_growing_folder(spark, tmp_path, capsys):
+    (tmp_path / "logs").mkdir()
+    options = f"--log {tmp_path}/logs --folder {tmp_path}"
+    for name in ("a.log.gz", "b.log.gz"):
+        (tmp_path / "logs" / name).write_bytes(gzip.compress(request(referrer=url(thread(1))).encode()))
+        main(f"load-requests {options} --log {tmp_path}/logs/{name}".split())
+        main(f"load-articles {options} --site http://forum.example.com/".split())
+        # Damaged on purpose: reading a loaded file again would fail.
+        (tmp_path / "logs" / name).write_bytes(b"no longer gzip")
+    assert capsys.readouterr().out.count("new files loaded: 1") == 2
+    assert_rows(spark.read.parquet(f"{tmp_path}/article_totals").select("num", "files"), [(2, 2)])
+    assert spark.read.parquet(f"{tmp_path}/requests").count() == 2
 
 
 def test_watch_keeps_a_plain_parquet_table(spark, awkward_data, tmp_path):

@@ -14,13 +14,25 @@ def test_log_files_are_read_from_nested_folders(spark, tmp_path):
     (tmp_path / "a b+c.log").write_bytes(b'#head\r\n\r\n "x"\t\\ \r\nlast')
     (tmp_path / "server" / "b.log.gz").write_bytes(gzip.compress(b"same\nsame\n"))
     expected = [("a b+c.log", line) for line in ("#head", "", ' "x"\t\\ ', "last")]
-    assert_rows(read_log_files(spark, str(tmp_path)), expected + [("b.log.gz", "same")] * 2)
+    assert_rows(read_log_files(spark, str(tmp_path)).drop("line_id"), expected + [("b.log.gz", "same")] * 2)
 
 
 def test_log_lines_and_file_names_survive_a_round_trip(spark, tmp_path):
     rows = [(name, line) for name in ("a.log", "", "_x 1+1=2%20/y.log") for line in ("", "", " \u4f60 ")]
     write_log_files(frame(spark, "file_name string, line string", rows), f"{tmp_path}/logs")
-    assert_rows(read_log_files(spark, f"{tmp_path}/logs"), rows)
+    assert_rows(read_log_files(spark, f"{tmp_path}/logs").drop("line_id"), rows)
+
+
+def test_line_ids_ascend_within_each_log_file(spark, tmp_path, set_conf):
+    sizes = {"a.log": 700, "b.log": 30, "c.log": 1000}
+    for name, size in sizes.items():
+        (tmp_path / name).write_text("".join(f"{n}\n" for n in range(size)))
+    set_conf("spark.sql.files.maxPartitionBytes", "400")
+    set_conf("spark.sql.files.openCostInBytes", "1")
+    rows = sorted(read_log_files(spark, str(tmp_path)).collect())
+    assert len({row.line_id for row in rows}) == len(rows)
+    for name, size in sizes.items():
+        assert [int(row.line) for row in rows if row.file_name == name] == list(range(size))
 
 
 def test_lines_are_numbered_across_files_and_splits(spark, tmp_path, set_conf, many_tasks):
