@@ -9,9 +9,11 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.lookup import row_bytes, sized, with_group_summary
+from footfall.operators.lookup import fits_broadcast, group_summary, row_bytes, sized, with_group_summary
 from footfall.storage.scratch import pin, pin_and_measure, scratch_folder, write_and_measure, write_aside
 
+_LEVELS_PER_MERGE = 8
+
 
 def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """``(node, score)`` after ``iterations`` synchronous steps from equal scores; they sum to 1.
@@ -41,23 +43,32 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
 def shortest_paths(edges: DataFrame, root: str) -> DataFrame:
     """``(node, depth, parent)`` for every node that can be reached from ``root``, however far.
 
-    ``parent`` is the least node one step nearer that links to it. The search is breadth-first.
+    ``parent`` is the least node one step nearer that links to it. The search is breadth-first, and
+    each pass saves only the edges that lead to new nodes.
     """
     edges = pin(edges.select("src", "dst").distinct())
-    reached = edges.sparkSession.range(1, numPartitions=1).select(
-        F.lit(root).alias("node"), F.col("id").alias("depth"), F.lit(None).cast("string").alias("parent")
-    )
-    node_bytes = row_bytes(reached.select("node"))
-    nearest = F.min(F.struct("depth", "parent")).alias("way")
-    frontier_bytes = len(root)
+    start = F.lit(None).cast("string").alias("src"), F.lit(root).alias("dst"), F.col("id").alias("depth")
+    taken = latest = edges.sparkSession.range(1, numPartitions=1).select(*start)
+    taken_bytes = latest_bytes = len(root)
+    size = F.sum(row_bytes(edges.select("dst")))
     for depth in count(1):
-        frontier = reached.where(f"depth = {depth - 1}").selectExpr("node AS src")
-        found = edges.join(sized(frontier, frontier_bytes), "src").selectExpr("dst", f"{depth}L", "src")
-        ways = reached.union(found).groupBy("node").agg(nearest).select("node", "way.*")
-        reached, new = pin_and_measure(ways, size=F.sum(F.when(F.expr(f"depth = {depth}"), node_bytes)))
-        frontier_bytes = new["size"]
-        if not frontier_bytes:
-            return reached
+        leaving = edges.join(_targets(latest, latest_bytes).toDF("src"), "src", "left_semi")
+        onward = leaving.join(_targets(taken, taken_bytes), "dst", "left_anti")
+        latest, seen = pin_and_measure(onward.selectExpr("src", "dst", f"{depth}L AS depth"), size=size)
+        if not seen["size"]:
+            break
+        latest_bytes, taken_bytes = seen["size"], taken_bytes + seen["size"]
+        taken = taken.union(latest)
+        if depth % _LEVELS_PER_MERGE == 0:
+            taken = pin(taken.hint("rebalance"))
+    return taken.groupBy(F.col("dst").alias("node"), "depth").agg(F.min("src").alias("parent"))
+
+
+def _targets(edges: DataFrame, size_bytes: int) -> DataFrame:
+    """The ``dst`` of ``edges`` as a join side: broadcast as it is, or made distinct to be shuffled."""
+    if fits_broadcast(edges.sparkSession, size_bytes):
+        return F.broadcast(edges.select("dst"))
+    return group_summary(edges, "dst").hint("merge")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

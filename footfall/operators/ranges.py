@@ -28,7 +28,7 @@ def validate_range_lines(lines: DataFrame) -> DataFrame:
     are disjoint whatever the order of the file.
     """
     parsed, seen = pin_and_measure(_parse(lines), widest=F.expr("max(end_num - start_num + 1)"))
-    overlapping = _overlapping(parsed.where("start_num <= end_num"), seen["widest"] or 1)
+    overlapping = _overlapping(parsed.where("start_num <= end_num"), max(seen["widest"] or 1, 1))
     flagged = parsed.selectExpr("*", "false AS flag").union(overlapping.selectExpr("*", "true"))
     checked = flagged.groupBy(*parsed.columns).agg(F.expr("bool_or(flag) AS `overlaps`"))
     status = F.expr(
@@ -70,7 +70,7 @@ def _overlapping(ranges: DataFrame, widest: int) -> DataFrame:
     kind of mark settles it. That is a plain aggregation, however many ranges pile up.
     """
     sizes = ranges.selectExpr(
-        "*", f"explode(sequence(0, {abs(widest).bit_length() - 1}, {_STEP_BITS})) AS bits"
+        "*", f"explode(sequence(0, {widest.bit_length() - 1}, {_STEP_BITS})) AS bits"
     ).selectExpr(
         "*",
         "shiftright(start_num, bits) AS home",

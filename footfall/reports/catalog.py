@@ -264,7 +264,7 @@ def compute(lines: DataFrame, names: Sequence[str], context: ReportContext) -> d
 
 
 def _single_hits(lines: DataFrame, facet: tuple[str, ...], site: str) -> DataFrame:
-    """Rows shaped like a tally but not yet counted, which leaves the report's own shuffle as the only one."""
+    """Rows shaped like a tally but not yet counted, so that the report's shuffle is the only one."""
     fields = _with_facet_fields(lines, facet, site)
     hits = with_computed(fields, hit=F.struct(*facet)).select("hit.*")
     return hits.withColumns({"num": F.lit(1), "facet": F.lit(_facet_name(facet))})

@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A task's rows fall into a few days or slots, so it can write them without sorting them first.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
 }
 
 # Settings that Spark reads only once, while it starts.
