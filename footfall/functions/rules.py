@@ -1,5 +1,6 @@
 """Ordered rules that give a log line a label."""
 
+import re
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
@@ -29,12 +30,26 @@ class Rule(NamedTuple):
     pattern: str
 
 
-def page_rules(site: str, pages: Mapping[str, str]) -> list[Rule]:
+class RuleList(NamedTuple):
+    """Rules in order of precedence.
+
+    ``screen`` is a pattern that every line matching a rule also matches. Other lines are then
+    spared the rules.
+    """
+
+    rules: Sequence[Rule]
+    screen: str | None = None
+
+
+def page_rules(site: str, pages: Mapping[str, str]) -> RuleList:
     """One rule per page, matching its exact URL between white space."""
-    return [Rule(label, after_white_space(site + path) + r"\s") for label, path in pages.items()]
+    rules = [Rule(label, after_white_space(site + path) + r"\s") for label, path in pages.items()]
+    any_path = "|".join(map(re.escape, pages.values()))
+    return RuleList(rules, screen=rf"{re.escape(site)}(?:{any_path})\s")
 
 
-def first_label(line: Column | str, rules: Sequence[Rule]) -> Column:
+def first_label(line: Column | str, rule_list: RuleList) -> Column:
     """The label of the first rule that matches, else null. Rule order decides, not position."""
-    labels = [F.when(F.regexp_like(line, F.lit(pattern)), label) for label, pattern in rules]
-    return F.coalesce(*labels, F.lit(None).cast("string"))
+    labels = [F.when(F.regexp_like(line, F.lit(pattern)), label) for label, pattern in rule_list.rules]
+    label = F.coalesce(*labels, F.lit(None).cast("string"))
+    return F.when(F.regexp_like(line, F.lit(rule_list.screen)), label) if rule_list.screen else label

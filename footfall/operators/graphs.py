@@ -48,7 +48,7 @@ def shortest_paths(edges: DataFrame, root: str) -> DataFrame:
     """
     edges = pin(edges.select("src", "dst").distinct())
     start = F.lit(None).cast("string").alias("src"), F.lit(root).alias("dst"), F.col("id").alias("depth")
-    taken = latest = edges.sparkSession.range(1, numPartitions=1).select(*start)
+    taken = latest = pin(edges.sparkSession.range(1, numPartitions=1).select(*start))
     taken_bytes = latest_bytes = len(root)
     size = F.sum(row_bytes(edges.select("dst")))
     for depth in count(1):

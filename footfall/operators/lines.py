@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions import fields
-from footfall.functions.rules import NAVIGATION_PAGES, SEARCH_PAGES, Rule, first_label, page_rules
+from footfall.functions.rules import NAVIGATION_PAGES, SEARCH_PAGES, RuleList, first_label, page_rules
 
 
 def with_fields(lines: DataFrame, site: str) -> DataFrame:
@@ -25,7 +25,7 @@ def with_fields(lines: DataFrame, site: str) -> DataFrame:
     return classify(found, page_rules(site, NAVIGATION_PAGES), "nav_label")
 
 
-def classify(lines: DataFrame, rules: Sequence[Rule], name: str = "label") -> DataFrame:
+def classify(lines: DataFrame, rules: RuleList, name: str = "label") -> DataFrame:
     """Add the label of the first of the ordered ``rules`` that matches each line, or null."""
     return lines.withColumn(name, first_label("line", rules))
 

@@ -92,6 +92,14 @@ def parse_requests(lines: DataFrame) -> DataFrame:
     return with_request_columns(lines).where("is_request")
 
 
+def skip_lines_without(requests: DataFrame, text: str) -> DataFrame:
+    """A shortcut before a filter that only lines holding ``text`` can pass.
+
+    Catalyst moves this cheap test ahead of the parsing. Stored requests have no line and no need of it.
+    """
+    return requests.where(F.col("line").contains(text)) if "line" in requests.columns else requests
+
+
 def from_known_clients(requests: DataFrame) -> DataFrame:
     """The requests that name their client."""
     return requests.where("client IS NOT NULL")
@@ -99,7 +107,7 @@ def from_known_clients(requests: DataFrame) -> DataFrame:
 
 def thread_reads(requests: DataFrame) -> DataFrame:
     """The requests in which a known client opens a page of a thread."""
-    return from_known_clients(requests).where("thread_id IS NOT NULL")
+    return from_known_clients(skip_lines_without(requests, " /thread-")).where("thread_id IS NOT NULL")
 
 
 def rejection_reason() -> Column:

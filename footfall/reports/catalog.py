@@ -9,6 +9,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from enum import Enum
 from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -283,7 +284,10 @@ def _count(rows: DataFrame, facets: Sequence[tuple[str, ...]], by: Sequence[str]
         return rows.groupBy(*by, *fields).agg(num, F.lit(_facet_name(fields)).alias("facet"))
     name = F.concat_ws("+", *(F.when(F.grouping(field) == 0, field) for field in fields))
     grouped = rows.groupingSets([[*by, *facet] for facet in facets], *by, *fields)
-    return grouped.agg(num, name.alias("facet"))
+    # Only the reports by address count lines without a value. Catalyst drops the others before it counts.
+    by_address = F.grouping("ip") == 0 if "ip" in fields else F.lit(False)
+    counted = reduce(or_, map(F.isnotnull, fields), by_address).alias("counted")
+    return grouped.agg(num, name.alias("facet"), counted).where("counted").drop("counted")
 
 
 def _facet_name(fields: Sequence[str]) -> str:

@@ -10,7 +10,7 @@ from footfall.operators.boards import BoardIndex
 from footfall.operators.lines import where_found
 from footfall.operators.ordering import with_previous
 from footfall.operators.ranking import top_k
-from footfall.operators.requests import thread_reads
+from footfall.operators.requests import skip_lines_without, thread_reads
 from footfall.operators.sessions import IDLE_SECONDS
 from footfall.reports.audience import visitors
 from footfall.reports.traffic import TOP_ARTICLES
@@ -22,7 +22,7 @@ RELATED_THREADS = 5
 
 def daily_top_articles(requests: DataFrame, site: str, k: int = TOP_ARTICLES) -> DataFrame:
     """Each day's ``k`` most requested article URLs, with their visitors."""
-    articles = where_found(requests, url=first_article_url("line", site))
+    articles = where_found(skip_lines_without(requests, f"{site}thread"), url=first_article_url("line", site))
     counts = articles.groupBy("day", "url").agg(F.count("*").alias("num"), visitors())
     return top_k(counts, k, [F.desc("num"), "url"], ["day"])
 
@@ -58,7 +58,7 @@ def search_terms(requests: DataFrame, site: str) -> DataFrame:
 
     Terms are compared with A to Z in lower case and spaces tidied. Undecodable ones are skipped.
     """
-    searches = requests.where(F.col("referrer").startswith(f"{site}search.php?"))
+    searches = skip_lines_without(requests, "kw=").where(F.col("referrer").startswith(f"{site}search.php?"))
     searches = where_found(searches, keywords=first_match("referrer", "[?&]kw=([^&#]*)", 1))
     tidy = F.trim(F.regexp_replace(ascii_lower(decode_form_value("keywords")), " +", " "))
     terms = where_found(searches, term=F.nullif(tidy, F.lit("")))

@@ -45,7 +45,7 @@ def region_share(lines: DataFrame, ranges: DataFrame, regions: DataFrame) -> Dat
 def hourly_location_share(requests: DataFrame, ranges: RangeIndex) -> DataFrame:
     """Each location's requests and share of the hour; unknown locations are null."""
     hour_start = period_start("requested_at", HOUR).alias("hour_start")
-    addresses = requests.groupBy(hour_start, first_ip("line").alias("ip"))
+    addresses = requests.withColumn("ip", first_ip("line")).groupBy(hour_start, "ip")
     located = ranges.locate(addresses.agg(F.count("*").alias("num")))
     return with_rate(total_by(located, "hour_start", "location"), ["hour_start"])
 
@@ -64,8 +64,8 @@ def top_boards_by_location(
     lines: DataFrame, ranges: RangeIndex, boards: BoardIndex, k: int = TOP_BOARDS
 ) -> DataFrame:
     """The ``k`` known boards that each known location visits most."""
-    named = where_found(lines, board_id=first_board_id("line"))
-    counts = named.groupBy(first_ip("line").alias("ip"), "board_id").agg(F.count("*").alias("num"))
+    named = where_found(lines, board_id=first_board_id("line")).withColumn("ip", first_ip("line"))
+    counts = named.groupBy("ip", "board_id").agg(F.count("*").alias("num"))
     located = total_by(ranges.locate(counts).where("location IS NOT NULL"), "location", "board_id")
     known = boards.attach(located).select("location", "id", "name", "num")
     return top_k(known, k, [F.desc("num"), "id"], ["location"])

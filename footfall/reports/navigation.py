@@ -10,13 +10,15 @@ from footfall.functions.pages import FRONT_PATH
 from footfall.operators.communities import communities
 from footfall.operators.graphs import pagerank, shortest_paths
 from footfall.operators.lines import where_found
+from footfall.operators.requests import skip_lines_without
 
 
 def thread_moves(requests: DataFrame, site: str) -> DataFrame:
     """``(src, dst)`` for each read of thread ``dst`` that another thread ``src`` referred to."""
     origin = first_match("referrer", rf"^{re.escape(site)}thread-([0-9]{{1,18}})-", 1)
-    reads = where_found(requests.where("thread_id IS NOT NULL"), src=origin.cast("long"))
-    return reads.select("src", F.col("thread_id").alias("dst")).where("src != dst")
+    reads = skip_lines_without(requests, " /thread-").where("thread_id IS NOT NULL")
+    moves = where_found(reads, src=origin.cast("long"))
+    return moves.select("src", F.col("thread_id").alias("dst")).where("src != dst")
 
 
 def thread_pagerank(requests: DataFrame, site: str, iterations: int = 20) -> DataFrame:

@@ -13,7 +13,7 @@ from footfall.operators.graphs import connected_components
 from footfall.operators.lines import where_found
 from footfall.operators.lookup import with_group_summary
 from footfall.operators.ranking import top_k, total_by
-from footfall.operators.requests import from_known_clients, thread_reads
+from footfall.operators.requests import from_known_clients, skip_lines_without, thread_reads
 from footfall.operators.sessions import activity, group_into_visits, stretches, visit_summary
 from footfall.operators.similarity import similar_sets
 from footfall.reports.traffic import TOP_ADDRESSES
@@ -85,7 +85,8 @@ def rate_limit_impact(
 
 def login_bursts(requests: DataFrame, min_attempts: int = 10, idle_seconds: int = 5 * MINUTE) -> DataFrame:
     """Password guessing: runs of login posts by one client with no pause over ``idle_seconds``."""
-    attempts = from_known_clients(requests).where(f"method = 'POST' AND path = '{LOGIN_PATH}'")
+    logins = from_known_clients(skip_lines_without(requests, LOGIN_PATH))
+    attempts = logins.where(f"method = 'POST' AND path = '{LOGIN_PATH}'")
     parts = stretches(attempts, idle_seconds, *activity(), F.count_if("is_error").alias("errors"))
     runs = group_into_visits(parts, idle_seconds).agg(*visit_summary(), F.sum("errors").alias("errors"))
     bursts = runs.where(F.col("num") >= min_attempts)
@@ -117,7 +118,7 @@ def linked_address_groups(requests: DataFrame) -> DataFrame:
     Each client is linked only to the least client of a token, never to all the others.
     """
     token = first_match("referrer", "[?&]sid=([0-9a-f]+)", 1)
-    with_sid = from_known_clients(requests).where(F.col("referrer").contains("sid="))
+    with_sid = from_known_clients(skip_lines_without(requests, "sid="))
     uses = pin(where_found(with_sid, token=token).selectExpr("token", "client AS src").distinct())
     members = connected_components(with_group_summary(uses, "token", F.min("src").alias("dst")))
     return members.selectExpr("node AS client", "component AS group_id", "size AS group_size")

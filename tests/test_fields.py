@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from footfall.functions.fields import ip_number
-from footfall.functions.rules import Rule
+from footfall.functions.rules import Rule, RuleList
 from footfall.functions.text import ascii_lower, decode_form_value, words
 from footfall.operators.lines import classify, filter_lines, where_found, with_fields
 from footfall.plans.data_set import SITE, DataSet
@@ -56,11 +56,13 @@ def test_the_site_is_a_parameter(spark):
 
 
 def test_rule_order_decides_the_label(spark):
-    lines = log(spark, ["b a", "b", "c"])
+    def labels(rules):
+        return [row.label for row in classify(log(spark, ["b a", "b", "c"]), RuleList(rules)).collect()]
+
     rules = [Rule("first", "a"), Rule("second", "b")]
-    assert [row.label for row in classify(lines, rules).collect()] == ["first", "second", None]
-    assert [row.label for row in classify(lines, rules[::-1]).collect()] == ["second", "second", None]
-    assert [row.label for row in classify(lines, []).collect()] == [None] * 3
+    assert labels(rules) == ["first", "second", None]
+    assert labels(rules[::-1]) == ["second", "second", None]
+    assert labels([]) == [None] * 3
 
 
 def test_filters_drop_empty_lines_and_missing_fields(spark):
