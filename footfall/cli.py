@@ -20,13 +20,12 @@ from footfall.session import build_session
 from footfall.sources.feeds import Subscription
 from footfall.sources.files import read_log_files
 from footfall.storage.stores import FolderStore, MongoStore, Store
-from footfall.streaming.bans import FloodBans
 from footfall.streaming.event_time import LiveVisits, MinuteTraffic, RateAlerts, SearchFollowups
+from footfall.streaming.floods import FloodBans, SurgeSuspects
 from footfall.streaming.ingest import FeedHealth, RequestIngest
 from footfall.streaming.interval_reports import INTERVAL_SECONDS
 from footfall.streaming.job import SLOT_SECONDS
 from footfall.streaming.running_totals import DailyLeaderboard, NewVisitors, RunningPageViews
-from footfall.streaming.surges import SurgeSuspects
 
 # The jobs of `watch` that need nothing but the feed.
 _FEED_JOBS = {

@@ -7,6 +7,7 @@ from footfall.functions.fields import first_ip
 from footfall.jobs.side_tables import screen_ranges
 from footfall.operators.lines import where_found
 from footfall.operators.ranges import RangeIndex, usable_ranges
+from footfall.operators.ranking import count_by
 from footfall.storage.stores import FolderStore
 from footfall.storage.tables import Table, hash_bucket
 
@@ -32,8 +33,7 @@ class AddressLocations:
         """Store every address of the log ``lines``, located by the current release."""
 
         def located() -> DataFrame:
-            addresses = where_found(lines, ip=first_ip("line")).groupBy("ip")
-            addresses = addresses.agg(F.count("*").alias("num"))
+            addresses = count_by(where_found(lines, ip=first_ip("line")), "ip")
             addresses = addresses.withColumn("bucket", hash_bucket("ip", self._buckets))
             return self._index(release_no, range_lines).locate(addresses).selectExpr(
                 "*", "location AS old_location", "location AS new_location"

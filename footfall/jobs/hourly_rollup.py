@@ -2,16 +2,15 @@
 
 from collections.abc import Sequence
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.clock import HOUR, period_start
-from footfall.reports.catalog import Layout, choose
+from footfall.reports.catalog import choose
 from footfall.storage.stores import Store
 from footfall.storage.tables import Table
-from footfall.streaming.interval_reports import read_intervals
+from footfall.streaming.interval_reports import read_items
 
 
 class HourlyRollup:
@@ -35,11 +34,7 @@ class HourlyRollup:
         reports = choose(names)
         if uncounted := [report.name for report in reports if "num" not in report.strings]:
             raise ValueError(f"no counts are stored for {', '.join(uncounted)}")
-        stored = [
-            report.as_items(read_intervals(self._spark, store, report, Layout.STRINGS), ["batch_start"])
-            for report in reports
-        ]
-        counts = reduce(DataFrame.union, stored)
+        counts = read_items(self._spark, store, reports)
         if since is not None:
             counts = counts.where(F.col("batch_start") >= period_start(F.lit(since), HOUR))
         hour_start = period_start("batch_start", HOUR).alias("hour_start")

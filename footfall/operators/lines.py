@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions import fields
 from footfall.functions.rules import NAVIGATION_PAGES, SEARCH_PAGES, RuleList, first_label, page_rules
+from footfall.operators.ranking import count_by
 
 
 def with_fields(lines: DataFrame, site: str) -> DataFrame:
@@ -53,4 +54,4 @@ def where_found(rows: DataFrame, **columns: Column) -> DataFrame:
 
 def lines_per_ip(lines: DataFrame) -> DataFrame:
     """``(ip, num)``; lines without an address are counted under null."""
-    return lines.select(fields.first_ip("line").alias("ip")).groupBy("ip").agg(F.count("*").alias("num"))
+    return count_by(lines.withColumn("ip", fields.first_ip("line")), "ip")

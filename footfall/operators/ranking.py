@@ -6,6 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def count_by(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """The number of rows, as ``num``, for each combination of ``keys``."""
+    return rows.groupBy(*keys).agg(F.count("*").alias("num"))
+
+
 def total_by(counts: DataFrame, *keys: Column | str) -> DataFrame:
     """The sum of ``num`` for each combination of ``keys``."""
     return counts.groupBy(*keys).agg(F.sum("num").alias("num"))

@@ -70,12 +70,13 @@ def _with_representative(items: DataFrame, min_size: int) -> DataFrame:
 
 
 def _buckets(set_items: DataFrame, min_similarity: Fraction) -> DataFrame:
-    """``(owner, bucket, members)`` for sets whose MinHash values agree throughout some band."""
+    """``(owner, bucket)`` for sets whose MinHash values agree with another's throughout a band."""
     bands = f"explode(sequence(1, {band_count(float(min_similarity))})) AS band"
     least_hashes = ", ".join(f"min(xxhash64(band, {n}, item))" for n in range(HASHES_PER_BAND))
     buckets = set_items.selectExpr("owner", "item", bands).groupBy("owner", "band")
     buckets = buckets.agg(F.expr(f"xxhash64({least_hashes}) AS bucket")).drop("band")
-    return with_group_summary(buckets, "bucket", F.count("*").alias("members")).where("members > 1")
+    shared = with_group_summary(buckets, "bucket", F.count("*").alias("members")).where("members > 1")
+    return shared.drop("members")
 
 
 def candidate_pairs(set_items: DataFrame, min_similarity: Fraction) -> DataFrame:
@@ -93,14 +94,14 @@ def candidate_pairs(set_items: DataFrame, min_similarity: Fraction) -> DataFrame
     items = set_items.join(buckets.select("owner").distinct(), "owner", "left_semi")
     counted = with_group_summary(items, "item", F.count("*").alias("holders"))
     placed = with_total_before(counted, ["owner"], ["holders", "item"], F.lit(1), "place")
-    rare = placed.join(buckets, "owner").selectExpr(
-        "*", "struct(size, owner) AS one", f"ceil(members / {TILE_SIZE}) AS tiles"
+    rare = placed.where(leaves(min_similarity)).join(buckets, "owner").selectExpr(
+        "xxhash64(bucket, item) AS cell",
+        "struct(size, owner) AS one",
+        f"{leaves(2 * min_similarity / (1 + min_similarity))} AS very_rare",
     )
-    smaller = rare.where(leaves(2 * min_similarity / (1 + min_similarity))).selectExpr(
-        "bucket", "item", "explode(sequence(0L, tiles - 1)) AS tile", "one"
-    )
-    larger = rare.where(leaves(min_similarity)).selectExpr(
-        "bucket", "item", "pmod(xxhash64(owner), tiles) AS tile", "one AS other"
-    )
-    paired = smaller.join(larger, ["bucket", "item", "tile"]).where("one < other")
+    # A cell with many sets is split into tiles, so that several tasks share its pairs.
+    cells = with_group_summary(rare, "cell", F.expr(f"ceil(count(*) / {TILE_SIZE}) AS tiles"))
+    smaller = cells.where("very_rare").selectExpr("cell", "explode(sequence(0L, tiles - 1)) AS tile", "one")
+    larger = cells.selectExpr("cell", "pmod(xxhash64(one), tiles) AS tile", "one AS other")
+    paired = smaller.join(larger, ["cell", "tile"]).where("one < other")
     return paired.selectExpr("one.owner AS a", "other.owner AS b").distinct()

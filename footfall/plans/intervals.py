@@ -1,7 +1,6 @@
 """The standard reports for every 10 seconds of the live feed."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,31 +10,27 @@ from footfall.plans.data_set import REPLAY_SLOT_SECONDS, DataSet
 from footfall.reports.catalog import CONTENT_REPORTS, REPORTS, VISITOR_REPORTS, Layout, choose
 from footfall.sources.tables import stream_table
 from footfall.storage.scratch import scratch_folder
-from footfall.streaming.interval_reports import read_intervals
+from footfall.storage.stores import Store
+from footfall.streaming.interval_reports import read_intervals, read_items
 
 
 def _replay(
-    spark: SparkSession,
-    sf_dir: str,
-    names: Sequence[str],
-    layout: Layout,
-    feed: DataFrame | None = None,
-) -> list[DataFrame]:
-    """Stream the recorded feed through the named reports and read each collection back."""
+    spark: SparkSession, sf_dir: str, names: Sequence[str], layout: Layout, feed: DataFrame | None = None
+) -> Store:
+    """Stream the recorded feed, or another, through the named reports into a new store."""
     data = DataSet(spark, sf_dir)
     feed, setup = data.feed() if feed is None else feed, data.report_setup(names, layout)
     run_stream_reports(spark, feed, setup, scratch_folder(spark), slot_seconds=REPLAY_SLOT_SECONDS, once=True)
-    return [read_intervals(spark, setup.store, report, layout) for report in choose(names)]
+    return setup.store
 
 
-def _replay_one(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
-    return _replay(spark, sf_dir, [name], Layout.TYPED)[0]
+def _replay_one(spark: SparkSession, sf_dir: str, name: str, feed: DataFrame | None = None) -> DataFrame:
+    store = _replay(spark, sf_dir, [name], Layout.TYPED, feed)
+    return read_intervals(spark, store, REPORTS[name], Layout.TYPED)
 
 
 def _replay_suite(spark: SparkSession, sf_dir: str, names: Sequence[str]) -> DataFrame:
-    stored = _replay(spark, sf_dir, names, Layout.STRINGS)
-    items = [REPORTS[name].as_items(rows, ["batch_start"]) for name, rows in zip(names, stored)]
-    return reduce(DataFrame.union, items)
+    return read_items(spark, _replay(spark, sf_dir, names, Layout.STRINGS), choose(names))
 
 
 def _in_batches(table: str) -> str:
@@ -139,8 +134,7 @@ GROUP BY ALL"""
 
 def stream_word_count(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Occurrences of each token in each interval of the free-text stream."""
-    text = stream_table(spark, sf_dir, "socket_lines")
-    return _replay(spark, sf_dir, ["word_count"], Layout.TYPED, text)[0]
+    return _replay_one(spark, sf_dir, "word_count", stream_table(spark, sf_dir, "socket_lines"))
 
 
 STREAM_WORD_COUNT_SQL = report_sql.word_count(_in_batches("socket_lines"))

@@ -6,11 +6,11 @@ from footfall.functions.clock import DAY
 from footfall.plans import sql
 from footfall.plans.data_set import REPLAY_SLOT_SECONDS, SITE, DataSet
 from footfall.storage.scratch import scratch_folder
-from footfall.streaming.bans import FloodBans
 from footfall.streaming.event_time import LiveVisits, MinuteTraffic, RateAlerts, SearchFollowups
+from footfall.streaming.floods import FloodBans, SurgeSuspects
 from footfall.streaming.ingest import FeedHealth, RequestIngest, land_lines, read_landed_lines
+from footfall.streaming.job import FeedJob
 from footfall.streaming.running_totals import DailyLeaderboard, NewVisitors, RunningPageViews
-from footfall.streaming.surges import SurgeSuspects
 
 LIVE_TOPICS = "weblog,weblog_mobile"
 
@@ -20,6 +20,11 @@ _FEED_REQUESTS = f"""(
 _TIMELY_REQUESTS = f"(FROM {_FEED_REQUESTS} WHERE timely AND client IS NOT NULL)"
 
 
+def _replay(job: FeedJob, sf_dir: str) -> DataFrame:
+    job.catch_up(DataSet(job.spark, sf_dir).feed())
+    return job.result()
+
+
 def kafka_line_source(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The lines of the two live topics from their earliest offsets, as a subscriber lands them."""
     folder = scratch_folder(spark)
@@ -34,9 +39,7 @@ WHERE topic IN ('weblog', 'weblog_mobile') AND line IS NOT NULL"""
 
 def stream_request_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The feed's requests, typed and stored exactly once. Other messages go to a quarantine."""
-    job = RequestIngest(spark, scratch_folder(spark), REPLAY_SLOT_SECONDS)
-    job.catch_up(DataSet(spark, sf_dir).feed())
-    return job.result()
+    return _replay(RequestIngest(spark, scratch_folder(spark), REPLAY_SLOT_SECONDS), sf_dir)
 
 
 _WITHOUT_FINAL_RETURN = rf"(SELECT * REPLACE (regexp_replace(line, '\r$', '') AS line) FROM {sql.MESSAGES})"
@@ -48,9 +51,7 @@ FROM {sql.requests(_WITHOUT_FINAL_RETURN)}"""
 
 def stream_feed_health(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each broker partition per minute: repeats, skipped offsets, bad values and shipping delay."""
-    job = FeedHealth(spark, scratch_folder(spark), REPLAY_SLOT_SECONDS)
-    job.catch_up(DataSet(spark, sf_dir).feed())
-    return job.result()
+    return _replay(FeedHealth(spark, scratch_folder(spark), REPLAY_SLOT_SECONDS), sf_dir)
 
 
 STREAM_FEED_HEALTH_SQL = f"""
@@ -67,9 +68,7 @@ GROUP BY topic, partition_no, minute_start"""
 
 def stream_running_pv(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored running total of page views per client address."""
-    job = RunningPageViews(spark, scratch_folder(spark), REPLAY_SLOT_SECONDS)
-    job.catch_up(DataSet(spark, sf_dir).feed())
-    return job.result()
+    return _replay(RunningPageViews(spark, scratch_folder(spark), REPLAY_SLOT_SECONDS), sf_dir)
 
 
 STREAM_RUNNING_PV_SQL = f"""
@@ -80,9 +79,7 @@ FROM {sql.MESSAGES} WHERE line IS NOT NULL GROUP BY ALL"""
 
 def stream_daily_top_articles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each day's stored leaderboard of 50 articles."""
-    job = DailyLeaderboard(spark, scratch_folder(spark), SITE, REPLAY_SLOT_SECONDS)
-    job.catch_up(DataSet(spark, sf_dir).feed())
-    return job.result()
+    return _replay(DailyLeaderboard(spark, scratch_folder(spark), SITE, REPLAY_SLOT_SECONDS), sf_dir)
 
 
 STREAM_DAILY_TOP_ARTICLES_SQL = f"""
@@ -95,9 +92,7 @@ QUALIFY rank_no <= 50"""
 def stream_new_visitors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each address of the feed that the archive has never seen, once, with its location."""
     data = DataSet(spark, sf_dir)
-    job = NewVisitors(spark, scratch_folder(spark), data.lines(), data.range_index())
-    job.catch_up(data.feed())
-    return job.result()
+    return _replay(NewVisitors(spark, scratch_folder(spark), data.lines(), data.range_index()), sf_dir)
 
 
 STREAM_NEW_VISITORS_SQL = f"""
@@ -109,9 +104,7 @@ WHERE ip IS NOT NULL GROUP BY ALL"""
 def stream_event_time_traffic(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Requests, visitors and errors per minute of request time, with untimely lines set apart."""
     # Resent lines are scattered over earlier days, which hourly slots would cut into tiny files.
-    job = MinuteTraffic(spark, scratch_folder(spark), DAY)
-    job.catch_up(DataSet(spark, sf_dir).feed())
-    return job.result()
+    return _replay(MinuteTraffic(spark, scratch_folder(spark), DAY), sf_dir)
 
 
 STREAM_EVENT_TIME_TRAFFIC_SQL = f"""
@@ -123,9 +116,7 @@ FROM {_FEED_REQUESTS} GROUP BY ALL"""
 
 def stream_rate_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """An alert whenever a client makes 20 or more requests within a sliding minute."""
-    job = RateAlerts(spark, scratch_folder(spark), REPLAY_SLOT_SECONDS)
-    job.catch_up(DataSet(spark, sf_dir).feed())
-    return job.result()
+    return _replay(RateAlerts(spark, scratch_folder(spark), REPLAY_SLOT_SECONDS), sf_dir)
 
 
 STREAM_RATE_ALERTS_SQL = f"""
@@ -137,9 +128,7 @@ GROUP BY ALL HAVING num >= 20"""
 
 def stream_visit_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Visits built from the feed as its lines arrive out of order."""
-    job = LiveVisits(spark, scratch_folder(spark), REPLAY_SLOT_SECONDS)
-    job.catch_up(DataSet(spark, sf_dir).feed())
-    return job.result()
+    return _replay(LiveVisits(spark, scratch_folder(spark), REPLAY_SLOT_SECONDS), sf_dir)
 
 
 STREAM_VISIT_SESSIONS_SQL = f"""
@@ -150,9 +139,7 @@ FROM {sql.in_visits(_TIMELY_REQUESTS, "second")} GROUP BY client, visit_no"""
 
 def stream_search_followups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each live search with the first thread that the same visitor opens within five minutes."""
-    job = SearchFollowups(spark, scratch_folder(spark), REPLAY_SLOT_SECONDS)
-    job.catch_up(DataSet(spark, sf_dir).feed())
-    return job.result()
+    return _replay(SearchFollowups(spark, scratch_folder(spark), REPLAY_SLOT_SECONDS), sf_dir)
 
 
 STREAM_SEARCH_FOLLOWUPS_SQL = f"""
@@ -168,9 +155,7 @@ QUALIFY row_number() OVER (
 
 def stream_ip_bans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Five-minute bans for flooding addresses, with the lines that each ban would block."""
-    job = FloodBans(spark, scratch_folder(spark), REPLAY_SLOT_SECONDS)
-    job.catch_up(DataSet(spark, sf_dir).feed())
-    return job.result()
+    return _replay(FloodBans(spark, scratch_folder(spark), REPLAY_SLOT_SECONDS), sf_dir)
 
 
 STREAM_IP_BANS_SQL = f"""
@@ -190,9 +175,7 @@ FROM bans JOIN ticks USING (ip) GROUP BY ALL"""
 
 def stream_surge_suspects(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 10 busiest addresses of those 10 seconds that carry over three times the recent traffic."""
-    job = SurgeSuspects(spark, scratch_folder(spark), REPLAY_SLOT_SECONDS)
-    job.catch_up(DataSet(spark, sf_dir).feed())
-    return job.result()
+    return _replay(SurgeSuspects(spark, scratch_folder(spark), REPLAY_SLOT_SECONDS), sf_dir)
 
 
 STREAM_SURGE_SUSPECTS_SQL = f"""

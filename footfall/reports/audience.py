@@ -11,7 +11,7 @@ from footfall.functions.clock import HOUR, MINUTE, floor_to
 from footfall.functions.fields import visit_type
 from footfall.functions.pages import referrer_host, traffic_source
 from footfall.operators.agents import with_agent_family
-from footfall.operators.ranking import with_rate
+from footfall.operators.ranking import count_by, with_rate
 from footfall.operators.requests import from_known_clients
 
 ACTIVE_DAYS = 7
@@ -123,6 +123,6 @@ def referrer_sources(requests: DataFrame, own_host: str) -> DataFrame:
 
 def agent_family_share(requests: DataFrame, rules: DataFrame) -> DataFrame:
     """Requests, visitors and share per family of browsers, crawlers and scripts; null if unknown."""
-    agents = requests.groupBy("agent", "client").agg(F.count("*").alias("num"))
+    agents = count_by(requests, "agent", "client")
     families = with_agent_family(agents, rules).groupBy("agent_family", "robot")
     return with_rate(families.agg(F.sum("num").alias("num"), visitors()))

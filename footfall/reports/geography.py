@@ -8,7 +8,7 @@ from footfall.functions.fields import first_board_id, first_ip, ip_number
 from footfall.operators.boards import BoardIndex
 from footfall.operators.lines import lines_per_ip, where_found, with_fields
 from footfall.operators.ranges import RangeIndex, gaps_between
-from footfall.operators.ranking import top_k, total_by, with_rate
+from footfall.operators.ranking import count_by, top_k, total_by, with_rate
 from footfall.storage.scratch import pin
 
 TOP_BOARDS = 3
@@ -45,8 +45,7 @@ def region_share(lines: DataFrame, ranges: DataFrame, regions: DataFrame) -> Dat
 def hourly_location_share(requests: DataFrame, ranges: RangeIndex) -> DataFrame:
     """Each location's requests and share of the hour; unknown locations are null."""
     hour_start = period_start("requested_at", HOUR).alias("hour_start")
-    addresses = requests.withColumn("ip", first_ip("line")).groupBy(hour_start, "ip")
-    located = ranges.locate(addresses.agg(F.count("*").alias("num")))
+    located = ranges.locate(count_by(requests.withColumn("ip", first_ip("line")), hour_start, "ip"))
     return with_rate(total_by(located, "hour_start", "location"), ["hour_start"])
 
 
@@ -65,7 +64,7 @@ def top_boards_by_location(
 ) -> DataFrame:
     """The ``k`` known boards that each known location visits most."""
     named = where_found(lines, board_id=first_board_id("line")).withColumn("ip", first_ip("line"))
-    counts = named.groupBy("ip", "board_id").agg(F.count("*").alias("num"))
+    counts = count_by(named, "ip", "board_id")
     located = total_by(ranges.locate(counts).where("location IS NOT NULL"), "location", "board_id")
     known = boards.attach(located).select("location", "id", "name", "num")
     return top_k(known, k, [F.desc("num"), "id"], ["location"])

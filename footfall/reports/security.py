@@ -12,7 +12,7 @@ from footfall.functions.pages import LOGIN_PATH
 from footfall.operators.graphs import connected_components
 from footfall.operators.lines import where_found
 from footfall.operators.lookup import with_group_summary
-from footfall.operators.ranking import top_k, total_by
+from footfall.operators.ranking import count_by, top_k, total_by
 from footfall.operators.requests import from_known_clients, skip_lines_without, thread_reads
 from footfall.operators.sessions import activity, group_into_visits, stretches, visit_summary
 from footfall.operators.similarity import similar_sets
@@ -29,7 +29,7 @@ def attack_suspects(
 ) -> DataFrame:
     """The ``k`` busiest clients of each minute with over ``factor`` times the median requests."""
     minute_start = period_start("requested_at", MINUTE).alias("minute_start")
-    clients = pin(requests.groupBy(minute_start, "client").agg(F.count("*").alias("num")))
+    clients = pin(count_by(requests, minute_start, "client"))
     minutes = total_by(clients, "minute_start").withColumnRenamed("num", "minute_num")
 
     # n requests make fewer than sqrt(2n) different minute totals, so this histogram stays small.
@@ -51,7 +51,7 @@ def ip_peak_rates(requests: DataFrame, span_seconds: int = MINUTE) -> DataFrame:
     end of a block are lent to the next one, so spans that cross the border are complete.
     """
     block, reach = max(HOUR, span_seconds), span_seconds - 1
-    seconds = from_known_clients(requests).groupBy("client", "second").agg(F.count("*").alias("num"))
+    seconds = count_by(from_known_clients(requests), "client", "second")
     blocks = F.sequence(floor_to("second", block), F.col("second") + reach, F.lit(block))
     placed = seconds.select("*", F.posexplode(blocks).alias("lent", "block"))
     span = Window.partitionBy("client", "block").orderBy("second").rangeBetween(-reach, 0)

@@ -7,6 +7,7 @@ from footfall.functions.clock import floor_to
 from footfall.functions.pages import FORUM_PATH, SEARCH_PATH, endpoint, referrer_host, traffic_source
 from footfall.operators.ordering import with_previous
 from footfall.operators.percentiles import exact_percentiles
+from footfall.operators.ranking import count_by
 from footfall.operators.requests import from_known_clients
 from footfall.operators.sessions import (
     IDLE_SECONDS,
@@ -92,8 +93,7 @@ def page_dwell_times(requests: DataFrame, idle_seconds: int = IDLE_SECONDS) -> D
     views = views.select("client", "second", "line_id", endpoint("path").alias("endpoint"))
     steps = with_previous(views, ["client"], ["second", "line_id"], ["second", "endpoint"])
     stays = steps.selectExpr("previous.endpoint", "second - previous.second AS seconds")
-    stays = stays.where(F.col("seconds") <= idle_seconds).groupBy("endpoint", "seconds")
-    histogram = pin(stays.agg(F.count("*").alias("num")))
+    histogram = pin(count_by(stays.where(F.col("seconds") <= idle_seconds), "endpoint", "seconds"))
     times = exact_percentiles(histogram, ["endpoint"], "seconds", {"p50_seconds": 50, "p90_seconds": 90})
     return histogram.groupBy("endpoint").agg(F.sum("num").alias("timed_views")).join(times, "endpoint")
 

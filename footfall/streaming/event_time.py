@@ -5,15 +5,13 @@ property of the message alone, so unlike lateness against a watermark it does no
 feed is replayed or read at another pace.
 """
 
-from typing import Any
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.concurrency import side_by_side
 from footfall.functions.clock import MINUTE, floor_to, period_start
 from footfall.functions.pages import SEARCH_PATH
-from footfall.operators.ranking import total_by
+from footfall.operators.ranking import count_by, total_by
 from footfall.operators.requests import from_known_clients, parse_requests
 from footfall.operators.sessions import (
     IDLE_SECONDS,
@@ -107,17 +105,14 @@ class RateAlerts(FeedJob):
     def __init__(
         self, spark: SparkSession, folder: str, slot_seconds: int = SLOT_SECONDS, threshold: int = 20
     ):
-        super().__init__(spark, folder, slot_seconds)
+        super().__init__(spark, folder, slot_seconds, threshold=threshold)
         self._threshold = threshold
         self._alerts = self.table("rate_alerts", "window_start timestamp, client string, num bigint")
 
-    def settings(self) -> dict[str, Any]:
-        return super().settings() | {"threshold": self._threshold}
-
     def process(self, batch: DataFrame, epoch: int) -> None:
         pane = period_start("requested_at", self.grain_seconds).alias("pane")
         requests = self.first_deliveries(timely_requests(batch), epoch, "client", pane)
-        panes = requests.groupBy("client", "pane").agg(F.count("*").alias("num"))
+        panes = count_by(requests, "client", "pane")
         journal, slots = self.record("panes", panes, epoch, "pane")
 
         reach = MINUTE - self.grain_seconds
@@ -147,16 +142,13 @@ class LiveVisits(FeedJob):
         slot_seconds: int = SLOT_SECONDS,
         idle_seconds: int = IDLE_SECONDS,
     ):
-        super().__init__(spark, folder, slot_seconds)
+        super().__init__(spark, folder, slot_seconds, idle_seconds=idle_seconds)
         self._idle_seconds = idle_seconds
         self._visits = self.table(
             "visits",
             "client string, started_at timestamp, ended_at timestamp, num bigint, page_views bigint",
         )
 
-    def settings(self) -> dict[str, Any]:
-        return super().settings() | {"idle_seconds": self._idle_seconds}
-
     def process(self, batch: DataFrame, epoch: int) -> None:
         if epoch <= self._visits.last_change():
             return
@@ -199,15 +191,12 @@ class SearchFollowups(FeedJob):
         slot_seconds: int = SLOT_SECONDS,
         within_seconds: int = 5 * MINUTE,
     ):
-        super().__init__(spark, folder, slot_seconds)
+        super().__init__(spark, folder, slot_seconds, within_seconds=within_seconds)
         self._within = within_seconds
         self._followups = self.table(
             "search_followups", f"{MESSAGE_ID_SCHEMA}, client string, thread_id bigint, delay_seconds bigint"
         )
 
-    def settings(self) -> dict[str, Any]:
-        return super().settings() | {"within_seconds": self._within}
-
     def process(self, batch: DataFrame, epoch: int) -> None:
         # Only searches keep their message id; reads of one thread in one second fold into a row.
         is_search = F.col("path") == SEARCH_PATH

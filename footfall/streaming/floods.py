@@ -1,6 +1,4 @@
-"""A live list of bans for flooding addresses."""
-
-from typing import Any
+"""Reacting to floods on the live feed: bans for single addresses, and suspects during a surge."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,11 +6,25 @@ from pyspark.sql import functions as F
 from footfall.functions.clock import MINUTE, floor_to
 from footfall.functions.fields import first_ip
 from footfall.operators.lines import where_found
-from footfall.operators.ranking import total_by
+from footfall.operators.ranking import count_by, top_k, total_by
+from footfall.reports.traffic import TOP_ADDRESSES
+from footfall.storage.tables import Table
 from footfall.streaming.job import SLOT_SECONDS, FeedJob
 
 
-class FloodBans(FeedJob):
+class _TickJob(FeedJob):
+    """A job that works from each address's messages per *tick*, 10 seconds of arrival time."""
+
+    grain_seconds = 10
+
+    def _record_ticks(self, batch: DataFrame, epoch: int) -> tuple[Table, list[int]]:
+        messages = self.first_deliveries(where_found(batch, ip=first_ip("line")), epoch, "ip")
+        tick = floor_to(F.unix_seconds("arrived_at"), self.grain_seconds).alias("tick")
+        counts = count_by(messages, "ip", tick)
+        return self.record("counts", counts, epoch, F.timestamp_seconds("tick"))
+
+
+class FloodBans(_TickJob):
     """Bans an address at the end of any 10 seconds in which it sends ``threshold`` messages.
 
     A ban lasts ``ban_seconds``. Floods during a ban neither extend it nor start another, so each
@@ -20,8 +32,6 @@ class FloodBans(FeedJob):
     slot and works out the later ones again; on a live feed that is the last few minutes.
     """
 
-    grain_seconds = 10
-
     def __init__(
         self,
         spark: SparkSession,
@@ -30,7 +40,7 @@ class FloodBans(FeedJob):
         threshold: int = 10,
         ban_seconds: int = 5 * MINUTE,
     ):
-        super().__init__(spark, folder, slot_seconds)
+        super().__init__(spark, folder, slot_seconds, threshold=threshold, ban_seconds=ban_seconds)
         if ban_seconds <= 0 or ban_seconds % self.grain_seconds:
             raise ValueError(f"ban_seconds must be a positive multiple of {self.grain_seconds}")
         self._threshold = threshold
@@ -39,16 +49,10 @@ class FloodBans(FeedJob):
             "bans", "ip string, banned_at timestamp, trigger_num bigint, blocked_num bigint"
         )
 
-    def settings(self) -> dict[str, Any]:
-        return super().settings() | {"threshold": self._threshold, "ban_seconds": self._ban_seconds}
-
     def process(self, batch: DataFrame, epoch: int) -> None:
         if epoch <= self._bans.last_change():
             return
-        messages = self.first_deliveries(where_found(batch, ip=first_ip("line")), epoch, "ip")
-        tick = floor_to(F.unix_seconds("arrived_at"), self.grain_seconds).alias("tick")
-        counts = messages.groupBy("ip", tick).agg(F.count("*").alias("num"))
-        journal, slots = self.record("counts", counts, epoch, F.timestamp_seconds("tick"))
+        journal, slots = self._record_ticks(batch, epoch)
         if not slots:
             return
         since = self.slots_around(slots[:1], before=self._ban_seconds)[0]
@@ -90,3 +94,53 @@ class FloodBans(FeedJob):
         return blocked.groupBy("ip", F.timestamp_seconds("start").alias("banned_at"), "trigger_num").agg(
             F.expr("coalesce(sum(num), 0) AS blocked_num")
         )
+
+
+class SurgeSuspects(_TickJob):
+    """The ``k`` busiest addresses of each 10 seconds with over ``factor`` times the usual messages.
+
+    Usual is the mean of the intervals with messages in the five minutes before; an interval with
+    none before it is never a surge. Messages without an address are ignored.
+    """
+
+    baseline_seconds = 5 * MINUTE
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        slot_seconds: int = SLOT_SECONDS,
+        factor: int = 3,
+        k: int = TOP_ADDRESSES,
+    ):
+        super().__init__(spark, folder, slot_seconds, factor=factor)
+        self._factor = factor
+        self._k = k
+        self._suspects = self.table(
+            "surge_suspects", "batch_start timestamp, ip string, num bigint, batch_num bigint, rank_no bigint"
+        )
+
+    def process(self, batch: DataFrame, epoch: int) -> None:
+        journal, slots = self._record_ticks(batch, epoch)
+        affected = self.slots_around(slots, after=self.baseline_seconds)
+        surges = self._surges(journal.read(self.slots_around(affected, before=self.baseline_seconds)))
+        addresses = total_by(journal.read(affected), "slot", "tick", "ip")
+        suspects = top_k(addresses, self._k, [F.desc("num"), "ip"], ["tick"]).join(surges, "tick")
+        # Late messages can raise a baseline and so withdraw a surge.
+        self._suspects.replace(suspects.withColumn("batch_start", F.timestamp_seconds("tick")), affected)
+
+    def result(self) -> DataFrame:
+        """The stored suspects with their messages, and ``batch_num``, all messages of the interval."""
+        return self._suspects.read().drop("slot")
+
+    def _surges(self, counts: DataFrame) -> DataFrame:
+        """``(tick, batch_num)`` of the surges. Each total is lent to the intervals it is a baseline for."""
+        later = f"explode(sequence(0, {self.baseline_seconds}, {self.grain_seconds})) AS later"
+        totals = total_by(counts, "tick").selectExpr("*", later)
+        compared = totals.groupBy(F.expr("tick + later AS tick")).agg(
+            F.expr("sum(num) FILTER (WHERE later = 0) AS batch_num"),
+            F.expr("sum(num) FILTER (WHERE later > 0) AS earlier_num"),
+            F.expr("count_if(later > 0) AS earlier_ticks"),
+        )
+        surges = compared.where(f"batch_num * earlier_ticks > {self._factor} * earlier_num")
+        return surges.select("tick", "batch_num")

@@ -1,8 +1,7 @@
 """The standard reports for every interval of a live feed."""
 
 from collections.abc import Sequence
-from functools import partial
-from typing import Any
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,20 +35,20 @@ class IntervalReports(FeedJob):
         slot_seconds: int | None = None,
     ):
         self.grain_seconds = interval_seconds
-        super().__init__(spark, folder, slot_seconds or interval_seconds)
+        super().__init__(
+            spark,
+            folder,
+            slot_seconds or interval_seconds,
+            interval_seconds=interval_seconds,
+            layout=layout.value,
+            reports=sorted(set(names)),
+            site=context.site,
+        )
         self._reports = choose(names, context)
         self._context = context
         self._store = store
         self._layout = layout
 
-    def settings(self) -> dict[str, Any]:
-        return super().settings() | {
-            "interval_seconds": self.grain_seconds,
-            "layout": self._layout.value,
-            "reports": sorted(report.name for report in self._reports),
-            "site": self._context.site,
-        }
-
     def process(self, batch: DataFrame, epoch: int) -> None:
         lines = batch.where("line IS NOT NULL")
         lines = lines.withColumn("batch_start", period_start("arrived_at", self.grain_seconds))
@@ -59,6 +58,10 @@ class IntervalReports(FeedJob):
             publish = partial(self._publish, journal.read(slots))
             side_by_side(self.spark, *(partial(publish, report) for report in self._reports))
 
+    def result(self) -> DataFrame:
+        """All collections in one; see :func:`read_items`. Not for the typed layout."""
+        return read_items(self.spark, self._store, self._reports)
+
     def _publish(self, counts: DataFrame, report: Report) -> None:
         keys = ["slot", "batch_start"]
         rows = report.finish(counts, self._context, keys)
@@ -70,3 +73,12 @@ def read_intervals(spark: SparkSession, store: Store, report: Report, layout: La
     """What :class:`IntervalReports` has stored for ``report``: ``batch_start`` and its columns."""
     stored = store.read(spark, report.collection, f"batch_start timestamp, {report.schema(layout)}")
     return stored.drop("slot")
+
+
+def read_items(spark: SparkSession, store: Store, reports: Sequence[Report]) -> DataFrame:
+    """The ``reports`` stored as strings, as ``(batch_start, collection, item, num, rate)`` rows."""
+    items = [
+        report.as_items(read_intervals(spark, store, report, Layout.STRINGS), ["batch_start"])
+        for report in reports
+    ]
+    return reduce(DataFrame.union, items)

@@ -33,25 +33,29 @@ class FeedJob(ABC):
     Stored rows are partitioned into *slots* of ``slot_seconds``, named by the epoch second at which
     they start. A micro-batch reads and rewrites only the slots it affects, however long the job
     has run. Short slots suit a live feed; long ones spare a replay many small files.
+
+    ``settings`` are the job's other parameters that its stored state depends on. A restart must keep
+    them and the slot length.
     """
 
     #: Slots must be a multiple of this, so that no group of the job's result spans two of them.
     grain_seconds = 1
 
-    def __init__(self, spark: SparkSession, folder: str, slot_seconds: int = SLOT_SECONDS):
+    def __init__(self, spark: SparkSession, folder: str, slot_seconds: int = SLOT_SECONDS, **settings: Any):
         if slot_seconds <= 0 or slot_seconds % self.grain_seconds:
             raise ValueError(f"slot_seconds must be a positive multiple of {self.grain_seconds}")
         self.spark = spark
         self.folder = folder
         self.slot_seconds = slot_seconds
+        self._settings = {"job": type(self).__name__, "slot_seconds": slot_seconds, **settings}
 
     @abstractmethod
     def process(self, batch: DataFrame, epoch: int) -> None:
         """Bring the output up to date with micro-batch number ``epoch``. Safe to repeat."""
 
-    def settings(self) -> dict[str, Any]:
-        """The parameters that the stored state depends on; a restart must keep them."""
-        return {"job": type(self).__name__, "slot_seconds": self.slot_seconds}
+    @abstractmethod
+    def result(self) -> DataFrame:
+        """What the job has stored so far."""
 
     def start(self, feed: DataFrame, every_seconds: int | None = TRIGGER_SECONDS) -> StreamingQuery:
         """Follow ``feed`` from where the last run stopped; see :func:`resumable_writer`."""
@@ -64,7 +68,7 @@ class FeedJob(ABC):
 
     def _keep_settings(self) -> None:
         saved = SharedPath(self.spark, f"{self.folder}/settings.json")
-        wanted = json.dumps(self.settings(), sort_keys=True)
+        wanted = json.dumps(self._settings, sort_keys=True)
         earlier = saved.read_text() if saved.exists() else ""
         if not earlier:
             saved.write_text(wanted)

@@ -1,7 +1,5 @@
 """Jobs that merge each micro-batch into totals which span the whole feed."""
 
-from typing import Any
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +8,7 @@ from footfall.functions.fields import first_article_url, first_ip
 from footfall.operators.lines import where_found
 from footfall.operators.lookup import Lookup
 from footfall.operators.ranges import RangeIndex
-from footfall.operators.ranking import top_k, total_by
+from footfall.operators.ranking import count_by, top_k, total_by
 from footfall.operators.requests import parse_requests
 from footfall.reports.traffic import TOP_ARTICLES
 from footfall.storage.paths import SharedPath
@@ -29,7 +27,7 @@ class RunningPageViews(FeedJob):
     def __init__(
         self, spark: SparkSession, folder: str, slot_seconds: int = SLOT_SECONDS, buckets: int = BUCKETS
     ):
-        super().__init__(spark, folder, slot_seconds)
+        super().__init__(spark, folder, slot_seconds, buckets=buckets)
         self._buckets = buckets
         self._totals = Table(
             spark,
@@ -38,9 +36,6 @@ class RunningPageViews(FeedJob):
             ["bucket"],
         )
 
-    def settings(self) -> dict[str, Any]:
-        return super().settings() | {"buckets": self._buckets}
-
     def process(self, batch: DataFrame, epoch: int) -> None:
         messages = self.first_deliveries(batch.where("line IS NOT NULL"), epoch, first_ip("line").alias("ip"))
         views = messages.withColumn("bucket", hash_bucket("ip", self._buckets)).selectExpr(
@@ -75,20 +70,17 @@ class DailyLeaderboard(FeedJob):
         slot_seconds: int = SLOT_SECONDS,
         k: int = TOP_ARTICLES,
     ):
-        super().__init__(spark, folder, slot_seconds)
+        super().__init__(spark, folder, slot_seconds, site=site)
         self._site = site
         self._k = k
         schema = "day date, url string, num bigint"
         self._counts = Table(spark, f"{folder}/article_counts", schema, ["day"])
         self._leaders = Table(spark, f"{folder}/leaderboard", f"{schema}, rank_no bigint", ["day"])
 
-    def settings(self) -> dict[str, Any]:
-        return super().settings() | {"site": self._site}
-
     def process(self, batch: DataFrame, epoch: int) -> None:
         articles = parse_requests(where_found(batch, url=first_article_url("line", self._site)))
         reads = self.first_deliveries(articles, epoch, "day", "url")
-        counts = reads.groupBy("day", "url").agg(F.count("*").alias("num"))
+        counts = count_by(reads, "day", "url")
         days = self._counts.fold(epoch, counts, lambda rows: total_by(rows, "day", "url"))
         self._leaders.replace(top_k(self._counts.read(days), self._k, [F.desc("num"), "url"], ["day"]))
 

@@ -2,43 +2,31 @@
 
 import random
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
 
 from footfall.plans import intervals, live
 from footfall.plans.data_set import SITE, DataSet
-from footfall.reports.catalog import CONTENT_REPORTS, REPORTS, VISITOR_REPORTS, Layout, ReportContext
+from footfall.reports.catalog import CONTENT_REPORTS, VISITOR_REPORTS, ReportContext
 from footfall.sources.feeds import Subscription
 from footfall.sources.tables import SCHEMAS
 from footfall.storage.stores import FolderStore
-from footfall.streaming.bans import FloodBans
 from footfall.streaming.event_time import LiveVisits, MinuteTraffic, RateAlerts, SearchFollowups
+from footfall.streaming.floods import FloodBans, SurgeSuspects
 from footfall.streaming.ingest import FeedHealth, RequestIngest, land_lines, read_landed_lines
-from footfall.streaming.interval_reports import IntervalReports, read_intervals
+from footfall.streaming.interval_reports import IntervalReports
 from footfall.streaming.running_totals import DailyLeaderboard, NewVisitors, RunningPageViews
-from footfall.streaming.surges import SurgeSuspects
 from tests.awkward import awkward_messages
 from tests.support import arrow_table, assert_rows, at, duck, frame, message, request, rows_of, thread
 
 SLOT_SECONDS = 300
 
 
-class Suite(IntervalReports):
-    """Interval reports with all their collections as one result."""
-
-    def __init__(self, spark, folder, names, context):
-        self.names, self.store = names, FolderStore(f"{folder}/store")
-        super().__init__(spark, folder, names, context, self.store, slot_seconds=SLOT_SECONDS)
-
-    def result(self):
-        reports = [REPORTS[name] for name in self.names]
-        stored = [read_intervals(self.spark, self.store, report, Layout.STRINGS) for report in reports]
-        items = [report.as_items(rows, ["batch_start"]) for report, rows in zip(reports, stored)]
-        return reduce(DataFrame.union, items)
+def suite(spark, folder, names, context):
+    store = FolderStore(f"{folder}/store")
+    return IntervalReports(spark, folder, names, context, store, slot_seconds=SLOT_SECONDS)
 
 
 def plain(job):
@@ -47,11 +35,11 @@ def plain(job):
 
 JOBS = {
     "visitor reports": (
-        lambda spark, folder, data: Suite(spark, folder, VISITOR_REPORTS, ReportContext(SITE)),
+        lambda spark, folder, data: suite(spark, folder, VISITOR_REPORTS, ReportContext(SITE)),
         intervals.STREAM_REPORT_SUITE_SQL,
     ),
     "content reports": (
-        lambda spark, folder, data: Suite(
+        lambda spark, folder, data: suite(
             spark, folder, CONTENT_REPORTS, ReportContext(SITE, data.range_index(), data.board_index())
         ),
         intervals.STREAM_CONTENT_SUITE_SQL,
