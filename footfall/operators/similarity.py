@@ -11,7 +11,7 @@ from footfall.operators.ordering import with_total_before
 from footfall.operators.pairs import TILE_SIZE, pairs_within
 from footfall.storage.scratch import pin
 
-HASHES_PER_BAND = 6
+HASHES_PER_BAND = 4
 MISS_RATE = 0.002
 
 
@@ -91,7 +91,7 @@ def candidate_pairs(set_items: DataFrame, min_similarity: Fraction) -> DataFrame
         return f"(size - place) * {share.denominator} >= size * {share.numerator}"
 
     buckets = pin(_buckets(set_items, min_similarity))
-    items = set_items.join(buckets.select("owner").distinct(), "owner", "left_semi")
+    items = pin(set_items.join(buckets, "owner", "left_semi"))
     counted = with_group_summary(items, "item", F.count("*").alias("holders"))
     placed = with_total_before(counted, ["owner"], ["holders", "item"], F.lit(1), "place")
     rare = placed.where(leaves(min_similarity)).join(buckets, "owner").selectExpr(
@@ -100,7 +100,7 @@ def candidate_pairs(set_items: DataFrame, min_similarity: Fraction) -> DataFrame
         f"{leaves(2 * min_similarity / (1 + min_similarity))} AS very_rare",
     )
     # A cell with many sets is split into tiles, so that several tasks share its pairs.
-    cells = with_group_summary(rare, "cell", F.expr(f"ceil(count(*) / {TILE_SIZE}) AS tiles"))
+    cells = with_group_summary(pin(rare), "cell", F.expr(f"ceil(count(*) / {TILE_SIZE}) AS tiles"))
     smaller = cells.where("very_rare").selectExpr("cell", "explode(sequence(0L, tiles - 1)) AS tile", "one")
     larger = cells.selectExpr("cell", "pmod(xxhash64(one), tiles) AS tile", "one AS other")
     paired = smaller.join(larger, ["cell", "tile"]).where("one < other")

@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 # No result depends on these settings; they make jobs quicker and their output easier to read.
@@ -13,7 +12,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.maxConcurrentOutputFileWriters": "8",
 }
 
-# Settings that Spark reads only once, while it starts.
+# Settings that Spark reads only once, while it starts. They take precedence over spark-submit's.
 START_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -25,11 +24,11 @@ START_SETTINGS = {
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. The master and the cluster's size come from ``spark-submit``."""
-    conf = SparkConf().setAppName("footfall")
-    conf.setAll(list({**START_SETTINGS, **(settings or {})}.items()))
-    spark = SparkSession.builder.config(conf=conf).getOrCreate()
-    given = spark.sparkContext.getConf()
-    for name, value in DEFAULT_SETTINGS.items():
-        if not given.contains(name):
+    builder = SparkSession.builder.appName("footfall")
+    spark = builder.config(map={**START_SETTINGS, **(settings or {})}).getOrCreate()
+    # Adaptive execution merges partitions that turn out small, but it does not add any.
+    partitions = max(200, 4 * spark.sparkContext.defaultParallelism)
+    for name, value in {**DEFAULT_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}.items():
+        if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
