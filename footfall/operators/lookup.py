@@ -8,7 +8,10 @@ from footfall.storage.scratch import pin_and_measure
 
 BROADCAST_LIMIT_SETTING = "spark.footfall.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
-SALTS = 16
+
+# Salting copies a side table once per salt; all copies together stay within this size.
+MAX_SALTS = 16
+MAX_SALTED_BYTES = 16 * 1024**3
 
 
 def row_bytes(rows: DataFrame) -> Column:
@@ -35,7 +38,8 @@ class Lookup:
     """A side table that is computed and measured once, then joined to any number of fact tables.
 
     Within the broadcast limit the facts are not shuffled at all. Beyond it, the facts of each key
-    are salted over several tasks, and adaptive execution splits whatever is still skewed.
+    are salted over as many tasks as the table's size allows, and adaptive execution splits whatever
+    is still skewed.
     """
 
     def __init__(self, rows: DataFrame):
@@ -46,8 +50,9 @@ class Lookup:
         """``facts`` joined to this table. The two must not share a column name."""
         if fits_broadcast(facts.sparkSession, self.size_bytes):
             return facts.join(F.broadcast(self.rows), on, how)
-        salted = facts.withColumn("_salt", F.pmod(F.xxhash64(*facts.columns), F.lit(SALTS)))
-        copies = self.rows.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        salts = max(1, min(MAX_SALTS, MAX_SALTED_BYTES // max(self.size_bytes, 1)))
+        salted = facts.withColumn("_salt", F.pmod(F.xxhash64(*facts.columns), F.lit(salts)))
+        copies = self.rows.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
         joined = salted.join(copies.hint("merge"), on & (F.col("_salt") == F.col("_copy")), how)
         return joined.drop("_salt", "_copy")
 

@@ -51,6 +51,7 @@ def with_previous(
     ``order`` is ascending and must tell all rows of a group apart.
     """
     sliced = _in_slices(pin(rows), [*by, *order])
+    # The constant keeps the struct from being empty when there is only one group.
     group, values = F.struct(F.lit(0), *by), F.struct(*carry)
     last_row = F.struct(group.alias("key"), *order, values.alias("values"))
     handed_on = (

@@ -7,10 +7,12 @@ from footfall.plans import sql
 
 
 def pv_by_ip(lines: str) -> str:
+    """Lines per address."""
     return f"SELECT batch_start, {sql.IP} AS ip, count(*) AS num FROM {lines} GROUP BY ALL"
 
 
 def location_share(lines: str) -> str:
+    """Lines and share per address range."""
     return f"""
     SELECT *, num / sum(num) OVER (PARTITION BY batch_start) AS rate
     FROM (SELECT batch_start, ip_status, start_num, end_num, location, count(*) AS num
@@ -18,6 +20,7 @@ def location_share(lines: str) -> str:
 
 
 def top_articles(lines: str) -> str:
+    """The 50 most frequent article URLs."""
     return f"""
     SELECT *, row_number() OVER (PARTITION BY batch_start ORDER BY num DESC, url) AS rank_no
     FROM (SELECT batch_start, {sql.ARTICLE_URL} AS url, count(*) AS num FROM {lines} GROUP BY ALL)
@@ -25,6 +28,7 @@ def top_articles(lines: str) -> str:
 
 
 def board_pv(lines: str) -> str:
+    """Lines per known board."""
     return f"""
     SELECT *, row_number() OVER (PARTITION BY batch_start ORDER BY num, id) AS sort_no
     FROM (SELECT batch_start, id, name, rank, count(*) AS num
@@ -32,22 +36,26 @@ def board_pv(lines: str) -> str:
 
 
 def search_usage(lines: str) -> str:
+    """Lines per kind of search."""
     return f"""
     SELECT batch_start, {sql.SEARCH_LABEL} AS search, count(*) AS num
     FROM {lines} WHERE search IS NOT NULL GROUP BY ALL"""
 
 
 def nav_usage(lines: str) -> str:
+    """Lines per navigation entry."""
     return f"""
     SELECT batch_start, {sql.NAV_LABEL} AS type, count(*) AS num
     FROM {lines} WHERE type IS NOT NULL GROUP BY ALL"""
 
 
 def direct_vs_indirect(lines: str) -> str:
+    """Lines with and without a URL."""
     return f"SELECT batch_start, {sql.VISIT_TYPE} AS type, count(*) AS num FROM {lines} GROUP BY ALL"
 
 
 def suspicious_ips(lines: str) -> str:
+    """The 10 addresses on most non-empty lines."""
     return f"""
     SELECT batch_start,
            row_number() OVER (PARTITION BY batch_start ORDER BY num DESC, ip NULLS LAST) AS rank_no,
@@ -56,6 +64,7 @@ def suspicious_ips(lines: str) -> str:
 
 
 def word_count(lines: str) -> str:
+    """Occurrences per token."""
     return f"""
     SELECT batch_start, word, count(*) AS num
     FROM (SELECT batch_start, unnest(string_split(rtrim(line, ' '), ' ')) AS word

@@ -7,6 +7,7 @@ from footfall.functions.clock import HOUR, period_start
 from footfall.functions.fields import first_board_id, first_ip, ip_number
 from footfall.operators.boards import BoardIndex
 from footfall.operators.lines import lines_per_ip, where_found, with_fields
+from footfall.operators.lookup import group_summary
 from footfall.operators.ranges import RangeIndex, gaps_between
 from footfall.operators.ranking import count_by, top_k, total_by, with_rate
 from footfall.storage.scratch import pin
@@ -24,7 +25,7 @@ def with_region(ranges: DataFrame, regions: DataFrame) -> DataFrame:
         "explode(transform(sequence(0, length(location)), n -> left(location, n))) AS place_prefix",
     )
     longest = F.max_by(F.struct("region_name", "domestic"), F.length("place_prefix"))
-    placed = starts.join(regions, "place_prefix").groupBy("location").agg(longest.alias("region"))
+    placed = group_summary(starts.join(regions, "place_prefix"), "location", longest.alias("region"))
     return ranges.join(placed.select("location", "region.*"), "location", "left")
 
 

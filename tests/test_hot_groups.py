@@ -4,9 +4,10 @@ import random
 from collections import Counter
 from itertools import combinations, groupby
 
+import pytest
 from pyspark.sql import functions as F
 
-from footfall.operators.lookup import with_group_summary
+from footfall.operators.lookup import Lookup, with_group_summary
 from footfall.operators.ordering import with_previous, with_total_before
 from footfall.operators.pairs import pairs_among, pairs_within
 from footfall.operators.percentiles import exact_percentiles
@@ -88,3 +89,16 @@ def test_a_hot_key_is_split_when_joined_to_its_summary(spark, set_conf, many_tas
     summed = with_group_summary(rows, "key", F.count("*").alias("size"))
     assert Counter(row.size for row in summed.collect()) == {19_601: 19_601, 1: 399}
     assert "skew=true" in physical_plan(summed)
+
+
+@pytest.mark.parametrize(("salted_bytes", "spread"), [(10**9, True), (1, False)])
+def test_a_large_side_table_is_salted_as_far_as_its_size_allows(
+    spark, set_conf, many_tasks, monkeypatch, salted_bytes, spread
+):
+    set_conf("spark.footfall.broadcastLimitBytes", "10")
+    monkeypatch.setattr("footfall.operators.lookup.MAX_SALTED_BYTES", salted_bytes)
+    side = Lookup(spark.range(3).selectExpr("id AS known"))
+    joined = side.join(spark.range(300).selectExpr("id", "id div 300 AS key"), F.expr("key = known"))
+    rows = joined.select("id", F.spark_partition_id()).collect()
+    assert sorted(row_id for row_id, _ in rows) == list(range(300))
+    assert (len({task for _, task in rows}) > 1) == spread

@@ -7,7 +7,7 @@ from unittest.mock import Mock, patch
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
+from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceWriter, WriterCommitMessage
 
 from footfall.operators.ranking import total_by
 from footfall.storage.scratch import pin, scratch_folder, shared_folder
@@ -92,11 +92,21 @@ def test_mongo_documents_get_an_id_that_survives_a_revision(spark, tmp_path):
                 record.writelines(json.dumps([self.options, row.asDict()]) + "\n" for row in rows)
             return WriterCommitMessage()
 
+    class CollectionNameReader(DataSourceReader):
+        def __init__(self, options):
+            self.name = f"{options['database']}.{options['collection']}"
+
+        def read(self, partition):
+            yield (self.name,)
+
     class StandInConnector(DataSource):
         @classmethod
         def name(cls):
             return "mongodb"
 
+        def reader(self, schema):
+            return CollectionNameReader(self.options)
+
         def writer(self, schema, overwrite):
             assert not overwrite
             return RecordingWriter(self.options)
@@ -113,6 +123,7 @@ def test_mongo_documents_get_an_id_that_survives_a_revision(spark, tmp_path):
     assert options.items() >= target.items()
     assert first == {"_id": '{"slot":10,"rank_no":1}', "slot": 10, "ip": "a"}
     assert second == first | {"ip": "b"}
+    assert_rows(store.read(spark, "leaders", "name string"), [("traffic.leaders",)])
 
 
 def test_scratch_space_lies_in_the_configured_folder(spark):
