@@ -1,8 +1,12 @@
-"""Approximate reports from mergeable sketches: only summaries of bounded size are shuffled."""
+"""Approximate reports from mergeable sketches: only summaries of bounded size are shuffled.
+
+Sketches are merged in two steps, first within groups of input tasks and then across those groups,
+so that no task receives a sketch from every other.
+"""
 
 from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from footfall.functions.clock import HOUR, period_start
@@ -19,18 +23,30 @@ from footfall.storage.scratch import pin_and_measure
 # has a standard error of 0.8%.
 SKETCH_BITS = 14
 
+# A KLL quantile sketch of this size is exact up to that many values, and beyond them off by about
+# 0.15% in rank.
+QUANTILE_SKETCH_SIZE = 2048
+
 _MERGE_GROUPS = 256
 
 
-def _estimate(sketch: Column | str) -> Column:
-    return F.theta_sketch_estimate(sketch)
+def _by_task_group(rows: DataFrame, *keys: Column | str) -> GroupedData:
+    return rows.groupBy(*keys, (F.spark_partition_id() % _MERGE_GROUPS).alias("task_group"))
+
+
+def _distinct_sketches(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """Per ``key``: ``num``, its rows, and a theta ``sketch`` of their ``value``."""
+    parts = _by_task_group(rows, key).agg(
+        F.count("*").alias("num"), F.theta_sketch_agg(value, SKETCH_BITS).alias("sketch")
+    )
+    return parts.groupBy(key).agg(
+        F.sum("num").alias("num"), F.theta_union_agg("sketch", SKETCH_BITS).alias("sketch")
+    )
 
 
 def daily_visitor_sketches(requests: DataFrame) -> DataFrame:
     """Per ``day``: ``num``, the requests of known clients, and a ``sketch`` of those clients."""
-    return from_known_clients(requests).groupBy("day").agg(
-        F.count("*").alias("num"), F.theta_sketch_agg("client", SKETCH_BITS).alias("sketch")
-    )
+    return _distinct_sketches(from_known_clients(requests), "day", "client")
 
 
 def unique_visitors(sketches: DataFrame) -> DataFrame:
@@ -43,7 +59,7 @@ def unique_visitors(sketches: DataFrame) -> DataFrame:
     return periods.groupBy("period", "start").agg(
         F.expr("coalesce(start, min(day)) AS period_start"),
         F.sum("num").alias("num"),
-        _estimate(F.theta_union_agg("sketch", SKETCH_BITS)).alias("visitors"),
+        F.theta_sketch_estimate(F.theta_union_agg("sketch", SKETCH_BITS)).alias("visitors"),
     ).drop("start")
 
 
@@ -51,14 +67,13 @@ def heavy_urls(lines: DataFrame, min_share: float = 0.005, error: float = 0.001)
     """The URLs on about ``min_share`` or more of the ``total`` lines that have a URL, in one pass.
 
     A frequent-items sketch keeps every ``num`` within ``error * total`` of the truth. No URL of
-    that share is missed, and none below ``min_share - 2 * error`` is reported. Task sketches are
-    merged in groups first, so the last task receives a bounded number of them.
+    that share is missed, and none below ``min_share - 2 * error`` is reported.
     """
     if not 0 < 2 * error < min_share:
         raise ValueError("error must be positive and less than half of min_share")
     tracked, most = ceil(4 / error), ceil(1 / (min_share - 2 * error))
     urls = where_found(lines, url=first_url("line"))
-    groups = urls.groupBy((F.spark_partition_id() % _MERGE_GROUPS).alias("part")).agg(
+    groups = _by_task_group(urls).agg(
         F.expr(f"approx_top_k_accumulate(url, {tracked}) AS sketch"), F.count("*").alias("num")
     )
     # Grouped by a constant, because combining no sketches at all is an error.
@@ -69,16 +84,20 @@ def heavy_urls(lines: DataFrame, min_share: float = 0.005, error: float = 0.001)
     return found.toDF("url", "num", "total").where(F.col("num") >= (min_share - error) * F.col("total"))
 
 
-def latency_quantiles(requests: DataFrame, rank_error: float = 0.001) -> DataFrame:
-    """Each hour's median, 95th and 99th percentile response time, off by ``rank_error`` in rank."""
-    fractions = [percent / 100 for percent in LATENCY_PERCENTS.values()]
+def latency_quantiles(requests: DataFrame) -> DataFrame:
+    """Each hour's timed requests, and its estimated median, 95th and 99th percentile response time."""
     hour_start = period_start("requested_at", HOUR).alias("hour_start")
-    hours = requests.where("millis IS NOT NULL").groupBy(hour_start).agg(
-        F.count("*").alias("num"),
-        F.percentile_approx("millis", fractions, ceil(1 / rank_error)).alias("quantiles"),
+    parts = _by_task_group(requests.where("millis IS NOT NULL"), hour_start).agg(
+        F.count("*").alias("num"), F.expr(f"kll_sketch_agg_bigint(millis, {QUANTILE_SKETCH_SIZE}) AS sketch")
+    )
+    hours = parts.groupBy("hour_start").agg(
+        F.sum("num").alias("num"), F.expr(f"kll_merge_agg_bigint(sketch, {QUANTILE_SKETCH_SIZE}) AS sketch")
     )
-    named = [F.col("quantiles")[place].alias(name) for place, name in enumerate(LATENCY_PERCENTS)]
-    return hours.select("hour_start", "num", *named)
+    quantiles = [
+        f"kll_sketch_get_quantile_bigint(sketch, {percent / 100}D) AS {name}"
+        for name, percent in LATENCY_PERCENTS.items()
+    ]
+    return hours.selectExpr("hour_start", "num", *quantiles)
 
 
 def board_overlap(lines: DataFrame, boards: BoardIndex) -> DataFrame:
@@ -87,9 +106,8 @@ def board_overlap(lines: DataFrame, boards: BoardIndex) -> DataFrame:
     The log is reduced to one sketch per board, so the pairing depends on the board table alone.
     """
     visits = boards.attach(where_found(lines, board_id=first_board_id("line")))
-    audiences = where_found(visits, ip=first_ip("line")).groupBy("id")
-    audiences = audiences.agg(F.theta_sketch_agg("ip", SKETCH_BITS).alias("sketch"))
-    audiences = audiences.withColumn("visitors", _estimate("sketch"))
+    audiences = _distinct_sketches(where_found(visits, ip=first_ip("line")), "id", "ip")
+    audiences = audiences.select("id", "sketch", F.theta_sketch_estimate("sketch").alias("visitors"))
     audiences, seen = pin_and_measure(audiences, boards=F.count("*"), size=F.sum(row_bytes(audiences)))
 
     pairs = pairs_among(audiences, "id", seen["boards"]).toDF("id_a", "id_b")
@@ -98,7 +116,7 @@ def board_overlap(lines: DataFrame, boards: BoardIndex) -> DataFrame:
     for side in "ab":
         named = audiences.toDF(*(f"{name}_{side}" for name in audiences.columns))
         pairs = pairs.join(sized(named, seen["size"]), f"id_{side}")
-    shared = _estimate(F.theta_intersection("sketch_a", "sketch_b"))
+    shared = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
     pairs = pairs.withColumn("both_visitors", F.least(shared, "visitors_a", "visitors_b"))
     return pairs.selectExpr(
         "id_a", "id_b", "visitors_a + visitors_b - both_visitors AS either_visitors", "both_visitors"

@@ -82,6 +82,15 @@ def test_latency_quantiles_are_close_in_rank(spark, data):
             assert hours[hour][low - 1] <= value <= hours[hour][high - 1]
 
 
+def test_latency_quantiles_of_a_busy_hour(spark, many_tasks):
+    requests = spark.range(1_000_000, numPartitions=20).selectExpr(
+        "timestamp_seconds(id % 3600) AS requested_at", "id * 7919 % 1000000 AS millis"
+    )
+    ((_, num, *quantiles),) = rows_of(estimates.latency_quantiles(requests))
+    assert num == 1_000_000
+    assert quantiles == pytest.approx([500_000, 950_000, 990_000], abs=3000)
+
+
 def test_small_audiences_overlap_exactly(spark, data):
     exact = f"""SELECT id, list(DISTINCT {sql.IP}) FROM access_log JOIN {sql.BOARDS} ON id = {sql.BOARD_ID}
                 WHERE {sql.IP} IS NOT NULL GROUP BY id"""
