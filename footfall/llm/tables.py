@@ -1,0 +1,8 @@
+"""The training-data tables of a data set, each under ``<name>.parquet`` in one folder."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """``documents``, ``pages``, ``embeddings`` or ``conversations``, with whatever columns it has."""
+    return spark.read.parquet(f"{folder}/{name}.parquet")
