@@ -72,7 +72,12 @@ def _targets(edges: DataFrame, size_bytes: int) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``(node, component, size)`` for every node, where ``component`` is its least node.
+    """:func:`component_labels` with the ``size`` of each node's component."""
+    return with_group_summary(component_labels(edges), "component", F.count("*").alias("size"))
+
+
+def component_labels(edges: DataFrame) -> DataFrame:
+    """``(node, component)`` for every node, where ``component`` is its least node.
 
     Direction is ignored, and a loop declares a node that may have no other edge. This is the
     alternating large-star and small-star algorithm (Kiveris et al., 2014). The number of edges never
@@ -89,8 +94,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if not change["moved"]:
             break
     nodes = given.selectExpr("explode(array(src, dst)) AS node").selectExpr("node", "node AS dst")
-    members = nodes.union(links.select("src", "dst")).groupBy("node").agg(F.min("dst").alias("component"))
-    return with_group_summary(members, "component", F.count("*").alias("size"))
+    return nodes.union(links.select("src", "dst")).groupBy("node").agg(F.min("dst").alias("component"))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
