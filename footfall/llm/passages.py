@@ -145,7 +145,7 @@ def _with_cuts(docs: DataFrame, search: PassageSearch) -> DataFrame:
         .agg(*(F.collect_list(name).alias(name) for name in ("start", "end", "source_id")))
     )
     schema = (
-        "doc_id long, cuts array<struct<start: int, end: int>>, removed_words long, "
+        "doc_id long, cuts array<struct<byte_start: int, byte_end: int>>, removed_words long, "
         "remaining_words long, source_ids array<long>"
     )
     cuts = join_side(map_rows(texts.join(join_side(found), "doc_id"), _byte_cuts, schema))

@@ -1,11 +1,53 @@
-"""Each operator applied, with production settings, to a whole table of the data set in ``folder``."""
+"""Each operator applied, with production settings, to a whole table of the data set in ``folder``.
 
-from pyspark.sql import DataFrame, SparkSession
+Vocabulary files are looked up in the folder that the environment variable ``TOKENIZER_DIR`` names.
+"""
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from footfall.llm.bpe import encode
+from footfall.llm.main_text import extract_main_text
 from footfall.llm.minhash import MinHash, near_duplicate_classes
+from footfall.llm.neighbours import nearest_neighbours
+from footfall.llm.packing import pack_documents
 from footfall.llm.passages import cut_repeated_passages
+from footfall.llm.pii import find_personal_data
 from footfall.llm.quality import judge_documents
-from footfall.llm.tables import read_corpus_table
+from footfall.llm.quotations import format_conversations
+from footfall.llm.token_counts import count_tokens
+
+BYTE_VOCABULARY = "byte_bpe_50k.json"
+WORD_VOCABULARY = "word_bpe_49k.json"
+CONTEXT_TOKENS = 2048
+QUERY_EVERY = 20
+
+
+def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """``documents``, ``pages``, ``embeddings`` or ``conversations``, with whatever columns it has."""
+    return spark.read.parquet(f"{folder}/{name}.parquet")
+
+
+def with_checksums(pieces: DataFrame) -> DataFrame:
+    """Packed pieces with the CRC-32 of their ids, by which a data loader can verify them."""
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
+
+
+def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 1,024 tokens."""
+    return with_checksums(pack_documents(read_corpus_table(spark, folder, "documents"), BYTE_VOCABULARY)).drop("ids")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page."""
+    return extract_main_text(read_corpus_table(spark, folder, "pages"))
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest rows, among all, of each embedding whose id is divisible by 20."""
+    vectors = read_corpus_table(spark, folder, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % QUERY_EVERY == 0))
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -13,6 +55,17 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicate_classes(read_corpus_table(spark, folder, "documents"), MinHash(shingle_words=2))
 
 
+def chat_transcripts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each conversation as a chat transcript in reply order, without quotations."""
+    return format_conversations(read_corpus_table(spark, folder, "conversations"))
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's size in bytes and tokens, and whether it exceeds the model's context."""
+    counts = count_tokens(read_corpus_table(spark, folder, "documents"), WORD_VOCABULARY)
+    return counts.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
+
+
 def deduplicated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document without the passages of 50 words or more that an earlier one holds."""
     return cut_repeated_passages(read_corpus_table(spark, folder, "documents"))
@@ -21,3 +74,32 @@ def deduplicated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's measures, and whether it and its source pass the quality rules."""
     return judge_documents(read_corpus_table(spark, folder, "documents"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and a digest of each document's certain personal data, and all its spans as ``kind:start:end``."""
+
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base", lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    found = find_personal_data(read_corpus_table(spark, folder, "documents"))
+    return found.withColumn("base", F.filter("spans", lambda span: span.certain)).select(
+        "doc_id",
+        *map(count, ("email", "ip", "card", "phone")),
+        F.sha2(listed("base"), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
+def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's token count, with digests of its token ids and of the text decoded from them."""
+    encoded = encode(read_corpus_table(spark, folder, "documents"), WORD_VOCABULARY, with_decoded=True)
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
