@@ -14,8 +14,6 @@ _SPIKE = 2
 # A week of history weighs this much of the week after it, for the rhythm and for the level.
 _RHYTHM_DECAY = 0.8
 _LEVEL_DECAY = 0.2
-# Weeks before these would weigh next to nothing, and one stray date could add centuries of them.
-_MEMORY_WEEKS = 104
 # How many weeks of evidence an hour of the week needs to outweigh the general rhythm.
 _PRIOR_WEEKS = 2
 
@@ -29,21 +27,20 @@ def backtest_last_week(requests: DataFrame) -> DataFrame:
     counted, span = pin_and_measure(counted, first=F.min("hour"), last=F.max("hour"))
     first, end = (0, 0) if span["first"] is None else (span["first"], span["last"] + 1)
     cut = end - WEEK_HOURS if end - first > WEEK_HOURS else end
-
-    def series(start: int, stop: int) -> DataFrame:
-        hours = requests.sparkSession.range(start, stop).toDF("hour")
-        return hours.join(counted, "hour", "left").fillna(0)
-
-    week = with_forecast(series(cut, end), series(max(first, cut - _MEMORY_WEEKS * WEEK_HOURS), cut), cut)
+    hours = requests.sparkSession.range(cut, end).toDF("hour").join(counted, "hour", "left").fillna(0)
+    week = with_forecast(hours, counted.where(F.col("hour") < cut), first, cut)
     return week.selectExpr(f"timestamp_seconds(hour * {HOUR}) AS hour_start", "visitors", "forecast")
 
 
-def with_forecast(hours: DataFrame, history: DataFrame, now: int) -> DataFrame:
-    """Add ``forecast`` to ``hours`` from ``(hour, visitors)`` before ``now``, all in epoch hours.
+def with_forecast(hours: DataFrame, history: DataFrame, first: int, now: int) -> DataFrame:
+    """Add ``forecast`` to ``hours`` from the ``(hour, visitors)`` of epoch hours ``first`` to ``now``.
 
     The general rhythm is the level of the time of day times a factor for the weekday. Each hour of
     the week departs from it as far as its own history bears out, and the whole week is scaled to
     the most recent level. Attacks are clipped first.
+
+    Hours that ``history`` lacks had no visitors. Their weight is a geometric sum, so all history counts
+    and a stray date centuries ago costs nothing.
     """
     usual = F.expr("median(nullif(visitors, 0)) OVER (PARTITION BY pmod(hour, 24))")
     observed = history.select(
@@ -54,9 +51,14 @@ def with_forecast(hours: DataFrame, history: DataFrame, now: int) -> DataFrame:
     all_hours = history.sparkSession.range(WEEK_HOURS, numPartitions=1).toDF("time_of_week")
     week = observed.unionByName(all_hours, allowMissingColumns=True).groupBy("time_of_week").agg(
         F.expr(f"sum(visitors * power({_RHYTHM_DECAY}, age)) AS mass"),
-        F.expr(f"sum(power({_RHYTHM_DECAY}, age)) AS weight"),
         F.expr(f"sum(visitors * power({_LEVEL_DECAY}, age)) AS recent_mass"),
-        F.expr(f"sum(power({_LEVEL_DECAY}, age)) AS recent_weight"),
+    )
+    weeks = f"floor(({now} - 1 - pmod({now} - 1 - time_of_week, {WEEK_HOURS}) - {first}) / {WEEK_HOURS}) + 1"
+    week = week.withColumns(
+        {
+            name: F.expr(f"(1 - power({decay}, {weeks})) / (1 - {decay})")
+            for name, decay in (("weight", _RHYTHM_DECAY), ("recent_weight", _LEVEL_DECAY))
+        }
     )
 
     def mean_over(part: str) -> str:

@@ -1,77 +1,76 @@
-"""Recommending threads from what other readers opened around the same ones."""
+"""Recommending threads from a factor model of who reads what."""
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.ml.recommendation import ALS, ALSModel
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.concurrency import side_by_side
 from footfall.operators.lookup import Lookup, with_group_summary
 from footfall.operators.ordering import with_total_before
 from footfall.operators.ranking import top_k
 from footfall.operators.requests import thread_reads
-from footfall.storage.scratch import pin
+from footfall.storage.scratch import pin, pin_and_measure
 
 REGULAR_THREADS = 3
 
-# The model: threads up to _SPAN places apart in a history are related, and each thread is
-# described by its _NEIGHBOURS strongest relations. _SHRINK damps threads with little evidence.
-_SPAN = 5
-_NEIGHBOURS = 30
-_SHRINK = 10
-# The score that the most read thread gets for its popularity: enough to break ties and fill lists.
-_POPULARITY = 0.001
-
 
-def recommend_threads(requests: DataFrame, k: int = 10, hold_out_latest: bool = False) -> DataFrame:
+def recommend_threads(
+    requests: DataFrame, k: int = 10, hold_out_latest: bool = False, factors: int = 64, iterations: int = 4
+) -> DataFrame:
     """``k`` unread threads, ranked from 1, for each client that has read three or more.
 
-    Threads are scored by item-to-item similarity and the rest rank by popularity, so a list is
-    short only if fewer unread threads exist. With ``hold_out_latest``, each such client's newest
-    thread is hidden from the model, so that the lists can be histories against it.
+    Implicit-feedback ALS learns from every pair of a client and a thread, and every thread is scored, so
+    a list is short only if fewer unread threads exist. With ``hold_out_latest``, each such client's newest
+    thread is hidden from the model, so that the lists can be tested against it.
     """
-    histories = pin(_histories(requests, hold_out_latest))
-    regulars = histories.where("regular").drop("regular")
-    suggested = _similar(histories, regulars).unionByName(_popular(histories, regulars, k))
-    already_read = regulars.selectExpr("client", "thread_id", "0D AS score", "true AS is_read")
-    candidates = suggested.withColumn("is_read", F.lit(False)).unionByName(already_read)
-    scored = candidates.groupBy("client", "thread_id").agg(
-        F.round(F.sum("score"), 12).alias("score"), F.bool_or("is_read").alias("is_read")
+    pairs = pin(_training_pairs(requests, hold_out_latest))
+    users, items = side_by_side(
+        requests.sparkSession,
+        lambda: _numbered(pairs.selectExpr("client AS reader"), "user"),
+        lambda: _numbered(pairs.selectExpr("thread_id AS thread"), "item"),
     )
-    best = top_k(scored.where("NOT is_read"), k, [F.desc("score"), "thread_id"], ["client"])
-    return best.select("client", "rank_no", "thread_id")
+    pairs = items.join(users.join(pairs, F.expr("client = reader")), F.expr("thread_id = thread"))
+    # Among a reader's best n + k threads, k must be unread. Readers are served in tiers by n.
+    pairs, seen = pin_and_measure(
+        pairs.withColumn("tier", F.expr("int(power(32, ceil(log(32, known + 1))))")),
+        tiers=F.expr("collect_set(IF(regular, tier, NULL))"),
+    )
+    if not seen["tiers"]:
+        return pairs.limit(0).selectExpr("client", "0L AS rank_no", "thread_id")
 
+    model = _fit(pairs, factors, iterations)
+    regulars = pairs.where("regular")
+    lists = [
+        model.recommendForUserSubset(regulars.where(F.col("tier") == tier), tier + k) for tier in seen["tiers"]
+    ]
+    scored = reduce(DataFrame.union, lists).select("user", F.inline("recommendations"))
+    unread = scored.join(regulars, ["user", "item"], "left_anti")
+    best = pin(top_k(unread, k, [F.desc("rating"), "item"], ["user"])).toDF("for_user", "best_item", "rating", "rank_no")
+    named = items.join(users.join(best, F.expr("for_user = `user`")), F.expr("best_item = item"))
+    return named.selectExpr("reader AS client", "rank_no", "thread AS thread_id")
 
-def _histories(requests: DataFrame, hold_out_latest: bool) -> DataFrame:
-    """``(client, thread_id, age, regular)``, where age 0 is the thread first opened most recently."""
-    reads = thread_reads(requests).groupBy("client", "thread_id").agg(F.min("second").alias("opened"))
-    aged = with_total_before(reads, ["client"], [F.desc("opened"), F.desc("thread_id")], F.lit(1), "age")
-    histories = with_group_summary(aged, "client", (F.count("*") >= REGULAR_THREADS).alias("regular"))
-    if hold_out_latest:
-        histories = histories.withColumn("age", F.expr("age - int(regular)")).where("age >= 0")
-    return histories.select("client", "thread_id", "age", "regular")
 
+def _training_pairs(requests: DataFrame, hold_out_latest: bool) -> DataFrame:
+    """``(client, thread_id, regular, known)``, where ``known`` counts the client's pairs."""
+    reads = pin(thread_reads(requests).groupBy("client", "thread_id").agg(F.min("second").alias("opened")))
+    latest = F.max(F.struct("opened", "thread_id"))["thread_id"].alias("latest")
+    pairs = with_group_summary(reads, "client", F.count("*").alias("known"), latest)
+    pairs = pairs.withColumn("regular", F.col("known") >= REGULAR_THREADS)
+    if hold_out_latest:
+        pairs = pairs.where("NOT regular OR thread_id != latest")
+        pairs = pairs.withColumn("known", F.expr("known - int(regular)"))
+    return pairs.select("client", "thread_id", "regular", "known")
 
-def _similar(histories: DataFrame, readers: DataFrame) -> DataFrame:
-    """For each thread that one of ``readers`` has read, its neighbours and their scores."""
-    reach = histories.selectExpr("*", f"explode(sequence(1, {_SPAN})) AS distance").selectExpr(
-        "client", "thread_id AS other", "age + distance AS age", "1 / distance AS weight"
-    )
-    related = reach.join(histories, ["client", "age"]).selectExpr(
-        "stack(2, thread_id, other, other, thread_id) AS (origin, neighbour)", "weight"
-    )
-    weights = related.groupBy("origin", "neighbour").agg(F.round(F.sum("weight"), 9).alias("weight"))
-    strongest = top_k(weights, _NEIGHBOURS, [F.desc("weight"), "neighbour"], ["origin"])
-    score = F.col("weight") / (F.sum("weight").over(Window.partitionBy("origin")) + _SHRINK)
-    model = Lookup(strongest.select("origin", "neighbour", score.alias("score")))
-    found = model.join(readers, F.expr("thread_id = origin"))
-    return found.selectExpr("client", "neighbour AS thread_id", "score")
 
+def _numbered(keys: DataFrame, name: str) -> Lookup:
+    numbered = with_total_before(keys.distinct(), [], keys.columns, F.lit(1), name)
+    return Lookup(numbered.withColumn(name, F.col(name).cast("int")))
 
-def _popular(histories: DataFrame, readers: DataFrame, k: int) -> DataFrame:
-    """The ``n + k`` most read threads for a reader of ``n``, among which ``k`` must be unread.
 
-    Each row of the reader's history fetches one of them, and the newest fetches the first ``k`` too.
-    """
-    counts = histories.groupBy(F.col("thread_id").alias("popular")).count()
-    chart = Lookup(with_total_before(counts, [], [F.desc("count"), "popular"], F.lit(1), "place"))
-    wanted = f"explode(sequence(IF(age = 0, 0, age + {k}), age + {k})) AS wanted"
-    found = chart.join(readers.selectExpr("client", wanted), F.expr("wanted = place"))
-    return found.selectExpr("client", "popular AS thread_id", f"{_POPULARITY}D / (1 + place) AS score")
+def _fit(pairs: DataFrame, factors: int, iterations: int) -> ALSModel:
+    """A read says less the more threads its client reads, which keeps crawlers from shaping the model."""
+    blocks = pairs.sparkSession.sparkContext.defaultParallelism
+    als = ALS(rank=factors, maxIter=iterations, regParam=1.0, implicitPrefs=True, alpha=40.0, seed=0)
+    return als.setNumBlocks(blocks).fit(pairs.withColumn("rating", 1 / F.sqrt("known")))

@@ -1,48 +1,22 @@
 """Naming user agents by an ordered table of literal markers."""
 
-import re
-
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.text import ascii_lower
 from footfall.operators.lookup import Lookup
 from footfall.storage.scratch import pin
 
-MAX_INLINE_RULES = 100
-
 
-def with_agent_family(
-    rows: DataFrame, rules: DataFrame, max_inline_rules: int = MAX_INLINE_RULES
-) -> DataFrame:
+def with_agent_family(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Add the ``agent_family`` and ``robot`` of the first rule whose marker ``agent`` holds.
 
-    ``rules`` has ``(rule_no, marker, agent_family, robot)``, and the case of A to Z is ignored. A
-    short rule table becomes one expression; a longer one is joined.
+    ``rules`` has ``(rule_no, marker, agent_family, robot)``, and the case of A to Z is ignored. Each
+    distinct agent is matched once: its substrings of the shortest marker's length are joined to the
+    starts of the markers, so the work does not multiply with the number of rules.
     """
-    first_rules = rules.orderBy("rule_no").take(max_inline_rules + 1)
-    if len(first_rules) <= max_inline_rules:
-        matched = _match_inline(rows, first_rules)
-    else:
-        matched = _match_by_join(pin(rows), rules)
-    return matched.select(*rows.columns, "rule.agent_family", "rule.robot")
-
-
-def _match_inline(rows: DataFrame, rules: list[Row]) -> DataFrame:
-    outcomes = [
-        F.when(
-            F.col("agent").rlike("(?i)" + re.escape(rule.marker)),
-            F.struct(F.lit(rule.agent_family).alias("agent_family"), F.lit(rule.robot).alias("robot")),
-        )
-        for rule in rules
-    ]
-    unknown = F.lit(None).cast("struct<agent_family: string, robot: boolean>")
-    return rows.withColumn("rule", F.coalesce(*outcomes, unknown))
-
-
-def _match_by_join(rows: DataFrame, rules: DataFrame) -> DataFrame:
-    """Join each substring of a distinct agent, as long as the shortest marker, to marker starts."""
-    width = rules.select(F.min(F.length("marker"))).first()[0]
+    rows = pin(rows)
+    width = rules.select(F.min(F.length("marker"))).first()[0] or 0
     markers = rules.withColumn("marker", ascii_lower("marker"))
     markers = Lookup(markers.withColumn("marker_start", F.substring("marker", 1, width)))
     agents = rows.select(F.col("agent").alias("known_agent")).dropna().distinct()
@@ -56,5 +30,4 @@ def _match_by_join(rows: DataFrame, rules: DataFrame) -> DataFrame:
     named = found.groupBy("known_agent").agg(
         *(F.min_by(name, "rule_no").alias(name) for name in ("agent_family", "robot"))
     )
-    joined = Lookup(named).join(rows, F.col("agent") == F.col("known_agent"), "left")
-    return joined.withColumn("rule", F.struct("agent_family", "robot"))
+    return Lookup(named).join(rows, F.col("agent") == F.col("known_agent"), "left").drop("known_agent")

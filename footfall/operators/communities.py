@@ -1,8 +1,7 @@
 """Community detection by modularity on an undirected multigraph of ``(src, dst)`` rows.
 
-Groups start as single nodes and are merged level by level, each level on a smaller graph. Where
-that ends with a weak grouping, as on dense and noisy graphs, single nodes then move between groups
-for as long as it helps.
+Groups start as single nodes and are merged level by level, each level on a smaller graph. Single
+nodes then move between groups. Each phase goes on for as long as it raises the modularity.
 """
 
 from dataclasses import dataclass
@@ -12,10 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.graphs import connected_components
-from footfall.operators.lookup import with_group_summary
 from footfall.storage.scratch import scratch_folder, write_and_measure, write_aside
 
-CLEAR_MODULARITY = 0.4
 MIN_MERGE_GAIN = 0.05
 MIN_MOVE_GAIN = 0.002
 
@@ -40,7 +37,7 @@ def communities(edges: DataFrame) -> DataFrame:
     both_ways = edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)", "1L AS weight")
     nodes = best = _measure(both_ways, None, f"{folder}/nodes")
     if not nodes.edge_ends:
-        return _named(nodes.members)
+        return nodes.members.selectExpr("node", "label AS community", "1L AS size")
 
     for level in count():
         merged = _merge_groups(best, level, f"{folder}/merge-{level}")
@@ -48,14 +45,13 @@ def communities(edges: DataFrame) -> DataFrame:
         best = merged if gain > 0 else best
         if gain <= MIN_MERGE_GAIN * max(best.modularity, 0):
             break
-    if best.modularity >= CLEAR_MODULARITY:
-        return _named(best.members)
 
     for step in count():
         moved = _move_nodes(nodes, best, step, f"{folder}/move-{step}")
-        if moved.modularity - best.modularity <= MIN_MOVE_GAIN:
+        gain = moved.modularity - best.modularity
+        best = moved if gain > 0 else best
+        if gain <= MIN_MOVE_GAIN:
             break
-        best = moved
     return _connected_parts(nodes, best.members)
 
 
@@ -129,11 +125,6 @@ def _rename(rows: DataFrame, column: str, renames: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("_renamed", column)).select(rows.columns)
 
 
-def _named(members: DataFrame) -> DataFrame:
-    summary = F.min("node").alias("community"), F.count("*").alias("size")
-    return with_group_summary(members, "label", *summary).drop("label")
-
-
 def _connected_parts(nodes: _Grouping, members: DataFrame) -> DataFrame:
     """Split the groups that moves have torn apart, which can only raise modularity."""
     inside = nodes.links.join(members.toDF("src", "label"), "src")

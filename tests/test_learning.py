@@ -125,6 +125,23 @@ def test_lists_are_short_only_when_few_threads_are_unread(spark, hold_out, expec
     assert lists == expected
 
 
+def test_threads_read_far_apart_are_still_related(spark):
+    # Clubs read their own first and last thread, with 40 threads that everyone reads in between.
+    common = list(range(100, 140))
+    reads = {f"club {club} reader {n}": [club, *common, 200 + club] for club in range(3) for n in range(30)}
+    reads |= {f"newcomer {club}": [club, *common] for club in range(3)}
+    lines = [request(n, c.replace(" ", "_"), thread(t)) for c in reads for n, t in enumerate(reads[c])]
+    best = recommend_threads(requests(spark, lines), k=1).where("client LIKE 'newcomer%'")
+    assert_rows(best, [(f"newcomer_{club}", 1, 200 + club) for club in range(3)])
+
+
+def test_the_forecast_learns_from_history_of_any_age(spark):
+    hours = [-(10**6), 5, 120 * 168]
+    week = rows_of(backtest_last_week(requests(spark, [request(hour * 3600) for hour in hours])))
+    busiest = max(week, key=lambda row: row[2])
+    assert busiest[0] == at((119 * 168 + 5) * 3600) and busiest[2] > 0
+
+
 def test_the_forecast_beats_the_mean(spark, large_data):
     hourly = f"SELECT date_trunc('hour', requested_at), count(DISTINCT client) FROM {sql.REQUESTS} GROUP BY 1"
     series = sorted(duck(large_data, hourly)[1])
