@@ -1,26 +1,41 @@
 """The forum's boards."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.operators.lines import with_computed
 from footfall.operators.lookup import Lookup
 
 BOARD_SCHEMA = "struct<id: string, name: string, rank: string>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Everything up to the next number outside a string, and that number.
+_NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)([0-9-][0-9.eE+-]*+)'
 
 
 def parse_boards(lines: DataFrame) -> DataFrame:
     """One ``(id, name, rank)`` row per id from ``(line_no, line)`` rows of JSON Lines.
 
-    All fields are text, so ``007`` is not ``7``. Lines that are no JSON object or have no id are
-    skipped, and of several lines with one id the last wins.
+    All fields are text, so ``007`` is not ``7``, and a number keeps its digits as written. Lines that
+    are not exactly one JSON object or have no id are skipped. Of several lines with one id the last wins.
     """
-    # Parsed as a one-element array, since Spark would overlook text after a lone object.
-    as_array = F.concat(F.lit("["), "line", F.lit("]"))
-    parsed = lines.select(
-        "line_no", F.from_json(as_array, f"array<{BOARD_SCHEMA}>", _STRICT_JSON).alias("values")
+    # Spark overlooks whatever follows the first value. So the line is parsed in an array, before an end
+    # mark that it cannot hold itself: its own digest.
+    end_mark = F.sha2("line", 256)
+
+    def parsed(line: Column) -> Column:
+        listed = F.concat(F.lit("["), line, F.lit(',{"id":"'), end_mark, F.lit('"}]'))
+        return F.from_json(listed, f"array<{BOARD_SCHEMA}>", _STRICT_JSON)
+
+    # Spark would also print numbers anew, so they are read from a copy in which they are strings.
+    quoted = F.regexp_replace("line", _NEXT_NUMBER, '$1"$2"')
+    both = with_computed(lines, plain=parsed(F.col("line")), quoted=parsed(quoted))
+    records = both.where((F.size("plain") == 2) & (F.get("plain", 1)["id"] == end_mark)).selectExpr(
+        "line_no",
+        *(
+            f"IF(left(get(plain, 0).{name}, 1) IN ('[', '{{'), get(plain, 0), get(quoted, 0)).{name} AS {name}"
+            for name in ("id", "name", "rank")
+        ),
     )
-    records = parsed.selectExpr("line_no", "inline(IF(size(`values`) = 1, `values`, NULL))")
     latest = records.where("id IS NOT NULL").groupBy("id")
     return latest.agg(*(F.max_by(name, "line_no").alias(name) for name in ("name", "rank")))
 

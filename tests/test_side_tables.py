@@ -88,15 +88,26 @@ def test_the_last_sound_record_of_a_board_wins(spark):
     )
 
 
+def test_a_board_line_is_exactly_one_object_and_numbers_keep_their_digits(spark):
+    lines = [
+        '{"id":"1","name":"good \\" 2.50"}',
+        '{"id":"1","name":"broken"}] junk',
+        '{"id":"1","name":"broken"},{"id":"2"}]',
+        '{"id":12345678.0,"name":-1e3,"rank":1.50}',
+        '{"id":007}',
+    ]
+    expected = [("1", 'good " 2.50', None), ("12345678.0", "-1e3", "1.50")]
+    assert_rows(parse_boards(numbered(spark, lines)), expected)
+
+
 def test_board_ids_compare_as_text_and_never_repeat_a_row(spark, join_mode):
     rows = frame(spark, "board_id string", [("5",), ("5",), ("7",), ("007",), (None,)])
     joined = index_board_lines(numbered(spark, BOARD_LINES)).attach(rows)
     assert_rows(joined.select("id"), [("5",), ("5",), ("007",)])
 
 
-@pytest.mark.parametrize("max_inline_rules", [100, 1])
 @pytest.mark.parametrize("catch_all", [[], [(99, "", "Other", False)]])
-def test_the_first_rule_names_the_agent(spark, max_inline_rules, catch_all):
+def test_the_first_rule_names_the_agent(spark, join_mode, catch_all):
     rules = [(7, "web/", "Web", False), (3, "Bot", "Robot", True), (5, "a.\xc9", "Odd", True), *catch_all]
     unmatched = ("Other", False) if catch_all else (None, None)
     expected = [
@@ -108,5 +119,5 @@ def test_the_first_rule_names_the_agent(spark, max_inline_rules, catch_all):
         (None, None, None),
     ]
     agents = frame(spark, "agent string", [row[:1] for row in expected])
-    named = with_agent_family(agents, frame(spark, SCHEMAS["agent_rules"], rules), max_inline_rules)
+    named = with_agent_family(agents, frame(spark, SCHEMAS["agent_rules"], rules))
     assert_rows(named, expected)
