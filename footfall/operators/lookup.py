@@ -61,10 +61,10 @@ def group_summary(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
     """``aggregates`` per ``key``, in a form that is safe to join to rows with a hot key.
 
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle. Giving
-    the key back as an aggregate hides the summary's partitioning, so the join shuffles it anew.
+    the key back as an expression hides the summary's partitioning, so the join shuffles it anew.
     """
     groups = rows.groupBy(F.col(key).alias("_key"))
-    return groups.agg(F.first(key).alias(key), *aggregates).drop("_key")
+    return groups.agg(F.greatest(key, key).alias(key), *aggregates).drop("_key")
 
 
 def with_group_summary(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:

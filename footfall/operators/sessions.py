@@ -6,10 +6,13 @@ stretches are then ordered per client: with 30 idle minutes, at most 48 a day, h
 requests the client makes.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.clock import MINUTE, floor_to
+from footfall.storage.scratch import pin
 
 IDLE_SECONDS = 30 * MINUTE
 
@@ -33,6 +36,22 @@ def group_into_visits(spans: DataFrame, idle_seconds: int) -> GroupedData:
     return marked.withColumn("visit_no", visit_no).groupBy("client", "visit_no")
 
 
+def with_previous_in_visit(requests: DataFrame, carry: Sequence[str], idle_seconds: int) -> DataFrame:
+    """Add ``previous``: the ``second``, ``line_id`` and ``carry`` of the visit's request before, or null.
+
+    Requests are ordered only within their stretch, to which the stretch before lends its last one.
+    """
+    placed = pin(requests).withColumns(
+        {"period": floor_to("second", idle_seconds), "own": F.struct("second", "line_id", *carry)}
+    )
+    lent = placed.groupBy("client", (F.col("period") + idle_seconds).alias("period")).agg(F.max("own").alias("own"))
+    # A lent row has no second of its own, so it sorts first.
+    before = F.lag("own").over(Window.partitionBy("client", "period").orderBy("second", "line_id"))
+    linked = placed.unionByName(lent, allowMissingColumns=True).withColumn("previous", before)
+    in_visit = F.expr(f"IF(second - previous.second <= {idle_seconds}, previous, NULL) AS previous")
+    return linked.where("second IS NOT NULL").select(*requests.columns, in_visit)
+
+
 def activity() -> list[Column]:
     """The measures of a stretch that :func:`visit_summary` adds up."""
     return [F.count("*").alias("num"), F.count_if("is_page").alias("page_views")]

@@ -8,10 +8,9 @@ from footfall.functions.fields import first_article_url, first_board_id, first_i
 from footfall.functions.text import ascii_lower, decode_form_value
 from footfall.operators.boards import BoardIndex
 from footfall.operators.lines import where_found
-from footfall.operators.ordering import with_previous
 from footfall.operators.ranking import top_k
 from footfall.operators.requests import skip_lines_without, thread_reads
-from footfall.operators.sessions import IDLE_SECONDS
+from footfall.operators.sessions import IDLE_SECONDS, with_previous_in_visit
 from footfall.reports.audience import visitors
 from footfall.reports.traffic import TOP_ARTICLES
 from footfall.storage.scratch import pin_and_measure
@@ -45,10 +44,8 @@ def related_threads(
     Requests within one second are taken in the order of their ``line_id``.
     """
     reads = thread_reads(requests).select("client", "second", "line_id", "thread_id")
-    steps = with_previous(reads, ["client"], ["second", "line_id"], ["second", "thread_id"])
-    moves = steps.where(
-        f"previous.thread_id != thread_id AND second - previous.second <= {idle_seconds}"
-    ).selectExpr("client", "previous.thread_id AS thread_id", "thread_id AS next_thread_id")
+    steps = with_previous_in_visit(reads, ["thread_id"], idle_seconds).where("previous.thread_id != thread_id")
+    moves = steps.selectExpr("client", "previous.thread_id AS thread_id", "thread_id AS next_thread_id")
     counts = moves.groupBy("thread_id", "next_thread_id").agg(F.count_distinct("client").alias("readers"))
     return top_k(counts, k, [F.desc("readers"), "next_thread_id"], ["thread_id"])
 

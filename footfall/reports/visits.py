@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from footfall.functions.clock import floor_to
 from footfall.functions.pages import FORUM_PATH, SEARCH_PATH, endpoint, referrer_host, traffic_source
-from footfall.operators.ordering import with_previous
 from footfall.operators.percentiles import exact_percentiles
 from footfall.operators.ranking import count_by
 from footfall.operators.requests import from_known_clients
@@ -15,6 +14,7 @@ from footfall.operators.sessions import (
     group_into_visits,
     stretches,
     visit_summary,
+    with_previous_in_visit,
 )
 from footfall.storage.scratch import pin
 
@@ -91,9 +91,9 @@ def page_dwell_times(requests: DataFrame, idle_seconds: int = IDLE_SECONDS) -> D
     """
     views = from_known_clients(requests).where("is_page")
     views = views.select("client", "second", "line_id", endpoint("path").alias("endpoint"))
-    steps = with_previous(views, ["client"], ["second", "line_id"], ["second", "endpoint"])
+    steps = with_previous_in_visit(views, ["endpoint"], idle_seconds).where("previous IS NOT NULL")
     stays = steps.selectExpr("previous.endpoint", "second - previous.second AS seconds")
-    histogram = pin(count_by(stays.where(F.col("seconds") <= idle_seconds), "endpoint", "seconds"))
+    histogram = pin(count_by(stays, "endpoint", "seconds"))
     times = exact_percentiles(histogram, ["endpoint"], "seconds", {"p50_seconds": 50, "p90_seconds": 90})
     return histogram.groupBy("endpoint").agg(F.sum("num").alias("timed_views")).join(times, "endpoint")
 
