@@ -12,6 +12,7 @@ from footfall.llm.frames import let, nested, unnested_with_text
 from footfall.llm.pii_candidates import KINDS, candidates
 from footfall.llm.pii_model import SpanModel, default_span_model
 from footfall.llm.spans import replace_spans, running
+from footfall.operators.lines import with_computed
 
 
 def find_personal_data(docs: DataFrame, model: SpanModel | None = None) -> DataFrame:
@@ -67,10 +68,9 @@ def _with_spans(docs: DataFrame, model: SpanModel | None) -> DataFrame:
             lambda reach: F.filter(spans, lambda span, i: span["certain"] | (i == 0) | (span["end"] > F.get(reach, i - 1))),
         )
 
-    rows = nested(docs).withColumn("proposed", candidates(F.coalesce("row.text", F.lit(""))))
+    rows = with_computed(nested(docs), proposed=candidates(F.coalesce("row.text", F.lit(""))))
     rows = rows.withColumn("accepted", F.sort_array(F.transform(F.filter("proposed", model.accepts), sortable)))
-    # Behind a generator, the spans are computed once however often later steps refer to them.
-    return rows.select("row", F.explode(F.array(let(F.col("accepted"), uncovered))).alias("spans"))
+    return with_computed(rows, spans=let(F.col("accepted"), uncovered)).select("row", "spans")
 
 
 def _kind_name(span: Column) -> Column:

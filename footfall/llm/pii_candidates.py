@@ -34,7 +34,8 @@ _KEY_PREFIX = "^(?:AKIA|ASIA|AIza|gh[opsu]_|glpat-|sk[-_]|xox[abp]-|eyJ)"
 
 _AT = r"(?: ?[\[({<] ?(?i:at) ?[\])}>] ?| (?i:at) | ?@ ?)"
 _DOT = r"(?: ?[\[({<] ?(?i:dot|\.) ?[\])}>] ?| (?i:dot) |\.)"
-_NAME = r"[\p{L}0-9_%+-]"
+_LETTER = r"[\p{L}0-9_%+-]"
+_NAME = rf"{_LETTER}{{1,64}}+"
 _OPEN, _CLOSE = "(?<![0-9A-Za-z])", "(?![0-9A-Za-z])"
 
 
@@ -91,7 +92,9 @@ GENERATORS = (
     Generator(
         "email",
         r"[@\[({<]| (?i:dot |at [\w-]{1,63}+\.\w)",
-        rf"(?<!{_NAME}){_NAME}{{1,64}}+(?:{_DOT}{_NAME}{{1,64}}+){{0,3}}{_AT}{_NAME}{{1,63}}+(?:{_DOT}{_NAME}{{2,63}}+){{1,6}}+",
+        rf"(?<!{_LETTER}){_NAME}(?:{_DOT}{_NAME}){{0,3}}{_AT}{_NAME}(?:{_DOT}{_NAME}){{1,6}}+"
+        # In "write to me at jo.doe at host.org", the address is not "me at jo.doe".
+        rf"(?!{_AT}{_NAME}{_DOT}{_NAME})",
     ),
     Generator("ip", _DIGIT, rf"{_OPEN}[0-9]{{1,3}}+(?:{_DOT}[0-9]{{1,3}}+){{3}}{_CLOSE}"),
     Generator("ip", _DIGIT, rf"{_OPEN}(?:[0-9A-Fa-f]{{1,4}}+::?+){{1,7}}+[0-9A-Fa-f]{{1,4}}+{_CLOSE}"),
@@ -156,5 +159,7 @@ def features(candidate: Column) -> Column:
         announced_by(_OTHER_CUES),
         before.rlike("""[=:] ?["']?$"""),
         before.rlike(r"[0-9A-Za-z][./:-]?$") | after.rlike(r"^[./:-]?[0-9A-Za-z]"),
+        before.rlike("[0-9] $"),
+        after.rlike("^ [0-9]"),
     ]
     return F.array(*(feature.cast("double") for feature in form + context))

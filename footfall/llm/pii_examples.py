@@ -53,6 +53,7 @@ _TEMPLATES = (
     ),
     ("phone", "!#########|###-####|0##########|!## ## ## ##|!## ### ###", "call me on |phone: |mobile |fax "),
     ("", "##|###|####|######|#########|1#########|1 ### ###|##.###.###|19##-20##|#.#######|## ## ## ##|###-####", _PLAIN),
+    ("", f"{'#' * 22}|{'#' * 60}|{'# ' * 20}#|+{'#' * 24}|+## ###|{'###.' * 7}###", _PLAIN),
     ("ssn", "###-##-####", f"SSN |{_PLAIN}"),
     ("ssn", "#########|### ## ####", "SSN: |social security number "),
     (
@@ -98,7 +99,7 @@ def made_up_examples(spark: SparkSession, count: int = 6000) -> DataFrame:
         filled(F.lit("|~~~~ ~~ ~~~~~~ |^~~~~, ~~~ |~~~~~.\n"), "opening"),
         filled(lead_ins, "lead_in"),
         filled(formats, "value"),
-        filled(F.lit("|.| ~~~~ ~~|, ~~~|\n^~~~|\" ~~~| ^~~~~ ~~~"), "closing"),
+        filled(F.lit("|.| ~~~~ ~~|, ~~~|\n^~~~|\" ~~~| ^~~~~ ~~~| 1###############"), "closing"),
     )
     start = F.length("opening") + F.length("lead_in")
     span = F.struct("kind", start.alias("start"), (start + F.length("value")).alias("end"))

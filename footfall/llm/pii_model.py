@@ -58,7 +58,7 @@ class SpanModel:
 
 
 def fit_span_model(
-    examples: DataFrame, precision: float = 0.98, trees: int = 20, depth: int = 7, max_examples: int = 50_000
+    examples: DataFrame, precision: float = 0.95, trees: int = 12, depth: int = 7, max_examples: int = 50_000
 ) -> SpanModel:
     """Learn from ``(text, spans)`` rows, where ``spans`` lists the ``kind``, ``start`` and ``end`` of each find.
 
@@ -69,7 +69,7 @@ def fit_span_model(
     labelled = pin(labelled_candidates(pin(sample)).where("NOT certain"))
     held_out = F.pmod("text_hash", F.lit(4)) == 0
     training = labelled.where(~held_out).select(array_to_vector("features").alias("features"), "label")
-    fitted = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, minInstancesPerNode=3, seed=0).fit(training)
+    fitted = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.4, minInstancesPerNode=3, seed=0).fit(training)
     forest = _forest_of(examples.sparkSession, fitted, depth)
     # One row for each kind and hundredth of probability.
     bins = (
