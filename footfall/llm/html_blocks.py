@@ -59,6 +59,9 @@ class Element:
     unread: bool = False
     end: int = 0
 
+    def holds(self, block: int) -> bool:
+        return self.first <= block < self.end
+
 
 @dataclass(slots=True)
 class Block:
@@ -105,7 +108,7 @@ class _BlockReader(HTMLParser):
         if tag == "br":
             self.handle_data(" ")
             return
-        in_text = tag in _INLINE or tag in _UNREAD
+        in_text = tag in _INLINE or tag in _UNREAD or (self._open[-1].unread and not self._holder.unread)
         if tag == "a":
             self.handle_endtag(tag)
         while not in_text and (self._holder.tag == "p" or tag in _ENDED_BY.get(self._holder.tag, ())):
@@ -144,7 +147,8 @@ class _BlockReader(HTMLParser):
         classes = attrs.get("class") or ""
         furniture, article = _hints(" ".join([classes, *(attrs.get(name) or "" for name in ("id", "role", "itemprop"))]))
         hidden = "hidden" in attrs or attrs.get("aria-hidden") == "true" or _INVISIBLE.search(attrs.get("style") or "")
-        shape = hash((self._holder.shape, tag, "" if tag == "p" else classes))
+        # Paragraphs are alike whatever their class, and no two cells of a layout table are.
+        shape = hash((self._holder.shape, tag, {"p": "", "td": len(self.page.elements)}.get(tag, classes)))
         element = Element(tag, self._holder, shape, len(self.page.blocks))
         element.unread = bool(self._open[-1].unread or hidden or tag in _UNREAD or in_text and furniture)
         self._open.append(element)

@@ -35,6 +35,7 @@ STOP_WORDS = frozenset(
 )
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _WHOLE_PAGE = {"html", "body"}
+_TEXT_STRUCTURE = {"blockquote", "dd", "dl", "figure", "li", "ol", "table", "tbody", "thead", "tr", "ul"}
 
 
 class Label(Enum):
@@ -90,38 +91,10 @@ def main_blocks(html: str, rules: BlockRules = BlockRules()) -> list[str]:
     page = parse_page(html)
     furniture = _furniture(page)
     labels = {i: rules.label(block) for i, block in enumerate(page.blocks) if block.element not in furniture}
-    body = _article_body(page, labels)
-    prose = {page.blocks[i].element.shape for i in range(body.first, body.end) if labels.get(i) is Label.GOOD}
-    # A page that has no prose at all is judged by its links alone.
-    trusted = body.tag not in _WHOLE_PAGE or not prose
-
-    def in_context(index: int, label: Label) -> Label:
-        block, inside = page.blocks[index], body.first <= index < body.end
-        if block.element.tag == "h1" and (inside and trusted or label is not Label.BAD):
-            return Label.LIKELY
-        if block.link_density > rules.high_link_density:
-            return Label.BAD
-        if label is Label.GOOD and (inside or block.element.shape in prose and not body.article):
-            return label
-        if not inside:
-            return Label.BAD if label is Label.BAD or body.article else Label.SHORT
-        if trusted and label is not Label.BAD and body.article:
-            return Label.GOOD if label is Label.LIKELY else Label.LIKELY
-        if block.element.shape in prose or block.link_density <= rules.low_link_density and trusted:
-            return Label.LIKELY
-        return Label.LIKELY if block.element.tag in _HEADINGS and label is Label.SHORT else label
-
-    labels = {index: in_context(index, label) for index, label in labels.items()}
-    if Label.GOOD not in labels.values():
-        likely = [i for i in range(body.first, body.end) if labels.get(i) is Label.LIKELY]
-        labels |= dict.fromkeys(sorted(likely, key=lambda i: len(page.blocks[i].text))[-1:], Label.GOOD)
+    labels = _weighed_by_place(page, labels, rules)
     blocks = [page.blocks[index] for index in labels]
-    kept = inherit_labels(list(labels.values()), [block.element.tag in _HEADINGS - {"h1"} for block in blocks])
-    return [
-        block.text
-        for index, block, good in zip(labels, blocks, kept)
-        if good or block.element.tag == "h1" and body.article and body.first <= index < body.end
-    ]
+    kept = inherit_labels(list(labels.values()), [block.element.tag in _HEADINGS for block in blocks])
+    return [block.text for block, good in zip(blocks, kept) if good]
 
 
 def inherit_labels(labels: Sequence[Label], is_heading: Sequence[bool]) -> list[bool]:
@@ -160,24 +133,63 @@ def _furniture(page: Page) -> set[Element]:
     return found
 
 
-def _article_body(page: Page, labels: dict[int, Label]) -> Element:
-    """The element with the most prose in its own paragraphs, widened to the article marked around it."""
-    weights = {Label.GOOD: 1.0, Label.LIKELY: 0.7, Label.SHORT: 0.3, Label.BAD: 0.3}
-    article_of: dict[Element | None, Element | None] = {None: None}
-    for element in page.elements:
-        outer = article_of[element.parent]
-        article_of[element] = element if element.article and not (outer and outer.tag == "article") else outer
+def _weighed_by_place(page: Page, labels: dict[int, Label], rules: BlockRules) -> dict[int, Label]:
+    """The first pass's labels, raised a step inside the article's body and lowered a step outside it."""
+    article, body = _article_and_body(page, labels)
+    prose = {page.blocks[i].element.shape for i in range(body.first, body.end) if labels.get(i) is Label.GOOD}
+    # Being on the page is no evidence, unless the page has no prose at all.
+    trusted = body.tag not in _WHOLE_PAGE or not prose
 
-    scores: Counter[Element] = Counter()
-    for index, label in labels.items():
+    def weighed(index: int, label: Label) -> Label:
         block = page.blocks[index]
-        holder = article_of[block.element] or block.element.parent or block.element
-        scores[holder] += weights[label] * len(block.text) * (1 - block.link_density)
-    title = next((index for index in labels if page.blocks[index].element.tag == "h1"), -1)
-    following = [index for index in labels if index > title][:2] if title >= 0 else []
+        tag, like_prose = block.element.tag, block.element.shape in prose
+        few_links = block.link_density <= rules.low_link_density
+        if tag == "h1" and article and article.holds(index):
+            return Label.GOOD
+        if tag == "h1" and (few_links or (trusted and body.holds(index))):
+            return Label.LIKELY
+        if block.link_density > rules.high_link_density or (article and not article.holds(index)):
+            return Label.SHORT if label is Label.SHORT else Label.BAD
+        if not body.holds(index) and not like_prose:
+            beside_body = article is not None and block.element.parent is body.parent
+            return Label.BAD if label is Label.BAD else Label.LIKELY if beside_body else Label.SHORT
+        if label is Label.GOOD or (label is Label.LIKELY and article):
+            return Label.GOOD
+        return Label.LIKELY if like_prose or (few_links and (trusted or tag in _HEADINGS)) else label
+
+    labels = {index: weighed(index, label) for index, label in labels.items()}
+    if not prose:
+        likely = [i for i in range(body.first, body.end) if labels.get(i) is Label.LIKELY]
+        labels |= dict.fromkeys(sorted(likely, key=lambda i: len(page.blocks[i].text))[-1:], Label.GOOD)
+    return labels
 
-    def rank(element: Element) -> tuple[bool, float]:
-        titled = element.tag not in _WHOLE_PAGE and any(element.first <= i < element.end for i in [title, *following])
-        return element.article and titled, scores[element] * (1 + 2 * element.article) * (1 + 3 * titled)
 
-    return max((element for element, score in scores.items() if score > 0), key=rank, default=page.elements[0])
+def _article_and_body(page: Page, labels: dict[int, Label]) -> tuple[Element | None, Element]:
+    """The best element marked as an article, if any, and the element with most prose in its own blocks.
+
+    An ``article`` element is its own body. Elements at the page's title are preferred.
+    """
+    marked: dict[Element | None, Element | None] = {None: None}
+    container: dict[Element | None, Element] = {None: page.elements[0]}
+    for element in page.elements:
+        outer = marked[element.parent]
+        marked[element] = element if element.article and not (outer and outer.tag == "article") else outer
+        container[element] = container[element.parent] if element.tag in _TEXT_STRUCTURE else element
+
+    weights = {Label.GOOD: 1.0, Label.LIKELY: 0.7, Label.SHORT: 0.3, Label.BAD: 0.3}
+    scores: Counter[tuple[Element | None, Element]] = Counter()
+    for index, label in labels.items():
+        block = page.blocks[index]
+        article = marked[block.element]
+        is_body = article and (article.tag == "article" or article is block.element)
+        body = article if is_body else container[block.element.parent]
+        scores[article, body] += weights[label] * len(block.text) * (1 - block.link_density)
+    title = next((index for index in labels if page.blocks[index].element.tag == "h1"), len(page.blocks))
+    opening = [index for index in labels if index >= title][:3]
+
+    def rank(choice: tuple[Element | None, Element]) -> tuple[bool, float]:
+        article, body = choice
+        titled = body.tag not in _WHOLE_PAGE and any(map(body.holds, opening))
+        return bool(article) and any(map(article.holds, opening)), scores[choice] * (3 if article else 1) * (4 if titled else 1)
+
+    return max(+scores, key=rank, default=(None, page.elements[0]))
