@@ -5,9 +5,9 @@ from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
-from footfall.functions.clock import DAY
 from footfall.jobs.article_totals import ArticleTotals
 from footfall.jobs.batch_reports import run_batch_reports
+from footfall.jobs.deny_list import publish_deny_list
 from footfall.jobs.hourly_rollup import HourlyRollup
 from footfall.jobs.report_setup import ReportSetup
 from footfall.jobs.request_table import RequestTable
@@ -18,14 +18,20 @@ from footfall.reports.catalog import CONTENT_REPORTS, REPORTS, VISITOR_REPORTS,
 from footfall.reports.traffic import TOP_ADDRESSES, TOP_ARTICLES
 from footfall.session import build_session
 from footfall.sources.feeds import Subscription
-from footfall.sources.files import read_log_files
+from footfall.sources.files import LogFiles, read_log_files
 from footfall.storage.stores import FolderStore, MongoStore, Store
 from footfall.streaming.event_time import LiveVisits, MinuteTraffic, RateAlerts, SearchFollowups
 from footfall.streaming.floods import FloodBans, SurgeSuspects
 from footfall.streaming.ingest import FeedHealth, RequestIngest
 from footfall.streaming.interval_reports import INTERVAL_SECONDS
-from footfall.streaming.job import SLOT_SECONDS
-from footfall.streaming.running_totals import DailyLeaderboard, NewVisitors, RunningPageViews
+from footfall.streaming.running_totals import (
+    DailyLeaderboard,
+    NewVisitors,
+    RunningPageViews,
+    new_visitor_list,
+    page_view_totals,
+)
+from footfall.streaming.screening import VerdictScreening
 
 # The jobs of `watch` that need nothing but the feed.
 _FEED_JOBS = {
@@ -40,7 +46,8 @@ _FEED_JOBS = {
     "search-followups": SearchFollowups,
 }
 # The other jobs, with the options that each needs.
-_JOB_OPTIONS = {"leaderboard": ["site"], "new-visitors": ["log", "ranges"]}
+_JOB_OPTIONS = {"leaderboard": ["site"], "new-visitors": ["log", "ranges"], "screening": ["verdicts"]}
+_CHANGE_LOGS = {"page-views": page_view_totals, "new-visitors": new_visitor_list}
 _MONGO_SCHEMES = ("mongodb://", "mongodb+srv://")
 
 
@@ -60,29 +67,40 @@ def _run_batch(args: Namespace) -> None:
 def _run_stream(args: Namespace) -> None:
     spark = build_session()
     feed = _subscription(args).read(spark)
-    run_stream_reports(spark, feed, _setup(args), args.folder, args.interval, args.slot, args.once)
+    run_stream_reports(spark, feed, _setup(args), args.folder, args.interval, args.once)
 
 
 def _run_watch(args: Namespace) -> None:
-    spark, slot = build_session(), args.slot or SLOT_SECONDS
+    spark = build_session()
     if args.job == "leaderboard":
-        job = DailyLeaderboard(spark, args.folder, args.site, slot)
+        job = DailyLeaderboard(spark, args.folder, args.site)
     elif args.job == "new-visitors":
         ranges = load_ranges(spark, args.ranges, FolderStore(args.folder))
-        job = NewVisitors(spark, args.folder, read_log_files(spark, *args.log), ranges, args.slot or DAY)
+        job = NewVisitors(spark, args.folder, read_log_files(spark, *args.log), ranges)
+    elif args.job == "screening":
+        job = VerdictScreening(spark, args.folder, lambda: spark.read.parquet(args.verdicts))
     else:
-        job = _FEED_JOBS[args.job](spark, args.folder, slot)
+        job = _FEED_JOBS[args.job](spark, args.folder)
     job.start(_subscription(args).read(spark), None if args.once else args.interval).awaitTermination()
 
 
+def _run_compact(args: Namespace) -> None:
+    _CHANGE_LOGS[args.job](build_session(), args.folder).compact()
+
+
+def _run_deny_list(args: Namespace) -> None:
+    spark = build_session()
+    publish_deny_list(spark.read.parquet(args.verdicts), read_log_files(spark, *args.log), args.folder)
+
+
 def _run_load_requests(args: Namespace) -> None:
     spark = build_session()
-    RequestTable(spark, args.folder).load(read_log_files(spark, *args.log))
+    RequestTable(spark, args.folder).load_files(LogFiles(spark, args.log, args.log_root))
 
 
 def _run_load_articles(args: Namespace) -> None:
     spark = build_session()
-    loaded = ArticleTotals(spark, args.folder, args.site).load(read_log_files(spark, *args.log))
+    loaded = ArticleTotals(spark, args.folder, args.site).load_files(LogFiles(spark, args.log, args.log_root))
     print(f"new files loaded: {len(loaded)}")
 
 
@@ -104,7 +122,15 @@ def _list_queries(_: Namespace) -> None:
 
 
 def _subscription(args: Namespace) -> Subscription:
-    return Subscription(args.brokers, args.topics, args.group, args.batch_limit, args.min_tasks)
+    return Subscription(
+        brokers=args.brokers,
+        topics=args.topics,
+        group=args.group,
+        batch_limit=args.batch_limit,
+        min_tasks=args.min_tasks,
+        fixed_group=args.fixed_group,
+        trust_shipper_time=args.trust_shipper_time,
+    )
 
 
 def _store(args: Namespace) -> Store:
@@ -123,6 +149,7 @@ def _setup(args: Namespace) -> ReportSetup:
         layout=Layout(args.layout),
         top_articles=args.top_articles,
         top_addresses=args.top_addresses,
+        writer=args.writer,
     )
 
 
@@ -166,6 +193,7 @@ def _add_report_options(command: ArgumentParser, default_reports: Sequence[str])
     _add_store_options(command, default_reports)
     add = command.add_argument
     add("--site", required=True, type=_site, help="the site's URL, like http://forum.example.com/")
+    add("--writer", help="this job's name among those that share the store")
     add("--layout", default=Layout.STRINGS.value, choices=[layout.value for layout in Layout])
     add("--ranges", help="the tab-separated address-range file")
     add("--boards", help="the JSON Lines board file")
@@ -177,10 +205,11 @@ def _add_feed_options(command: ArgumentParser) -> None:
     add = command.add_argument
     add("--brokers", required=True, help="Kafka's host:port list, or recorded:<data set folder>")
     add("--topics", help="a comma-separated list")
-    add("--group", default=Subscription.group, help="the consumer group (%(default)s)")
+    add("--group", default=Subscription.group, help="how consumer groups' names start (%(default)s)")
+    add("--fixed-group", action="store_true", help="take --group as the whole name")
+    add("--trust-shipper-time", action="store_true", help="accept times that the broker did not set")
     add("--folder", required=True, help="a shared folder for the job's checkpoint and tables")
     add("--interval", type=int, default=INTERVAL_SECONDS, help="in seconds (%(default)s)")
-    add("--slot", type=int, help="the seconds of time that one stored partition holds")
     add("--batch-limit", type=int, help="the most messages, or recorded files, per micro-batch")
     add("--min-tasks", type=int, help="the fewest tasks that read from Kafka")
     add("--once", action="store_true", help="stop after catching up with the feed")
@@ -206,8 +235,20 @@ def _parser() -> ArgumentParser:
     watch.add_argument("--site", type=_site, help="for leaderboard: the site's URL")
     watch.add_argument("--log", nargs="+", help="for new-visitors: the archived log files")
     watch.add_argument("--ranges", help="for new-visitors: the address-range file")
+    watch.add_argument("--verdicts", help="for screening: the Parquet table of moderators' verdicts")
     watch.set_defaults(run=_run_watch)
 
+    compact = commands.add_parser("compact", help="store a snapshot of a watch job's running totals")
+    compact.add_argument("job", choices=_CHANGE_LOGS)
+    compact.add_argument("--folder", required=True, help="the job's folder")
+    compact.set_defaults(run=_run_compact)
+
+    deny = commands.add_parser("deny-list", help="write the address blocks that a firewall should refuse")
+    deny.add_argument("--verdicts", required=True, help="the Parquet table of moderators' verdicts")
+    deny.add_argument("--log", required=True, nargs="+", help="log files or folders")
+    deny.add_argument("--folder", required=True, help="the folder in which deny_list is kept")
+    deny.set_defaults(run=_run_deny_list)
+
     requests = commands.add_parser("load-requests", help="load log files into the request table")
     requests.set_defaults(run=_run_load_requests)
     articles = commands.add_parser("load-articles", help="add new log files to the article totals")
@@ -215,6 +256,7 @@ def _parser() -> ArgumentParser:
     articles.set_defaults(run=_run_load_articles)
     for load in (requests, articles):
         load.add_argument("--log", required=True, nargs="+", help="log files or folders")
+        load.add_argument("--log-root", help="name files by their path below this folder, not their whole path")
         load.add_argument("--folder", required=True, help="the folder of the job's tables")
 
     rollup = commands.add_parser("rollup", help="compact stored interval reports into hourly totals")

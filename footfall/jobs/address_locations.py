@@ -3,30 +3,31 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.fields import first_ip
-from footfall.jobs.side_tables import screen_ranges
+from footfall.functions.fields import first_ip, ip_number
+from footfall.jobs.side_tables import import_ranges, read_ranges
 from footfall.operators.lines import where_found
 from footfall.operators.ranges import RangeIndex, usable_ranges
 from footfall.operators.ranking import count_by
 from footfall.storage.stores import FolderStore
-from footfall.storage.tables import Table, hash_bucket
+from footfall.storage.tables import Table
 
 
 class AddressLocations:
     """One row per address, with its location under the latest release and under the one before.
 
-    Releases are numbered in ascending order. The rejected lines of each are set aside under
-    ``releases/<number>``.
+    The table is partitioned into blocks of ``2^block_bits`` addresses, and a release reads and rewrites
+    only the blocks in which a range changed. Releases are numbered in ascending order. The ranges and
+    the rejected lines of each are kept under ``releases/<number>``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = 8):
+    def __init__(self, spark: SparkSession, folder: str, block_bits: int = 26):
         self._folder = folder
-        self._buckets = buckets
+        self._block_bits = block_bits
         self._table = Table(
             spark,
             f"{folder}/address_locations",
-            "ip string, num bigint, old_location string, new_location string, bucket int",
-            ["bucket"],
+            "ip string, num bigint, old_location string, new_location string, release_no bigint, block bigint",
+            ["block"],
         )
 
     def create(self, lines: DataFrame, release_no: int, range_lines: DataFrame) -> None:
@@ -34,33 +35,46 @@ class AddressLocations:
 
         def located() -> DataFrame:
             addresses = count_by(where_found(lines, ip=first_ip("line")), "ip")
-            addresses = addresses.withColumn("bucket", hash_bucket("ip", self._buckets))
-            return self._index(release_no, range_lines).locate(addresses).selectExpr(
-                "*", "location AS old_location", "location AS new_location"
-            )
+            addresses = addresses.withColumn("block", F.shiftright(ip_number("ip"), self._block_bits))
+            ranges = usable_ranges(import_ranges(range_lines, self._release(release_no)))
+            return self._locate(addresses, ranges, release_no).withColumn("old_location", F.col("new_location"))
 
         self._table.change(release_no, located)
 
     def apply_release(self, release_no: int, range_lines: DataFrame) -> None:
-        """Locate the stored addresses anew. A release that is not newer changes nothing."""
+        """Locate the addresses of changed blocks anew. A release that is not newer changes nothing."""
+        last_release = self._table.last_change()
 
         def relocated() -> DataFrame:
-            stored = self._table.read().selectExpr("ip", "num", "bucket", "new_location AS old_location")
-            located = self._index(release_no, range_lines).locate(stored)
-            return located.withColumnRenamed("location", "new_location")
+            ranges = usable_ranges(import_ranges(range_lines, self._release(release_no)))
+            earlier = read_ranges(self._table.spark, self._release(last_release))
+            stored = self._table.read(self._changed_blocks(earlier, ranges))
+            stored = stored.selectExpr("ip", "num", "block", "new_location AS old_location")
+            return self._locate(stored, ranges, release_no)
 
         self._table.change(release_no, relocated)
 
     def read(self) -> DataFrame:
         """The addresses with the ``outcome`` of the last release: same, gained, lost or moved."""
+        before = f"IF(release_no = {self._table.last_change()}, old_location, new_location) AS old_location"
         outcome = F.expr(
             """CASE WHEN old_location <=> new_location THEN 'same'
                     WHEN old_location IS NULL THEN 'gained'
                     WHEN new_location IS NULL THEN 'lost'
                     ELSE 'moved' END"""
         )
-        return self._table.read().drop("bucket").withColumn("outcome", outcome)
+        return self._table.read().selectExpr("ip", "num", before, "new_location").withColumn("outcome", outcome)
 
-    def _index(self, release_no: int, range_lines: DataFrame) -> RangeIndex:
-        store = FolderStore(f"{self._folder}/releases/{release_no}")
-        return RangeIndex(usable_ranges(screen_ranges(range_lines, store)))
+    def _release(self, release_no: int) -> FolderStore:
+        return FolderStore(f"{self._folder}/releases/{release_no}")
+
+    def _changed_blocks(self, earlier: DataFrame, ranges: DataFrame) -> list[int]:
+        """The blocks touched by a range that only one of two releases has. The address space bounds them."""
+        differing = count_by(earlier.unionByName(ranges), *ranges.columns).where("num = 1")
+        bounds = (F.shiftright(bound, self._block_bits) for bound in ("start_num", "end_num"))
+        return [block for (block,) in differing.select(F.explode(F.sequence(*bounds))).distinct().collect()]
+
+    @staticmethod
+    def _locate(addresses: DataFrame, ranges: DataFrame, release_no: int) -> DataFrame:
+        located = RangeIndex(ranges).locate(addresses).withColumnRenamed("location", "new_location")
+        return located.withColumn("release_no", F.lit(release_no).cast("long")).hint("rebalance", "block")

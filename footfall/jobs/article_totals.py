@@ -1,10 +1,13 @@
 """All-time views per article, kept up to date as log files arrive."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.fields import first_article_url
 from footfall.operators.lines import where_found
+from footfall.sources.files import LogFiles
 from footfall.storage.tables import Table, hash_bucket
 
 
@@ -32,23 +35,30 @@ class ArticleTotals:
     def load(self, lines: DataFrame) -> list[str]:
         """Add whole files, given as ``(file_name, line)`` rows, and return the names of new ones.
 
-        The recorded names, one per file, become a filter on the scan, so files that were loaded
-        before are not read.
+        Their names become a filter on the scan, so the lines of files loaded before are not read.
         """
-        last_load = self._totals.last_change()
-        loaded = _file_names(self._files.read().where(F.col("load_no") <= last_load))
-        names = _file_names(lines.where(~F.col("file_name").isin(loaded)))
-        if names:
-            record = lines.sparkSession.range(last_load + 1, last_load + 2, numPartitions=1)
-            self._files.replace(record.toDF("load_no").withColumn("file_name", F.explode(F.lit(names))))
-            counts = self._count(lines.where(F.col("file_name").isin(names)))
-            self._totals.fold(last_load + 1, counts, _add_up)
-        return names
+        offered = lines.select("file_name", F.col("file_name").alias("path")).distinct()
+        return self._load(offered, lambda names: lines.where(F.col("file_name").isin(names)))
+
+    def load_files(self, files: LogFiles) -> list[str]:
+        """Add those ``files`` that are new and return their names. The others are not opened."""
+        return self._load(files.listing(), lambda paths: files.only(paths).lines())
 
     def read(self) -> DataFrame:
         """Per URL: its lines, the number of files they stand in, and the first and last such file."""
         return self._totals.read().drop("bucket")
 
+    def _load(self, offered: DataFrame, read: Callable[[list[str]], DataFrame]) -> list[str]:
+        """Only the names of this load's new files are collected; the record of earlier ones stays in Spark."""
+        last_load = self._totals.last_change()
+        loaded = self._files.read().where(F.col("load_no") <= last_load)
+        new = dict(offered.join(loaded, "file_name", "left_anti").collect())
+        if new:
+            record = offered.sparkSession.range(last_load + 1, last_load + 2, numPartitions=1)
+            self._files.replace(record.toDF("load_no").withColumn("file_name", F.explode(F.lit(list(new)))))
+            self._totals.fold(last_load + 1, self._count(read(list(new.values()))), _add_up)
+        return sorted(new)
+
     def _count(self, lines: DataFrame) -> DataFrame:
         articles = where_found(lines, url=first_article_url("line", self._site))
         per_file = articles.groupBy("url", "file_name").count().selectExpr(
@@ -57,10 +67,6 @@ class ArticleTotals:
         return _add_up(per_file.withColumn("bucket", hash_bucket("url", self._buckets)))
 
 
-def _file_names(rows: DataFrame) -> list[str]:
-    return sorted(row.file_name for row in rows.select("file_name").distinct().collect())
-
-
 def _add_up(totals: DataFrame) -> DataFrame:
     return totals.groupBy("bucket", "url").agg(
         F.sum("num").alias("num"),

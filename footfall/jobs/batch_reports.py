@@ -1,15 +1,16 @@
 """The batch job: from log, range and board files to stored reports."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.concurrency import side_by_side
 from footfall.jobs.report_setup import ReportSetup
-from footfall.reports.catalog import REPORTS, Layout, ReportContext, compute
+from footfall.reports.catalog import REPORTS, Layout, ReportContext, choose, compute, for_archive, tally
 from footfall.sources.files import read_log_files
-from footfall.storage.stores import Store
+from footfall.storage.scratch import pin
+from footfall.storage.stores import BATCH_WRITER, Store
 
 
 def store_reports(
@@ -20,15 +21,22 @@ def store_reports(
     layout: Layout = Layout.STRINGS,
 ) -> None:
     """Append each named report over ``lines`` to its own collection. The lines are read once."""
+    _append(lines.sparkSession, compute(lines, names, context), store, layout)
 
-    def append(name: str, rows: DataFrame) -> None:
-        store.append(REPORTS[name].collection, rows.select(REPORTS[name].stored_columns(layout)))
 
-    reports = compute(lines, names, context)
-    side_by_side(lines.sparkSession, *(partial(append, *report) for report in reports.items()))
+def run_batch_reports(spark: SparkSession, log_paths: Sequence[str], setup: ReportSetup) -> None:
+    """Run the reports of ``setup`` over the text files under ``log_paths`` and store them.
 
+    The log is counted while the side files are loaded, since only the counts are looked up in them.
+    """
+    counted = tally(read_log_files(spark, *log_paths), for_archive(choose(setup.names)), setup.site)
+    counts, context = side_by_side(spark, lambda: pin(counted), lambda: setup.load_context(spark))
+    reports = {report.name: report.finish(counts, context) for report in choose(setup.names, context)}
+    _append(spark, reports, setup.store.as_writer(setup.writer or BATCH_WRITER), setup.layout)
 
-def run_batch_reports(spark: SparkSession, log_paths: Sequence[str], setup: ReportSetup) -> None:
-    """Run the reports of ``setup`` over the text files under ``log_paths`` and store them."""
-    lines = read_log_files(spark, *log_paths)
-    store_reports(lines, setup.names, setup.load_context(spark), setup.store, setup.layout)
+
+def _append(spark: SparkSession, reports: Mapping[str, DataFrame], store: Store, layout: Layout) -> None:
+    def append(name: str, rows: DataFrame) -> None:
+        store.append(REPORTS[name].collection, rows.select(REPORTS[name].stored_columns(layout)))
+
+    side_by_side(spark, *(partial(append, *report) for report in reports.items()))

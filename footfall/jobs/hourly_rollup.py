@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.clock import HOUR, period_start
+from footfall.operators.ranking import total_by
 from footfall.reports.catalog import choose
 from footfall.storage.stores import Store
 from footfall.storage.tables import Table
@@ -29,14 +30,15 @@ class HourlyRollup:
     def run(self, store: Store, names: Sequence[str], since: datetime | None = None) -> None:
         """Roll up the named count reports, stored as strings, from the hour of ``since`` on.
 
-        Every hour that is read replaces its earlier rows, so a rerun adds nothing.
+        Earlier hours are not opened. Every hour that is read replaces its earlier rows, so a rerun adds
+        nothing. The counts of streaming jobs that share the store are added up; batch runs are left out.
         """
         reports = choose(names)
         if uncounted := [report.name for report in reports if "num" not in report.strings]:
             raise ValueError(f"no counts are stored for {', '.join(uncounted)}")
-        counts = read_items(self._spark, store, reports)
-        if since is not None:
-            counts = counts.where(F.col("batch_start") >= period_start(F.lit(since), HOUR))
+        from_hour = None if since is None else int(since.timestamp() // HOUR * HOUR)
+        stored = read_items(self._spark, store, reports, from_hour).where("batch_start IS NOT NULL")
+        counts = total_by(stored, "batch_start", "collection", "item")
         hour_start = period_start("batch_start", HOUR).alias("hour_start")
         hours = counts.groupBy(hour_start, "collection", "item").agg(
             F.sum("num").alias("num"), F.count("*").alias("batches"), F.max("num").alias("peak_num")

@@ -14,7 +14,10 @@ from footfall.storage.stores import Store
 
 @dataclass(frozen=True)
 class ReportSetup:
-    """The ``names`` of the reports to run for ``site``, their side files, and where they go."""
+    """The ``names`` of the reports to run for ``site``, their side files, and where they go.
+
+    ``writer`` names this job among those that share the store.
+    """
 
     site: str
     names: Sequence[str]
@@ -24,6 +27,7 @@ class ReportSetup:
     layout: Layout = Layout.STRINGS
     top_articles: int = TOP_ARTICLES
     top_addresses: int = TOP_ADDRESSES
+    writer: str | None = None
 
     def load_context(self, spark: SparkSession) -> ReportContext:
         """Read and check the side files that are given. Rejected range lines go to the store."""

@@ -4,22 +4,30 @@ from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from footfall.concurrency import side_by_side
+from footfall.operators.lookup import Lookup
+from footfall.operators.ordering import with_total_before
 from footfall.operators.requests import (
     REQUEST_FIELDS_SCHEMA,
     rejection_reason,
     with_derived_columns,
     with_request_columns,
 )
+from footfall.sources.files import LogFiles
 from footfall.storage.tables import Table
 
+# The low bits of a line's id are its number in its file, and the others are the file's number.
+_LINE_BITS = 36
+
 
 class RequestTable:
     """Requests laid out by their own day, and a quarantine for all other lines.
 
-    Inside a day, each log file has its own folder. Loading a file again replaces just its rows, and
-    late lines join their day without disturbing what other files put there.
+    Every log file gets a number when it is first loaded, and its own folder inside each day. Loading a
+    file again replaces all its rows in both tables, and late lines join their day without disturbing
+    what other files put there.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -27,28 +35,26 @@ class RequestTable:
             spark,
             f"{folder}/requests",
             f"line_id bigint, requested_at timestamp, day date, {REQUEST_FIELDS_SCHEMA}, "
-            "file_name string",
-            ["day", "file_name"],
+            "file_name string, file_no bigint",
+            ["day", "file_no"],
+            depth=2,
         )
         self.quarantine = Table(
             spark,
             f"{folder}/quarantine",
-            "line_id bigint, file_name string, reason string, line string",
-            ["file_name"],
+            "line_id bigint, file_name string, reason string, line string, file_no bigint",
+            ["file_no"],
         )
+        self._files = Table(spark, f"{folder}/request_files", "name string, file_no bigint, first_no bigint", ["first_no"])
 
-    def load(self, lines: DataFrame) -> None:
-        """Load whole files, given as ``(line_id, file_name, line)`` rows.
+    def load_files(self, files: LogFiles) -> None:
+        """Load text files. A line's id follows from its file and position, so it is unique across loads."""
+        lines, reloaded = self._with_file_numbers(files.numbered_lines(), files.listing())
+        self._store(lines.withColumn("line_id", F.shiftleft("file_no", _LINE_BITS) + F.col("line_no")), reloaded)
 
-        Nothing is shuffled or cached: scanning the input once per table costs less than either.
-        """
-        parsed = with_request_columns(lines)
-        rejected = parsed.where("NOT is_request").withColumn("reason", rejection_reason())
-        side_by_side(
-            lines.sparkSession,
-            lambda: self.requests.replace(parsed.where("is_request")),
-            lambda: self.quarantine.replace(rejected),
-        )
+    def load(self, lines: DataFrame) -> None:
+        """Load whole files whose lines have ids already, given as ``(line_id, file_name, line)`` rows."""
+        self._store(*self._with_file_numbers(lines, lines))
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
         """The requests of all or some days, for any report that does not look at the raw ``line``.
@@ -56,3 +62,28 @@ class RequestTable:
         This spares the parsing, and reads only the days and columns that the report uses.
         """
         return with_derived_columns(self.requests.read(days))
+
+    def _with_file_numbers(self, lines: DataFrame, offered: DataFrame) -> tuple[DataFrame, list[int]]:
+        """``lines`` with their ``file_no``, and the numbers of the offered files that are not new."""
+        names, known = offered.selectExpr("file_name AS name").distinct(), self._files.read()
+        first_no = known.selectExpr("coalesce(max(file_no) + 1, 0)").first()[0]
+        files = with_total_before(
+            names.join(known, "name", "left"), [], ["name"], F.isnull("file_no").cast("int"), "new_before"
+        )
+        files = Lookup(files.selectExpr("name", f"coalesce(file_no, {first_no} + new_before) AS file_no"))
+        is_new = F.col("file_no") >= first_no
+        self._files.replace(files.rows.where(is_new).withColumn("first_no", F.lit(first_no)))
+        reloaded = [row.file_no for row in files.rows.where(~is_new).collect()]
+        return files.join(lines, F.expr("file_name = name")), reloaded
+
+    def _store(self, lines: DataFrame, reloaded: list[int]) -> None:
+        """The lines are neither shuffled nor cached: scanning them once per table costs less than either."""
+        parsed = with_request_columns(lines)
+        rejected = parsed.where("NOT is_request").withColumn("reason", rejection_reason())
+        again, days = set(map(str, reloaded)), self.requests.partitions() if reloaded else []
+        earlier = [f"{day}/{file_no}" for day in days for file_no in again.intersection(self.requests.partitions(day))]
+        side_by_side(
+            lines.sparkSession,
+            lambda: self.requests.replace(parsed.where("is_request"), covering=earlier),
+            lambda: self.quarantine.replace(rejected, covering=again),
+        )

@@ -1,36 +1,58 @@
 """Loading the address ranges and the boards that reports look things up in."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from footfall.concurrency import side_by_side
 from footfall.operators.boards import BoardIndex, index_board_lines
-from footfall.operators.ranges import RangeIndex, validate_range_lines, usable_ranges
+from footfall.operators.ranges import RANGE_COLUMNS, RangeIndex, usable_ranges, validate_range_lines
 from footfall.sources.files import read_numbered_lines
-from footfall.storage.scratch import pin
+from footfall.storage.scratch import pin_and_measure
 from footfall.storage.stores import Store
 
 RANGES = "ip_ranges"
 REJECTED_RANGES = "rejected_ip_ranges"
 
 
-def screen_ranges(lines: DataFrame, store: Store) -> DataFrame:
-    """Validate the lines of a range file, and append the rejected ones to ``store`` with their status."""
-    checked = pin(validate_range_lines(lines))
-    store.append(REJECTED_RANGES, checked.where("status != 'ok'"))
+def import_ranges(lines: DataFrame, store: Store) -> DataFrame:
+    """Validate the lines of a range file, and store its accepted and its rejected lines apart.
+
+    Use one store per release. Importing a release again changes nothing.
+    """
+    checked, release = _validated(lines)
+    side_by_side(
+        lines.sparkSession,
+        lambda: store.put(RANGES, usable_ranges(checked), RANGE_COLUMNS, ["start_num"]),
+        lambda: _set_aside(checked, release, store),
+    )
     return checked
 
 
-def import_ranges(lines: DataFrame, store: Store) -> DataFrame:
-    """Like :func:`screen_ranges`, also storing the accepted ranges. Use one store per release."""
-    checked = screen_ranges(lines, store)
-    store.append(RANGES, usable_ranges(checked))
-    return checked
+def read_ranges(spark: SparkSession, store: Store) -> DataFrame:
+    """The ranges that :func:`import_ranges` accepted."""
+    return store.read(spark, RANGES, "start_num bigint, end_num bigint, location string")
 
 
 def load_ranges(spark: SparkSession, path: str, store: Store) -> RangeIndex:
-    """The usable ranges of a tab-separated file; its other lines are set aside in ``store``."""
-    return RangeIndex(usable_ranges(screen_ranges(read_numbered_lines(spark, path), store)))
+    """The usable ranges of a tab-separated file. Its other lines are set aside in ``store``, once."""
+    checked, release = _validated(read_numbered_lines(spark, path))
+    index, _ = side_by_side(
+        spark, lambda: RangeIndex(usable_ranges(checked)), lambda: _set_aside(checked, release, store)
+    )
+    return index
 
 
 def load_boards(spark: SparkSession, path: str) -> BoardIndex:
     """The boards of a JSON Lines file."""
     return index_board_lines(read_numbered_lines(spark, path))
+
+
+def _validated(lines: DataFrame) -> tuple[DataFrame, str]:
+    """The lines with their status, and a name for their release that follows from their content."""
+    content = F.hex(F.coalesce(F.bit_xor(F.xxhash64("line_no", "line")), F.lit(0)))
+    checked, seen = pin_and_measure(validate_range_lines(lines), content=content)
+    return checked, f"release-{seen['content']}"
+
+
+def _set_aside(checked: DataFrame, release: str, store: Store) -> None:
+    store.as_writer(release).put(REJECTED_RANGES, checked.where("status != 'ok'"), checked.columns, ["line_no"])

@@ -12,7 +12,6 @@ def run_stream_reports(
     setup: ReportSetup,
     folder: str,
     interval_seconds: int = INTERVAL_SECONDS,
-    slot_seconds: int | None = None,
     once: bool = False,
 ) -> None:
     """Store the reports of ``setup`` for every interval of ``feed``, resuming from ``folder``.
@@ -22,6 +21,6 @@ def run_stream_reports(
     """
     context = setup.load_context(spark)
     job = IntervalReports(
-        spark, folder, setup.names, context, setup.store, setup.layout, interval_seconds, slot_seconds
+        spark, folder, setup.names, context, setup.store, setup.layout, interval_seconds, setup.writer
     )
     job.start(feed, None if once else interval_seconds).awaitTermination()

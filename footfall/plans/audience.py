@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.plans import sql
 from footfall.plans.data_set import HOST, DataSet
-from footfall.reports import audience, visits
+from footfall.reports import audience, routes, visits
 
 
 def _with_source(rows: str) -> str:
@@ -132,6 +132,29 @@ FROM (SELECT path, count(*) OVER visit AS pages,
 GROUP BY path"""
 
 
+def frequent_visit_routes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The routes through the site, of any length, that at least one visit in 1,000 follows page by page."""
+    return routes.frequent_visit_routes(DataSet(spark, sf_dir).requests())
+
+
+FREQUENT_VISIT_ROUTES_SQL = f"""
+WITH RECURSIVE steps AS (
+    SELECT client, visit_no, step,
+           row_number() OVER (PARTITION BY client, visit_no ORDER BY second, line_id) AS place
+    FROM (SELECT *, regexp_replace(path, '[0-9]+', 'N', 'g') AS step
+          FROM {sql.in_visits(f"(FROM {sql.CLIENT_REQUESTS} WHERE is_page)", "second, line_id")}
+          QUALIFY step IS DISTINCT FROM lag(step) OVER (PARTITION BY client, visit_no ORDER BY second, line_id))),
+total AS (SELECT count(*) AS all_visits FROM steps WHERE place = 1),
+routes AS (
+    SELECT client, visit_no, place, step AS route, 1::BIGINT AS route_length, 0::BIGINT AS visits FROM steps
+    UNION ALL
+    SELECT s.client, s.visit_no, s.place, r.route || ' ' || s.step, r.route_length + 1,
+           count(DISTINCT (s.client, s.visit_no)) OVER (PARTITION BY r.route, s.step) AS holders
+    FROM routes r JOIN steps s ON s.client = r.client AND s.visit_no = r.visit_no AND s.place = r.place + 1
+    QUALIFY holders >= 5 AND holders * 1000 >= (FROM total))
+SELECT DISTINCT route, route_length, visits, visits / (FROM total) AS rate FROM routes WHERE route_length > 1"""
+
+
 def search_funnel(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many visitors of each day search, then read a thread, then post."""
     return visits.search_funnel(DataSet(spark, sf_dir).requests())

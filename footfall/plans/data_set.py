@@ -5,10 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.concurrency import side_by_side
-from footfall.functions.clock import HOUR
 from footfall.jobs.report_setup import ReportSetup
 from footfall.operators.boards import BoardIndex, index_board_lines
-from footfall.operators.ranges import RangeIndex, validate_range_lines, usable_ranges
+from footfall.operators.ranges import RangeIndex, usable_ranges, validate_range_lines
 from footfall.operators.requests import parse_requests
 from footfall.reports.catalog import Layout, choose
 from footfall.sources.feeds import RECORDED, Subscription
@@ -20,9 +19,6 @@ from footfall.storage.stores import FolderStore
 HOST = "forum.example.com"
 SITE = f"http://{HOST}/"
 
-# A recorded feed is read in a few large micro-batches, so its output is laid out in long slots.
-REPLAY_SLOT_SECONDS = HOUR
-
 
 class DataSet:
     """The tables in ``folder``."""
@@ -42,9 +38,10 @@ class DataSet:
         """The archived lines that are requests."""
         return parse_requests(self.lines())
 
-    def feed(self, topics: str | None = None) -> DataFrame:
-        """The recorded live feed as a stream."""
-        return Subscription(RECORDED + self._folder, topics).read(self._spark)
+    def feed(self, topics: str | None = None, group: str | None = None) -> DataFrame:
+        """The recorded live feed as a stream, for a fixed consumer ``group`` if one is given."""
+        subscription = Subscription(RECORDED + self._folder, topics, group or Subscription.group, fixed_group=bool(group))
+        return subscription.read(self._spark)
 
     def ranges(self) -> DataFrame:
         """The usable address ranges."""

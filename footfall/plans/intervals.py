@@ -1,12 +1,14 @@
 """The standard reports for every 10 seconds of the live feed."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from footfall.jobs.batch_reports import store_reports
 from footfall.jobs.stream_reports import run_stream_reports
 from footfall.plans import report_sql, sql
-from footfall.plans.data_set import REPLAY_SLOT_SECONDS, DataSet
+from footfall.plans.data_set import DataSet
 from footfall.reports.catalog import CONTENT_REPORTS, REPORTS, VISITOR_REPORTS, Layout, choose
 from footfall.sources.tables import stream_table
 from footfall.storage.scratch import scratch_folder
@@ -20,17 +22,17 @@ def _replay(
     """Stream the recorded feed, or another, through the named reports into a new store."""
     data = DataSet(spark, sf_dir)
     feed, setup = data.feed() if feed is None else feed, data.report_setup(names, layout)
-    run_stream_reports(spark, feed, setup, scratch_folder(spark), slot_seconds=REPLAY_SLOT_SECONDS, once=True)
+    run_stream_reports(spark, feed, setup, scratch_folder(spark), once=True)
     return setup.store
 
 
 def _replay_one(spark: SparkSession, sf_dir: str, name: str, feed: DataFrame | None = None) -> DataFrame:
     store = _replay(spark, sf_dir, [name], Layout.TYPED, feed)
-    return read_intervals(spark, store, REPORTS[name], Layout.TYPED)
+    return read_intervals(spark, store, REPORTS[name], Layout.TYPED).drop("writer")
 
 
 def _replay_suite(spark: SparkSession, sf_dir: str, names: Sequence[str]) -> DataFrame:
-    return read_items(spark, _replay(spark, sf_dir, names, Layout.STRINGS), choose(names))
+    return read_items(spark, _replay(spark, sf_dir, names, Layout.STRINGS), choose(names)).drop("writer")
 
 
 def _in_batches(table: str) -> str:
@@ -57,6 +59,34 @@ def stream_content_suite(spark: SparkSession, sf_dir: str) -> DataFrame:
 STREAM_CONTENT_SUITE_SQL = report_sql.content_items(_FEED)
 
 
+def shared_report_store(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The search and navigation collections after a batch run and two restarted streams have shared them."""
+    data, folder = DataSet(spark, sf_dir), scratch_folder(spark)
+    setup = data.report_setup(["search_usage", "nav_usage"], Layout.STRINGS)
+
+    def stream(topic: str) -> None:
+        feed = data.feed(topic, group=f"reports-{topic}")
+        run_stream_reports(spark, feed, replace(setup, writer=topic), f"{folder}/{topic}", once=True)
+
+    stream("weblog")
+    store_reports(data.lines(), setup.names, setup.load_context(spark), setup.store.as_writer("archive"))
+    for topic in ("weblog_mobile", "weblog", "weblog_mobile"):
+        stream(topic)
+    items = read_items(spark, setup.store, choose(setup.names))
+    return items.select("collection", "writer", "batch_start", "item", "num")
+
+
+SHARED_REPORT_STORE_SQL = f"""
+WITH lines AS (
+    SELECT topic AS writer, time_bucket(INTERVAL 10 SECOND, {sql.ARRIVED_AT}) AS batch_start, line
+    FROM log_messages WHERE topic IN ('weblog', 'weblog_mobile')
+    UNION ALL SELECT 'archive', NULL, line FROM access_log)
+SELECT *, count(*) AS num
+FROM (SELECT 'search_use_num_5' AS collection, writer, batch_start, {sql.SEARCH_LABEL} AS item FROM lines
+      UNION ALL SELECT 'navi_6', writer, batch_start, {sql.NAV_LABEL} FROM lines)
+WHERE item IS NOT NULL GROUP BY ALL"""
+
+
 def stream_pv_by_ip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Lines per client address in each interval."""
     return _replay_one(spark, sf_dir, "pv_by_ip")
@@ -123,7 +153,7 @@ STREAM_SUSPICIOUS_IPS_SQL = report_sql.suspicious_ips(_FEED)
 
 def stream_urls_by_ip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The sorted URLs of each client address in each interval."""
-    return _replay_one(spark, sf_dir, "urls_by_ip")
+    return _replay_one(spark, sf_dir, "url_lists_by_ip")
 
 
 STREAM_URLS_BY_IP_SQL = f"""

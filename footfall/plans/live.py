@@ -2,15 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.functions.clock import DAY
 from footfall.plans import sql
-from footfall.plans.data_set import REPLAY_SLOT_SECONDS, SITE, DataSet
+from footfall.plans.data_set import SITE, DataSet
 from footfall.storage.scratch import scratch_folder
 from footfall.streaming.event_time import LiveVisits, MinuteTraffic, RateAlerts, SearchFollowups
 from footfall.streaming.floods import FloodBans, SurgeSuspects
 from footfall.streaming.ingest import FeedHealth, RequestIngest, land_lines, read_landed_lines
 from footfall.streaming.job import FeedJob
 from footfall.streaming.running_totals import DailyLeaderboard, NewVisitors, RunningPageViews
+from footfall.streaming.screening import VerdictScreening
 
 LIVE_TOPICS = "weblog,weblog_mobile"
 
@@ -39,7 +39,7 @@ WHERE topic IN ('weblog', 'weblog_mobile') AND line IS NOT NULL"""
 
 def stream_request_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The feed's requests, typed and stored exactly once. Other messages go to a quarantine."""
-    return _replay(RequestIngest(spark, scratch_folder(spark), REPLAY_SLOT_SECONDS), sf_dir)
+    return _replay(RequestIngest(spark, scratch_folder(spark)), sf_dir)
 
 
 _WITHOUT_FINAL_RETURN = rf"(SELECT * REPLACE (regexp_replace(line, '\r$', '') AS line) FROM {sql.MESSAGES})"
@@ -51,7 +51,7 @@ FROM {sql.requests(_WITHOUT_FINAL_RETURN)}"""
 
 def stream_feed_health(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each broker partition per minute: repeats, skipped offsets, bad values and shipping delay."""
-    return _replay(FeedHealth(spark, scratch_folder(spark), REPLAY_SLOT_SECONDS), sf_dir)
+    return _replay(FeedHealth(spark, scratch_folder(spark)), sf_dir)
 
 
 STREAM_FEED_HEALTH_SQL = f"""
@@ -68,7 +68,7 @@ GROUP BY topic, partition_no, minute_start"""
 
 def stream_running_pv(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored running total of page views per client address."""
-    return _replay(RunningPageViews(spark, scratch_folder(spark), REPLAY_SLOT_SECONDS), sf_dir)
+    return _replay(RunningPageViews(spark, scratch_folder(spark)), sf_dir)
 
 
 STREAM_RUNNING_PV_SQL = f"""
@@ -79,7 +79,7 @@ FROM {sql.MESSAGES} WHERE line IS NOT NULL GROUP BY ALL"""
 
 def stream_daily_top_articles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each day's stored leaderboard of 50 articles."""
-    return _replay(DailyLeaderboard(spark, scratch_folder(spark), SITE, REPLAY_SLOT_SECONDS), sf_dir)
+    return _replay(DailyLeaderboard(spark, scratch_folder(spark), SITE), sf_dir)
 
 
 STREAM_DAILY_TOP_ARTICLES_SQL = f"""
@@ -103,8 +103,7 @@ WHERE ip IS NOT NULL GROUP BY ALL"""
 
 def stream_event_time_traffic(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Requests, visitors and errors per minute of request time, with untimely lines set apart."""
-    # Resent lines are scattered over earlier days, which hourly slots would cut into tiny files.
-    return _replay(MinuteTraffic(spark, scratch_folder(spark), DAY), sf_dir)
+    return _replay(MinuteTraffic(spark, scratch_folder(spark)), sf_dir)
 
 
 STREAM_EVENT_TIME_TRAFFIC_SQL = f"""
@@ -116,7 +115,7 @@ FROM {_FEED_REQUESTS} GROUP BY ALL"""
 
 def stream_rate_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """An alert whenever a client makes 20 or more requests within a sliding minute."""
-    return _replay(RateAlerts(spark, scratch_folder(spark), REPLAY_SLOT_SECONDS), sf_dir)
+    return _replay(RateAlerts(spark, scratch_folder(spark)), sf_dir)
 
 
 STREAM_RATE_ALERTS_SQL = f"""
@@ -128,7 +127,7 @@ GROUP BY ALL HAVING num >= 20"""
 
 def stream_visit_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Visits built from the feed as its lines arrive out of order."""
-    return _replay(LiveVisits(spark, scratch_folder(spark), REPLAY_SLOT_SECONDS), sf_dir)
+    return _replay(LiveVisits(spark, scratch_folder(spark)), sf_dir)
 
 
 STREAM_VISIT_SESSIONS_SQL = f"""
@@ -139,7 +138,7 @@ FROM {sql.in_visits(_TIMELY_REQUESTS, "second")} GROUP BY client, visit_no"""
 
 def stream_search_followups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each live search with the first thread that the same visitor opens within five minutes."""
-    return _replay(SearchFollowups(spark, scratch_folder(spark), REPLAY_SLOT_SECONDS), sf_dir)
+    return _replay(SearchFollowups(spark, scratch_folder(spark)), sf_dir)
 
 
 STREAM_SEARCH_FOLLOWUPS_SQL = f"""
@@ -155,7 +154,7 @@ QUALIFY row_number() OVER (
 
 def stream_ip_bans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Five-minute bans for flooding addresses, with the lines that each ban would block."""
-    return _replay(FloodBans(spark, scratch_folder(spark), REPLAY_SLOT_SECONDS), sf_dir)
+    return _replay(FloodBans(spark, scratch_folder(spark)), sf_dir)
 
 
 STREAM_IP_BANS_SQL = f"""
@@ -173,9 +172,23 @@ SELECT ip, make_timestamp(since * 1000000) AS banned_at, trigger_num,
 FROM bans JOIN ticks USING (ip) GROUP BY ALL"""
 
 
+def stream_verdict_screening(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each message, passed or blocked by the moderators' verdict on its address when it arrived."""
+    job = VerdictScreening(spark, scratch_folder(spark), lambda: DataSet(spark, sf_dir).table("ip_verdicts"))
+    return _replay(job, sf_dir).drop("line")
+
+
+STREAM_VERDICT_SCREENING_SQL = f"""
+SELECT topic, partition_no, msg_offset, m.ip, verdict_id, coalesce(abusive, false) AS blocked
+FROM (SELECT *, {sql.IP} AS ip FROM {sql.MESSAGES} WHERE line IS NOT NULL) m
+LEFT JOIN (FROM ip_verdicts WHERE abusive IS NOT NULL) v ON v.ip = m.ip AND reviewed_at <= arrived_at
+QUALIFY row_number() OVER (
+    PARTITION BY topic, partition_no, msg_offset ORDER BY reviewed_at DESC, verdict_id DESC) = 1"""
+
+
 def stream_surge_suspects(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 10 busiest addresses of those 10 seconds that carry over three times the recent traffic."""
-    return _replay(SurgeSuspects(spark, scratch_folder(spark), REPLAY_SLOT_SECONDS), sf_dir)
+    return _replay(SurgeSuspects(spark, scratch_folder(spark)), sf_dir)
 
 
 STREAM_SURGE_SUSPECTS_SQL = f"""

@@ -13,7 +13,7 @@ from footfall.jobs.side_tables import import_ranges
 from footfall.operators.boards import parse_boards
 from footfall.operators.lines import classify, where_found, with_fields
 from footfall.plans import sql
-from footfall.plans.data_set import REPLAY_SLOT_SECONDS, SITE, DataSet
+from footfall.plans.data_set import SITE, DataSet
 from footfall.plans.intervals import STREAM_REPORT_SUITE_SQL
 from footfall.reports.catalog import ReportContext
 from footfall.sources.files import read_log_files
@@ -96,7 +96,7 @@ def request_table_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The archive's requests, typed and stored by day. All other lines go to a quarantine."""
     table = RequestTable(spark, scratch_folder(spark))
     table.load(DataSet(spark, sf_dir).lines())
-    return table.requests.read().drop("file_name")
+    return table.requests.read().drop("file_name", "file_no")
 
 
 REQUEST_TABLE_LOAD_SQL = f"""
@@ -145,7 +145,7 @@ def stored_report_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Hourly totals compacted from two stored 10-second reports, whose counts are strings."""
     names, folder = ["pv_by_ip", "direct_vs_indirect"], scratch_folder(spark)
     store = FolderStore(f"{folder}/reports")
-    job = IntervalReports(spark, folder, names, ReportContext(SITE), store, slot_seconds=REPLAY_SLOT_SECONDS)
+    job = IntervalReports(spark, folder, names, ReportContext(SITE), store)
     job.catch_up(DataSet(spark, sf_dir).feed())
     rollup = HourlyRollup(spark, folder)
     rollup.run(store, names)

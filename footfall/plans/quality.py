@@ -75,6 +75,29 @@ FROM (SELECT day, regexp_replace(path, '[0-9]+', 'N', 'g') AS endpoint, count(*)
       FROM {sql.REQUESTS} GROUP BY ALL)"""
 
 
+def server_peak_load(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each hour's most requests in flight at once and its heaviest minute, to size servers and bandwidth."""
+    return quality.server_peak_load(DataSet(spark, sf_dir).requests())
+
+
+SERVER_PEAK_LOAD_SQL = f"""
+WITH r AS (SELECT *, date_trunc('hour', requested_at) AS hour_start FROM {sql.REQUESTS}),
+loads AS (
+    SELECT instant, sum(sum(change)) OVER (ORDER BY instant)::BIGINT AS in_flight
+    FROM (SELECT second * 1000 AS instant, 1 AS change FROM r WHERE millis > 0
+          UNION ALL SELECT second * 1000 + millis, -1 FROM r WHERE millis > 0
+          UNION ALL SELECT epoch_ms(hour_start), 0 FROM r)
+    GROUP BY instant),
+peaks AS (
+    SELECT date_trunc('hour', epoch_ms(instant)) AS hour_start, max(in_flight) AS peak_in_flight,
+           epoch_ms(arg_max(instant, (in_flight, -instant))) AS peak_at
+    FROM loads GROUP BY ALL)
+SELECT hour_start, sum(num)::BIGINT AS num, peak_in_flight, peak_at, max(sent)::BIGINT AS peak_minute_bytes
+FROM (SELECT hour_start, count(*) AS num, coalesce(sum(bytes_sent), 0) AS sent
+      FROM r GROUP BY hour_start, date_trunc('minute', requested_at))
+JOIN peaks USING (hour_start) GROUP BY ALL"""
+
+
 def log_silences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pauses of over 30 minutes in the archive, which point to an outage or to lost lines."""
     return quality.log_silences(DataSet(spark, sf_dir).requests())

@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from footfall.jobs.deny_list import publish_deny_list
 from footfall.learning.abuse import latest_verdicts
 from footfall.plans import sql
 from footfall.plans.data_set import DataSet
 from footfall.reports import security
+from footfall.storage.scratch import scratch_folder
 
 
 def attack_suspects(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -24,6 +26,33 @@ FROM (SELECT minute_start, client, count(*) AS num, minute_num
 QUALIFY rank_no <= 10"""
 
 
+def firewall_deny_list(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The shortest list of address blocks that shuts out every abusive address and no other visitor."""
+    data = DataSet(spark, sf_dir)
+    return publish_deny_list(data.table("ip_verdicts"), data.lines(), scratch_folder(spark))
+
+
+FIREWALL_DENY_LIST_SQL = rf"""
+WITH judged AS (
+    SELECT {sql.number("ip")} AS n, arg_max(abusive, (reviewed_at, verdict_id)) AS abusive FROM ip_verdicts
+    WHERE abusive IS NOT NULL AND regexp_full_match(ip, '([0-9]{{1,3}}\.){{3}}[0-9]{{1,3}}') AND n < 4294967296
+    GROUP BY n),
+known AS (
+    FROM judged FULL JOIN (
+        SELECT {sql.number("ip")} AS n, count(*) AS num FROM (SELECT {sql.IP} AS ip FROM access_log) GROUP BY n)
+    USING (n)),
+clean AS (
+    FROM (SELECT *, unnest(range(9)) AS bits FROM known)
+    QUALIFY bool_and(coalesce(abusive, false)) OVER (PARTITION BY bits, n >> bits)),
+blocks AS (
+    SELECT min(n) AS low, ceil(log2(xor(min(n), max(n)) + 1))::BIGINT AS size, count(*) AS denied,
+           coalesce(sum(num), 0)::BIGINT AS num
+    FROM (SELECT n, num, max(bits) AS bits FROM clean GROUP BY ALL) GROUP BY bits, n >> bits)
+SELECT concat_ws('.', low >> 24, (low >> 16) & 255, (low >> 8) & 255, ((low & 255) >> size) << size)
+           || '/' || (32 - size) AS cidr, denied, num
+FROM blocks"""
+
+
 def ip_peak_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each client's busiest 60 seconds, to choose a rate limit and see whom it would hit."""
     return security.ip_peak_rates(DataSet(spark, sf_dir).requests())

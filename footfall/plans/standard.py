@@ -127,7 +127,7 @@ WORD_COUNT_SQL = _as_one_batch(report_sql.word_count, "socket_lines")
 
 def urls_by_ip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every URL seen for each address, sorted and in chunks of 1,000, however busy the address."""
-    return _compute(DataSet(spark, sf_dir).lines(), "url_chunks_by_ip")
+    return _compute(DataSet(spark, sf_dir).lines(), "urls_by_ip")
 
 
 URLS_BY_IP_SQL = f"""

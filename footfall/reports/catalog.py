@@ -51,7 +51,7 @@ class Report:
     """One standard report.
 
     ``facet`` lists the line fields it is counted by, ``columns`` gives its types, and ``identity``
-    the columns that tell its rows apart. ``strings`` holds the SQL for its two text columns.
+    the columns that tell its rows apart. ``strings`` holds the SQL for its text columns.
     """
 
     name: str
@@ -62,6 +62,7 @@ class Report:
     identity: tuple[str, ...]
     strings: Mapping[str, str]
     side_table: str | None = None
+    intervals_only: bool = False
 
     def finish(self, counts: DataFrame, context: ReportContext, by: Sequence[str] = ()) -> DataFrame:
         """The report from the output of :func:`tally`, made separately for each value of ``by``."""
@@ -191,19 +192,20 @@ _REPORTS = [
         name="urls_by_ip",
         collection="urls_by_ip",
         facet=("ip", "url"),
-        build=lambda hits, context, by: traffic.urls_by_ip(hits, by),
-        columns={"ip": "string", "urls": "array<string>"},
-        identity=("ip",),
-        strings={"ip": "coalesce(ip, '')", "urls": "to_json(urls)"},
+        build=lambda hits, context, by: traffic.urls_by_ip(hits, by=by),
+        columns={"ip": "string", "chunk_no": "bigint", "urls": "array<string>"},
+        identity=("ip", "chunk_no"),
+        strings={"ip": "coalesce(ip, '')", "chunk_no": "string(chunk_no)", "urls": "to_json(urls)"},
     ),
     Report(
-        name="url_chunks_by_ip",
-        collection="url_chunks_by_ip",
+        name="url_lists_by_ip",
+        collection="url_lists_by_ip",
         facet=("ip", "url"),
-        build=lambda hits, context, by: traffic.url_chunks_by_ip(hits, by=by),
-        columns={"ip": "string", "chunk_no": "bigint", "urls": "array<string>"},
-        identity=("ip", "chunk_no"),
+        build=lambda hits, context, by: traffic.url_lists_by_ip(hits, by),
+        columns={"ip": "string", "urls": "array<string>"},
+        identity=("ip",),
         strings={"ip": "coalesce(ip, '')", "urls": "to_json(urls)"},
+        intervals_only=True,
     ),
     Report(
         name="word_count",
@@ -233,6 +235,13 @@ def choose(names: Sequence[str], context: ReportContext | None = None) -> list[R
     return reports
 
 
+def for_archive(reports: list[Report]) -> list[Report]:
+    """``reports``, after making sure that no row of theirs grows with the size of an archive."""
+    if unbounded := [report.name for report in reports if report.intervals_only]:
+        raise ValueError(f"{', '.join(unbounded)} suits only the intervals of a live feed")
+    return reports
+
+
 def tally(
     lines: DataFrame, reports: Sequence[Report], site: str, by: Sequence[str] = ()
 ) -> DataFrame:
@@ -256,7 +265,7 @@ def compute(lines: DataFrame, names: Sequence[str], context: ReportContext) -> d
 
     A single report is a lazy plan. For several, the shared counts are computed right away.
     """
-    reports = choose(names, context)
+    reports = for_archive(choose(names, context))
     if len(reports) > 1:
         counts = pin(tally(lines, reports, context.site))
     else:

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.clock import HOUR, floor_to, period_start
+from footfall.functions.clock import HOUR, MINUTE, floor_to, period_start
 from footfall.functions.pages import endpoint
 from footfall.functions.text import digest
 from footfall.operators.boards import BoardIndex
 from footfall.operators.lines import with_fields
-from footfall.operators.ordering import with_previous
+from footfall.operators.ordering import with_previous, with_total_before
 from footfall.operators.percentiles import exact_percentiles
 from footfall.operators.requests import parse_requests, with_request_columns
 from footfall.sources.feeds import MESSAGE_ID
@@ -113,6 +113,37 @@ def log_silences(requests: DataFrame, min_seconds: int = SILENCE_SECONDS) -> Dat
     return pauses.where(F.col("silent_seconds") > min_seconds)
 
 
+def server_peak_load(requests: DataFrame) -> DataFrame:
+    """Per hour with requests: the most in flight at once, when that first was, and the heaviest minute's bytes.
+
+    Requests start on whole seconds, so a peak does too, and the load is a running sum of each second's
+    starts and ends. A request that lasts for days is two such changes like any other.
+    """
+    lasting = F.expr("(coalesce(millis, 0) + 999) div 1000 AS lasting")
+    sent = F.expr("coalesce(sum(bytes_sent), 0) AS bytes_sent")
+    starts = pin(requests.groupBy("second", lasting).agg(F.count("*").alias("num"), sent))
+    hour = floor_to("second", HOUR).alias("hour")
+    # Each hour's first second is listed too, for the load that earlier hours leave it.
+    changes = starts.select("*", hour).selectExpr(
+        "stack(3, second, num, second + lasting, -num, hour, 0L) AS (second, change)"
+    )
+    changes = changes.groupBy("second").agg(F.sum("change").alias("change"))
+    peaks = (
+        with_total_before(changes, [], ["second"], F.col("change"), "earlier")
+        .groupBy(hour)
+        .agg(F.expr("max(struct(earlier + change AS in_flight, -second AS earliness)) AS peak"))
+    )
+    minutes = starts.groupBy(hour, floor_to("second", MINUTE)).agg(F.sum("num").alias("num"), sent)
+    hours = minutes.groupBy("hour").agg(F.sum("num").alias("num"), F.max("bytes_sent").alias("peak_minute_bytes"))
+    return hours.join(peaks, "hour").selectExpr(
+        "timestamp_seconds(hour) AS hour_start",
+        "num",
+        "peak.in_flight AS peak_in_flight",
+        "timestamp_seconds(-peak.earliness) AS peak_at",
+        "peak_minute_bytes",
+    )
+
+
 def endpoint_health(requests: DataFrame) -> DataFrame:
     """Errors, bytes and exact response-time percentiles per day and endpoint."""
     keys = ["day", "endpoint"]

@@ -72,26 +72,25 @@ def suspicious_ips(hits: DataFrame, k: int = TOP_ADDRESSES, by: Sequence[str] =
     return top_k(addresses, k, [F.desc("num"), F.asc_nulls_last("ip")], by)
 
 
-def urls_by_ip(hits: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def url_lists_by_ip(hits: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One sorted list per address with the URL of each of its lines, null for a line without.
 
-    The list is a single value, so this suits short intervals; see :func:`url_chunks_by_ip`.
+    The list is a single value, so this suits short intervals; see :func:`urls_by_ip`.
     """
     return total_by(hits, *by, "ip", "url").groupBy(*by, "ip").agg(_url_list())
 
 
-def url_chunks_by_ip(
-    hits: DataFrame, size: int = URLS_PER_CHUNK, by: Sequence[str] = ()
-) -> DataFrame:
-    """The lists of :func:`urls_by_ip`, continued over numbered chunks of ``size`` URLs.
+def urls_by_ip(hits: DataFrame, size: int = URLS_PER_CHUNK, by: Sequence[str] = ()) -> DataFrame:
+    """The lists of :func:`url_lists_by_ip`, continued over numbered chunks of ``size`` URLs.
 
     Repeats travel as counts, and the chunks of a busy address are built in different tasks.
     """
     runs = total_by(hits, *by, "ip", "url")
     runs = with_total_before(runs, [*by, "ip"], ["url"], F.col("num"), "start")
-    # One URL may fill millions of chunks, so they are counted off in two steps, not in one array.
+    # One URL may fill millions of chunks, so they are counted off in strides that tasks share.
     last = f"(start + num - 1) div {size}"
     runs = runs.selectExpr("*", f"explode(sequence(start div {size}, {last}, {_STRIDE})) AS base")
+    runs = runs.repartition(*by, "ip", "base")
     pieces = runs.selectExpr("*", f"explode(sequence(base, least(base + {_STRIDE - 1}, {last}))) AS chunk_no")
     in_chunk = F.expr(
         f"least(start + num, (chunk_no + 1) * {size}) - greatest(start, chunk_no * {size})"

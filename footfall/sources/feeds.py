@@ -17,6 +17,9 @@ MESSAGE_ID_SCHEMA = "topic string, partition_no bigint, msg_offset bigint"
 
 RECORDED = "recorded:"
 
+# Kafka's code for a timestamp that the broker set.
+_LOG_APPEND_TIME = 1
+
 
 @dataclass(frozen=True)
 class Subscription:
@@ -29,6 +32,10 @@ class Subscription:
     The first start begins at the earliest offset, and later ones resume from the job's checkpoint.
     ``batch_limit`` spreads a backlog over micro-batches of that many messages, or files of a
     recording. ``min_tasks`` lets several tasks share a busy Kafka partition.
+
+    ``group`` is a prefix, to which Spark adds a suffix for each run, unless ``fixed_group`` makes it the
+    group's whole name. Topics must be stamped by the broker (``message.timestamp.type=LogAppendTime``),
+    so that no shipper can choose the interval of a line; ``trust_shipper_time`` waives that.
     """
 
     brokers: str
@@ -36,11 +43,14 @@ class Subscription:
     group: str = "footfall"
     batch_limit: int | None = None
     min_tasks: int | None = None
+    fixed_group: bool = False
+    trust_shipper_time: bool = False
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The feed, with message keys dropped."""
         if not self.brokers.startswith(RECORDED):
-            return from_kafka_records(spark.readStream.load(format="kafka", **self.kafka_options()))
+            records = spark.readStream.load(format="kafka", **self.kafka_options())
+            return from_kafka_records(records, self.trust_shipper_time)
         folder = self.brokers.removeprefix(RECORDED)
         messages = stream_table(spark, folder, "log_messages", self.batch_limit)
         if self.topics is not None:
@@ -59,7 +69,7 @@ class Subscription:
         options = {
             "kafka.bootstrap.servers": self.brokers,
             "subscribe": ",".join(self.topic_names()),
-            "groupIdPrefix": self.group,
+            "kafka.group.id" if self.fixed_group else "groupIdPrefix": self.group,
             "startingOffsets": "earliest",
             "maxOffsetsPerTrigger": self.batch_limit,
             "minPartitions": self.min_tasks,
@@ -67,12 +77,17 @@ class Subscription:
         return {name: str(value) for name, value in options.items() if value is not None}
 
 
-def from_kafka_records(records: DataFrame) -> DataFrame:
-    """Rows of Spark's Kafka source as a feed, with values decoded as UTF-8."""
+def from_kafka_records(records: DataFrame, trust_shipper_time: bool = False) -> DataFrame:
+    """Rows of Spark's Kafka source as a feed, with values decoded as UTF-8.
+
+    A record whose time the broker did not set fails the job, unless such times are trusted.
+    """
+    refusal = F.concat(F.lit("topic "), "topic", F.lit(" needs LogAppendTime, or trust the shipper's time"))
+    trusted = F.lit(trust_shipper_time) | (F.col("timestampType") == _LOG_APPEND_TIME)
     return records.select(
         "topic",
         F.col("partition").cast("long").alias("partition_no"),
         F.col("offset").alias("msg_offset"),
-        F.col("timestamp").alias("arrived_at"),
+        F.when(trusted, F.col("timestamp")).otherwise(F.raise_error(refusal)).alias("arrived_at"),
         F.col("value").cast("string").alias("line"),
     )

@@ -1,17 +1,24 @@
 """Raw text files: access logs, and the range and board files whose line order matters."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from footfall.operators.lookup import Lookup
+from footfall.storage.paths import SharedPath
+
 _FOLDER_PREFIX = "file_name="
 # The folder name Spark uses for an empty partition value.
 _UNNAMED = "__HIVE_DEFAULT_PARTITION__"
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def read_log_files(spark: SparkSession, *paths: str) -> DataFrame:
     """``(line_id, file_name, line)`` for every line of every file under ``paths``, blank ones too.
 
-    ``line_id`` is unique and ascends within a file, but is not a line number.
+    ``line_id`` is unique within this read and ascends within a file, but is not a line number. Jobs that
+    keep tables across loads use :class:`LogFiles` instead.
 
     A log too big for one file may be a folder of parts called ``file_name=<name>``, as written by
     :func:`write_log_files`; its lines then carry that name.
@@ -19,14 +26,58 @@ def read_log_files(spark: SparkSession, *paths: str) -> DataFrame:
     lines = spark.read.text(list(paths), recursiveFileLookup=True)
     folder = F.expr("substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)")
     lines = lines.select("value", "_metadata.file_name", folder.alias("folder"))
+    in_parts = F.col("folder").startswith(_FOLDER_PREFIX)
     # Paths come as URIs, and the name in a folder is escaped once more as a partition value.
     folder_name = _unescape(_unescape(F.substr("folder", F.lit(len(_FOLDER_PREFIX) + 1))))
     name = (
         F.when(F.col("folder") == _FOLDER_PREFIX + _UNNAMED, "")
-        .when(F.col("folder").startswith(_FOLDER_PREFIX), folder_name)
+        .when(in_parts, folder_name)
         .otherwise(_unescape(F.col("file_name")))
     )
-    return lines.select(F.monotonically_increasing_id(), name, "value").toDF("line_id", "file_name", "line")
+    halved = F.regexp_replace("value", rf"\G{_BYTE_ORDER_MARK}{{1,2}}", _BYTE_ORDER_MARK)
+    line = F.when(F.col("value").startswith(_BYTE_ORDER_MARK) & in_parts, halved).otherwise(F.col("value"))
+    return lines.select(F.monotonically_increasing_id(), name, line).toDF("line_id", "file_name", "line")
+
+
+class LogFiles:
+    """The files under ``paths``, each named by its path below ``root``, or by its whole path outside it.
+
+    Servers name their logs by date alone, so only the path tells one server's file from another's.
+    """
+
+    def __init__(self, spark: SparkSession, paths: Sequence[str], root: str | None = None):
+        self._spark = spark
+        self._paths = list(paths)
+        self._root = root
+
+    def listing(self) -> DataFrame:
+        """``(file_name, path)`` of every file that is not empty. None is opened."""
+        files = self._spark.read.load(self._paths, "binaryFile", recursiveFileLookup=True)
+        return files.select(self._name(F.col("_metadata.file_path")), "path")
+
+    def only(self, paths: Sequence[str]) -> "LogFiles":
+        """Just the files with these paths from :meth:`listing`."""
+        literal = ["".join("\\" + mark if mark in "\\*?[]{}" else mark for mark in path) for path in paths]
+        return LogFiles(self._spark, literal, self._root)
+
+    def lines(self) -> DataFrame:
+        """``(file_name, line)`` for every line."""
+        return self._text().select(self._name(F.col("_metadata.file_path")), F.col("value").alias("line"))
+
+    def numbered_lines(self) -> DataFrame:
+        """``(file_name, line_no, line)``, numbered from 1 in each file. This costs one more scan."""
+        return _numbered(self._text(), ["file"]).select(self._name(F.col("file")), "line_no", "line")
+
+    def _text(self) -> DataFrame:
+        return self._spark.read.text(self._paths, recursiveFileLookup=True)
+
+    def _name(self, uri: Column) -> Column:
+        path = _unescape(F.regexp_replace(uri, "^[^/]*:(//[^/]*)?", ""))
+        if self._root is None:
+            return path.alias("file_name")
+        prefix = SharedPath(self._spark, self._root).absolute().removesuffix("/") + "/"
+        below_root = F.substr(path, F.lit(len(prefix) + 1))
+        return F.when(path.startswith(prefix), below_root).otherwise(path).alias("file_name")
 
 
 def _unescape(text: Column) -> Column:
@@ -36,30 +87,39 @@ def _unescape(text: Column) -> Column:
 
 
 def write_log_files(lines: DataFrame, folder: str) -> None:
-    """Restore ``(file_name, line)`` rows to plain text in a new folder, without a shuffle."""
-    lines.select("file_name", "line").write.partitionBy("file_name").text(folder)
+    """Restore ``(file_name, line)`` rows to plain text in a new folder, without a shuffle.
+
+    A reader drops one byte order mark from the start of each part. Those that lead a line are therefore
+    doubled, and :func:`read_log_files` halves them again, rounding up.
+    """
+    doubled = F.regexp_replace("line", rf"\G{_BYTE_ORDER_MARK}", _BYTE_ORDER_MARK * 2)
+    line = F.when(F.col("line").startswith(_BYTE_ORDER_MARK), doubled).otherwise(F.col("line"))
+    lines.select("file_name", line.alias("line")).write.partitionBy("file_name").text(folder)
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``(line_no, line)`` from 1, through a file or through a folder's files in name order.
+    """``(line_no, line)`` from 1, through a side file or through a folder's files in name order."""
+    return _numbered(spark.read.text(path, lineSep="\n"), []).select("line_no", "line")
+
 
-    Each task numbers the lines of its own split. Only one row per split, its line count, is
-    brought together and broadcast back as an offset.
+def _numbered(text: DataFrame, restart_by: Sequence[str]) -> DataFrame:
+    """Each task numbers the lines of its own split. Only their counts are brought together, as offsets.
+
+    A side file has few splits. An archive, which is numbered file by file, may have any number of them.
     """
-    lines = spark.read.text(path, lineSep="\n").select(
+    lines = text.select(
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("place"),
     )
-    splits = lines.groupBy("file", "split").agg(
-        F.count("*").alias("size"), F.max("place").alias("last_place")
-    )
-    lines_so_far = F.sum("size").over(Window.orderBy("file", "split"))
-    offset = (lines_so_far - F.col("last_place")).alias("offset")
-    offsets = splits.coalesce(1).select("file", "split", offset)
-    numbered = lines.join(F.broadcast(offsets), ["file", "split"])
-    return numbered.select((F.col("place") + F.col("offset")).alias("line_no"), "line")
+    splits = lines.groupBy("file", "split").agg(F.count("*").alias("size"), F.max("place").alias("last_place"))
+    lines_so_far = F.sum("size").over(Window.partitionBy(*restart_by).orderBy("file", "split"))
+    splits = splits if restart_by else splits.coalesce(1)
+    offsets = splits.select("file", "split", lines_so_far - F.col("last_place")).toDF("of_file", "of_split", "offset")
+    own_split = F.expr("file = of_file AND split = of_split")
+    numbered = Lookup(offsets).join(lines, own_split) if restart_by else lines.join(F.broadcast(offsets), own_split)
+    return numbered.withColumn("line_no", F.col("place") + F.col("offset"))
 
 
 def write_numbered_lines(lines: DataFrame, folder: str) -> None:

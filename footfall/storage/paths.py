@@ -21,6 +21,10 @@ class SharedPath:
     def __truediv__(self, name: str) -> SharedPath:
         return SharedPath(self._spark, f"{self._location}/{name}")
 
+    def absolute(self) -> str:
+        """The path from the root of its file system, without scheme or host."""
+        return self._fs.makeQualified(self._path).toUri().getPath()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -58,9 +62,13 @@ class SharedPath:
         if not self._fs.rename(self._path, target._path):
             raise OSError(f"could not rename {self} to {target}")
 
+    def create(self) -> None:
+        """Create this folder unless it exists."""
+        self._fs.mkdirs(self._path)
+
     def create_until_exit(self) -> None:
         """Create this folder, which must be new, and have it removed when the application ends."""
         if self.exists():
             raise FileExistsError(self._location)
-        self._fs.mkdirs(self._path)
+        self.create()
         self._fs.deleteOnExit(self._path)

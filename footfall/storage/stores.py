@@ -1,59 +1,86 @@
-"""Report stores: named collections, kept as folders of files or in MongoDB."""
+"""Report stores: named collections, kept as folders of files or in MongoDB.
 
+Any number of batch and streaming jobs may share a collection. Each stored row carries the name of its
+``writer``, and no writer touches another's rows.
+"""
+
+import re
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
-from typing import Protocol
+from dataclasses import dataclass, field, replace
+from typing import Protocol, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from footfall.storage.paths import SharedPath
+from footfall.storage.timeline import LAYOUT
 
 Columns = Sequence[Column | str]
 
+BATCH_WRITER = "batch"
+# The hour and slot of rows that belong to no time. No real hour starts then.
+_UNTIMED = -1
+
 
 class Store(Protocol):
     """A place for collections. Each is created by the first write to it."""
 
+    def as_writer(self, writer: str) -> Self:
+        """The same store, writing under the name ``writer``."""
+
     def append(self, collection: str, rows: DataFrame) -> None:
         """Add ``rows`` and leave what earlier runs stored untouched."""
 
-    def put_slots(
-        self, collection: str, rows: DataFrame, columns: Columns, identity: Sequence[str]
-    ) -> None:
-        """Store ``columns`` of the complete rows of some time slots, named by the ``slot`` column.
+    def put(self, collection: str, rows: DataFrame, columns: Columns, identity: Sequence[str]) -> None:
+        """Store ``columns`` of this writer's complete rows for some slots of a timeline.
 
-        New slots are appended. A slot that is put again, after a retry or because more of its
-        lines came in, supersedes its earlier rows. ``identity`` names the columns that tell rows
-        apart; every identity put once must be among the rows of later calls for that slot.
+        New slots are appended. A slot that is put again, after a retry or because more of its lines
+        came in, supersedes the writer's earlier rows of it. Rows without an ``hour`` and a ``slot`` form
+        one slot. ``identity`` names the columns that tell rows apart; every identity put once must be
+        among the rows of later calls for that slot.
         """
 
-    def read(self, spark: SparkSession, collection: str, schema: str) -> DataFrame:
-        """Everything in the collection; no rows if it does not exist yet."""
+    def read(self, spark: SparkSession, collection: str, schema: str, from_hour: int | None = None) -> DataFrame:
+        """The columns of ``schema``, which may include ``writer``, of all writers' rows, if there are any.
+
+        With ``from_hour``, in epoch seconds, only the slots of that hour and later ones are opened.
+        """
 
 
 @dataclass(frozen=True)
 class FolderStore:
-    """One subfolder of ``root`` per collection, in a file format such as Parquet, ORC or JSON."""
+    """Files such as Parquet, ORC or JSON under ``root/<collection>/writer=/hour=/slot=``."""
 
     root: str
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
+    writer: str = BATCH_WRITER
+
+    def as_writer(self, writer: str) -> Self:
+        return replace(self, writer=_checked(writer))
 
     def append(self, collection: str, rows: DataFrame) -> None:
-        rows.write.save(f"{self.root}/{collection}", self.format, "append", **self.options)
+        self._save(collection, rows, "append")
 
-    def put_slots(
-        self, collection: str, rows: DataFrame, columns: Columns, identity: Sequence[str]
-    ) -> None:
-        writer = rows.select(*columns).write.partitionBy("slot")
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.save(f"{self.root}/{collection}", self.format, "overwrite", **self.options)
+    def put(self, collection: str, rows: DataFrame, columns: Columns, identity: Sequence[str]) -> None:
+        self._save(collection, rows.select(*columns), "overwrite")
 
-    def read(self, spark: SparkSession, collection: str, schema: str) -> DataFrame:
+    def read(self, spark: SparkSession, collection: str, schema: str, from_hour: int | None = None) -> DataFrame:
         folder = SharedPath(spark, f"{self.root}/{collection}")
-        paths = [str(folder)] if folder.exists() else []
-        return spark.read.load(paths, self.format, schema, **self.options)
+        paths = [folder / name for name in folder.child_names() if name.startswith("writer=")]
+        if from_hour is not None:
+            hours = ((writer, name) for writer in paths for name in writer.child_names() if name.startswith("hour="))
+            paths = [writer / name for writer, name in hours if int(name.removeprefix("hour=")) >= from_hour]
+        options = {**self.options, "basePath": str(folder)} if paths else self.options
+        stored = spark.read.load(list(map(str, paths)), self.format, schema, **options)
+        return stored.select(StructType.fromDDL(schema).names)
+
+    def _save(self, collection: str, rows: DataFrame, mode: str) -> None:
+        # Each writer commits inside its own folder, so that jobs can write at the same time.
+        untimed = {name: F.lit(_UNTIMED) for name in LAYOUT if name not in rows.columns}
+        output = rows.withColumns(untimed).write.partitionBy(LAYOUT).option("partitionOverwriteMode", "dynamic")
+        output.save(f"{self.root}/{collection}/writer={self.writer}", self.format, mode, **self.options)
 
 
 @dataclass(frozen=True)
@@ -63,20 +90,31 @@ class MongoStore:
     uri: str = field(repr=False)
     database: str
     options: Mapping[str, str] = field(default_factory=dict)
+    writer: str = BATCH_WRITER
+
+    def as_writer(self, writer: str) -> Self:
+        return replace(self, writer=_checked(writer))
 
     def append(self, collection: str, rows: DataFrame) -> None:
-        rows.write.format("mongodb").options(**self._options(collection)).mode("append").save()
+        signed = rows.withColumn("writer", F.lit(self.writer))
+        signed.write.format("mongodb").options(**self._options(collection)).mode("append").save()
 
-    def put_slots(
-        self, collection: str, rows: DataFrame, columns: Columns, identity: Sequence[str]
-    ) -> None:
+    def put(self, collection: str, rows: DataFrame, columns: Columns, identity: Sequence[str]) -> None:
         # The connector replaces a document whose _id it has seen before.
-        document_id = F.to_json(F.struct(*identity), {"timeZone": "UTC"})
+        document_id = F.to_json(F.struct(F.lit(self.writer).alias("writer"), *identity), {"timeZone": "UTC"})
         self.append(collection, rows.select(document_id.alias("_id"), *columns))
 
-    def read(self, spark: SparkSession, collection: str, schema: str) -> DataFrame:
-        return spark.read.load(format="mongodb", schema=schema, **self._options(collection))
+    def read(self, spark: SparkSession, collection: str, schema: str, from_hour: int | None = None) -> DataFrame:
+        if from_hour is None:
+            return spark.read.load(format="mongodb", schema=schema, **self._options(collection))
+        return self.read(spark, collection, f"{schema}, hour bigint").where(F.col("hour") >= from_hour).drop("hour")
 
     def _options(self, collection: str) -> dict[str, str]:
         target = {"connection.uri": self.uri, "database": self.database, "collection": collection}
         return {**self.options, **target}
+
+
+def _checked(writer: str) -> str:
+    if not re.fullmatch(r"[A-Za-z0-9_.-]+", writer):
+        raise ValueError(f"a writer's name may hold only letters, digits, '_', '.' and '-', unlike {writer!r}")
+    return writer

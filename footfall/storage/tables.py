@@ -23,16 +23,18 @@ class Table:
     """A folder of plain Parquet files with a declared schema, partitioned by ``partition_by``.
 
     In the methods, a *partition* is a value of the first partition column, a number or a date, or
-    its text. One job writes to a table at a time.
+    its text. With a ``depth`` above 1, it is the values of that many leading columns between slashes. One
+    job writes to a table at a time.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, partition_by: Sequence[str]
+        self, spark: SparkSession, path: str, schema: StructType | str, partition_by: Sequence[str], depth: int = 1
     ):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partition_by = list(partition_by)
+        self._depth = depth
 
     def read(self, partitions: Iterable[Any] | None = None) -> DataFrame:
         """The whole table, or just the given partitions without listing the others."""
@@ -43,12 +45,16 @@ class Table:
             return reader.parquet().limit(0)
         return reader.option("basePath", self.path).parquet(*present).select(self.schema.names)
 
-    def partitions(self) -> list[str]:
-        """The partitions that exist, as written in their folder names."""
-        prefix = f"{self.partition_by[0]}="
-        names = SharedPath(self.spark, self.path).child_names()
+    def partitions(self, under: Any = None) -> list[str]:
+        """The stored values of the first partition column, or of the second ``under`` one of those."""
+        prefix = f"{self.partition_by[under is not None]}="
+        names = SharedPath(self.spark, self.path if under is None else self._folder_of(under)).child_names()
         return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
+    def create(self, partition: Any) -> None:
+        """Make sure that the partition has a folder."""
+        SharedPath(self.spark, self._folder_of(partition)).create()
+
     def replace(self, rows: DataFrame, covering: Iterable[Any] = ()) -> list[str]:
         """Overwrite the innermost folders that ``rows`` fall in, and return their partitions.
 
@@ -60,7 +66,7 @@ class Table:
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
         written = seen.get["partitions"]
         for folder in map(self._folder_of, set(map(str, covering)).difference(written)):
-            if SharedPath(self.spark, folder).exists():
+            if SharedPath(self.spark, folder).child_names():
                 self.read([]).drop(*self.partition_by).write.mode("overwrite").parquet(folder)
         return written
 
@@ -117,7 +123,8 @@ class Table:
             (folder / f"{last_no}.{last_state}").rename(folder / f"{change_no}.{state}")
 
     def _partitions_of_rows(self) -> Column:
-        return F.collect_set(self.partition_by[0]).cast("array<string>")
+        values = (F.col(name).cast("string") for name in self.partition_by[: self._depth])
+        return F.collect_set(F.concat_ws("/", *values))
 
     def _folder_of(self, partition: Any) -> str:
-        return f"{self.path}/{self.partition_by[0]}={partition}"
+        return "/".join([self.path, *map("{}={}".format, self.partition_by, str(partition).split("/"))])

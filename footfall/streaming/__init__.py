@@ -4,4 +4,5 @@ Their results do not depend on how the feed is cut into micro-batches or in whic
 delivered. A watermark could not promise that: it drops rows when broker partitions drift apart,
 and it withholds the last windows when the feed goes quiet. Instead, each micro-batch is reduced to
 partial aggregates, and the slots of time that it touches are brought up to date in the output.
+Totals that span the whole feed are kept in Spark's keyed state.
 """

@@ -22,7 +22,8 @@ from footfall.operators.sessions import (
 )
 from footfall.sources.feeds import MESSAGE_ID, MESSAGE_ID_SCHEMA
 from footfall.storage.tables import Table
-from footfall.streaming.job import SLOT_SECONDS, FeedJob
+from footfall.storage.timeline import widened
+from footfall.streaming.job import FeedJob
 
 MAX_DELAY_SECONDS = 10 * MINUTE
 
@@ -43,11 +44,12 @@ class MinuteTraffic(FeedJob):
 
     grain_seconds = MINUTE
 
-    def __init__(self, spark: SparkSession, folder: str, slot_seconds: int = SLOT_SECONDS):
-        super().__init__(spark, folder, slot_seconds)
-        self._minutes = self.table(
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self._minutes = self.timeline(
             "minute_traffic",
             "minute_start timestamp, num bigint, visitors bigint, errors bigint, untimely_num bigint",
+            "minute_start",
         )
         self._untimely = Table(
             spark,
@@ -73,7 +75,7 @@ class MinuteTraffic(FeedJob):
 
     def result(self) -> DataFrame:
         """The stored minutes, those that may still grow included."""
-        return self._minutes.read().drop("slot")
+        return self._minutes.rows()
 
     def untimely(self) -> DataFrame:
         """The messages that came too late, or before their own time."""
@@ -85,12 +87,13 @@ class MinuteTraffic(FeedJob):
             F.expr("count_if(timely AND is_error) AS errors"),
             F.expr("count_if(NOT timely) AS untimely_num"),
         )
-        journal, slots = self.record("client_minutes", clients, epoch, "minute_start")
-        minutes = journal.read(slots).groupBy("slot", "minute_start").agg(
+        journal, spans = self.record("client_minutes", clients, epoch, "minute_start")
+        slots = journal.stored_slots(spans)
+        minutes = journal.read(slots).groupBy("minute_start").agg(
             F.count_distinct("client").alias("visitors"),
             *(F.sum(name).alias(name) for name in ("num", "errors", "untimely_num")),
         )
-        self._minutes.replace(minutes)
+        self._minutes.put(minutes, slots)
 
 
 class RateAlerts(FeedJob):
@@ -102,30 +105,29 @@ class RateAlerts(FeedJob):
 
     grain_seconds = 10
 
-    def __init__(
-        self, spark: SparkSession, folder: str, slot_seconds: int = SLOT_SECONDS, threshold: int = 20
-    ):
-        super().__init__(spark, folder, slot_seconds, threshold=threshold)
+    def __init__(self, spark: SparkSession, folder: str, threshold: int = 20):
+        super().__init__(spark, folder, threshold=threshold)
         self._threshold = threshold
-        self._alerts = self.table("rate_alerts", "window_start timestamp, client string, num bigint")
+        self._alerts = self.timeline(
+            "rate_alerts", "window_start timestamp, client string, num bigint", "window_start"
+        )
 
     def process(self, batch: DataFrame, epoch: int) -> None:
         pane = period_start("requested_at", self.grain_seconds).alias("pane")
         requests = self.first_deliveries(timely_requests(batch), epoch, "client", pane)
         panes = count_by(requests, "client", "pane")
-        journal, slots = self.record("panes", panes, epoch, "pane")
+        journal, spans = self.record("panes", panes, epoch, "pane")
 
         reach = MINUTE - self.grain_seconds
-        affected = self.slots_around(slots, before=reach)
-        panes = journal.read(self.slots_around(affected, after=reach))
+        affected = self._alerts.slots_for(widened(spans, before=reach))
+        panes = journal.read_around(widened(affected, after=reach))
         sliding = F.window("pane", f"{MINUTE} seconds", f"{self.grain_seconds} seconds")
         windows = total_by(panes, sliding, "client").withColumn("window_start", F.col("window.start"))
-        alerts = self.slotted(windows.where(F.col("num") >= self._threshold), "window_start")
-        self._alerts.replace(alerts.where(F.col("slot").isin(affected)))
+        self._alerts.put(windows.where(F.col("num") >= self._threshold), affected)
 
     def result(self) -> DataFrame:
         """The stored alerts, each once, those of open windows included."""
-        return self._alerts.read().drop("slot")
+        return self._alerts.rows()
 
 
 class LiveVisits(FeedJob):
@@ -135,28 +137,27 @@ class LiveVisits(FeedJob):
     most the idle limit before them, so earlier slots are left alone.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        slot_seconds: int = SLOT_SECONDS,
-        idle_seconds: int = IDLE_SECONDS,
-    ):
-        super().__init__(spark, folder, slot_seconds, idle_seconds=idle_seconds)
+    grain_seconds = 5 * MINUTE
+
+    def __init__(self, spark: SparkSession, folder: str, idle_seconds: int = IDLE_SECONDS):
+        super().__init__(spark, folder, idle_seconds=idle_seconds)
         self._idle_seconds = idle_seconds
-        self._visits = self.table(
+        self._visits = self.timeline(
             "visits",
             "client string, started_at timestamp, ended_at timestamp, num bigint, page_views bigint",
+            "ended_at",
         )
 
     def process(self, batch: DataFrame, epoch: int) -> None:
         if epoch <= self._visits.last_change():
             return
         requests = self.first_deliveries(timely_requests(batch), epoch, "client", "second", "is_page")
-        earliest = requests.select(F.min("second")).first()[0]
-        if earliest is None:
+        parts = stretches(requests, self._idle_seconds, *activity())
+        parts, ends = self.with_spans(parts.withColumn("ended_at", F.timestamp_seconds("last_second")), "ended_at")
+        if not ends:
             return
-        open_slots = self.slots_since(self._visits, earliest - self._idle_seconds)
+        earliest = parts.select(F.min("first_second")).first()[0]
+        open_slots = self._visits.slots_since(earliest - self._idle_seconds)
 
         def merged() -> DataFrame:
             stored = self._visits.read(open_slots).selectExpr(
@@ -166,15 +167,14 @@ class LiveVisits(FeedJob):
                 "num",
                 "page_views",
             )
-            spans = stretches(requests, self._idle_seconds, *activity()).unionByName(stored)
-            visits = group_into_visits(spans, self._idle_seconds).agg(*visit_summary())
-            return self.slotted(visits, "ended_at")
+            spans = parts.drop("ended_at").unionByName(stored)
+            return group_into_visits(spans, self._idle_seconds).agg(*visit_summary())
 
-        self._visits.change(epoch, merged, covering=open_slots)
+        self._visits.change(epoch, merged, open_slots + self._visits.slots_for(ends))
 
     def result(self) -> DataFrame:
         """The stored visits, each once, open ones included."""
-        return self._visits.read().drop("slot")
+        return self._visits.rows()
 
 
 class SearchFollowups(FeedJob):
@@ -184,17 +184,15 @@ class SearchFollowups(FeedJob):
     so a busy client's searches are never paired with each of its reads.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        slot_seconds: int = SLOT_SECONDS,
-        within_seconds: int = 5 * MINUTE,
-    ):
-        super().__init__(spark, folder, slot_seconds, within_seconds=within_seconds)
+    grain_seconds = MINUTE
+
+    def __init__(self, spark: SparkSession, folder: str, within_seconds: int = 5 * MINUTE):
+        super().__init__(spark, folder, within_seconds=within_seconds)
         self._within = within_seconds
-        self._followups = self.table(
-            "search_followups", f"{MESSAGE_ID_SCHEMA}, client string, thread_id bigint, delay_seconds bigint"
+        self._followups = self.timeline(
+            "search_followups",
+            f"{MESSAGE_ID_SCHEMA}, client string, thread_id bigint, delay_seconds bigint, made_at timestamp",
+            "made_at",
         )
 
     def process(self, batch: DataFrame, epoch: int) -> None:
@@ -206,17 +204,18 @@ class SearchFollowups(FeedJob):
             "second",
             "thread_id",
         )
-        journal, slots = self.record("steps", steps.distinct(), epoch, F.timestamp_seconds("second"))
+        steps = steps.distinct().withColumn("made_at", F.timestamp_seconds("second"))
+        journal, spans = self.record("steps", steps, epoch, "made_at")
 
-        affected = self.slots_around(slots, before=self._within)
+        affected = journal.stored_slots(widened(spans, before=self._within))
         searches = journal.read(affected).where("thread_id IS NULL")
-        searches = searches.select(*MESSAGE_ID, "client", "second", "slot").distinct()
-        answers = self._next_reads(journal.read(self.slots_around(affected, after=self._within)))
-        self._followups.replace(searches.join(answers, ["client", "second"], "left"))
+        searches = searches.select(*MESSAGE_ID, "client", "second", "made_at").distinct()
+        answers = self._next_reads(journal.read_around(widened(affected, after=self._within)))
+        self._followups.put(searches.join(answers, ["client", "second"], "left"), affected)
 
     def result(self) -> DataFrame:
         """One row per search; ``thread_id`` and ``delay_seconds`` are null until a read follows."""
-        return self._followups.read().drop("slot")
+        return self._followups.rows().drop("made_at")
 
     def _next_reads(self, steps: DataFrame) -> DataFrame:
         """For each second in which a client searches, the first read that follows in time."""

@@ -8,8 +8,8 @@ from footfall.functions.fields import first_ip
 from footfall.operators.lines import where_found
 from footfall.operators.ranking import count_by, top_k, total_by
 from footfall.reports.traffic import TOP_ADDRESSES
-from footfall.storage.tables import Table
-from footfall.streaming.job import SLOT_SECONDS, FeedJob
+from footfall.storage.timeline import Timeline, widened
+from footfall.streaming.job import FeedJob
 
 
 class _TickJob(FeedJob):
@@ -17,11 +17,11 @@ class _TickJob(FeedJob):
 
     grain_seconds = 10
 
-    def _record_ticks(self, batch: DataFrame, epoch: int) -> tuple[Table, list[int]]:
+    def _record_ticks(self, batch: DataFrame, epoch: int) -> tuple[Timeline, list[range]]:
         messages = self.first_deliveries(where_found(batch, ip=first_ip("line")), epoch, "ip")
         tick = floor_to(F.unix_seconds("arrived_at"), self.grain_seconds).alias("tick")
-        counts = count_by(messages, "ip", tick)
-        return self.record("counts", counts, epoch, F.timestamp_seconds("tick"))
+        counts = count_by(messages, "ip", tick).withColumn("batch_start", F.timestamp_seconds("tick"))
+        return self.record("counts", counts, epoch, "batch_start")
 
 
 class FloodBans(_TickJob):
@@ -29,49 +29,50 @@ class FloodBans(_TickJob):
 
     A ban lasts ``ban_seconds``. Floods during a ban neither extend it nor start another, so each
     ban depends on the one before. A micro-batch therefore keeps the bans begun before its earliest
-    slot and works out the later ones again; on a live feed that is the last few minutes.
+    tick and works out the later ones again; on a live feed that is the last few minutes.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         folder: str,
-        slot_seconds: int = SLOT_SECONDS,
         threshold: int = 10,
         ban_seconds: int = 5 * MINUTE,
     ):
-        super().__init__(spark, folder, slot_seconds, threshold=threshold, ban_seconds=ban_seconds)
+        super().__init__(spark, folder, threshold=threshold, ban_seconds=ban_seconds)
         if ban_seconds <= 0 or ban_seconds % self.grain_seconds:
             raise ValueError(f"ban_seconds must be a positive multiple of {self.grain_seconds}")
         self._threshold = threshold
         self._ban_seconds = ban_seconds
-        self._bans = self.table(
-            "bans", "ip string, banned_at timestamp, trigger_num bigint, blocked_num bigint"
+        self._bans = self.timeline(
+            "bans", "ip string, banned_at timestamp, trigger_num bigint, blocked_num bigint", "banned_at"
         )
 
     def process(self, batch: DataFrame, epoch: int) -> None:
         if epoch <= self._bans.last_change():
             return
-        journal, slots = self._record_ticks(batch, epoch)
-        if not slots:
+        journal, spans = self._record_ticks(batch, epoch)
+        if not spans:
             return
-        since = self.slots_around(slots[:1], before=self._ban_seconds)[0]
-        open_slots = self.slots_since(self._bans, since)
+        earliest = spans[0].start
+        running = self._bans.slots_since(earliest - self._ban_seconds)
+        later_ticks = [range(max(slot.start, earliest), slot.stop) for slot in journal.slots_since(earliest)]
+        open_slots = running + self._bans.slots_for(widened(later_ticks, after=self.grain_seconds))
+        since = min(slot.start for slot in open_slots)
 
         def revised() -> DataFrame:
-            ticks = total_by(journal.read(self.slots_since(journal, since)), "ip", "tick")
-            stored = self._bans.read(open_slots)
-            stored = stored.selectExpr("ip", "unix_seconds(banned_at) AS start", "trigger_num")
-            settled = stored.where(F.col("start") <= slots[0])
-            floods = ticks.where((F.col("tick") >= slots[0]) & (F.col("num") >= self._threshold))
+            ticks = total_by(journal.read(journal.slots_since(since)), "ip", "tick")
+            stored = self._bans.read(running).selectExpr("ip", "unix_seconds(banned_at) AS start", "trigger_num")
+            settled = stored.where(F.col("start") <= earliest)
+            floods = ticks.where((F.col("tick") >= earliest) & (F.col("num") >= self._threshold))
             floods = floods.select("ip", F.col("tick") + self.grain_seconds, "num")
-            return self.slotted(self._count_blocked(self._impose(settled.union(floods)), ticks), "banned_at")
+            return self._count_blocked(self._impose(settled.union(floods)), ticks)
 
-        self._bans.change(epoch, revised, covering=open_slots)
+        self._bans.change(epoch, revised, open_slots)
 
     def result(self) -> DataFrame:
         """Every ban once, running ones included, with the messages that it would have blocked."""
-        return self._bans.read().drop("slot")
+        return self._bans.rows()
 
     def _impose(self, proposals: DataFrame) -> DataFrame:
         """Keep each ``(ip, start, trigger_num)`` whose flood lies outside the last ban kept.
@@ -109,29 +110,30 @@ class SurgeSuspects(_TickJob):
         self,
         spark: SparkSession,
         folder: str,
-        slot_seconds: int = SLOT_SECONDS,
         factor: int = 3,
         k: int = TOP_ADDRESSES,
     ):
-        super().__init__(spark, folder, slot_seconds, factor=factor)
+        super().__init__(spark, folder, factor=factor)
         self._factor = factor
         self._k = k
-        self._suspects = self.table(
-            "surge_suspects", "batch_start timestamp, ip string, num bigint, batch_num bigint, rank_no bigint"
+        self._suspects = self.timeline(
+            "surge_suspects",
+            "batch_start timestamp, ip string, num bigint, batch_num bigint, rank_no bigint",
+            "batch_start",
         )
 
     def process(self, batch: DataFrame, epoch: int) -> None:
-        journal, slots = self._record_ticks(batch, epoch)
-        affected = self.slots_around(slots, after=self.baseline_seconds)
-        surges = self._surges(journal.read(self.slots_around(affected, before=self.baseline_seconds)))
-        addresses = total_by(journal.read(affected), "slot", "tick", "ip")
+        journal, spans = self._record_ticks(batch, epoch)
+        affected = journal.stored_slots(widened(spans, after=self.baseline_seconds))
+        surges = self._surges(journal.read_around(widened(affected, before=self.baseline_seconds)))
+        addresses = total_by(journal.read(affected), "batch_start", "tick", "ip")
         suspects = top_k(addresses, self._k, [F.desc("num"), "ip"], ["tick"]).join(surges, "tick")
         # Late messages can raise a baseline and so withdraw a surge.
-        self._suspects.replace(suspects.withColumn("batch_start", F.timestamp_seconds("tick")), affected)
+        self._suspects.put(suspects, affected, emptying=True)
 
     def result(self) -> DataFrame:
         """The stored suspects with their messages, and ``batch_num``, all messages of the interval."""
-        return self._suspects.read().drop("slot")
+        return self._suspects.rows()
 
     def _surges(self, counts: DataFrame) -> DataFrame:
         """``(tick, batch_num)`` of the surges. Each total is lent to the intervals it is a baseline for."""

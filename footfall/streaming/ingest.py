@@ -9,7 +9,7 @@ from footfall.functions.clock import MINUTE, period_start
 from footfall.operators.requests import REQUEST_FIELDS_SCHEMA, rejection_reason, with_request_columns
 from footfall.sources.feeds import MESSAGE_ID, MESSAGE_ID_SCHEMA
 from footfall.storage.tables import Table
-from footfall.streaming.job import SLOT_SECONDS, FeedJob, resumable_writer
+from footfall.streaming.job import FeedJob, resumable_writer
 
 
 def land_lines(feed: DataFrame, folder: str, every_seconds: int | None = None) -> StreamingQuery:
@@ -29,8 +29,8 @@ def read_landed_lines(spark: SparkSession, folder: str) -> DataFrame:
 class RequestIngest(FeedJob):
     """Files every message exactly once: as a typed request under its day, or in the quarantine."""
 
-    def __init__(self, spark: SparkSession, folder: str, slot_seconds: int = SLOT_SECONDS):
-        super().__init__(spark, folder, slot_seconds)
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
         self._requests = Table(
             spark,
             f"{folder}/requests",
@@ -70,12 +70,13 @@ class FeedHealth(FeedJob):
 
     grain_seconds = MINUTE
 
-    def __init__(self, spark: SparkSession, folder: str, slot_seconds: int = SLOT_SECONDS):
-        super().__init__(spark, folder, slot_seconds)
-        self._health = self.table(
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self._health = self.timeline(
             "feed_health",
             "topic string, partition_no bigint, minute_start timestamp, messages bigint, "
             "repeats bigint, skipped_offsets bigint, non_requests bigint, max_lag_seconds bigint",
+            "minute_start",
         )
 
     def process(self, batch: DataFrame, epoch: int) -> None:
@@ -96,8 +97,9 @@ class FeedHealth(FeedJob):
             F.max("msg_offset").alias("high"),
             F.expr("max(unix_seconds(arrived_at) - second) AS delay"),
         )
-        journal, slots = self.record("offsets", words, epoch, "minute_start")
-        words = journal.read(slots).groupBy("slot", *keys, "word").agg(
+        journal, spans = self.record("offsets", words, epoch, "minute_start")
+        slots = journal.stored_slots(spans)
+        words = journal.read(slots).groupBy(*keys, "word").agg(
             F.sum("deliveries").alias("deliveries"),
             F.bit_count(F.bit_or("seen")).alias("seen"),
             F.bit_count(F.bit_or("bad")).alias("bad"),
@@ -105,15 +107,15 @@ class FeedHealth(FeedJob):
             F.max("high").alias("high"),
             F.max("delay").alias("delay"),
         )
-        minutes = words.groupBy("slot", *keys).agg(
+        minutes = words.groupBy(*keys).agg(
             F.expr("sum(seen) AS messages"),
             F.expr("sum(deliveries) - sum(seen) AS repeats"),
             F.expr("max(high) - min(low) + 1 - sum(seen) AS skipped_offsets"),
             F.expr("sum(bad) AS non_requests"),
             F.expr("max(delay) AS max_lag_seconds"),
         )
-        self._health.replace(minutes)
+        self._health.put(minutes, slots)
 
     def result(self) -> DataFrame:
         """The stored figures, the current minute included."""
-        return self._health.read().drop("slot")
+        return self._health.rows()

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from functools import partial, reduce
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +10,7 @@ from footfall.concurrency import side_by_side
 from footfall.functions.clock import period_start
 from footfall.reports.catalog import Layout, Report, ReportContext, choose, tally
 from footfall.storage.stores import Store
+from footfall.storage.timeline import LAYOUT
 from footfall.streaming.job import FeedJob
 
 INTERVAL_SECONDS = 10
@@ -20,7 +22,10 @@ class IntervalReports(FeedJob):
     The feed needs only ``arrived_at`` and ``line``. Null lines are skipped, and a row that is
     delivered twice counts twice. Each micro-batch is read once for all reports. Its counts are
     journaled, so an interval that is spread over several micro-batches still ends up with one
-    right set of rows. By default a slot is one interval.
+    right set of rows.
+
+    ``writer`` tells this job's rows from those of others in the same collections. By default it is
+    derived from ``folder``, which no two jobs share.
     """
 
     def __init__(
@@ -32,30 +37,31 @@ class IntervalReports(FeedJob):
         store: Store,
         layout: Layout = Layout.STRINGS,
         interval_seconds: int = INTERVAL_SECONDS,
-        slot_seconds: int | None = None,
+        writer: str | None = None,
     ):
         self.grain_seconds = interval_seconds
+        writer = writer or f"stream-{sha256(folder.rstrip('/').encode()).hexdigest()[:12]}"
         super().__init__(
             spark,
             folder,
-            slot_seconds or interval_seconds,
             interval_seconds=interval_seconds,
             layout=layout.value,
             reports=sorted(set(names)),
             site=context.site,
+            writer=writer,
         )
         self._reports = choose(names, context)
         self._context = context
-        self._store = store
+        self._store = store.as_writer(writer)
         self._layout = layout
 
     def process(self, batch: DataFrame, epoch: int) -> None:
         lines = batch.where("line IS NOT NULL")
         lines = lines.withColumn("batch_start", period_start("arrived_at", self.grain_seconds))
         counts = tally(lines, self._reports, self._context.site, ["batch_start"])
-        journal, slots = self.record("counts", counts, epoch, "batch_start")
-        if slots:
-            publish = partial(self._publish, journal.read(slots))
+        journal, spans = self.record("counts", counts, epoch, "batch_start")
+        if spans:
+            publish = partial(self._publish, journal.read_around(spans))
             side_by_side(self.spark, *(partial(publish, report) for report in self._reports))
 
     def result(self) -> DataFrame:
@@ -63,22 +69,26 @@ class IntervalReports(FeedJob):
         return read_items(self.spark, self._store, self._reports)
 
     def _publish(self, counts: DataFrame, report: Report) -> None:
-        keys = ["slot", "batch_start"]
+        keys = [*LAYOUT, "batch_start"]
         rows = report.finish(counts, self._context, keys)
         columns = [*keys, *report.stored_columns(self._layout)]
-        self._store.put_slots(report.collection, rows, columns, ["batch_start", *report.identity])
+        self._store.put(report.collection, rows, columns, ["batch_start", *report.identity])
 
 
-def read_intervals(spark: SparkSession, store: Store, report: Report, layout: Layout) -> DataFrame:
-    """What :class:`IntervalReports` has stored for ``report``: ``batch_start`` and its columns."""
-    stored = store.read(spark, report.collection, f"batch_start timestamp, {report.schema(layout)}")
-    return stored.drop("slot")
+def read_intervals(
+    spark: SparkSession, store: Store, report: Report, layout: Layout, from_hour: int | None = None
+) -> DataFrame:
+    """What is stored for ``report``: ``writer``, ``batch_start``, null for a batch run, and its columns."""
+    schema = f"writer string, batch_start timestamp, {report.schema(layout)}"
+    return store.read(spark, report.collection, schema, from_hour)
 
 
-def read_items(spark: SparkSession, store: Store, reports: Sequence[Report]) -> DataFrame:
-    """The ``reports`` stored as strings, as ``(batch_start, collection, item, num, rate)`` rows."""
+def read_items(
+    spark: SparkSession, store: Store, reports: Sequence[Report], from_hour: int | None = None
+) -> DataFrame:
+    """The ``reports`` stored as strings, as ``(writer, batch_start, collection, item, num, rate)`` rows."""
     items = [
-        report.as_items(read_intervals(spark, store, report, Layout.STRINGS), ["batch_start"])
+        report.as_items(read_intervals(spark, store, report, Layout.STRINGS, from_hour), ["writer", "batch_start"])
         for report in reports
     ]
     return reduce(DataFrame.union, items)

@@ -2,21 +2,20 @@
 
 import json
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from footfall.functions.clock import MINUTE, floor_to
+from footfall.functions.clock import HOUR, floor_to
 from footfall.operators.lookup import Lookup
 from footfall.sources.feeds import MESSAGE_ID
 from footfall.storage.paths import SharedPath
-from footfall.storage.tables import Table
+from footfall.storage.scratch import pin_and_measure
+from footfall.storage.timeline import Timeline
 
 TRIGGER_SECONDS = 10
-SLOT_SECONDS = MINUTE
 
 
 def resumable_writer(feed: DataFrame, folder: str, every_seconds: int | None) -> DataStreamWriter:
@@ -30,24 +29,21 @@ def resumable_writer(feed: DataFrame, folder: str, every_seconds: int | None) ->
 class FeedJob(ABC):
     """A job that keeps its checkpoint, journals and tables under ``folder``.
 
-    Stored rows are partitioned into *slots* of ``slot_seconds``, named by the epoch second at which
-    they start. A micro-batch reads and rewrites only the slots it affects, however long the job
-    has run. Short slots suit a live feed; long ones spare a replay many small files.
+    Rows that belong to a time are stored in a :class:`Timeline`. A micro-batch reads and rewrites only
+    the slots that it affects, however long the job has run.
 
-    ``settings`` are the job's other parameters that its stored state depends on. A restart must keep
-    them and the slot length.
+    ``settings`` are the job's parameters that its stored state depends on. A restart must keep them.
     """
 
-    #: Slots must be a multiple of this, so that no group of the job's result spans two of them.
-    grain_seconds = 1
+    #: Slots are cut at multiples of this, so that no group of the job's result spans two of them.
+    grain_seconds = 10
 
-    def __init__(self, spark: SparkSession, folder: str, slot_seconds: int = SLOT_SECONDS, **settings: Any):
-        if slot_seconds <= 0 or slot_seconds % self.grain_seconds:
-            raise ValueError(f"slot_seconds must be a positive multiple of {self.grain_seconds}")
+    def __init__(self, spark: SparkSession, folder: str, **settings: Any):
+        if self.grain_seconds <= 0 or HOUR % self.grain_seconds:
+            raise ValueError(f"an interval must divide an hour, and {self.grain_seconds} seconds do not")
         self.spark = spark
         self.folder = folder
-        self.slot_seconds = slot_seconds
-        self._settings = {"job": type(self).__name__, "slot_seconds": slot_seconds, **settings}
+        self._settings = {"job": type(self).__name__, **settings}
 
     @abstractmethod
     def process(self, batch: DataFrame, epoch: int) -> None:
@@ -59,14 +55,15 @@ class FeedJob(ABC):
 
     def start(self, feed: DataFrame, every_seconds: int | None = TRIGGER_SECONDS) -> StreamingQuery:
         """Follow ``feed`` from where the last run stopped; see :func:`resumable_writer`."""
-        self._keep_settings()
+        self.keep_settings()
         return resumable_writer(feed, self.folder, every_seconds).foreachBatch(self.process).start()
 
     def catch_up(self, feed: DataFrame) -> None:
         """Process what ``feed`` holds since the last run, then return."""
         self.start(feed, None).awaitTermination()
 
-    def _keep_settings(self) -> None:
+    def keep_settings(self) -> None:
+        """Save the settings on the first start, and refuse a later start with other ones."""
         saved = SharedPath(self.spark, f"{self.folder}/settings.json")
         wanted = json.dumps(self._settings, sort_keys=True)
         earlier = saved.read_text() if saved.exists() else ""
@@ -75,47 +72,38 @@ class FeedJob(ABC):
         elif earlier != wanted:
             raise ValueError(f"{self.folder} was started with {earlier}, not {wanted}")
 
-    def table(self, name: str, schema: str) -> Table:
-        """A table of this job with one partition per slot."""
-        return Table(self.spark, f"{self.folder}/{name}", f"{schema}, slot bigint", ["slot"])
+    def timeline(self, name: str, schema: str, time: str) -> Timeline:
+        """A table of this job, laid out by its timestamp column ``time``."""
+        return Timeline(self.spark, f"{self.folder}/{name}", schema, time)
 
-    def slotted(self, rows: DataFrame, time: Column | str) -> DataFrame:
-        """``rows`` with the ``slot`` of the timestamp ``time``."""
-        return rows.withColumn("slot", floor_to(F.unix_seconds(time), self.slot_seconds))
+    def with_spans(self, rows: DataFrame, time: str) -> tuple[DataFrame, list[range]]:
+        """``rows``, computed once, and the grains of ``time`` that they fall in."""
+        grains = F.collect_set(floor_to(F.unix_seconds(time), self.grain_seconds))
+        rows, seen = pin_and_measure(rows, grains=F.array_join(F.sort_array(grains).cast("array<string>"), " "))
+        spans: list[range] = []
+        for grain in map(int, seen["grains"].split()):
+            start = spans.pop().start if spans and spans[-1].stop == grain else grain
+            spans.append(range(start, grain + self.grain_seconds))
+        return rows, spans
 
-    def slots_around(self, slots: Iterable[int], before: int = 0, after: int = 0) -> list[int]:
-        """The slots that lie within the given seconds before and after any of ``slots``."""
-        step = self.slot_seconds
-        shifts = range(-before // step * step, after + step, step)
-        return sorted({slot + shift for slot in slots for shift in shifts})
-
-    def slots_since(self, table: Table, second: int) -> list[int]:
-        """The stored slots of ``table`` that hold ``second`` or come after it."""
-        return [slot for slot in map(int, table.partitions()) if slot + self.slot_seconds > second]
-
-    def record(
-        self, name: str, rows: DataFrame, epoch: int, time: Column | str
-    ) -> tuple[Table, list[int]]:
-        """Add ``rows`` to a journal, and return it with the slots that they fall in.
+    def record(self, name: str, rows: DataFrame, epoch: int, time: str) -> tuple[Timeline, list[range]]:
+        """Add ``rows`` to a journal, and return it with the spans of ``time`` that they fall in.
 
         A journal has one folder per slot and micro-batch. A retry overwrites its own folders and
         no others, so whatever is computed from the journal counts each row once.
         """
-        entries = self.slotted(rows, time).withColumn("epoch", F.lit(epoch).cast("long"))
-        journal = Table(self.spark, f"{self.folder}/{name}", entries.schema, ["slot", "epoch"])
-        return journal, sorted(map(int, journal.replace(entries)))
+        rows, spans = self.with_spans(rows, time)
+        return self._journal(name, rows, spans, epoch, time), spans
 
     def first_deliveries(self, rows: DataFrame, epoch: int, *columns: Column | str) -> DataFrame:
         """The id, ``arrived_at`` and ``columns`` of the messages not delivered before, once each.
 
         Copies of a message share its ``arrived_at``, so only its own slot has to be searched,
-        however much later the copy comes.
+        however much later the copy comes. The journal holds nothing but ids and times.
         """
-        messages = rows.select(*MESSAGE_ID, "arrived_at", *columns).distinct()
-        journal, slots = self.record("deliveries", messages, epoch, "arrived_at")
-        delivered = journal.read(slots)
-        current = delivered.where(F.col("epoch") == epoch).select(messages.columns)
-        earlier = delivered.where(F.col("epoch") < epoch)
+        current, spans = self.with_spans(rows.select(*MESSAGE_ID, "arrived_at", *columns).distinct(), "arrived_at")
+        journal = self._journal("deliveries", current.select(*MESSAGE_ID, "arrived_at"), spans, epoch, "arrived_at")
+        earlier = journal.read_around(spans).where(F.col("epoch") < epoch)
         if earlier.isEmpty():
             return current
         # Only ids are shuffled to find the copies. They are few as a rule, and then broadcast.
@@ -123,3 +111,9 @@ class FeedJob(ABC):
         copies = Lookup(copies.selectExpr(*(f"{name} AS copied_{name}" for name in MESSAGE_ID)))
         is_copy = " AND ".join(f"{name} = copied_{name}" for name in MESSAGE_ID)
         return copies.join(current, F.expr(is_copy), "left_anti")
+
+    def _journal(self, name: str, rows: DataFrame, spans: list[range], epoch: int, time: str) -> Timeline:
+        entries = rows.withColumn("epoch", F.lit(epoch).cast("long"))
+        journal = Timeline(self.spark, f"{self.folder}/{name}", entries.schema, time, ["epoch"])
+        journal.put(entries, journal.slots_for(spans))
+        return journal

@@ -1,143 +1,155 @@
-"""Jobs that merge each micro-batch into totals which span the whole feed."""
+"""Jobs whose totals span the whole feed.
+
+The totals live in Spark's keyed state, in RocksDB, and each micro-batch stores only the keys that it
+changed. Its cost therefore follows what it holds, not how long the job has run.
+"""
+
+from abc import abstractmethod
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from footfall.functions.clock import DAY
 from footfall.functions.fields import first_article_url, first_ip
 from footfall.operators.lines import where_found
-from footfall.operators.lookup import Lookup
 from footfall.operators.ranges import RangeIndex
-from footfall.operators.ranking import count_by, top_k, total_by
+from footfall.operators.ranking import count_by, top_k
 from footfall.operators.requests import parse_requests
 from footfall.reports.traffic import TOP_ARTICLES
+from footfall.sources.feeds import MESSAGE_ID
+from footfall.storage.changelog import ChangeLog
 from footfall.storage.paths import SharedPath
-from footfall.storage.tables import Table, hash_bucket
-from footfall.streaming.job import SLOT_SECONDS, FeedJob
-
-BUCKETS = 8
-
-
-class RunningPageViews(FeedJob):
-    """Messages per address since the feed began, with the first and last arrival.
-
-    The totals are hashed into ``buckets`` partitions, and a micro-batch rewrites those it touches.
-    """
-
-    def __init__(
-        self, spark: SparkSession, folder: str, slot_seconds: int = SLOT_SECONDS, buckets: int = BUCKETS
-    ):
-        super().__init__(spark, folder, slot_seconds, buckets=buckets)
-        self._buckets = buckets
-        self._totals = Table(
-            spark,
-            f"{folder}/page_views",
-            "ip string, num bigint, first_arrived_at timestamp, last_arrived_at timestamp, bucket int",
-            ["bucket"],
+from footfall.storage.tables import Table
+from footfall.streaming.job import TRIGGER_SECONDS, FeedJob, resumable_writer
+
+# With these, state is kept on disk and a commit uploads only the batch's changes.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+_starting = Lock()
+
+
+class StatefulJob(FeedJob):
+    """A streaming aggregation in update mode: :meth:`process` gets the totals that a batch touched."""
+
+    @abstractmethod
+    def aggregate(self, feed: DataFrame) -> DataFrame:
+        """The totals over ``feed``."""
+
+    def start(self, feed: DataFrame, every_seconds: int | None = TRIGGER_SECONDS) -> StreamingQuery:
+        self.keep_settings()
+        writer = resumable_writer(self.aggregate(feed), self.folder, every_seconds).outputMode("update")
+        # A query copies the session's settings as it starts, so the session can have its own back.
+        with _starting:
+            unset = [name for name in _STATE_SETTINGS if self.spark.conf.get(name, None) is None]
+            try:
+                for name in unset:
+                    self.spark.conf.set(name, _STATE_SETTINGS[name])
+                return writer.foreachBatch(self.process).start()
+            finally:
+                for name in unset:
+                    self.spark.conf.unset(name)
+
+
+def page_view_totals(spark: SparkSession, folder: str) -> ChangeLog:
+    """The table that :class:`RunningPageViews` keeps under ``folder``."""
+    schema = "ip string, num bigint, first_arrived_at timestamp, last_arrived_at timestamp"
+    return ChangeLog(spark, f"{folder}/page_views", schema, ["ip"])
+
+
+def new_visitor_list(spark: SparkSession, folder: str) -> ChangeLog:
+    """The table that :class:`NewVisitors` keeps under ``folder``."""
+    schema = "ip string, first_arrived_at timestamp, location string"
+    return ChangeLog(spark, f"{folder}/new_visitors", schema, ["ip"])
+
+
+class RunningPageViews(StatefulJob):
+    """Messages per address since the feed began, with the first and last arrival."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self._totals = page_view_totals(spark, folder)
+
+    def aggregate(self, feed: DataFrame) -> DataFrame:
+        messages = feed.where("line IS NOT NULL").select(*MESSAGE_ID, "arrived_at", first_ip("line").alias("ip"))
+        return messages.dropDuplicates(MESSAGE_ID).groupBy("ip").agg(
+            F.count("*").alias("num"),
+            F.min("arrived_at").alias("first_arrived_at"),
+            F.max("arrived_at").alias("last_arrived_at"),
         )
 
     def process(self, batch: DataFrame, epoch: int) -> None:
-        messages = self.first_deliveries(batch.where("line IS NOT NULL"), epoch, first_ip("line").alias("ip"))
-        views = messages.withColumn("bucket", hash_bucket("ip", self._buckets)).selectExpr(
-            "*", "1L AS num", "arrived_at AS first_arrived_at", "arrived_at AS last_arrived_at"
-        )
-        self._totals.fold(epoch, self._add_up(views), self._add_up)
+        self._totals.put(batch, epoch)
 
     def result(self) -> DataFrame:
         """The stored totals; lines without an address are counted under null."""
-        return self._totals.read().drop("bucket")
-
-    @staticmethod
-    def _add_up(views: DataFrame) -> DataFrame:
-        return views.groupBy("bucket", "ip").agg(
-            F.sum("num").alias("num"),
-            F.min("first_arrived_at").alias("first_arrived_at"),
-            F.max("last_arrived_at").alias("last_arrived_at"),
-        )
+        return self._totals.read()
 
 
-class DailyLeaderboard(FeedJob):
+class DailyLeaderboard(StatefulJob):
     """Each request day's ``k`` most read articles, however late their lines arrive.
 
-    All of a day's counts are kept, since any article may still climb onto the leaderboard.
+    Counts only rise, so a day's new leaders are among its old ones and the articles just touched.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        site: str,
-        slot_seconds: int = SLOT_SECONDS,
-        k: int = TOP_ARTICLES,
-    ):
-        super().__init__(spark, folder, slot_seconds, site=site)
+    def __init__(self, spark: SparkSession, folder: str, site: str, k: int = TOP_ARTICLES):
+        super().__init__(spark, folder, site=site, k=k)
         self._site = site
         self._k = k
-        schema = "day date, url string, num bigint"
-        self._counts = Table(spark, f"{folder}/article_counts", schema, ["day"])
-        self._leaders = Table(spark, f"{folder}/leaderboard", f"{schema}, rank_no bigint", ["day"])
+        schema = "day date, url string, num bigint, rank_no bigint"
+        self._leaders = Table(spark, f"{folder}/leaderboard", schema, ["day"])
+
+    def aggregate(self, feed: DataFrame) -> DataFrame:
+        articles = parse_requests(where_found(feed, url=first_article_url("line", self._site)))
+        return count_by(articles.select(*MESSAGE_ID, "day", "url").dropDuplicates(MESSAGE_ID), "day", "url")
 
     def process(self, batch: DataFrame, epoch: int) -> None:
-        articles = parse_requests(where_found(batch, url=first_article_url("line", self._site)))
-        reads = self.first_deliveries(articles, epoch, "day", "url")
-        counts = count_by(reads, "day", "url")
-        days = self._counts.fold(epoch, counts, lambda rows: total_by(rows, "day", "url"))
-        self._leaders.replace(top_k(self._counts.read(days), self._k, [F.desc("num"), "url"], ["day"]))
+        self._leaders.fold(epoch, self._best(batch), self._best)
 
     def result(self) -> DataFrame:
         """The stored leaderboards."""
         return self._leaders.read()
 
+    def _best(self, counts: DataFrame) -> DataFrame:
+        current = counts.groupBy("day", "url").agg(F.max("num").alias("num"))
+        return top_k(current, self._k, [F.desc("num"), "url"], ["day"])
+
 
-class NewVisitors(FeedJob):
+class NewVisitors(StatefulJob):
     """Each address of the feed that the ``archive`` of log lines has never seen, with its location.
 
-    The first start reduces the archive to a table of its addresses. A micro-batch scans those and
-    the reported ones for its own addresses. An address stays in the slot that it was first reported
-    in, so older slots are rewritten only if an earlier message turns up.
+    The archive's addresses enter the state with the first micro-batch and are never read again. An
+    address is stored when it first appears, and again only if an earlier message of it turns up.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        archive: DataFrame,
-        ranges: RangeIndex,
-        slot_seconds: int = DAY,
-    ):
-        super().__init__(spark, folder, slot_seconds)
+    def __init__(self, spark: SparkSession, folder: str, archive: DataFrame, ranges: RangeIndex):
+        super().__init__(spark, folder)
         self._ranges = ranges
-        self._visitors = self.table("new_visitors", "ip string, first_arrived_at timestamp, location string")
-        known = SharedPath(spark, f"{folder}/known_addresses")
-        if not (known / "_SUCCESS").exists():
-            addresses = archive.select(first_ip("line").alias("known_ip")).distinct()
-            addresses.write.mode("append").parquet(str(known))
-        self._archived = spark.read.schema("known_ip string").parquet(str(known))
-
-    def process(self, batch: DataFrame, epoch: int) -> None:
-        if epoch <= self._visitors.last_change():
-            return
-        addresses = where_found(batch, ip=first_ip("line")).groupBy("ip")
-        arrivals = Lookup(addresses.agg(F.min("arrived_at").alias("first_arrived_at")))
-
-        reported = self._visitors.read().selectExpr(
-            "ip AS known_ip", "first_arrived_at AS reported_at", "slot AS reported_slot"
+        self._visitors = new_visitor_list(spark, folder)
+        self._known = SharedPath(spark, f"{folder}/known_addresses")
+        if not (self._known / "_SUCCESS").exists():
+            addresses = where_found(archive, ip=first_ip("line")).select("ip").distinct()
+            addresses.write.mode("append").parquet(str(self._known))
+
+    def aggregate(self, feed: DataFrame) -> DataFrame:
+        archived = self.spark.readStream.schema("ip string").parquet(str(self._known))
+        # In a stream, the current time is that of the micro-batch, and a retry keeps it.
+        arrivals = where_found(feed, ip=first_ip("line")).selectExpr("ip", "arrived_at", "now() AS batch")
+        addresses = arrivals.unionByName(archived, allowMissingColumns=True).groupBy("ip").agg(
+            F.min("arrived_at").alias("first_arrived_at"),
+            F.expr("bool_or(batch IS NULL) AS is_archived"),
+            F.expr("min(struct(arrived_at, batch)).batch = max(batch) AS is_news"),
         )
-        known = reported.unionByName(self._archived, allowMissingColumns=True)
-        same_ip = F.col("known_ip") == F.col("ip")
-        compared = arrivals.rows.join(arrivals.join(known, same_ip, "left_semi"), same_ip, "left")
-        news = compared.where("known_ip IS NULL OR first_arrived_at < reported_at")
+        return addresses.where("is_news AND NOT is_archived")
 
-        located = self.slotted(self._ranges.locate(news), "first_arrived_at").selectExpr(
-            "ip", "first_arrived_at", "location", "coalesce(reported_slot, slot) AS slot"
-        )
-        self._visitors.fold(epoch, located, self._earliest)
+    def process(self, batch: DataFrame, epoch: int) -> None:
+        self._visitors.put(self._ranges.locate(batch), epoch)
 
     def result(self) -> DataFrame:
         """The addresses reported so far."""
-        return self._visitors.read().drop("slot")
-
-    @staticmethod
-    def _earliest(sightings: DataFrame) -> DataFrame:
-        first = F.min(F.struct("first_arrived_at", "location")).alias("first")
-        return sightings.groupBy("slot", "ip").agg(first).select("slot", "ip", "first.*")
+        return self._visitors.read()

@@ -130,5 +130,14 @@ def assert_rows(actual, expected):
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
+def stored_collection(spark, folder, file_format="parquet"):
+    """A collection as any reader of plain files sees it, without the columns of its layout."""
+    return spark.read.load(str(folder), file_format).drop("writer", "hour", "slot")
+
+
+def data_files(folder):
+    return set(Path(folder).rglob("part-*"))
+
+
 def physical_plan(result):
     return result._jdf.queryExecution().executedPlan().toString()

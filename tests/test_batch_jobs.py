@@ -16,11 +16,25 @@ from footfall.jobs.side_tables import import_ranges
 from footfall.plans.data_set import SITE, DataSet
 from footfall.reports.catalog import REPORTS, Layout, ReportContext, compute
 from footfall.reports.visits import visit_sessions
+from footfall.sources.files import LogFiles
 from footfall.sources.tables import SCHEMAS
 from footfall.storage.stores import FolderStore
 from footfall.storage.tables import Table
 from footfall.streaming.interval_reports import IntervalReports
-from tests.support import assert_rows, at, frame, log, log_rows, numbered, request, rows_of, thread, url
+from tests.support import (
+    assert_rows,
+    at,
+    data_files,
+    frame,
+    log,
+    log_rows,
+    numbered,
+    request,
+    rows_of,
+    stored_collection,
+    thread,
+    url,
+)
 
 
 @pytest.fixture
@@ -34,7 +48,7 @@ def run_on_files(spark, tmp_path):
         store = FolderStore(f"{tmp_path}/store")
         side_files = f"{tmp_path}/ranges", f"{tmp_path}/boards"
         run_batch_reports(spark, [f"{tmp_path}/log"], ReportSetup(SITE, names, store, *side_files, layout))
-        return lambda collection: spark.read.parquet(f"{store.root}/{collection}")
+        return lambda collection: stored_collection(spark, f"{store.root}/{collection}")
 
     return run
 
@@ -42,7 +56,7 @@ def run_on_files(spark, tmp_path):
 def test_every_collection_has_its_two_string_columns(run_on_files):
     pages = [thread(1), "/forum.php?fid=7", "/search.php?mod=blog", "/home.php"]
     lines = [request(0, "119.167.246.9", referrer=url(page)) for page in pages] + ["1.1.1.1"] * 3 + [""]
-    stored = run_on_files(lines, list(REPORTS))
+    stored = run_on_files(lines, [name for name, report in REPORTS.items() if not report.intervals_only])
     expected = {
         "pv_1": ("ip", "num", [("119.167.246.9", "4"), ("1.1.1.1", "3"), ("", "1")]),
         "IP_rate_2": (
@@ -60,7 +74,7 @@ def test_every_collection_has_its_two_string_columns(run_on_files):
     for collection, (first, second, rows) in expected.items():
         assert stored(collection).dtypes == [(first, "string"), (second, "string")]
         assert_rows(stored(collection), rows)
-    assert ("1.1.1.1", "[null,null,null]") in rows_of(stored("urls_by_ip"))
+    assert ("1.1.1.1", "0", "[null,null,null]") in rows_of(stored("urls_by_ip"))
     assert ("GET", "4") in rows_of(stored("word_count"))
     assert_rows(stored("rejected_ip_ranges"), [(2, "broken", "malformed", None, None, None)])
 
@@ -74,9 +88,13 @@ def test_runs_append_and_an_empty_log_adds_nothing(run_on_files):
     for lines in (["1.1.1.1"], [], ["1.1.1.1"]):
         stored = run_on_files(lines, ["pv_by_ip"])
     assert_rows(stored("pv_1"), [("1.1.1.1", "1")] * 2)
+    assert stored("rejected_ip_ranges").count() == 1
 
 
-@pytest.mark.parametrize(("name", "complaint"), [("board_pv", "needs the boards"), ("nope", "among")])
+@pytest.mark.parametrize(
+    ("name", "complaint"),
+    [("board_pv", "needs the boards"), ("nope", "among"), ("url_lists_by_ip", "only the intervals")],
+)
 def test_a_report_that_cannot_run_is_refused(spark, name, complaint):
     with pytest.raises(ValueError, match=complaint):
         compute(log(spark, []), [name], ReportContext(SITE))
@@ -91,8 +109,9 @@ def test_ties_at_the_cut_go_to_the_lesser_key_and_null_comes_last(spark):
 def test_accepted_and_rejected_ranges_are_stored_apart(spark, tmp_path):
     lines = ["0.0.0.1\t0.0.0.5\tA", "0.0.0.5\t0.0.0.6\tB"]
     import_ranges(numbered(spark, lines), FolderStore(str(tmp_path)))
-    assert_rows(spark.read.parquet(f"{tmp_path}/ip_ranges"), [(1, 5, "A")])
-    assert_rows(spark.read.parquet(f"{tmp_path}/rejected_ip_ranges"), [(2, lines[1], "overlap", 5, 6, "B")])
+    assert_rows(stored_collection(spark, tmp_path / "ip_ranges"), [(1, 5, "A")])
+    rejected = stored_collection(spark, tmp_path / "rejected_ip_ranges")
+    assert_rows(rejected, [(2, lines[1], "overlap", 5, 6, "B")])
 
 
 def test_late_lines_join_their_day_and_a_reload_adds_nothing(spark, tmp_path):
@@ -104,11 +123,38 @@ def test_late_lines_join_their_day_and_a_reload_adds_nothing(spark, tmp_path):
     assert_rows(table.requests.read([date(2024, 3, 11)]).select("requested_at"), [(at(5),), (at(6),)])
     assert table.requests.read().count() == 3
     assert_rows(
-        table.quarantine.read(),
+        table.quarantine.read().drop("file_no"),
         [(2, "ex240311.log", "header", "#header"), (3, "ex240312.log", "field_count", "cut")],
     )
 
 
+def log_file(spark, root, name, lines):
+    (root / name).parent.mkdir(parents=True, exist_ok=True)
+    (root / name).write_text("\n".join(lines))
+    return LogFiles(spark, [str((root / name).parent)], str(root))
+
+
+def test_files_of_one_name_from_two_servers_both_count(spark, tmp_path):
+    table, totals = RequestTable(spark, str(tmp_path)), ArticleTotals(spark, str(tmp_path), SITE)
+    sizes = {"web 1/ex[1]+%20.log": 2, "web2/ex[1]+%20.log": 1}
+    for name, size in sizes.items():
+        files = log_file(spark, tmp_path / "logs", name, [request(referrer=url(thread(1)))] * size)
+        table.load_files(files)
+        assert totals.load_files(files) == [name]
+    assert totals.load_files(LogFiles(spark, [f"{tmp_path}/logs"], f"{tmp_path}/logs")) == []
+    assert_rows(totals.read(), [(url(thread(1)), 3, 2, *sizes)])
+    stored = dict(rows_of(table.read().select("line_id", "file_name")))
+    assert sorted(stored.values()) == [name for name, size in sizes.items() for _ in range(size)]
+
+
+def test_a_reloaded_file_leaves_none_of_its_earlier_rows(spark, tmp_path):
+    table = RequestTable(spark, str(tmp_path))
+    for lines in ([request(-5), request(1), request(2)[:30]], [request(0), request(1), request(2), request(3)]):
+        table.load_files(log_file(spark, tmp_path / "logs", "web/ex240311.log", lines))
+    assert_rows(table.read().select("line_id", "requested_at"), [(n + 1, at(n)) for n in range(4)])
+    assert_rows(table.quarantine.read(), [])
+
+
 def test_reports_give_the_same_from_the_stored_requests(spark, awkward_data, tmp_path):
     data, table = DataSet(spark, awkward_data), RequestTable(spark, str(tmp_path))
     table.load(data.lines())
@@ -162,6 +208,19 @@ def test_applying_a_release_twice_changes_nothing(spark, tmp_path):
     assert_rows(spark.read.parquet(f"{tmp_path}/releases/2/rejected_ip_ranges").select("line"), [("bad",)])
 
 
+def test_a_release_rewrites_only_the_blocks_that_it_changes(spark, tmp_path):
+    def release(near, far):
+        return numbered(spark, [f"0.0.0.0\t0.0.0.9\t{near}", f"200.0.0.0\t200.0.0.9\t{far}"])
+
+    locations = AddressLocations(spark, str(tmp_path))
+    locations.create(log(spark, ["0.0.0.1", "200.0.0.1"]), 1, release("A", "X"))
+    locations.apply_release(2, release("B", "X"))
+    near_files = data_files(tmp_path / "address_locations" / "block=0")
+    locations.apply_release(3, release("B", "Y"))
+    assert near_files and near_files == data_files(tmp_path / "address_locations" / "block=0")
+    assert_rows(locations.read(), [("0.0.0.1", 1, "B", "B", "same"), ("200.0.0.1", 1, "X", "Y", "moved")])
+
+
 def test_a_rollup_replaces_the_hours_it_reads(spark, tmp_path):
     store, rollup = FolderStore(f"{tmp_path}/store"), HourlyRollup(spark, str(tmp_path))
     job = IntervalReports(spark, str(tmp_path), ["pv_by_ip"], ReportContext(SITE), store)
@@ -172,5 +231,8 @@ def test_a_rollup_replaces_the_hours_it_reads(spark, tmp_path):
     arrive(0, [0] * 9 + [10] * 10 + [3600])
     rollup.run(store, ["pv_by_ip"])
     arrive(1, [3700, 3701])
+    for earlier in data_files(min(tmp_path.glob("store/pv_1/*/hour=*"))):
+        # Damaged on purpose: opening an hour before the wanted one would fail.
+        earlier.write_bytes(b"no longer Parquet")
     rollup.run(store, ["pv_by_ip"], since=at(3700).replace(tzinfo=UTC))
     assert_rows(rollup.read(), [(at(0), "pv_1", "", 19, 2, 10), (at(3600), "pv_1", "", 3, 2, 2)])

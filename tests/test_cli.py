@@ -1,12 +1,13 @@
 """The command line, from arguments to stored output."""
 
 import gzip
+import json
 
 import pytest
 
 from footfall.cli import main
 from footfall.plans import intervals, live, loading, standard
-from tests.support import assert_rows, duck, request, thread, url
+from tests.support import assert_rows, duck, request, stored_collection, thread, url
 
 
 def test_batch_appends_the_chosen_reports(spark, tmp_path):
@@ -15,19 +16,30 @@ def test_batch_appends_the_chosen_reports(spark, tmp_path):
         f"batch --log {tmp_path}/log --site http://forum.example.com --store {tmp_path}/store "
         "--format json --reports top_articles,pv_by_ip --top-articles 1".split()
     )
-    assert_rows(spark.read.json(f"{tmp_path}/store/Top50_3"), [("2", url(thread(2)))])
-    assert_rows(spark.read.json(f"{tmp_path}/store/pv_1"), [("10.0.0.1", "3")])
+    assert_rows(stored_collection(spark, tmp_path / "store/Top50_3", "json"), [("2", url(thread(2)))])
+    assert_rows(stored_collection(spark, tmp_path / "store/pv_1", "json"), [("10.0.0.1", "3")])
+
+
+@pytest.mark.parametrize("layout", ["strings", "typed"])
+def test_a_long_url_list_can_be_rebuilt_from_its_stored_chunks(spark, tmp_path, layout):
+    urls = [url(f"/{n:04}") for n in range(2500)]
+    (tmp_path / "log").write_text("\n".join(request(referrer=page) for page in reversed(urls)))
+    main(f"batch --log {tmp_path}/log --site a --store {tmp_path} --reports urls_by_ip --layout {layout}".split())
+    chunks = sorted(stored_collection(spark, tmp_path / "urls_by_ip").collect(), key=lambda row: int(row.chunk_no))
+    lists = [json.loads(row.urls) if layout == "strings" else row.urls for row in chunks]
+    assert lists == [urls[:1000], urls[1000:2000], urls[2000:]]
 
 
 def test_stream_resumes_without_recounting_and_rolls_up(spark, small_data, tmp_path):
     for _ in range(2):
         main(
             f"stream --brokers recorded:{small_data} --folder {tmp_path}/job --store {tmp_path}/store "
-            "--site http://forum.example.com/ --slot 3600 --once".split()
+            "--site http://forum.example.com/ --once".split()
         )
     _, expected = duck(small_data, intervals.STREAM_SUSPICIOUS_IPS_SQL)
     expected = [(start, str(num), f"Some({ip})" if ip else "None") for start, _, ip, num in expected]
-    assert_rows(spark.read.parquet(f"{tmp_path}/store/danger_IP_8").drop("slot"), expected)
+    assert_rows(stored_collection(spark, tmp_path / "store/danger_IP_8"), expected)
+    assert len(list(tmp_path.rglob("*.parquet"))) < 30
 
     main(f"rollup --store {tmp_path}/store --folder {tmp_path} --since 2024-03-11T00:30".split())
     columns, expected = duck(small_data, loading.STORED_REPORT_ROLLUP_SQL)
@@ -49,7 +61,7 @@ def test_loads_can_be_pointed_at_a_growing_folder(spark, tmp_path, capsys):
 
 
 def test_watch_keeps_a_plain_parquet_table(spark, awkward_data, tmp_path):
-    main(f"watch bans --brokers recorded:{awkward_data} --folder {tmp_path} --slot 600 --once".split())
+    main(f"watch bans --brokers recorded:{awkward_data} --folder {tmp_path} --once".split())
     columns, expected = duck(awkward_data, live.STREAM_IP_BANS_SQL)
     assert_rows(spark.read.parquet(f"{tmp_path}/bans").select(columns), expected)
 

@@ -12,7 +12,7 @@ from footfall.operators.ordering import with_previous, with_total_before
 from footfall.operators.pairs import pairs_among, pairs_within
 from footfall.operators.percentiles import exact_percentiles
 from footfall.operators.ranking import top_k
-from footfall.reports.traffic import url_chunks_by_ip
+from footfall.reports.traffic import urls_by_ip
 from tests.support import assert_rows, frame, physical_plan
 
 SCHEMA = "key string, place bigint, value bigint"
@@ -49,7 +49,7 @@ def test_a_long_url_list_continues_over_chunks(spark, many_tasks):
     hits = [("hot", f"u{n:03}", 1 + n % 4) for n in range(90)] + [("hot", None, 25), (None, "u", 7)]
     lists = {"hot": [None] * 25 + [u for _, u, num in hits[:90] for _ in range(num)], None: ["u"] * 7}
     expected = [(ip, n // 7, urls[n : n + 7]) for ip, urls in lists.items() for n in range(0, len(urls), 7)]
-    assert_rows(url_chunks_by_ip(frame(spark, "ip string, url string, num bigint", hits), size=7), expected)
+    assert_rows(urls_by_ip(frame(spark, "ip string, url string, num bigint", hits), size=7), expected)
 
 
 def test_percentiles_are_the_values_at_their_positions(spark, many_tasks):

@@ -3,6 +3,8 @@
 import gzip
 
 import pytest
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from footfall.sources.feeds import Subscription, from_kafka_records
 from footfall.sources.files import read_log_files, read_numbered_lines, write_log_files, write_numbered_lines
@@ -23,6 +25,13 @@ def test_log_lines_and_file_names_survive_a_round_trip(spark, tmp_path):
     assert_rows(read_log_files(spark, f"{tmp_path}/logs").drop("line_id"), rows)
 
 
+def test_byte_order_marks_survive_a_round_trip(spark, tmp_path):
+    lines = ["\ufeffa", "\ufeff\ufeffb\ufeff", "\ufeff"]
+    rows = [(f"{first}.log", line) for first in range(3) for line in lines[first:] + lines]
+    write_log_files(frame(spark, "file_name string, line string", rows).coalesce(1), f"{tmp_path}/logs")
+    assert_rows(read_log_files(spark, f"{tmp_path}/logs").drop("line_id"), rows)
+
+
 def test_line_ids_ascend_within_each_log_file(spark, tmp_path, set_conf):
     sizes = {"a.log": 700, "b.log": 30, "c.log": 1000}
     for name, size in sizes.items():
@@ -53,6 +62,11 @@ def test_a_subscription_starts_at_the_earliest_offset():
     }
 
 
+def test_a_consumer_group_can_be_fixed():
+    options = Subscription("a:9092", "web", "reports", fixed_group=True).kafka_options()
+    assert options["kafka.group.id"] == "reports" and "groupIdPrefix" not in options
+
+
 @pytest.mark.parametrize("topics", [None, "", " , "])
 def test_a_subscription_to_kafka_needs_a_topic(topics):
     with pytest.raises(ValueError, match="topic"):
@@ -64,4 +78,8 @@ def test_kafka_values_become_lines(spark):
     values = ["\u4f60\r\n".encode(), b"", None]
     records = frame(spark, schema, [(b"key", value, "web", 2, n, at(n)) for n, value in enumerate(values)])
     expected = [("web", 2, n, at(n), line) for n, line in enumerate(["\u4f60\r\n", "", None])]
-    assert_rows(from_kafka_records(records), expected)
+    by_broker, by_shipper = (records.withColumn("timestampType", F.lit(kind)) for kind in (1, 0))
+    assert_rows(from_kafka_records(by_broker), expected)
+    assert_rows(from_kafka_records(by_shipper, trust_shipper_time=True), expected)
+    with pytest.raises(SparkRuntimeException, match="web needs LogAppendTime"):
+        from_kafka_records(by_shipper).collect()

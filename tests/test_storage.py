@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceWriter, WriterCommitMessage
 
 from footfall.operators.ranking import total_by
+from footfall.storage.changelog import ChangeLog
 from footfall.storage.scratch import pin, scratch_folder, shared_folder
 from footfall.storage.stores import FolderStore, MongoStore
 from footfall.storage.tables import Table
-from tests.support import assert_rows, frame
+from footfall.storage.timeline import Timeline
+from tests.support import assert_rows, data_files, frame
 
 SCHEMA = "key string, num bigint, part bigint"
 
@@ -72,6 +74,37 @@ def test_a_covered_partition_can_become_empty(table):
     assert_rows(table.read(), [("a", 1, 2), ("b", 1, 3)])
 
 
+def test_slots_follow_the_writes_and_end_with_their_hour(spark, tmp_path):
+    timeline = Timeline(spark, str(tmp_path), "time timestamp", "time")
+
+    def put(*seconds):
+        slots = timeline.slots_for(range(second, second + 10) for second in seconds)
+        rows = frame(spark, "second bigint", [(second,) for second in seconds])
+        timeline.put(rows.select(F.timestamp_seconds("second").alias("time")), slots)
+        return slots
+
+    assert put(-20, 0, 500, 3590, 3700) == [range(-3600, -10), range(0, 3600), range(3600, 3710)]
+    assert put(3710) == put(3710) == [range(3710, 3720)]
+    assert put(3650, 3800) == [range(3600, 3710), range(3720, 3810)]
+    with patch.object(Table, "partitions", autospec=True, side_effect=Table.partitions) as listing:
+        assert timeline.slots_since(3710) == [range(3710, 3720), range(3720, 3810)]
+    assert [call.args[1:] for call in listing.call_args_list] == [(3600,)]
+    stored = timeline.rows().select(F.unix_seconds("time"))
+    assert_rows(stored, [(second,) for second in (-20, 0, 500, 3590, 3650, 3710, 3800)])
+
+
+def test_compacting_a_change_log_changes_no_row_and_spares_reading_old_changes(spark, tmp_path):
+    log = ChangeLog(spark, str(tmp_path), "key string, num bigint", ["key"])
+    log.compact()
+    for epoch, rows in enumerate([[("a", 1), (None, 1), ("c", 1)], [("a", None)], [], [(None, 3)]]):
+        log.put(frame(spark, "key string, num bigint", rows), epoch)
+    log.compact()
+    for superseded in data_files(tmp_path / "changes" / "epoch=0"):
+        # Damaged on purpose: reading it again would fail.
+        superseded.write_bytes(b"no longer Parquet")
+    assert_rows(log.read(), [("a", None), (None, 3), ("c", 1)])
+
+
 @pytest.mark.parametrize("file_format", ["parquet", "orc", "json"])
 def test_a_folder_store_appends_and_keeps_empty_strings(spark, tmp_path, file_format):
     store = FolderStore(str(tmp_path), file_format)
@@ -116,12 +149,12 @@ def test_mongo_documents_get_an_id_that_survives_a_revision(spark, tmp_path):
     store = MongoStore("mongodb://db.example", "traffic", {"record": str(record)})
     for leader in ("a", "b"):
         rows = frame(spark, "slot bigint, rank_no bigint, ip string", [(10, 1, leader)])
-        store.put_slots("leaders", rows, ["slot", "ip"], ["slot", "rank_no"])
+        store.put("leaders", rows, ["slot", "ip"], ["slot", "rank_no"])
 
     (options, first), (_, second) = map(json.loads, record.read_text().splitlines())
     target = {"connection.uri": "mongodb://db.example", "database": "traffic", "collection": "leaders"}
     assert options.items() >= target.items()
-    assert first == {"_id": '{"slot":10,"rank_no":1}', "slot": 10, "ip": "a"}
+    assert first == {"_id": '{"writer":"batch","slot":10,"rank_no":1}', "slot": 10, "ip": "a", "writer": "batch"}
     assert second == first | {"ip": "b"}
     assert_rows(store.read(spark, "leaders", "name string"), [("traffic.leaders",)])
 

@@ -7,30 +7,42 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from footfall.jobs.batch_reports import store_reports
 from footfall.plans import intervals, live
 from footfall.plans.data_set import SITE, DataSet
-from footfall.reports.catalog import CONTENT_REPORTS, VISITOR_REPORTS, ReportContext
+from footfall.reports.catalog import CONTENT_REPORTS, VISITOR_REPORTS, ReportContext, choose
 from footfall.sources.feeds import Subscription
 from footfall.sources.tables import SCHEMAS
 from footfall.storage.stores import FolderStore
 from footfall.streaming.event_time import LiveVisits, MinuteTraffic, RateAlerts, SearchFollowups
 from footfall.streaming.floods import FloodBans, SurgeSuspects
 from footfall.streaming.ingest import FeedHealth, RequestIngest, land_lines, read_landed_lines
-from footfall.streaming.interval_reports import IntervalReports
+from footfall.streaming.interval_reports import IntervalReports, read_items
 from footfall.streaming.running_totals import DailyLeaderboard, NewVisitors, RunningPageViews
+from footfall.streaming.screening import VerdictScreening
 from tests.awkward import awkward_messages
-from tests.support import arrow_table, assert_rows, at, duck, frame, message, request, rows_of, thread
-
-SLOT_SECONDS = 300
+from tests.support import (
+    arrow_table,
+    assert_rows,
+    at,
+    data_files,
+    duck,
+    frame,
+    log,
+    message,
+    request,
+    rows_of,
+    thread,
+)
 
 
 def suite(spark, folder, names, context):
     store = FolderStore(f"{folder}/store")
-    return IntervalReports(spark, folder, names, context, store, slot_seconds=SLOT_SECONDS)
+    return IntervalReports(spark, folder, names, context, store)
 
 
 def plain(job):
-    return lambda spark, folder, data: job(spark, folder, SLOT_SECONDS)
+    return lambda spark, folder, data: job(spark, folder)
 
 
 JOBS = {
@@ -45,15 +57,17 @@ JOBS = {
         intervals.STREAM_CONTENT_SUITE_SQL,
     ),
     "leaderboard": (
-        lambda spark, folder, data: DailyLeaderboard(spark, folder, SITE, SLOT_SECONDS),
+        lambda spark, folder, data: DailyLeaderboard(spark, folder, SITE),
         live.STREAM_DAILY_TOP_ARTICLES_SQL,
     ),
     "new visitors": (
-        lambda spark, folder, data: NewVisitors(
-            spark, folder, data.lines(), data.range_index(), SLOT_SECONDS
-        ),
+        lambda spark, folder, data: NewVisitors(spark, folder, data.lines(), data.range_index()),
         live.STREAM_NEW_VISITORS_SQL,
     ),
+    "screening": (
+        lambda spark, folder, data: VerdictScreening(spark, folder, lambda: data.table("ip_verdicts")),
+        live.STREAM_VERDICT_SCREENING_SQL,
+    ),
     "ingest": (plain(RequestIngest), live.STREAM_REQUEST_INGEST_SQL),
     "feed health": (plain(FeedHealth), live.STREAM_FEED_HEALTH_SQL),
     "page views": (plain(RunningPageViews), live.STREAM_RUNNING_PV_SQL),
@@ -174,14 +188,50 @@ def test_every_message_is_stored_or_quarantined(spark, tmp_path):
     assert_rows(job.result().select("msg_offset", "millis"), [(0, 5)])
     assert_rows(job.quarantined().select("msg_offset", "reason"), [(1, "no_value"), (2, "field_count")])
     assert (tmp_path / "requests" / "day=2024-03-11").is_dir()
+    assert "line" not in spark.read.parquet(f"{tmp_path}/deliveries").columns
 
 
 def test_a_micro_batch_leaves_finished_intervals_alone(spark, tmp_path):
     job = IntervalReports(spark, str(tmp_path), ["pv_by_ip"], ReportContext(SITE), FolderStore(str(tmp_path)))
     feed_batches(job, [(0, "")])
-    first_files = set(tmp_path.glob("pv_1/*/*.parquet"))
+    first_files = data_files(tmp_path / "pv_1")
     job.process(frame(spark, SCHEMAS["log_messages"], [message(1, 10, "")]), 1)
-    assert first_files and first_files < set(tmp_path.glob("pv_1/*/*.parquet"))
+    assert first_files and first_files < data_files(tmp_path / "pv_1")
+
+
+def test_writers_that_share_a_store_keep_each_others_rows(spark, tmp_path):
+    store, names, context = FolderStore(f"{tmp_path}/store"), ["pv_by_ip"], ReportContext(SITE)
+    first, second = (IntervalReports(spark, f"{tmp_path}/{n}", names, context, store) for n in range(2))
+    store_reports(log(spark, ["1.1.1.1"] * 5), names, context, store)
+    feed_batches(first, [(0, "1.1.1.1")])
+    feed_batches(second, [(0, "1.1.1.1")] * 3)
+    feed_batches(first, [(0, "1.1.1.1")], [(9, "1.1.1.1")])
+    stored = read_items(spark, store, choose(names)).select("batch_start", "num")
+    assert_rows(stored, [(None, 5), (at(0), 2), (at(0), 3)])
+
+
+def test_running_totals_store_only_the_keys_that_a_batch_changes(spark, awkward_data, tmp_path):
+    broker, ranges = Broker(spark, tmp_path), DataSet(spark, awkward_data).range_index()
+    broker.deliver([message(n, 5, f"1.1.1.{n}") for n in range(50)])
+    broker.deliver([message(0, 5, "1.1.1.0"), message(50, 6, "1.1.1.1"), message(51, 4, "1.1.1.2")])
+    RunningPageViews(spark, f"{tmp_path}/views").catch_up(broker.feed)
+    NewVisitors(spark, f"{tmp_path}/new", log(spark, ["1.1.1.3"]), ranges).catch_up(broker.feed)
+    views = spark.read.parquet(f"{tmp_path}/views/page_views/changes/epoch=1")
+    assert_rows(views, [("1.1.1.1", 2, at(5), at(6)), ("1.1.1.2", 2, at(4), at(5))])
+    news = spark.read.parquet(f"{tmp_path}/new/new_visitors/changes/epoch=1").drop("location")
+    assert_rows(news, [("1.1.1.2", at(4))])
+
+
+def test_screening_takes_up_new_verdicts_and_none_reaches_back(spark, tmp_path):
+    verdicts = [(1, "1.1.1.1", True, at(10)), (2, "1.1.1.1", None, at(11))]
+    job = VerdictScreening(spark, str(tmp_path), lambda: frame(spark, SCHEMAS["ip_verdicts"], verdicts))
+    feed_batches(job, [(9, "1.1.1.1"), (10, "1.1.1.1"), (12, "1.1.1.1"), (12, "")])
+    verdicts += [(3, "1.1.1.1", True, at(20)), (4, "1.1.1.1", False, at(20))]
+    job.process(frame(spark, SCHEMAS["log_messages"], [message(4, 20, "1.1.1.1"), message(3, 12, "")]), 1)
+    assert_rows(
+        job.result().select("msg_offset", "verdict_id", "blocked"),
+        [(0, None, False), (1, 1, True), (2, 1, True), (3, None, False), (4, 4, False)],
+    )
 
 
 def test_landing_keeps_copies_and_a_restart_adds_nothing(spark, tmp_path):
@@ -208,9 +258,10 @@ def test_a_restart_must_keep_the_settings(spark, tmp_path):
     broker = Broker(spark, tmp_path)
     FloodBans(spark, f"{tmp_path}/job").catch_up(broker.feed)
     with pytest.raises(ValueError, match="was started with"):
-        FloodBans(spark, f"{tmp_path}/job", slot_seconds=120).catch_up(broker.feed)
+        FloodBans(spark, f"{tmp_path}/job", threshold=3).catch_up(broker.feed)
 
 
-def test_a_slot_must_hold_whole_groups(spark, tmp_path):
-    with pytest.raises(ValueError, match="multiple of 60"):
-        FeedHealth(spark, str(tmp_path), slot_seconds=90)
+def test_an_hour_must_hold_whole_intervals(spark, tmp_path):
+    store = FolderStore(str(tmp_path))
+    with pytest.raises(ValueError, match="divide an hour"):
+        IntervalReports(spark, str(tmp_path), ["pv_by_ip"], ReportContext(SITE), store, interval_seconds=7)
