@@ -176,7 +176,10 @@ def _mapped_blocks(docs: DataFrame, definition: str, chunk_bytes: int, block_byt
 
     def map_block(*row) -> Iterator[tuple]:
         *block, maps, tape, lead = row
-        yield *block, maps or _transducer(definition).state_maps(tape, lead, chunk_bytes)
+        if tape is None:
+            yield *block, [[(step["state"], step["tokens"]) for step in state_map] for state_map in maps]
+        else:
+            yield *block, _transducer(definition).state_maps(tape, lead, chunk_bytes)
 
     keyed = docs.withColumns({"content": F.xxhash64("text"), "n_bytes": F.octet_length("text")})
     blocks = map_texts(keyed, cut_blocks, f"{_BLOCK}, tape binary, lead int")
