@@ -145,7 +145,7 @@ class _BlockReader(HTMLParser):
         if tag == "a" and "href" not in attrs:
             return
         classes = attrs.get("class") or ""
-        furniture, article = _hints(" ".join([classes, *(attrs.get(name) or "" for name in ("id", "role", "itemprop"))]))
+        furniture, article = _hints(" ".join(attrs.get(name) or "" for name in ("class", "id", "role", "itemprop")))
         hidden = "hidden" in attrs or attrs.get("aria-hidden") == "true" or _INVISIBLE.search(attrs.get("style") or "")
         # Paragraphs are alike whatever their class, and no two cells of a layout table are.
         shape = hash((self._holder.shape, tag, {"p": "", "td": len(self.page.elements)}.get(tag, classes)))

@@ -190,6 +190,7 @@ def _article_and_body(page: Page, labels: dict[int, Label]) -> tuple[Element | N
     def rank(choice: tuple[Element | None, Element]) -> tuple[bool, float]:
         article, body = choice
         titled = body.tag not in _WHOLE_PAGE and any(map(body.holds, opening))
-        return bool(article) and any(map(article.holds, opening)), scores[choice] * (3 if article else 1) * (4 if titled else 1)
+        score = scores[choice] * (3 if article else 1) * (4 if titled else 1)
+        return article is not None and any(map(article.holds, opening)), score
 
     return max(+scores, key=rank, default=(None, page.elements[0]))

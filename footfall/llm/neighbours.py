@@ -136,7 +136,8 @@ class TreeIndex:
             .repartition("shard")
             .sortWithinPartitions("shard", F.col("leaf").asc_nulls_last(), "id")
         )
-        found = map_partitions(together, partial(_search_shards, k), "query_id long, vec_id long, score double, leaf int")
+        schema = "query_id long, vec_id long, score double, leaf int"
+        found = map_partitions(together, partial(_search_shards, k), schema)
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
         return found.select("query_id", rank.alias("rank"), "vec_id", "score", "leaf").where(F.col("rank") <= k)
 

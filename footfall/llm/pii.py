@@ -63,10 +63,10 @@ def _with_spans(docs: DataFrame, model: SpanModel | None) -> DataFrame:
         )
 
     def uncovered(spans: Column) -> Column:
-        return let(
-            running(spans["end"], F.greatest),
-            lambda reach: F.filter(spans, lambda span, i: span["certain"] | (i == 0) | (span["end"] > F.get(reach, i - 1))),
-        )
+        def beyond(reach: Column) -> Column:
+            return F.filter(spans, lambda span, i: span["certain"] | (i == 0) | (span["end"] > F.get(reach, i - 1)))
+
+        return let(running(spans["end"], F.greatest), beyond)
 
     rows = with_computed(nested(docs), proposed=candidates(F.coalesce("row.text", F.lit(""))))
     rows = rows.withColumn("accepted", F.sort_array(F.transform(F.filter("proposed", model.accepts), sortable)))

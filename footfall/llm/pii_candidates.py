@@ -98,8 +98,16 @@ GENERATORS = (
     ),
     Generator("ip", _DIGIT, rf"{_OPEN}[0-9]{{1,3}}+(?:{_DOT}[0-9]{{1,3}}+){{3}}{_CLOSE}"),
     Generator("ip", _DIGIT, rf"{_OPEN}(?:[0-9A-Fa-f]{{1,4}}+::?+){{1,7}}+[0-9A-Fa-f]{{1,4}}+{_CLOSE}"),
-    Generator("card", _DIGIT, rf"{_OPEN}[0-9]{{4}}([ .-]?)(?:[0-9]{{4}}\1[0-9]{{4}}\1[0-9]{{4}}|[0-9]{{6}}\1[0-9]{{5}}){_CLOSE}"),
-    Generator("phone", _DIGIT, rf"{_OPEN}(?:\+?1[ .-]?)?(?:\([0-9]{{3}}\) ?|[0-9]{{3}}[ .-])[0-9]{{3}}[ .-][0-9]{{4}}{_CLOSE}"),
+    Generator(
+        "card",
+        _DIGIT,
+        rf"{_OPEN}[0-9]{{4}}([ .-]?)(?:[0-9]{{4}}\1[0-9]{{4}}\1[0-9]{{4}}|[0-9]{{6}}\1[0-9]{{5}}){_CLOSE}",
+    ),
+    Generator(
+        "phone",
+        _DIGIT,
+        rf"{_OPEN}(?:\+?1[ .-]?)?(?:\([0-9]{{3}}\) ?|[0-9]{{3}}[ .-])[0-9]{{3}}[ .-][0-9]{{4}}{_CLOSE}",
+    ),
     Generator("phone", _DIGIT, rf"{_OPEN}[+(]?[0-9](?:\)?[ ./-]?\(?[0-9]){{6,14}}+{_CLOSE}"),
     Generator("ssn", _DIGIT, rf"{_OPEN}[0-9]{{3}}([ -]?)[0-9]{{2}}\1[0-9]{{4}}{_CLOSE}"),
     Generator("iban", _DIGIT, rf"{_OPEN}[A-Z]{{2}}[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{2,7}}(?: ?[0-9]{{1,3}})?{_CLOSE}"),

@@ -33,7 +33,8 @@ _TEMPLATES = (
     ("", "look at ~~~~.~~~~|~~~~ at ~~~~~.py|stop at ##.##|~~~ at ~~~ dot ~~~~~|~~~~~ @ #.##", _PLAIN),
     (
         "ip",
-        "2001:db8:%%%%:%%%:%%%%:%%%%:%%:%%%%|fe80::%%%:%%%%:%%%%:%%%%|2001:db8::%%%%|1##[.]##[.]#[.]##|1# dot ## dot # dot 1##",
+        "2001:db8:%%%%:%%%:%%%%:%%%%:%%:%%%%|fe80::%%%:%%%%:%%%%:%%%%|2001:db8::%%%%"
+        "|1##[.]##[.]#[.]##|1# dot ## dot # dot 1##",
         f"ip |from host |{_PLAIN}",
     ),
     ("", "1#:3#|0#:1#:5#|#:##|!##.!##.9##.!###|1#.#.#####.###", f"at |version |{_PLAIN}"),
@@ -43,7 +44,11 @@ _TEMPLATES = (
         "|37#############|4###.####.####.####",
         f"card |paid with visa |{_PLAIN}",
     ),
-    ("", "!###############|#### #### #### ####|!##-###-####|###-##-####|##########", "order |invoice no. |tracking |serial "),
+    (
+        "",
+        "!###############|#### #### #### ####|!##-###-####|###-##-####|##########",
+        "order |invoice no. |tracking |serial ",
+    ),
     ("", "1###############|9###############|978-#-###-#####-#|17###########|19## 19## 20## 20##|############", _PLAIN),
     (
         "phone",
@@ -52,7 +57,11 @@ _TEMPLATES = (
         f"call |phone: |Tel. |{_PLAIN}",
     ),
     ("phone", "!#########|###-####|0##########|!## ## ## ##|!## ### ###", "call me on |phone: |mobile |fax "),
-    ("", "##|###|####|######|#########|1#########|1 ### ###|##.###.###|19##-20##|#.#######|## ## ## ##|###-####", _PLAIN),
+    (
+        "",
+        "##|###|####|######|#########|1#########|1 ### ###|##.###.###|19##-20##|#.#######|## ## ## ##|###-####",
+        _PLAIN,
+    ),
     ("", f"{'#' * 22}|{'#' * 60}|{'# ' * 20}#|+{'#' * 24}|+## ###|{'###.' * 7}###", _PLAIN),
     ("ssn", "###-##-####", f"SSN |{_PLAIN}"),
     ("ssn", "#########|### ## ####", "SSN: |social security number "),

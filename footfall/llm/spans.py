@@ -74,4 +74,5 @@ def replace_spans(text: Column, spans: Column, replacement: Callable[[Column], C
         parts = F.transform(cuts, lambda span, i: F.concat(after(i - 1, span["byte_start"]), replacement(span)))
         return F.concat(F.array_join(parts, ""), after(F.array_size(cuts) - 1, F.length(data)))
 
-    return let(spans, lambda cuts: F.when(cuts.isNotNull(), let(text.cast("binary"), lambda data: replaced(data, cuts))))
+    encoded = text.cast("binary")
+    return let(spans, lambda cuts: F.when(cuts.isNotNull(), let(encoded, lambda data: replaced(data, cuts))))
