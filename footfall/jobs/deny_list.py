@@ -21,7 +21,8 @@ def deny_blocks(verdicts: DataFrame, lines: DataFrame) -> DataFrame:
     """
     well_formed = F.col("ip").rlike(rf"^{IP_PATTERN}\z")
     decided = verdicts.where("abusive IS NOT NULL").select(
-        F.when(well_formed, ip_number("ip")).alias("number"), F.struct("reviewed_at", "verdict_id", "abusive").alias("verdict")
+        F.when(well_formed, ip_number("ip")).alias("number"),
+        F.struct("reviewed_at", "verdict_id", "abusive").alias("verdict"),
     )
     visiting = lines_per_ip(lines).select(ip_number("ip").alias("number"), "num")
     addresses = (

@@ -45,7 +45,9 @@ class RequestTable:
             "line_id bigint, file_name string, reason string, line string, file_no bigint",
             ["file_no"],
         )
-        self._files = Table(spark, f"{folder}/request_files", "name string, file_no bigint, first_no bigint", ["first_no"])
+        self._files = Table(
+            spark, f"{folder}/request_files", "name string, file_no bigint, first_no bigint", ["first_no"]
+        )
 
     def load_files(self, files: LogFiles) -> None:
         """Load text files. A line's id follows from its file and position, so it is unique across loads."""

@@ -47,7 +47,8 @@ def recommend_threads(
     ]
     scored = reduce(DataFrame.union, lists).select("user", F.inline("recommendations"))
     unread = scored.join(regulars, ["user", "item"], "left_anti")
-    best = pin(top_k(unread, k, [F.desc("rating"), "item"], ["user"])).toDF("for_user", "best_item", "rating", "rank_no")
+    best = pin(top_k(unread, k, [F.desc("rating"), "item"], ["user"]))
+    best = best.withColumnsRenamed({"user": "for_user", "item": "best_item"})
     named = items.join(users.join(best, F.expr("for_user = `user`")), F.expr("best_item = item"))
     return named.selectExpr("reader AS client", "rank_no", "thread AS thread_id")
 

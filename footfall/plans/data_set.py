@@ -40,8 +40,8 @@ class DataSet:
 
     def feed(self, topics: str | None = None, group: str | None = None) -> DataFrame:
         """The recorded live feed as a stream, for a fixed consumer ``group`` if one is given."""
-        subscription = Subscription(RECORDED + self._folder, topics, group or Subscription.group, fixed_group=bool(group))
-        return subscription.read(self._spark)
+        name = group or Subscription.group
+        return Subscription(RECORDED + self._folder, topics, name, fixed_group=bool(group)).read(self._spark)
 
     def ranges(self) -> DataFrame:
         """The usable address ranges."""
