@@ -16,6 +16,7 @@ _UNREAD = set(
     "audio button canvas datalist iframe label noembed noframes noscript object script select style svg "
     "template textarea title video".split()
 )
+_WRAPPERS = {"div", "section", "td"}
 _FURNITURE_TAGS = set("aside dialog footer form header menu nav".split())
 # Elements whose end tag may be left out, by the start tags that end them.
 _ENDED_BY = {
@@ -74,6 +75,7 @@ class Block:
 class Page:
     """Blocks and block-level elements in page order. The first element stands for the whole page."""
 
+    title: str = ""
     blocks: list[Block] = field(default_factory=list)
     elements: list[Element] = field(default_factory=lambda: [Element("html", None, 0, 0)])
 
@@ -131,7 +133,9 @@ class _BlockReader(HTMLParser):
             self._pop()
 
     def handle_data(self, data: str) -> None:
-        if not self._open[-1].unread:
+        if self._open[-1].tag == "title" and not self.page.blocks:
+            self.page.title = " ".join(data.split())
+        elif not self._open[-1].unread:
             self._parts.append(data)
             if self._open_tags["a"] > 0:
                 self._link_chars += len("".join(data.split()))
@@ -150,13 +154,13 @@ class _BlockReader(HTMLParser):
         # Paragraphs are alike whatever their class, and no two cells of a layout table are.
         shape = hash((self._holder.shape, tag, {"p": "", "td": len(self.page.elements)}.get(tag, classes)))
         element = Element(tag, self._holder, shape, len(self.page.blocks))
-        element.unread = bool(self._open[-1].unread or hidden or tag in _UNREAD or in_text and furniture)
+        element.unread = bool(self._open[-1].unread or hidden or tag in _UNREAD or (in_text and furniture))
         self._open.append(element)
         self._open_tags[tag] += 1
         if not in_text:
             if tag not in ("html", "body"):
                 element.furniture = furniture or tag in _FURNITURE_TAGS
-                element.article = article or tag in ("article", "main")
+                element.article = tag in ("article", "main") or (article and tag in _WRAPPERS)
             self.page.elements.append(element)
             self._holder = element
 

@@ -8,7 +8,7 @@ Markup supports the rules. Declared furniture, such as menus and comments, is se
 element that holds most of the prose is given the benefit of the doubt over the rest of the page.
 """
 
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from enum import Enum, auto
@@ -106,7 +106,7 @@ def inherit_labels(labels: Sequence[Label], is_heading: Sequence[bool]) -> list[
 
     sides = zip(labels, is_heading, nearest_good(labels), nearest_good(labels[::-1])[::-1])
     return [
-        after or before and not heading if label is Label.LIKELY else before and after
+        after or (before and not heading) if label is Label.LIKELY else before and after
         for label, heading, before, after in sides
     ]
 
@@ -124,7 +124,7 @@ def _furniture(page: Page) -> set[Element]:
         parent = element.parent
         holds_most = 2 * (plain[element.end] - plain[element.first]) > plain[-1]
         holds_title = titles[element.end] > titles[element.first]
-        wraps_page = element in around_main or holds_most and holds_title and element.tag not in ("header", "nav")
+        wraps_page = element in around_main or (holds_most and holds_title and element.tag not in ("header", "nav"))
         if parent not in found and (parent in in_article or element.article):
             in_article.add(element)
         is_title = element.tag == "h1" and parent in in_article
@@ -135,62 +135,86 @@ def _furniture(page: Page) -> set[Element]:
 
 def _weighed_by_place(page: Page, labels: dict[int, Label], rules: BlockRules) -> dict[int, Label]:
     """The first pass's labels, raised a step inside the article's body and lowered a step outside it."""
-    article, body = _article_and_body(page, labels)
-    prose = {page.blocks[i].element.shape for i in range(body.first, body.end) if labels.get(i) is Label.GOOD}
+    headline = _headline(page, labels)
+    article, body, own = _article_and_body(page, labels, headline)
+    earliest = body.first if body.holds(headline) else 0
+    # Boxes that merely follow the body's last own block, such as unmarked comments, are not part of it.
+    inside = range(body.first, max(own, default=-1) + 1)
+    prose = {page.blocks[index].element.shape for index in own if labels[index] is Label.GOOD}
+    in_paragraphs = sum(_length(page.blocks[i]) * (1 if page.blocks[i].element.tag == "p" else -1) for i in own) > 0
     # Being on the page is no evidence, unless the page has no prose at all.
     trusted = body.tag not in _WHOLE_PAGE or not prose
 
     def weighed(index: int, label: Label) -> Label:
         block = page.blocks[index]
-        tag, like_prose = block.element.tag, block.element.shape in prose
+        tag, like_prose = block.element.tag, block.element.shape in prose and index >= earliest
         few_links = block.link_density <= rules.low_link_density
         if tag == "h1" and article and article.holds(index):
             return Label.GOOD
-        if tag == "h1" and (few_links or (trusted and body.holds(index))):
+        if tag == "h1" and (few_links or (trusted and index in inside)):
             return Label.LIKELY
-        if block.link_density > rules.high_link_density or (article and not article.holds(index)):
+        elsewhere = article and not article.holds(index) and (article.tag == "article" or not like_prose)
+        if elsewhere or block.link_density > rules.high_link_density:
             return Label.SHORT if label is Label.SHORT else Label.BAD
-        if not body.holds(index) and not like_prose:
+        if tag == "div" and in_paragraphs:
+            return Label.BAD if label is Label.BAD else Label.SHORT
+        if index not in inside and not like_prose:
             beside_body = article is not None and block.element.parent is body.parent
             return Label.BAD if label is Label.BAD else Label.LIKELY if beside_body else Label.SHORT
-        if label is Label.GOOD or (label is Label.LIKELY and article):
+        if label is Label.GOOD or (label is Label.LIKELY and (article or like_prose)):
             return Label.GOOD
         return Label.LIKELY if like_prose or (few_links and (trusted or tag in _HEADINGS)) else label
 
     labels = {index: weighed(index, label) for index, label in labels.items()}
     if not prose:
-        likely = [i for i in range(body.first, body.end) if labels.get(i) is Label.LIKELY]
-        labels |= dict.fromkeys(sorted(likely, key=lambda i: len(page.blocks[i].text))[-1:], Label.GOOD)
+        likely = [index for index in own if labels[index] is Label.LIKELY]
+        labels |= dict.fromkeys(sorted(likely, key=lambda i: _length(page.blocks[i]))[-1:], Label.GOOD)
     return labels
 
 
-def _article_and_body(page: Page, labels: dict[int, Label]) -> tuple[Element | None, Element]:
-    """The best element marked as an article, if any, and the element with most prose in its own blocks.
+def _article_and_body(page: Page, labels: dict[int, Label], headline: int) -> tuple[Element | None, Element, list[int]]:
+    """The marked article, if any, the element in it with most prose of its own, and those own blocks.
 
-    An ``article`` element is its own body. Elements at the page's title are preferred.
+    An ``article`` element is its own body. Elements at the page's headline are preferred.
     """
     marked: dict[Element | None, Element | None] = {None: None}
     container: dict[Element | None, Element] = {None: page.elements[0]}
     for element in page.elements:
         outer = marked[element.parent]
-        marked[element] = element if element.article and not (outer and outer.tag == "article") else outer
+        surer = outer is None or (element.tag == "article" and outer.tag != "article")
+        marked[element] = element if element.article and surer else outer
         container[element] = container[element.parent] if element.tag in _TEXT_STRUCTURE else element
 
+    own: dict[tuple[Element | None, Element], list[int]] = defaultdict(list)
+    for index in labels:
+        element = page.blocks[index].element
+        article = marked[element]
+        body = element if element.article else container[element.parent]
+        if _length(page.blocks[index]):
+            own[article, article if article and article.tag == "article" else body].append(index)
+
     weights = {Label.GOOD: 1.0, Label.LIKELY: 0.7, Label.SHORT: 0.3, Label.BAD: 0.3}
-    scores: Counter[tuple[Element | None, Element]] = Counter()
-    for index, label in labels.items():
-        block = page.blocks[index]
-        article = marked[block.element]
-        is_body = article and (article.tag == "article" or article is block.element)
-        body = article if is_body else container[block.element.parent]
-        scores[article, body] += weights[label] * len(block.text) * (1 - block.link_density)
-    title = next((index for index in labels if page.blocks[index].element.tag == "h1"), len(page.blocks))
-    opening = [index for index in labels if index >= title][:3]
-
-    def rank(choice: tuple[Element | None, Element]) -> tuple[bool, float]:
+    opening = [index for index in labels if index >= headline][:3]
+
+    def rank(choice: tuple[Element | None, Element]) -> float:
         article, body = choice
-        titled = body.tag not in _WHOLE_PAGE and any(map(body.holds, opening))
-        score = scores[choice] * (3 if article else 1) * (4 if titled else 1)
-        return article is not None and any(map(article.holds, opening)), score
+        score = sum(weights[labels[index]] * _length(page.blocks[index]) for index in own[choice] if index != headline)
+        if article:
+            score *= 10 if any(map(article.holds, opening)) else 3
+        return score * (6 if body.tag not in _WHOLE_PAGE and any(map(body.holds, opening)) else 1)
+
+    best = max(own, key=rank, default=(None, page.elements[0]))
+    return *best, own[best]
+
+
+def _headline(page: Page, labels: dict[int, Label]) -> int:
+    """The longest heading that the page's title repeats, else the first main heading, else the page's end."""
+    headings = [index for index in labels if page.blocks[index].element.tag in _HEADINGS]
+    first_main = next((index for index in headings if page.blocks[index].element.tag == "h1"), len(page.blocks))
+    in_title = [index for index in headings if page.blocks[index].text in page.title]
+    return max(in_title, key=lambda index: len(page.blocks[index].text), default=first_main)
+
 
-    return max(+scores, key=rank, default=(None, page.elements[0]))
+def _length(block: Block) -> float:
+    """The characters outside links."""
+    return len(block.text) * (1 - block.link_density)

@@ -38,6 +38,12 @@ LAYOUTS = {
     "title apart": f"{MENU}<div><h1>{TITLE}</h1></div><div class=content>{PARAGRAPHS}</div><div>© Site</div>",
     "flat": f"<body>{MENU}{BODY}{MENU}<div>© Site</div>",
     "in a form": f"<form id=page>{MENU}<div>{BODY}</div></form>",
+    "talk inside": f"<div>{BODY}<h3>Talk</h3><div><div><p>{OTHER}</div><div><p>{OTHER}</div></div></div>",
+    "flat notices": f"<div>{OTHER[:200]}</div>{BODY}<div>{OTHER}</div>",
+    "named parts": f"""<h1 class=post-title>{TITLE}</h1><div class=story-part><p class=article-text>{FIRST}<p>{SHORT}
+        </div><div class=promo>{OTHER}</div><div class=story-part><p>{SECOND}<p>{LAST}</div><div>{OTHER}</div>""",
+    "minor heading": f"""<title>{TITLE} | Site</title><div><p>{OTHER * 4}</div>{MENU}
+        <div><h2>{TITLE}</h2>{PARAGRAPHS}</div>""",
     "teasers": f"<article><h2>Other</h2><p>{OTHER * 4}</article><article>{BODY}</article>",
     "talk in main": f"<main><div class=c3>{BODY}</div>{MENU}<div class=d4><div class=e5><p>{OTHER}</div></div></main>",
 }
