@@ -13,6 +13,7 @@ After removal, no ``min_words`` consecutive words of the input remain in two doc
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ from footfall.llm.words import hashed_words, run_hashes
 from footfall.operators.lookup import group_summary
 from footfall.storage.scratch import pin, pin_and_measure
 
-_SEED = "doc_id long, at int, seed long"
+_SEEDS = "doc_id long, at array<int>, seed array<long>"
 _CHAIN = "doc_id long, source_id long, xs array<int>, ys array<int>"
 _MATCH = "doc_id long, source_id long, start int, end int, source_start int, source_end int, matched int"
 
@@ -62,14 +63,27 @@ class PassageSearch:
         within_one_text = owner[: len(least)] == owner[self.window + self.seed_words - 2 :]
         chosen = (least[within_one_text] & 0xFFFFFFFF).astype(np.int64)
         chosen = chosen[np.diff(chosen, prepend=-1) != 0]
-        texts = owner[chosen]
-        at = (chosen - words.bounds[texts]).astype(np.int32)
-        return [batch["doc_id"].take(texts), at, hashes[chosen].view(np.int64)]
+        at = (chosen - words.bounds[owner[chosen]]).astype(np.int32)
+        by_text = partial(pa.ListArray.from_arrays, np.searchsorted(chosen, words.bounds).astype(np.int32))
+        return [batch["doc_id"], by_text(at), by_text(hashes[chosen].view(np.int64))]
 
     def chains(self, seed_words: int, doc_id: int, source_id: int, xs: list, ys: list) -> Iterator[tuple]:
-        for chain in collinear_chains(list(zip(xs, ys)), reward=2 * self.min_words):
-            for part in split_at_gaps(chain, 2 * self.min_words):
-                if part[-1][0] - part[0][0] + seed_words >= self.least_chain_words:
+        """The long chains between two documents.
+
+        Periodic text gives a chain for every period. So of the chains whose anchors better ones cover,
+        only those are used that reach furthest beyond them.
+        """
+        parts = [
+            (part, part[0][0], part[-1][0] + seed_words)
+            for chain in collinear_chains(list(zip(xs, ys)), reward=2 * self.min_words)
+            for part in split_at_gaps(chain, 2 * self.min_words)
+        ]
+        parts = [(part, start, end) for part, start, end in parts if end - start >= self.least_chain_words]
+        covered = bytearray(max(xs) + seed_words)
+        for by_reach, ordered in enumerate([parts, sorted(parts, key=lambda entry: -entry[2])]):
+            for part, start, end in ordered:
+                if not (covered[end - 1] if by_reach else all(covered[x] for x, _ in part)):
+                    covered[start:end] = b"\1" * (end - start)
                     yield doc_id, source_id, [x for x, _ in part], [y for _, y in part]
 
     @property
@@ -88,7 +102,7 @@ class PassageSearch:
                 yield doc_id, source_id, x0 + start, x0 + end, y0 + source_start, y0 + source_end, matched
 
     def unexplained(self, doc_id: int, anchored: list, starts: list, ends: list) -> Iterator[tuple]:
-        """The starts of unmatched passage-length windows in which every seed window has an anchor."""
+        """Ranges of the starts of unmatched passage-length windows that have anchors throughout."""
         reach = self.window + self.seed_words - 1
         size = max(anchored) + reach
         unanchored, matched = np.ones(size, bool), np.zeros(size, bool)
@@ -98,11 +112,12 @@ class PassageSearch:
         clear = _none_within(matched, self.min_words)
         clear &= _none_within(unanchored, self.min_words - reach + 1)[: len(clear)]
         if clear.any():
-            yield doc_id, np.flatnonzero(clear).tolist()
+            yield doc_id, _edges(clear)
 
-    def long_seeds(self, doc_id: int, starts: list, text: str) -> Iterator[tuple]:
+    def long_seeds(self, doc_id: int, edges: list, text: str) -> Iterator[tuple]:
         hashes = run_hashes(hashed_words(pa.array([text])).values, self.min_words).view(np.int64)
-        return ((doc_id, start, hashes[start]) for start in starts if start < len(hashes))
+        starts = [start for first, end in batched(edges, 2) for start in range(first, min(end, len(hashes)))]
+        yield doc_id, starts, hashes[starts]
 
 
 def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
@@ -168,7 +183,7 @@ def _byte_cuts(doc_id: int, text: str, starts: list, ends: list, sources: list)
 
 def _matches(docs: DataFrame, search: PassageSearch) -> DataFrame:
     docs = docs.where("doc_id IS NOT NULL")
-    anchors = pin(_anchors(map_texts(docs, search.seeds, _SEED)))
+    anchors = pin(_anchors(map_texts(docs, search.seeds, _SEEDS)))
     matches = pin(_chain_and_align(docs, anchors, search, search.seed_words))
 
     marks = anchors.select("doc_id", "x").unionByName(matches.select("doc_id", "start", "end"), True)
@@ -178,9 +193,9 @@ def _matches(docs: DataFrame, search: PassageSearch) -> DataFrame:
         .agg(*(F.collect_list(name).alias(name) for name in ("x", "start", "end")))
         .where(F.array_max("x") - F.array_min("x") >= least_spread)
     )
-    windows = join_side(map_rows(marked, search.unexplained, "doc_id long, starts array<int>"))
-    seeds = map_rows(docs.join(windows, "doc_id").select("doc_id", "starts", "text"), search.long_seeds, _SEED)
-    anchors, seen = pin_and_measure(_anchors(pin(seeds)), anchors=F.count("*"))
+    windows = join_side(map_rows(marked, search.unexplained, "doc_id long, edges array<int>"))
+    seeds = map_rows(docs.join(windows, "doc_id").select("doc_id", "edges", "text"), search.long_seeds, _SEEDS)
+    anchors, seen = pin_and_measure(_anchors(seeds), anchors=F.count("*"))
     if not seen["anchors"]:
         return matches
     return matches.union(_chain_and_align(docs, anchors, search, search.min_words))
@@ -188,6 +203,7 @@ def _matches(docs: DataFrame, search: PassageSearch) -> DataFrame:
 
 def _anchors(seeds: DataFrame) -> DataFrame:
     """``(doc_id, x, source_id, y)``: each seed against its first place in the least document with it."""
+    seeds = pin(seeds).select("doc_id", F.inline(F.arrays_zip("at", "seed")))
     first, last = F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last")
     shared = group_summary(seeds, "seed", first, last).where("first.doc_id < last").drop("last")
     return (
