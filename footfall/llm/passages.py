@@ -4,8 +4,8 @@
    that holds it, so a passage in n documents costs n matches and never n^2.
 2. The anchors between two documents are chained, and only long chains fetch words to be aligned.
 3. A passage can hide from step 1 if each of its seeds first occurs in some other, unrelated document.
-   The few anchored stretches that no match explains therefore go round again, with every window of
-   a whole passage length as a seed.
+   The few anchored stretches that no match explains, and the places that they are anchored to, are
+   therefore searched again with every window of a whole passage length as a seed.
 
 After removal, no ``min_words`` consecutive words of the input remain in two documents.
 """
@@ -101,8 +101,10 @@ class PassageSearch:
             if end - start >= self.min_words:
                 yield doc_id, source_id, x0 + start, x0 + end, y0 + source_start, y0 + source_end, matched
 
-    def unexplained(self, doc_id: int, anchored: list, starts: list, ends: list) -> Iterator[tuple]:
-        """Ranges of the starts of unmatched passage-length windows that have anchors throughout."""
+    def unexplained(
+        self, doc_id: int, anchored: list, sources: list, ys: list, starts: list, ends: list
+    ) -> Iterator[tuple]:
+        """Ranges of the starts of unmatched windows that have anchors throughout, and of their possible origins."""
         reach = self.window + self.seed_words - 1
         size = max(anchored) + reach
         unanchored, matched = np.ones(size, bool), np.zeros(size, bool)
@@ -111,12 +113,15 @@ class PassageSearch:
             matched[start:end] = True
         clear = _none_within(matched, self.min_words)
         clear &= _none_within(unanchored, self.min_words - reach + 1)[: len(clear)]
-        if clear.any():
-            yield doc_id, _edges(clear)
+        for first, end in batched(_edges(clear).tolist(), 2):
+            yield doc_id, [first, end]
+        for x, source_id, y in zip(anchored, sources, ys) if clear.any() else ():
+            if clear[max(x - self.min_words + self.seed_words, 0) : x + 1].any():
+                yield source_id, [max(y - self.min_words + self.seed_words, 0), y + 1]
 
-    def long_seeds(self, doc_id: int, edges: list, text: str) -> Iterator[tuple]:
+    def long_seeds(self, doc_id: int, ranges: list, text: str) -> Iterator[tuple]:
         hashes = run_hashes(hashed_words(pa.array([text])).values, self.min_words).view(np.int64)
-        starts = [start for first, end in batched(edges, 2) for start in range(first, min(end, len(hashes)))]
+        starts = sorted({start for first, end in ranges for start in range(first, min(end, len(hashes)))})
         yield doc_id, starts, hashes[starts]
 
 
@@ -186,36 +191,38 @@ def _matches(docs: DataFrame, search: PassageSearch) -> DataFrame:
     anchors = pin(_anchors(map_texts(docs, search.seeds, _SEEDS)))
     matches = pin(_chain_and_align(docs, anchors, search, search.seed_words))
 
-    marks = anchors.select("doc_id", "x").unionByName(matches.select("doc_id", "start", "end"), True)
+    marks = anchors.unionByName(matches.select("doc_id", "start", "end"), True)
     least_spread = search.min_words - search.seed_words - 2 * (search.window - 1)
     marked = (
         marks.groupBy("doc_id")
-        .agg(*(F.collect_list(name).alias(name) for name in ("x", "start", "end")))
+        .agg(*(F.collect_list(name).alias(name) for name in ("x", "source_id", "y", "start", "end")))
         .where(F.array_max("x") - F.array_min("x") >= least_spread)
     )
-    windows = join_side(map_rows(marked, search.unexplained, "doc_id long, edges array<int>"))
-    seeds = map_rows(docs.join(windows, "doc_id").select("doc_id", "edges", "text"), search.long_seeds, _SEEDS)
-    anchors, seen = pin_and_measure(_anchors(seeds), anchors=F.count("*"))
+    windows = map_rows(marked, search.unexplained, "doc_id long, starts array<int>")
+    windows = join_side(windows.groupBy("doc_id").agg(F.collect_set("starts").alias("ranges")))
+    seeds = map_rows(docs.join(windows, "doc_id").select("doc_id", "ranges", "text"), search.long_seeds, _SEEDS)
+    anchors, seen = pin_and_measure(_anchors(seeds), anchors=F.expr("count_if(doc_id != source_id)"))
     if not seen["anchors"]:
         return matches
     return matches.union(_chain_and_align(docs, anchors, search, search.min_words))
 
 
 def _anchors(seeds: DataFrame) -> DataFrame:
-    """``(doc_id, x, source_id, y)``: each seed against its first place in the least document with it."""
+    """``(doc_id, x, source_id, y)``: each later place of a shared seed against its very first one."""
     seeds = pin(seeds).select("doc_id", F.inline(F.arrays_zip("at", "seed")))
     first, last = F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last")
     shared = group_summary(seeds, "seed", first, last).where("first.doc_id < last").drop("last")
     return (
         seeds.join(shared.hint("merge"), "seed")
-        .where("doc_id > first.doc_id")
+        .where("doc_id > first.doc_id OR at > first.at")
         .selectExpr("doc_id", "at AS x", "first.doc_id AS source_id", "first.at AS y")
     )
 
 
 def _chain_and_align(docs: DataFrame, anchors: DataFrame, search: PassageSearch, seed_words: int) -> DataFrame:
     pairs = (
-        anchors.groupBy("doc_id", "source_id")
+        anchors.where("doc_id != source_id")
+        .groupBy("doc_id", "source_id")
         .agg(F.collect_list("x").alias("xs"), F.collect_list("y").alias("ys"))
         .where(F.array_max("xs") - F.array_min("xs") + seed_words >= search.least_chain_words)
     )
