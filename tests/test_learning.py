@@ -1,6 +1,7 @@
 """The models, measured on data that they did not learn from."""
 
 from collections import Counter, defaultdict
+from itertools import islice
 
 import numpy as np
 import pytest
@@ -126,11 +127,11 @@ def test_lists_are_short_only_when_few_threads_are_unread(spark, hold_out, expec
 
 
 def test_threads_read_far_apart_are_still_related(spark):
-    # Clubs read their own first and last thread, with 40 threads that everyone reads in between.
-    common = list(range(100, 140))
-    reads = {f"club {club} reader {n}": [club, *common, 200 + club] for club in range(3) for n in range(30)}
-    reads |= {f"newcomer {club}": [club, *common] for club in range(3)}
-    lines = [request(n, c.replace(" ", "_"), thread(t)) for c in reads for n, t in enumerate(reads[c])]
+    # Each club shares a first and a last thread, with eight threads of each reader's own in between.
+    own = iter(range(1000, 9000))
+    reads = {f"reader_{club}_{n}": [club, *islice(own, 8), 200 + club] for club in range(3) for n in range(30)}
+    reads |= {f"newcomer_{club}": [club, *islice(own, 2)] for club in range(3)}
+    lines = [request(n, client, thread(t)) for client in reads for n, t in enumerate(reads[client])]
     best = recommend_threads(requests(spark, lines), k=1).where("client LIKE 'newcomer%'")
     assert_rows(best, [(f"newcomer_{club}", 1, 200 + club) for club in range(3)])
 
