@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Iterator
 from importlib.resources import files
 from importlib.resources.abc import Traversable
 from itertools import batched, pairwise
+from threading import Lock
 from weakref import WeakSet
 
 import numpy as np
@@ -24,13 +25,15 @@ SLICE_BYTES = 2 * 1024 * 1024
 _ROWS_AT_ONCE = 256
 
 _supplied: WeakSet[SparkContext] = WeakSet()
+_supplying = Lock()
 
 
 def map_partitions(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[list]], schema: str
 ) -> DataFrame:
     """Apply ``function`` to each partition's batches; it yields lists of columns in ``schema``."""
-    _supply_package(rows.sparkSession)
+    with _supplying:
+        _supply_package(rows.sparkSession)
     result = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
