@@ -29,8 +29,12 @@ def run_batch_reports(spark: SparkSession, log_paths: Sequence[str], setup: Repo
 
     The log is counted while the side files are loaded, since only the counts are looked up in them.
     """
-    counted = tally(read_log_files(spark, *log_paths), for_archive(choose(setup.names)), setup.site)
-    counts, context = side_by_side(spark, lambda: pin(counted), lambda: setup.load_context(spark))
+    chosen = for_archive(choose(setup.names))
+    counted = tally(read_log_files(spark, *log_paths), chosen, setup.site)
+    worth_keeping = len(chosen) > 1 or chosen[0].side_table
+    counts, context = side_by_side(
+        spark, lambda: pin(counted) if worth_keeping else counted, lambda: setup.load_context(spark)
+    )
     reports = {report.name: report.finish(counts, context) for report in choose(setup.names, context)}
     _append(spark, reports, setup.store.as_writer(setup.writer or BATCH_WRITER), setup.layout)
 
