@@ -8,7 +8,6 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from footfall.llm.frames import id_and_text
 from footfall.llm.tasks import binaries, map_partitions, map_texts
