@@ -2,21 +2,25 @@
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.operators.lookup import group_summary
 from footfall.operators.ordering import with_previous
 from footfall.storage.scratch import scratch_folder, write_and_measure
 
+_BLOCK_BITS = 7
+
 
 def depth_first_positions(replies: DataFrame) -> DataFrame:
     """``(thread, node, position, depth)`` for ``(thread, node, parent)``, where each tree's root is node 0.
 
     The root is not listed, and has position and depth 0. Siblings go in the order of their numbers.
 
-    A tour enters and leaves every node once. Each of its steps points to the step before, and every pass
-    doubles the distance that a pointer spans while adding up the steps that it passes. A tree of n nodes
-    takes log n joins on unique keys, so no tree is ever gathered in one task.
+    A tour enters and leaves every node once. Each of its steps points to the step before, and a jump
+    doubles the distance that a pointer spans while adding up the steps that it passes. Jumps are first made
+    inside blocks of 128 steps, which settles all small trees. A larger one takes log n joins on unique
+    keys, so no tree is ever gathered in one task.
     """
     siblings = with_previous(replies, ["thread", "parent"], ["node"], ["node"])
     # Step 2n enters node n and step 2n + 1 leaves it. It is left after its last child, if it has any.
@@ -29,16 +33,41 @@ def depth_first_positions(replies: DataFrame) -> DataFrame:
         ) AS (step, back)""",
     )
     tour = (
-        steps.groupBy("thread", "step")
+        steps.withColumn("block", F.shiftright("step", _BLOCK_BITS))
+        .groupBy("thread", "block", "step")
         .agg(F.max("back").alias("back"))
         .selectExpr("*", "1 - step % 2 AS position", "1 - 2 * (step % 2) AS depth")
     )
-    folder = scratch_folder(replies.sparkSession)
-    for passes in count():
-        tour, seen = write_and_measure(tour, f"{folder}/{passes}", open=F.expr("count_if(back != 0)"))
-        if not seen["open"]:
-            return tour.where("step % 2 = 0").selectExpr("thread", "step DIV 2 AS node", "position", "depth")
-        tour = _jump(_jump(tour))
+    folder, unfinished = scratch_folder(replies.sparkSession), F.expr("count_if(back != 0)")
+    tour, seen = write_and_measure(_jump_within_blocks(tour), f"{folder}/blocks", open=unfinished)
+    if seen["open"]:
+        large = group_summary(tour.where("back != 0"), "thread")
+        settled, tour = tour.join(large, "thread", "left_anti"), tour.join(large, "thread", "left_semi")
+        for passes in count():
+            tour, seen = write_and_measure(_jump(_jump(tour)), f"{folder}/{passes}", open=unfinished)
+            if not seen["open"]:
+                break
+        tour = tour.unionByName(settled)
+    return tour.where("step % 2 = 0").selectExpr("thread", "step DIV 2 AS node", "position", "depth")
+
+
+def _jump_within_blocks(tour: DataFrame) -> DataFrame:
+    """Move every pointer on until it leaves its block, whose steps have consecutive numbers."""
+
+    def jump(steps: Column, _: Column) -> Column:
+        def moved(step: Column) -> Column:
+            earlier = F.get(steps, (step["back"] - steps[0]["step"]).try_cast("int"))
+            sums = ((step[name] + earlier[name]).alias(name) for name in ("position", "depth"))
+            further = F.struct(step["step"].alias("step"), earlier["back"].alias("back"), *sums)
+            return F.when(earlier.isNull(), step).otherwise(further)
+
+        return F.transform(steps, moved)
+
+    listed = F.sort_array(F.collect_list(F.struct("step", "back", "position", "depth")))
+    listed = listed.cast("array<struct<step: long, back: long, position: long, depth: long>>")
+    jumps = F.sequence(F.lit(1), F.ceil(F.log2(F.size("steps") + 1)).cast("int"))
+    blocks = tour.groupBy("thread", "block").agg(listed.alias("steps"))
+    return blocks.select("thread", F.inline(F.aggregate(jumps, "steps", jump)))
 
 
 def _jump(tour: DataFrame) -> DataFrame:
