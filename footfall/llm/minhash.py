@@ -24,7 +24,7 @@ from footfall.llm.frames import id_and_text, join_side, nested, one_row_per_id
 from footfall.llm.linking import BLOCK_MEMBERS, spanning_links
 from footfall.llm.tasks import map_texts
 from footfall.llm.words import hashed_words, numbered_words, run_hashes, scrambled
-from footfall.operators.graphs import connected_components
+from footfall.operators.graphs import component_labels
 from footfall.operators.lookup import group_summary
 from footfall.storage.scratch import pin
 
@@ -142,12 +142,12 @@ def _classes(docs: DataFrame, minhash: MinHash) -> DataFrame:
         minhash.block_members,
     )
     confirmed = spanning_links(
-        connected_components(likely).selectExpr("component AS group", "node AS id").join(traits, "id"),
+        component_labels(likely).selectExpr("component AS group", "node AS id").join(traits, "id"),
         docs.toDF("id", "payload"),
         minhash.compare_texts,
         minhash.block_members,
     )
-    components = join_side(connected_components(confirmed).select("node", "component"))
+    components = join_side(component_labels(confirmed))
     return (
         sketches.join(copies, "id", "left")
         .selectExpr("id", "n_shingles", "coalesce(original, id) AS node")
