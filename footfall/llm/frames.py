@@ -6,11 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from footfall.operators.lookup import row_bytes, sized
+from footfall.operators.lookup import fits_broadcast, row_bytes, sized
 from footfall.storage.scratch import pin_and_measure
 
 # An upper estimate for one element of an array of numbers or of small structs.
 _ELEMENT_BYTES = 80
+# A bitmap of ids has 2^27 bits, so it is at most 2^21 rows of two numbers, 64 MB in a join.
+_BITMAP_BITS = 27
 
 
 def id_and_text(docs: DataFrame) -> DataFrame:
@@ -28,12 +30,50 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def join_side(rows: DataFrame) -> DataFrame:
     """``rows``, computed once and measured: broadcast within the size limit, shuffled beyond it."""
+    return sized(*_pinned_with_size(rows))
+
+
+def join_sparse(rows: DataFrame, side: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join wide ``rows`` to a ``side`` that concerns only some of them. The first of ``keys`` is an id.
+
+    ``how`` is ``inner``, ``left`` or ``left_anti``. Within the broadcast limit no row is shuffled. Beyond it,
+    only the rows that are :func:`possibly_among` the side's ids are, and the others stay where they were read.
+    """
+    side, size = _pinned_with_size(side)
+    if fits_broadcast(rows.sparkSession, size):
+        return rows.join(F.broadcast(side), keys, how)
+    joined = possibly_among(rows, side, keys[0]).join(side.hint("merge"), keys, how)
+    if how == "inner":
+        return joined
+    return joined.unionByName(_against_bitmap(rows, side, keys[0], "left_anti"), allowMissingColumns=True)
+
+
+def possibly_among(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """All ``rows`` whose ``key`` is one of those in ``ids``, and maybe others, found without shuffling them.
+
+    The ids are marked in a bitmap of bounded size. It is exact for ids from 0 to 2^27, and lets more
+    and more other rows through as larger sets fill it.
+    """
+    return _against_bitmap(rows, ids, key, "left_semi")
+
+
+def _against_bitmap(rows: DataFrame, ids: DataFrame, key: str, how: str) -> DataFrame:
+    number = F.coalesce(F.col(key).try_cast("long"), F.xxhash64(key))
+    # Neighbouring ids stay neighbours, and ids that differ only in their high bits are scattered.
+    place = number.bitwiseXOR(F.xxhash64(F.shiftright(number, _BITMAP_BITS))).bitwiseAND(2**_BITMAP_BITS - 1)
+    word, bit = F.shiftright(place, 6), place.bitwiseAND(63).cast("int")
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    bitmap = ids.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_marks"))
+    return rows.join(F.broadcast(bitmap), (word == F.col("_word")) & (F.bit_get("_marks", bit) == 1), how)
+
+
+def _pinned_with_size(rows: DataFrame) -> tuple[DataFrame, int | None]:
     size = row_bytes(rows)
     for column in rows.schema:
         if isinstance(column.dataType, ArrayType):
             size += _ELEMENT_BYTES * F.coalesce(F.array_size(column.name), F.lit(0)).cast("long")
     pinned, measured = pin_and_measure(rows, size=F.sum(size))
-    return sized(pinned, measured["size"])
+    return pinned, measured["size"]
 
 
 def nested(rows: DataFrame) -> DataFrame:

@@ -17,20 +17,30 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.chaining import align, collinear_chains, local_matches, split_at_gaps
-from footfall.llm.frames import id_and_text, join_side, nested, one_row_per_id, unnested_with_text
-from footfall.llm.spans import replace_spans
+from footfall.llm.frames import (
+    id_and_text,
+    join_sparse,
+    let,
+    nested,
+    one_row_per_id,
+    possibly_among,
+    unnested_with_text,
+)
 from footfall.llm.tasks import binaries, map_rows, map_texts
 from footfall.llm.words import hashed_words, run_hashes
+from footfall.operators.lines import with_computed
 from footfall.operators.lookup import group_summary
 from footfall.storage.scratch import pin, pin_and_measure
 
 _SEEDS = "doc_id long, at array<int>, seed array<long>"
 _CHAIN = "doc_id long, source_id long, xs array<int>, ys array<int>"
 _MATCH = "doc_id long, source_id long, start int, end int, source_start int, source_end int, matched int"
+_CUTS = "doc_id long, cuts array<struct<start: int, end: int>>, removed_words long, source_ids array<long>"
+_SPACE = r"\x20\x09-\x0D"
 
 
 @dataclass(frozen=True)
@@ -152,38 +162,43 @@ def cut_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch
 
 def drop_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
     """``docs`` with the texts of :func:`cut_repeated_passages`. A text cut down to nothing goes."""
-    left = _with_cuts(docs, search).where("remaining_words IS NULL OR remaining_words > 0")
+    left = _with_cuts(docs, search).where(F.isnull("remainder") | F.col("remainder").rlike(f"[^{_SPACE}]"))
     return unnested_with_text(left, F.col("remainder"))
 
 
 def _with_cuts(docs: DataFrame, search: PassageSearch) -> DataFrame:
     docs = one_row_per_id(docs, "doc_id", "text")
-    texts = id_and_text(docs)
     found = (
-        _matches(texts, search)
+        _matches(id_and_text(docs), search)
         .groupBy("doc_id")
         .agg(*(F.collect_list(name).alias(name) for name in ("start", "end", "source_id")))
     )
-    schema = (
-        "doc_id long, cuts array<struct<byte_start: int, byte_end: int>>, removed_words long, "
-        "remaining_words long, source_ids array<long>"
-    )
-    cuts = join_side(map_rows(texts.join(join_side(found), "doc_id"), _byte_cuts, schema))
-    remainder = replace_spans(F.col("row.text"), F.col("cuts"), lambda cut: F.lit(""))
-    joined = nested(docs).join(cuts, F.col("row.doc_id") == F.col("doc_id"), "left")
-    return joined.withColumn("remainder", remainder)
-
-
-def _byte_cuts(doc_id: int, text: str, starts: list, ends: list, sources: list) -> Iterator[tuple]:
-    """Merge word ranges and give them as byte ranges, each with the white space that follows it."""
-    data = np.frombuffer(text.encode(), np.uint8)
-    in_word = (data != 32) & ((data < 9) | (data > 13))
-    word_starts = np.append(_edges(in_word)[::2], len(data))
-    removed = np.zeros(len(word_starts) - 1, bool)
+    rows = nested(docs).withColumn("doc_id", F.col("row.doc_id").cast("long"))
+    joined = join_sparse(rows, map_rows(found, _merged_cuts, _CUTS), ["doc_id"], "left")
+    return with_computed(joined, remainder=_without_words(F.col("row.text"), F.col("cuts")))
+
+
+def _merged_cuts(doc_id: int, starts: list, ends: list, sources: list) -> Iterator[tuple]:
+    """A document's ranges of repeated words, in order and with those that touch made one."""
+    removed = np.zeros(max(ends), bool)
     for start, end in zip(starts, ends):
         removed[start:end] = True
-    cuts = [tuple(cut) for cut in word_starts[_edges(removed)].reshape(-1, 2).tolist()]
-    yield doc_id, cuts, removed.sum(), (~removed).sum(), sorted(set(sources))
+    yield doc_id, list(batched(_edges(removed).tolist(), 2)), removed.sum(), sorted(set(sources))
+
+
+def _without_words(text: Column, cuts: Column) -> Column:
+    """``text`` less the words in ``cuts``, each with the white space that follows it; null without cuts."""
+
+    def remainder(words: Column) -> Column:
+        def after(index: Column, end: Column) -> Column:
+            start = F.coalesce(F.get(cuts, index)["end"], F.lit(0))
+            return F.array_join(F.slice(words, start + 1, end - start), "")
+
+        between = F.array_join(F.transform(cuts, lambda cut, i: after(i - 1, cut["start"])), "")
+        return F.concat(F.regexp_extract(text, f"^[{_SPACE}]*+", 0), between, after(F.size(cuts) - 1, F.size(words)))
+
+    spaced_words = F.regexp_extract_all(text, F.lit(f"[^{_SPACE}]++[{_SPACE}]*+"), 0)
+    return F.when(cuts.isNotNull(), let(spaced_words, remainder))
 
 
 def _matches(docs: DataFrame, search: PassageSearch) -> DataFrame:
@@ -199,12 +214,13 @@ def _matches(docs: DataFrame, search: PassageSearch) -> DataFrame:
         .where(F.array_max("x") - F.array_min("x") >= least_spread)
     )
     windows = map_rows(marked, search.unexplained, "doc_id long, starts array<int>")
-    windows = join_side(windows.groupBy("doc_id").agg(F.collect_set("starts").alias("ranges")))
-    seeds = map_rows(docs.join(windows, "doc_id").select("doc_id", "ranges", "text"), search.long_seeds, _SEEDS)
+    windows = windows.groupBy("doc_id").agg(F.collect_set("starts").alias("ranges"))
+    doubtful = pin(join_sparse(docs, windows, ["doc_id"]))
+    seeds = map_rows(doubtful.select("doc_id", "ranges", "text"), search.long_seeds, _SEEDS)
     anchors, seen = pin_and_measure(_anchors(seeds), anchors=F.expr("count_if(doc_id != source_id)"))
     if not seen["anchors"]:
         return matches
-    return matches.union(_chain_and_align(docs, anchors, search, search.min_words))
+    return matches.union(_chain_and_align(doubtful.drop("ranges"), anchors, search, search.min_words))
 
 
 def _anchors(seeds: DataFrame) -> DataFrame:
@@ -226,15 +242,20 @@ def _chain_and_align(docs: DataFrame, anchors: DataFrame, search: PassageSearch,
         .agg(F.collect_list("x").alias("xs"), F.collect_list("y").alias("ys"))
         .where(F.array_max("xs") - F.array_min("xs") + seed_words >= search.least_chain_words)
     )
-    chains = with_words = pin(map_rows(pairs, partial(search.chains, seed_words), _CHAIN))
-    for key, places, name in (("source_id", "ys", "source"), ("doc_id", "xs", "words")):
-        needed = join_side(chains.select(F.col(key).alias("doc_id")).distinct())
-        coded = map_texts(docs.join(needed, "doc_id", "left_semi"), _coded_words, f"{key} long, {name} binary")
-        start = F.greatest(F.array_min(places) - search.min_words, F.lit(0))
-        end = F.array_max(places) + seed_words + search.min_words
-        around_chain = F.col(name).substr(4 * start + 1, 4 * (end - start))
-        with_words = with_words.join(coded.hint("merge"), key).withColumn(name, around_chain)
-    return map_rows(with_words.select(*chains.columns, "words", "source"), search.matches, _MATCH).distinct()
+    chains = pin(map_rows(pairs, partial(search.chains, seed_words), _CHAIN))
+    # Both sides of every chain fetch their words in one join, so each text is read and coded once.
+    sides = chains.selectExpr("*", "stack(2, doc_id, xs, source_id, ys) AS (id, places)")
+    needed = possibly_among(docs, sides.selectExpr("id AS doc_id"), "doc_id")
+    start = F.greatest(F.array_min("places") - search.min_words, F.lit(0))
+    end = F.array_max("places") + seed_words + search.min_words
+    with_words = (
+        sides.join(map_texts(needed, _coded_words, "id long, coded binary").hint("merge"), "id")
+        .withColumn("coded", F.col("coded").substr(4 * start + 1, 4 * (end - start)))
+        .repartition("doc_id", "source_id")
+        .groupBy(*chains.columns)
+        .agg(F.max_by("coded", "id").alias("words"), F.min_by("coded", "id").alias("source"))
+    )
+    return map_rows(with_words, search.matches, _MATCH).distinct()
 
 
 def _coded_words(batch: pa.RecordBatch) -> list:

@@ -69,7 +69,7 @@ def test_no_window_survives_twice_in_texts_made_of_the_same_few_phrases(spark):
     assert max(count for window, count in windows.items() if None not in window) == 1
 
 
-def test_dropping_keeps_the_columns_and_odd_rows(spark):
+def test_dropping_keeps_the_columns_and_odd_rows(spark, join_mode):
     passage = " ".join(prose(0, 60))
     shouted = passage.encode().upper().decode().replace(" ", "\n")
     rows = [(1, passage), (1, passage), (2, f"ü\n{shouted} end "), (3, passage), (None, passage), (4, None), (5, "")]
@@ -82,5 +82,12 @@ def test_dropping_keeps_the_columns_and_odd_rows(spark):
     )
 
 
+def test_white_space_outside_the_cuts_stays_as_it_is(spark):
+    first, second, own = (" ".join(prose(n, 60)) for n in range(3))
+    texts = [first, second, f" \t{first}\r\n\U0001f600\xa0a  {own}\x0b\n{second}\x0c"]
+    result = cut_repeated_passages(documents(spark, texts)).where("doc_id = 2")
+    assert list(map(tuple, result.collect())) == [(2, f" \t\U0001f600\xa0a  {own}\x0b\n", 2, 120, [0, 1])]
+
+
 def test_no_documents_give_no_passages(spark):
     assert_rows(cut_repeated_passages(documents(spark, [])), [])
