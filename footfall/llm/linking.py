@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.frames import join_side
+from footfall.llm.frames import join_sparse
 from footfall.llm.tasks import map_rows
 from footfall.operators.lookup import with_group_summary
 from footfall.storage.scratch import pin_and_measure
@@ -79,9 +79,9 @@ def _below(count: str) -> Column:
 
 
 def _link_tiles(seats: DataFrame, payloads: DataFrame, compare: Comparison) -> DataFrame:
-    seats = join_side(seats.select("group", "pivot", "blocks", "tile", "id", "root", "share"))
+    seats = seats.select("group", "pivot", "blocks", "tile", "id", "root", "share")
     tiles = (
-        payloads.join(seats, "id")
+        join_sparse(payloads, seats, ["id"])
         .groupBy("group", "pivot", "blocks", "tile")
         .agg(*(F.collect_list(name) for name in ("id", "root", "share", "payload")))
         .drop("tile")

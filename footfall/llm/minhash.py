@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from footfall.llm.frames import id_and_text, join_side, nested, one_row_per_id
+from footfall.llm.frames import id_and_text, join_side, join_sparse, nested, one_row_per_id
 from footfall.llm.linking import BLOCK_MEMBERS, spanning_links
 from footfall.llm.tasks import map_texts
 from footfall.llm.words import hashed_words, numbered_words, run_hashes, scrambled
@@ -124,8 +124,9 @@ def near_duplicate_classes(docs: DataFrame, minhash: MinHash = MinHash()) -> Dat
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """The rows that :func:`near_duplicate_classes` keeps, with all their columns."""
     docs = one_row_per_id(docs, "doc_id", "text")
-    dropped = join_side(_classes(id_and_text(docs), minhash).where("NOT kept").select("doc_id"))
-    return nested(docs).join(dropped, F.col("row.doc_id") == F.col("doc_id"), "left_anti").select("row.*")
+    dropped = _classes(id_and_text(docs), minhash).where("NOT kept").select("doc_id")
+    rows = nested(docs).withColumn("doc_id", F.col("row.doc_id").cast("long"))
+    return join_sparse(rows, dropped, ["doc_id"], "left_anti").select("row.*")
 
 
 def _classes(docs: DataFrame, minhash: MinHash) -> DataFrame:

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.frames import join_side, let, nested
+from footfall.llm.frames import join_sparse, let, nested
 from footfall.operators.lookup import Lookup
 from footfall.storage.scratch import pin
 
@@ -69,10 +69,14 @@ def judge_documents(docs: DataFrame, rules: QualityRules = QualityRules(), host:
 
 def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules(), host: str = "source") -> DataFrame:
     """The rows that :func:`judge_documents` keeps, with all their columns."""
-    rejected = join_side(_judged(docs, rules, host).where("NOT kept").select("doc_id", "content").distinct())
+
+    def name(doc_id: Column) -> Column:
+        return F.coalesce(doc_id.cast("string"), F.lit("")).alias("name")
+
     row = F.col("row")
-    same = row["doc_id"].eqNullSafe(F.col("doc_id")) & (_content(row["text"], row[host]) == F.col("content"))
-    return nested(docs).join(rejected, same, "left_anti").select("row.*")
+    rejected = _judged(docs, rules, host).where("NOT kept").select(name(F.col("doc_id")), "content").distinct()
+    rows = nested(docs).select("row", name(row["doc_id"]), _content(row["text"], row[host]).alias("content"))
+    return join_sparse(rows, rejected, ["name", "content"], "left_anti").select("row.*")
 
 
 def host_verdicts(outcomes: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:

@@ -60,7 +60,7 @@ def test_estimates_are_corrected_for_collisions(bits):
     assert np.allclose(minhash.estimate(planes[0], planes), [1, 0.8, 0.5, 0], atol=0.05)
 
 
-def test_dropping_keeps_one_row_of_each_group_with_all_its_columns(spark):
+def test_dropping_keeps_one_row_of_each_group_with_all_its_columns(spark, join_mode):
     text = " ".join(prose(6, 200))
     rows = [(3, text), (3, text), (5, f"{text} more"), (None, text), (7, None), (7, "b"), (7, "a"), (8, None)]
     docs = with_clashing_columns(table(spark, DOCUMENTS, rows))

@@ -63,7 +63,7 @@ def test_the_prior_is_recovered_from_noisy_rates(spark):
     assert (prior.mean, prior.strength) == (pytest.approx(0.2, abs=0.01), pytest.approx(20, rel=0.2))
 
 
-def test_dropping_judges_every_row_and_keeps_the_columns(spark):
+def test_dropping_judges_every_row_and_keeps_the_columns(spark, join_mode):
     symbols, lines = CLEAN.replace(" ", "# "), "\n".join(f"{word}\nmenu\nhome\nmenu" for word in prose(3, 20))
     kept = [(1, CLEAN, "a"), (1, CLEAN, "a"), (None, CLEAN, None)]
     rejected = [(1, "junk", "a"), (None, None, None), (2, "", "b"), (3, symbols, "c"), (4, f"{CLEAN} {lines}", "d")]
