@@ -84,7 +84,7 @@ class TreeIndex:
             for batch in filter(len, batches):
                 yield [batch["id"], batch["vector"], tree.leaves_of(_matrix(batch["vector"]))]
 
-        filed = pin(map_partitions(vectors, file_rows, "id long, vector array<double>, leaf int"))
+        filed = pin(map_partitions(vectors, file_rows, f"id long, vector {dict(vectors.dtypes)['vector']}, leaf int"))
         sizes = dict(filed.groupBy("leaf").count().collect())
         even_share = max(self.size // (2 * vectors.sparkSession.sparkContext.defaultParallelism), _LEAST_SHARD_ROWS)
         shards = _pack_leaves(sizes, max(min(even_share, search.shard_bytes // (8 * self.dimensions)), 1))
@@ -130,7 +130,7 @@ class TreeIndex:
     def _search_leaves(self, queries: DataFrame, visits: int) -> DataFrame:
         k = self._search.k
         route = partial(self._directory.route, visits, k + 1)
-        routed = map_rows(queries, route, "shard int, id long, vector array<double>, leaves array<int>")
+        routed = map_rows(queries, route, "shard int, id long, query array<double>, leaves array<int>")
         together = (
             self._rows.unionByName(routed, allowMissingColumns=True)
             .repartition("shard")
@@ -171,7 +171,7 @@ class _Shard:
         step = max(_SCORES_AT_ONCE // len(self._ids), 1)
         for start in range(0, len(queries), step):
             some = queries.slice(start, step)
-            ids, vectors = some["id"].to_numpy(), _matrix(some["vector"])
+            ids, vectors = some["id"].to_numpy(), _matrix(some["query"])
             asking, rows = self._shortlist(vectors, some["leaves"])
             asking, rows = (pairs[ids[asking] != self._ids[rows]] for pairs in (asking, rows))
             # Summed in one fixed order, which a matrix product does not promise, so that ties are true.
@@ -215,7 +215,10 @@ def _search_shards(k: int, batches: Iterable[pa.RecordBatch]) -> Iterator[list]:
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    rows = vectors.selectExpr("bigint(vec_id) AS id", "cast(embedding AS array<double>) AS vector")
+    """Single-precision vectors are stored and shuffled as they are, and widened only inside tasks."""
+    rows = vectors.selectExpr("bigint(vec_id) AS id", "embedding AS vector")
+    if dict(rows.dtypes)["vector"] != "array<float>":
+        rows = rows.withColumn("vector", F.col("vector").cast("array<double>"))
     finite = F.forall("vector", lambda value: F.abs(value) < math.inf)
     usable = rows.where(F.col("id").isNotNull() & finite & F.exists("vector", lambda value: value != 0))
     return one_row_per_id(usable, "id", "vector")
@@ -233,7 +236,7 @@ def _pack_leaves(sizes: dict[int, int], shard_rows: int) -> dict[int, range]:
 
 
 def _matrix(vectors: pa.Array) -> np.ndarray:
-    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
+    return vectors.flatten().to_numpy().astype(np.float64, copy=False).reshape(len(vectors), -1)
 
 
 def _run_bounds(values: np.ndarray) -> list[int]:

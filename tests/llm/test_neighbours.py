@@ -54,5 +54,10 @@ def test_unusable_rows_take_no_part_and_few_candidates_are_all_returned(spark):
     assert_rows(nearest_neighbours(vectors, vectors.where("vec_id NOT IN (1, 2)")), [(0, 1, 2, 3.0), (0, 2, 1, -2.0)])
 
 
+def test_double_precision_vectors_are_not_rounded(spark):
+    vectors = table(spark, "vec_id long, embedding array<double>", [(0, [1.0]), (1, [0.1]), (2, [0.1 + 1e-12])])
+    assert [row.vec_id for row in sorted(nearest_neighbours(vectors, vectors.where("vec_id = 0")).collect())] == [2, 1]
+
+
 def test_no_vectors_give_no_neighbours(spark):
     assert_rows(nearest_neighbours(table(spark, SCHEMA, []), table(spark, SCHEMA, [])), [])
