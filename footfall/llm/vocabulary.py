@@ -9,10 +9,11 @@ import json
 import os
 from collections.abc import Callable
 from functools import cached_property, lru_cache
-from itertools import islice, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -55,7 +56,7 @@ class RunMemo:
 
     def __init__(self, vocabulary: "Vocabulary", function: Callable[[list[str]], list[bytes]], limit: int = 600_000):
         self._function, self._limit = function, limit
-        self._known: dict[bytes, bytes] = {}
+        self._known_runs = self._known_results = pa.array([], pa.large_binary())
         self._opens_word = np.arange(256) > 0x20
         self._opens_word[[*_WIDE_SPACE_LEADS, *(special.encode()[0] for special in vocabulary.specials)]] = False
 
@@ -70,21 +71,28 @@ class RunMemo:
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         runs = binaries(data, cuts).dictionary_encode()
-        results = pa.array(self._results(runs.dictionary.to_pylist()), pa.large_binary())
-        output, offsets = bytes_and_offsets(results.take(runs.indices))
+        output, offsets = bytes_and_offsets(self._results(runs.dictionary).take(runs.indices))
         return output, offsets[np.searchsorted(cuts, bounds)]
 
-    def _results(self, runs: list[bytes]) -> list[bytes]:
-        if len(self._known) > self._limit:
+    def _results(self, runs: pa.Array) -> pa.Array:
+        """The results for distinct ``runs``. They are remembered in flat arrays, not as Python objects."""
+        wanted = pc.index_in(self._known_runs, runs)
+        places = np.full(len(runs), -1)
+        places[wanted.drop_null().to_numpy()] = pc.indices_nonzero(wanted.is_valid()).to_numpy()
+        is_short = pc.binary_length(runs).to_numpy() <= _LONGEST_REMEMBERED
+        short, long = (np.flatnonzero((places < 0) & kind) for kind in (is_short, ~is_short))
+        missing = np.append(short, long)
+        places[missing] = len(wanted) + np.arange(len(missing))
+        computed = self._function(runs.take(missing).cast(pa.large_string()).to_pylist())
+        results = pa.concat_arrays([self._known_results, pa.array(computed, pa.large_binary())])
+
+        kept = len(wanted) + len(short)
+        if kept > self._limit:
             # The runs that were met first are mostly the frequent ones.
-            self._known = dict(islice(self._known.items(), self._limit // 2))
-        results = list(map(self._known.get, runs))
-        missing = [index for index, result in enumerate(results) if result is None]
-        for index, result in zip(missing, self._function([runs[index].decode() for index in missing])):
-            results[index] = result
-            if len(runs[index]) <= _LONGEST_REMEMBERED:
-                self._known[runs[index]] = result
-        return results
+            kept = self._limit // 2
+        self._known_runs = pa.concat_arrays([self._known_runs, runs.take(short)])[:kept]
+        self._known_results = results[:kept]
+        return results.take(places)
 
 
 class Vocabulary:

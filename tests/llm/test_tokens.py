@@ -5,12 +5,13 @@ import random
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from footfall.llm.bpe import StreamingDecoder, StreamingEncoder, decode, encode
 from footfall.llm.token_counts import count_tokens
-from footfall.llm.vocabulary import Vocabulary, load_vocabulary
+from footfall.llm.vocabulary import RunMemo, Vocabulary, load_vocabulary
 from tests.llm.support import DOCUMENTS, documents, prose, table, vocabulary_file, with_clashing_columns
 from tests.support import assert_rows
 
@@ -88,3 +89,20 @@ def test_a_tokenizer_that_would_give_other_ids_is_refused():
     spec["pre_tokenizer"]["add_prefix_space"] = True
     with pytest.raises(ValueError, match="not supported"):
         Vocabulary(json.dumps(spec))
+
+
+@pytest.mark.parametrize("limit", [0, 25, 1000])
+def test_remembering_and_forgetting_runs_changes_no_result(limit):
+    computed, rng, words = [], random.Random(2), [*prose(0, 60), "x" * 40]
+
+    def shout(runs):
+        computed.extend(runs)
+        return [run.upper().encode() for run in runs]
+
+    memo = RunMemo(load_vocabulary(Path(vocabulary_file("byte_bpe_50k.json")).read_text()), shout, limit)
+    for _ in range(40):
+        texts = [" ".join(rng.choices(words, k=rng.randrange(12))) for _ in range(rng.randrange(3))]
+        output, bounds = memo.apply(pa.array(texts, pa.string()))
+        assert [part.tobytes().decode() for part in np.split(output, bounds)[1:-1]] == list(map(str.upper, texts))
+    short = [run for run in computed if len(run) < 40]
+    assert (len(short) == len(set(short))) == (limit == 1000)
