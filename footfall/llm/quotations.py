@@ -33,11 +33,11 @@ def link_quotations(messages: DataFrame) -> DataFrame:
 
     A null text is empty, and null roles stay null. Repeated rows are one message. Messages with a null
     turn come last, and equal turns are ordered by a hash of their content. Rows with a null ``conv_id``
-    form one conversation. Other columns are ignored.
+    form one conversation, apart from that with an empty one. Other columns are ignored.
     """
     messages = messages.select("conv_id", "turn", "role", F.coalesce("text", F.lit("")).alias("text")).select(
         "*",
-        F.coalesce(F.col("conv_id").cast("string"), F.lit("")).alias("thread"),
+        F.coalesce(F.concat(F.lit("#"), F.col("conv_id").cast("string")), F.lit("")).alias("thread"),
         F.xxhash64(F.to_json(F.struct("turn", "role")), "text").alias("content"),
         F.explode(F.array(_levelled_lines(F.col("text")))).alias("lines"),
     )

@@ -65,5 +65,11 @@ def test_odd_rows_have_a_place_in_the_transcript(spark):
     assert found[2].count("tie") == 2
 
 
+def test_a_null_id_and_an_empty_id_name_two_conversations(spark):
+    rows = [(conv_id, turn, "user", f"Message {turn}.") for conv_id in (None, "") for turn in (0, 1)]
+    transcripts = format_conversations(table(spark, "conv_id string, turn long, role string, text string", rows))
+    assert dict(transcripts.select("conv_id", "turns").collect()) == {None: [0, 1], "": [0, 1]}
+
+
 def test_no_messages_give_no_transcripts(spark):
     assert_rows(format_conversations(table(spark, SCHEMA, [])), [])
