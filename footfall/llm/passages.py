@@ -1,8 +1,8 @@
 """Passages that repeat across documents, exactly or with small edits, by seed, chain and align.
 
-1. Every text gives short word k-mers at its minimizers. A join anchors each to the least document
+1. Every text gives all its short word k-mers as seeds. A join anchors each to the least document
    that holds it, so a passage in n documents costs n matches and never n^2.
-2. The anchors between two documents are chained, and only long chains fetch words to be aligned.
+2. The anchors between two documents are chained, and the chains fetch words to be aligned.
 3. A passage can hide from step 1 if each of its seeds first occurs in some other, unrelated document.
    The few anchored stretches that no match explains, and the places that they are anchored to, are
    therefore searched again with every window of a whole passage length as a seed.
@@ -12,7 +12,7 @@ After removal, no ``min_words`` consecutive words of the input remain in two doc
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from itertools import batched
 
 import numpy as np
@@ -47,38 +47,31 @@ _SPACE = r"\x20\x09-\x0D"
 class PassageSearch:
     """A passage has ``min_words`` words or more, of which ``min_identity`` match an earlier document.
 
-    Seeds have ``seed_words`` words, and one of every ``window`` consecutive seeds is used. The case of
-    A-Z and the kind of white space do not matter.
+    The case of A-Z and the kind of white space do not matter.
     """
 
     min_words: int = 50
     min_identity: float = 0.8
-    seed_words: int = 6
-    window: int = 16
 
-    def __post_init__(self) -> None:
-        if self.seed_words + self.window - 1 > self.min_words:
-            raise ValueError("the shortest passage must hold a whole window of seeds")
+    @cached_property
+    def seed_words(self) -> int:
+        """The longest run of equal words that every passage holds, however its edits are spread."""
+        sizes = np.arange(self.min_words, 2 * self.min_words)
+        matched = np.ceil(self.min_identity * sizes)
+        return int(np.ceil(matched / (sizes - matched + 1)).min())
 
     def seeds(self, batch: pa.RecordBatch) -> list:
-        """The minimizers of a batch of ``(doc_id, text)``: each seed that is the least of a window."""
+        """Every seed of a batch of ``(doc_id, text)``."""
         words = hashed_words(batch["text"])
         hashes = run_hashes(words.values, self.seed_words)
-        least = hashes >> 32 << 32 | np.arange(len(hashes), dtype=np.uint64)
-        covered = 1
-        while covered < self.window:
-            step = min(covered, self.window - covered)
-            least, covered = np.minimum(least[:-step], least[step:]), covered + step
         owner = np.repeat(np.arange(len(batch), dtype=np.int32), np.diff(words.bounds))
-        within_one_text = owner[: len(least)] == owner[self.window + self.seed_words - 2 :]
-        chosen = (least[within_one_text] & 0xFFFFFFFF).astype(np.int64)
-        chosen = chosen[np.diff(chosen, prepend=-1) != 0]
+        chosen = np.flatnonzero(owner[: len(hashes)] == owner[self.seed_words - 1 :])
         at = (chosen - words.bounds[owner[chosen]]).astype(np.int32)
         by_text = partial(pa.ListArray.from_arrays, np.searchsorted(chosen, words.bounds).astype(np.int32))
         return [batch["doc_id"], by_text(at), by_text(hashes[chosen].view(np.int64))]
 
     def chains(self, seed_words: int, doc_id: int, source_id: int, xs: list, ys: list) -> Iterator[tuple]:
-        """The long chains between two documents.
+        """The chains between two documents.
 
         Periodic text gives a chain for every period. So of the chains whose anchors better ones cover,
         only those are used that reach furthest beyond them.
@@ -88,7 +81,6 @@ class PassageSearch:
             for chain in collinear_chains(list(zip(xs, ys)), reward=2 * self.min_words)
             for part in split_at_gaps(chain, 2 * self.min_words)
         ]
-        parts = [(part, start, end) for part, start, end in parts if end - start >= self.least_chain_words]
         covered = bytearray(max(xs) + seed_words)
         for by_reach, ordered in enumerate([parts, sorted(parts, key=lambda entry: -entry[2])]):
             for part, start, end in ordered:
@@ -96,10 +88,6 @@ class PassageSearch:
                     covered[start:end] = b"\1" * (end - start)
                     yield doc_id, source_id, [x for x, _ in part], [y for _, y in part]
 
-    @property
-    def least_chain_words(self) -> int:
-        return self.min_words // 3
-
     def matches(
         self, doc_id: int, source_id: int, xs: list, ys: list, words: bytes, source: bytes
     ) -> Iterator[tuple]:
@@ -115,10 +103,10 @@ class PassageSearch:
         self, doc_id: int, anchored: list, sources: list, ys: list, starts: list, ends: list
     ) -> Iterator[tuple]:
         """Ranges of the starts of unmatched windows that have anchors throughout, and of their possible origins."""
-        reach = self.window + self.seed_words - 1
+        reach = self.seed_words
         size = max(anchored) + reach
         unanchored, matched = np.ones(size, bool), np.zeros(size, bool)
-        unanchored[np.maximum(np.subtract.outer(anchored, np.arange(self.window)), 0)] = False
+        unanchored[anchored] = False
         for start, end in zip(starts, ends):
             matched[start:end] = True
         clear = _none_within(matched, self.min_words)
@@ -207,7 +195,7 @@ def _matches(docs: DataFrame, search: PassageSearch) -> DataFrame:
     matches = pin(_chain_and_align(docs, anchors, search, search.seed_words))
 
     marks = anchors.unionByName(matches.select("doc_id", "start", "end"), True)
-    least_spread = search.min_words - search.seed_words - 2 * (search.window - 1)
+    least_spread = search.min_words - search.seed_words
     marked = (
         marks.groupBy("doc_id")
         .agg(*(F.collect_list(name).alias(name) for name in ("x", "source_id", "y", "start", "end")))
@@ -240,7 +228,6 @@ def _chain_and_align(docs: DataFrame, anchors: DataFrame, search: PassageSearch,
         anchors.where("doc_id != source_id")
         .groupBy("doc_id", "source_id")
         .agg(F.collect_list("x").alias("xs"), F.collect_list("y").alias("ys"))
-        .where(F.array_max("xs") - F.array_min("xs") + seed_words >= search.least_chain_words)
     )
     chains = pin(map_rows(pairs, partial(search.chains, seed_words), _CHAIN))
     # Both sides of every chain fetch their words in one join, so each text is read and coded once.

@@ -2,11 +2,11 @@
 
 import random
 from collections import Counter
-from itertools import pairwise
+from itertools import accumulate, combinations, pairwise, product
 
 from footfall.llm.chaining import collinear_chains
 from footfall.llm.passages import cut_repeated_passages, drop_repeated_passages, repeated_passages
-from tests.llm.support import documents, prose, table, with_clashing_columns, words_of
+from tests.llm.support import documents, edited, prose, table, with_clashing_columns, words_of
 from tests.support import assert_rows
 
 
@@ -31,6 +31,48 @@ def test_a_fuzzy_passage_is_located_in_both_documents(spark):
     assert_rows(repeated_passages(documents(spark, map(" ".join, texts))), [(1, 0, 5, 124, 70, 190, 116)])
 
 
+def best_alignment(words, source):
+    """``(start, end, matched)`` of the best-scoring of all ranges, for a copy that only replaces words."""
+    equal = [0, *accumulate(a == b for a, b in zip(words, source))]
+    ranges = ((start, end, equal[end] - equal[start]) for start, end in combinations(range(len(equal)), 2))
+    return max(ranges, key=lambda found: (3 * found[2] - 2 * (found[1] - found[0]), found[0] - found[1]))
+
+
+def fuzzy_copies(trials):
+    """Passages of 50 to 100 words, made-up copies at 80 to 95% identity, and the range that each repeats."""
+    for size, percent, trial in product((50, 60, 80, 100), (5, 10, 15, 20), range(trials)):
+        name = f"{size} {percent} {trial}"
+        passage = prose(name, size)
+        copy = edited(passage, name, size * percent // 100)
+        start, end, matched = best_alignment(copy, passage)
+        if end - start >= 50 and matched >= 0.8 * (end - start):
+            yield passage, copy, range(start, end)
+
+
+def missed(spark, texts, expected):
+    """The documents in which some of the ``expected`` words are in no passage."""
+    left = {doc_id: set(words) for doc_id, words in expected.items()}
+    for found in repeated_passages(documents(spark, map(" ".join, texts))).collect():
+        assert found.end - found.start >= 50 and found.matched >= 0.8 * (found.end - found.start)
+        left[found.doc_id] -= set(range(found.start, found.end))
+    return [doc_id for doc_id, words in left.items() if words]
+
+
+def test_every_fuzzy_copy_that_brute_force_aligns_is_found(spark):
+    texts, expected = [], {}
+    for n, (passage, copy, words) in enumerate(fuzzy_copies(25)):
+        texts += [prose(f"before {n}", n % 70) + passage, copy + prose(f"after {n}", 30)]
+        expected[len(texts) - 1] = words
+    lost = missed(spark, texts, expected)
+    assert not lost, f"{len(lost)} of {len(expected)}"
+
+
+def test_evenly_spread_edits_do_not_hide_a_passage(spark):
+    passage = prose(0, 54)
+    copy = ["changed" if n % 5 == 4 else word for n, word in enumerate(passage)]
+    assert_rows(repeated_passages(documents(spark, map(" ".join, [passage, copy]))), [(1, 0, 0, 54, 0, 54, 44)])
+
+
 def test_only_long_repeats_go_and_no_long_window_stays_twice(spark):
     popular, short, mosaic, first, second = (prose(n, size) for n, size in enumerate((50, 49, 60, 80, 80)))
     long, period = prose("long", 50_000), prose("period", 7)
