@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from footfall.llm.frames import let
 from footfall.llm.reply_order import depth_first_positions
-from footfall.operators.lookup import group_summary
+from footfall.operators.lookup import group_summary, with_group_summary
 from footfall.operators.ordering import with_total_before
 from footfall.storage.scratch import pin
 
@@ -20,6 +20,7 @@ _CODE_FENCE = r"\n(?= {0,3}```)"
 # How mail programs announce a quotation in English, German, French and Spanish.
 _ATTRIBUTION = r"(?iu)\b(?:wrote|writes|said|schrieb\b.{0,80}|a écrit|escribió) ?:\s*$"
 _SENTENCE_END = r"(?<=[.!?])\s"
+# A shorter passage, such as "Yes.", tells nothing once several earlier messages have written it.
 _LEAST_PASSAGE_CHARS = 8
 
 
@@ -28,6 +29,7 @@ def link_quotations(messages: DataFrame) -> DataFrame:
 
     A message is ``linked`` to the earlier message from which it quotes most at its outermost level, the
     later one on a tie. Any other answers the message before it. ``reply_to`` is that message's turn.
+    A line or sentence of under eight letters and digits counts only if just one earlier message wrote it.
     ``position`` counts from 0 in reply order, where each message is followed by the replies to it.
     ``text`` lacks the quoted lines and the line that announces them; fenced code is never a quotation.
 
@@ -123,7 +125,7 @@ def _passages(lines: Column) -> Column:
         def passages(bodies: Column) -> Column:
             pieces = F.concat(bodies, F.split(F.array_join(bodies, " "), _SENTENCE_END))
             normalised = F.transform(pieces, lambda piece: F.lower(F.regexp_replace(piece, r"[^\p{L}\p{N}]+", "")))
-            telling = F.filter(F.array_distinct(normalised), lambda piece: F.length(piece) >= _LEAST_PASSAGE_CHARS)
+            telling = F.filter(F.array_distinct(normalised), lambda piece: piece != "")
             return F.transform(telling, lambda piece: F.struct(level.alias("level"), piece.alias("passage")))
 
         return let(F.filter(lines, lambda line: line["level"] == level)["body"], passages)
@@ -147,11 +149,14 @@ def _quoted_parents(messages: DataFrame, nodes: DataFrame) -> DataFrame:
         .join(nodes, ["thread", "content"])
         .select("thread", "node", "passages")
     ).select("thread", "node", F.inline("passages"))
-    originals = group_summary(passages.where("level = 0"), "passage", F.min("node").alias("quoted"))
+    written, first = passages.where("level = 0"), F.min("node").alias("quoted")
+    short = with_group_summary(written.where(F.col("chars") < _LEAST_PASSAGE_CHARS), "passage", first)
+    repeats = short.where("node > quoted").selectExpr("passage", "node AS repeated")
+    originals = group_summary(written.unionByName(repeats, True), "passage", first, F.min("repeated").alias("repeated"))
     return (
         passages.where("level > 0")
         .join(originals.hint("merge"), "passage")
-        .where("quoted < node")
+        .where("quoted < node AND (repeated IS NULL OR repeated >= node)")
         .groupBy("thread", "node", "level", "quoted")
         .agg(F.sum("chars").alias("chars"))
         .groupBy("thread", "node")

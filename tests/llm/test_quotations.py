@@ -39,6 +39,23 @@ def test_replies_follow_the_messages_that_they_quote(spark):
     )
 
 
+def test_a_short_quotation_links_while_just_one_earlier_message_wrote_it(spark):
+    # These chat turns are made up for the test.
+    turns = [
+        ("Why not?", None, False),
+        ("好的。", 0, False),
+        ("A stone oven, surely.", 1, False),
+        ("> Why not?\nToo heavy.", 0, True),
+        ("> > A stone oven, surely.\n> 好的。\nAgreed.", 1, True),
+        ("> Why not?\nWhy not!", 0, True),
+        ("Buy the bread instead.", 5, False),
+        ("> Why not?\n>\nWho asked?", 6, False),
+    ]
+    linked = link_quotations(table(spark, SCHEMA, [(1, n, "user", turn[0]) for n, turn in enumerate(turns)]))
+    assert_stays_in_the_jvm(linked)
+    assert_rows(linked.select("turn", "reply_to", "linked"), [(n, *turn[1:]) for n, turn in enumerate(turns)])
+
+
 def test_a_large_thread_is_in_depth_first_order_and_in_bounded_parts(spark, many_tasks):
     rng, size = random.Random(0), 600
     parents = {n: rng.randrange(max(n - 6, 0), n) for n in range(1, size)}
