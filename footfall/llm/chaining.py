@@ -8,6 +8,8 @@ from difflib import SequenceMatcher
 from itertools import pairwise
 from typing import NamedTuple
 
+import numpy as np
+
 Anchor = tuple[int, int]
 
 # An alignment scores one for each matched word and loses this much for each unmatched one.
@@ -110,6 +112,24 @@ def local_matches(runs: Sequence[Match], min_identity: float) -> Iterator[Match]
         first = last + 1
 
 
+def best_extensions(words: np.ndarray, source: np.ndarray, xs: np.ndarray, ys: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The score, start and end in ``words`` of the best local alignment through each anchor, for all at once."""
+    # A cell holds its score in units, plus the words that it spans. The ramp makes skipping source words free.
+    unit = len(words) + 1
+    cost = _MISMATCH_COST * unit
+    ramp = cost * np.arange(len(source) + 1)
+    equal = words[:, None] == source
+    gains = np.stack([equal, equal[::-1, ::-1]], axis=1) * (unit + cost) + 1
+    cells = np.tile(ramp, (unit, 2, 1))
+    for above, row, gain in zip(cells, cells[1:, :, 1:], gains[: max(xs.max(), len(words) - xs.min())]):
+        np.maximum(row, above[:, :-1] + gain, out=row)
+        np.maximum(row, above[:, 1:] + (1 - cost), out=row)
+        np.maximum.accumulate(row, axis=1, out=row)
+    before = cells[xs, 0, ys] - ramp[ys]
+    after = cells[len(words) - xs, 1, len(source) - ys] - ramp[len(source) - ys]
+    return before // unit + after // unit, xs - before % unit, xs + after % unit
+
+
 def _equal_runs(words: list[int], source: list[int]) -> list[tuple[int, int, int]]:
     """``(start, source start, size)`` of common runs, for lists that are aligned at their starts."""
     if words == source:

@@ -2,17 +2,18 @@
 
 1. Every text gives all its short word k-mers as seeds. A join anchors each to the least document
    that holds it, so a passage in n documents costs n matches and never n^2.
-2. The anchors between two documents are chained, and the chains fetch words to be aligned.
-3. A passage can hide from step 1 if each of its seeds first occurs in some other, unrelated document.
-   The few anchored stretches that no match explains, and the places that they are anchored to, are
-   therefore searched again with every window of a whole passage length as a seed.
+2. Long stretches of anchors between two documents are chained, and the chains fetch words to be aligned.
+3. Every anchor that no match explains, even a single one, then meets the earlier holders of its seed in turn,
+   until one matches or none is left. Equal holders count once, a frequent seed's holders are split into
+   tiles, and only those are aligned that share enough word pairs for a match.
 
 After removal, no ``min_words`` consecutive words of the input remain in two documents.
 """
 
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import cached_property, reduce
 from itertools import batched
 
 import numpy as np
@@ -20,7 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.chaining import align, collinear_chains, local_matches, split_at_gaps
+from footfall.llm.anchors import anchored_stretches
+from footfall.llm.chaining import align, best_extensions, collinear_chains, local_matches, split_at_gaps
 from footfall.llm.frames import (
     id_and_text,
     join_sparse,
@@ -30,17 +32,26 @@ from footfall.llm.frames import (
     possibly_among,
     unnested_with_text,
 )
-from footfall.llm.tasks import binaries, map_rows, map_texts
+from footfall.llm.holders import HolderIndex
+from footfall.llm.tasks import binaries, map_groups, map_rows, map_texts
 from footfall.llm.words import hashed_words, run_hashes
 from footfall.operators.lines import with_computed
-from footfall.operators.lookup import group_summary
-from footfall.storage.scratch import pin, pin_and_measure
+from footfall.operators.lookup import with_group_summary
+from footfall.storage.scratch import pin_and_release
 
-_SEEDS = "doc_id long, at array<int>, seed array<long>"
 _CHAIN = "doc_id long, source_id long, xs array<int>, ys array<int>"
 _MATCH = "doc_id long, source_id long, start int, end int, source_start int, source_end int, matched int"
 _CUTS = "doc_id long, cuts array<struct<start: int, end: int>>, removed_words long, source_ids array<long>"
 _SPACE = r"\x20\x09-\x0D"
+# A run of equal words is chained by its two ends and by anchors this far apart between them.
+_ANCHOR_STEP = 16
+# A tile has about this many words of holders, and as many of stretches that are compared with them.
+_TILE_WORDS = 1_000_000
+# The sources are searched in this many passes, so that only part of their tiles is on disk at a time.
+_TILE_PASSES = 2
+_SOURCE_WORDS_AT_ONCE = 1000
+# Aligning up to this many anchors one by one is quicker than scoring them first.
+_FEW_ANCHORS = 4
 
 
 @dataclass(frozen=True)
@@ -60,28 +71,23 @@ class PassageSearch:
         matched = np.ceil(self.min_identity * sizes)
         return int(np.ceil(matched / (sizes - matched + 1)).min())
 
-    def seeds(self, batch: pa.RecordBatch) -> list:
-        """Every seed of a batch of ``(doc_id, text)``."""
-        words = hashed_words(batch["text"])
-        hashes = run_hashes(words.values, self.seed_words)
-        owner = np.repeat(np.arange(len(batch), dtype=np.int32), np.diff(words.bounds))
-        chosen = np.flatnonzero(owner[: len(hashes)] == owner[self.seed_words - 1 :])
-        at = (chosen - words.bounds[owner[chosen]]).astype(np.int32)
-        by_text = partial(pa.ListArray.from_arrays, np.searchsorted(chosen, words.bounds).astype(np.int32))
-        return [batch["doc_id"], by_text(at), by_text(hashes[chosen].view(np.int64))]
-
-    def chains(self, seed_words: int, doc_id: int, source_id: int, xs: list, ys: list) -> Iterator[tuple]:
-        """The chains between two documents.
+    def chains(self, doc_id: int, source_id: int, xs: list, ys: list, sizes: list) -> Iterator[tuple]:
+        """The chains among the runs of equal words between two documents.
 
         Periodic text gives a chain for every period. So of the chains whose anchors better ones cover,
         only those are used that reach furthest beyond them.
         """
+        anchors = [
+            (x + step, y + step)
+            for x, y, size in zip(xs, ys, sizes)
+            for step in (*range(0, size - self.seed_words, _ANCHOR_STEP), size - self.seed_words)
+        ]
         parts = [
-            (part, part[0][0], part[-1][0] + seed_words)
-            for chain in collinear_chains(list(zip(xs, ys)), reward=2 * self.min_words)
+            (part, part[0][0], part[-1][0] + self.seed_words)
+            for chain in collinear_chains(anchors, reward=2 * self.min_words)
             for part in split_at_gaps(chain, 2 * self.min_words)
         ]
-        covered = bytearray(max(xs) + seed_words)
+        covered = bytearray(xs[-1] + sizes[-1])
         for by_reach, ordered in enumerate([parts, sorted(parts, key=lambda entry: -entry[2])]):
             for part, start, end in ordered:
                 if not (covered[end - 1] if by_reach else all(covered[x] for x, _ in part)):
@@ -94,33 +100,99 @@ class PassageSearch:
         """Align a chain. Both texts' words are given from ``min_words`` before its first anchor."""
         x0, y0 = max(xs[0] - self.min_words, 0), max(ys[0] - self.min_words, 0)
         chain = [(x - x0, y - y0) for x, y in zip(xs, ys)]
-        runs = list(align(_word_codes(words).tolist(), _word_codes(source).tolist(), chain))
-        for start, end, source_start, source_end, matched in local_matches(runs, self.min_identity):
-            if end - start >= self.min_words:
-                yield doc_id, source_id, x0 + start, x0 + end, y0 + source_start, y0 + source_end, matched
+        for found in self._aligned(_word_codes(words), _word_codes(source), chain, x0, y0):
+            yield doc_id, source_id, *found
+
+    def tile_matches(self, rows: list[tuple]) -> Iterator[list]:
+        """The columns of the matches between a tile's unexplained runs and its holders."""
+        origins = {}
+        for doc_id, offset, coded, holds, *_ in sorted(rows, key=lambda row: row[:2]):
+            if holds:
+                origins.setdefault(coded, (doc_id, offset, coded))
+        holders = list(origins.values())
+        index = HolderIndex(list(origins), self.seed_words, self.min_words, int(self.min_identity * self.min_words))
+        found = [
+            match
+            for doc_id, offset, coded, _, runs, cuts in rows
+            if runs
+            for match in self._among_holders(index, holders, doc_id, offset, _word_codes(coded), runs, cuts)
+        ]
+        if found:
+            yield [list(column) for column in zip(*found)]
 
-    def unexplained(
-        self, doc_id: int, anchored: list, sources: list, ys: list, starts: list, ends: list
+    def _among_holders(
+        self, index: HolderIndex, holders: list, doc_id: int, offset: int, words: np.ndarray, runs: list, cuts: list
+    ) -> Iterator[tuple]:
+        """Align each seed of ``runs`` with its earlier holders until ``cuts`` or new matches cover it."""
+        width, reach, earlier = self.seed_words, 2 * self.min_words, bisect_left(holders, (doc_id,))
+        covered, spans = bytearray(len(words)), []
+        for start, end in cuts:
+            start, end = max(start - offset, 0), min(end - offset, len(words))
+            covered[start:end] = b"\1" * (end - start)
+        for start, end in runs:
+            first = spans.pop()[0] if spans and spans[-1][1] == start - offset else start - offset
+            spans.append((first, end - offset - width + 1))
+        for first, end in ((at, min(at + reach, stop)) for start, stop in spans for at in range(start, stop, reach)):
+            low, goal = max(first - reach, 0), slice(first, end + width - 1)
+            if 0 not in covered[goal]:
+                continue
+            for number, xs, ys in index.candidates(words[low : end + reach], first - low, end - low, earlier):
+                source_id, y0, source = holders[number]
+                for start, stop, y, y_end, matched in self._covering(words, _word_codes(source), low + xs, ys, covered):
+                    yield doc_id, source_id, offset + start, offset + stop, y0 + y, y0 + y_end, matched
+                if 0 not in covered[goal]:
+                    break
+
+    def _covering(
+        self, words: np.ndarray, source: np.ndarray, xs: np.ndarray, places: np.ndarray, covered: bytearray
+    ) -> Iterator[tuple]:
+        """The matches through uncovered seeds ``xs`` and equal ones at the source's ``places``, marked as covered."""
+        width, reach, marks = self.seed_words, 2 * self.min_words, np.frombuffer(covered, bool)
+        for block in np.unique(places // _SOURCE_WORDS_AT_ONCE):
+            xs = xs[~marks[xs[:, None] + np.arange(width)].all(axis=1)]
+            if not len(xs):
+                return
+            ys = places[places // _SOURCE_WORDS_AT_ONCE == block]
+            x0, y0 = max(int(xs[0]) - reach, 0), max(int(ys[0]) - reach, 0)
+            own, other = words[x0 : xs[-1] + reach], source[y0 : ys[-1] + reach]
+            equal = run_hashes(own, width)[xs - x0, None] == run_hashes(other, width)[ys - y0]
+            # One anchor stands for a whole run of equal seeds.
+            equal[1:, 1:] &= ~(equal[:-1, :-1] & (np.diff(xs) == 1)[:, None] & (np.diff(ys) == 1))
+            i, j = np.nonzero(equal)
+            for anchor in self._best_first(own, other, xs[i] - x0, ys[j] - y0, marks[x0 : x0 + len(own)]):
+                for found in self._aligned(own, other, [anchor], x0, y0):
+                    marks[found[0] : found[1]] = True
+                    yield found
+
+    def _best_first(
+        self, words: np.ndarray, source: np.ndarray, xs: np.ndarray, ys: np.ndarray, covered: np.ndarray
     ) -> Iterator[tuple]:
-        """Ranges of the starts of unmatched windows that have anchors throughout, and of their possible origins."""
-        reach = self.seed_words
-        size = max(anchored) + reach
-        unanchored, matched = np.ones(size, bool), np.zeros(size, bool)
-        unanchored[anchored] = False
-        for start, end in zip(starts, ends):
-            matched[start:end] = True
-        clear = _none_within(matched, self.min_words)
-        clear &= _none_within(unanchored, self.min_words - reach + 1)[: len(clear)]
-        for first, end in batched(_edges(clear).tolist(), 2):
-            yield doc_id, [first, end]
-        for x, source_id, y in zip(anchored, sources, ys) if clear.any() else ():
-            if clear[max(x - self.min_words + self.seed_words, 0) : x + 1].any():
-                yield source_id, [max(y - self.min_words + self.seed_words, 0), y + 1]
-
-    def long_seeds(self, doc_id: int, ranges: list, text: str) -> Iterator[tuple]:
-        hashes = run_hashes(hashed_words(pa.array([text])).values, self.min_words).view(np.int64)
-        starts = sorted({start for first, end in ranges for start in range(first, min(end, len(hashes)))})
-        yield doc_id, starts, hashes[starts]
+        """The anchors to align, while the caller marks what is ``covered``.
+
+        Periodic text has an anchor for every shift. So many anchors are scored together, and each is used
+        only if its best alignment has a passage's length and reaches words that are not yet covered.
+        """
+        if len(xs) <= _FEW_ANCHORS:
+            yield from zip(xs.tolist(), ys.tolist())
+            return
+        scores, starts, ends = best_extensions(words, source, xs, ys)
+        left = np.flatnonzero(ends - starts >= self.min_words)
+        while True:
+            uncovered = np.append(0, np.cumsum(~covered))
+            gains = uncovered[ends] - uncovered[starts]
+            left = left[gains[left] > 0]
+            if not len(left):
+                return
+            best = left[np.argmax((gains + scores)[left])]
+            left = left[left != best]
+            yield int(xs[best]), int(ys[best])
+
+    def _aligned(self, words: np.ndarray, source: np.ndarray, chain: list, x0: int, y0: int) -> Iterator[tuple]:
+        """The passages along a chain, for words that start at ``x0`` and ``y0`` of their texts."""
+        runs = list(align(words.tolist(), source.tolist(), chain))
+        for start, end, source_start, source_end, matched in local_matches(runs, self.min_identity):
+            if end - start >= self.min_words:
+                yield x0 + start, x0 + end, y0 + source_start, y0 + source_end, matched
 
 
 def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
@@ -191,50 +263,82 @@ def _without_words(text: Column, cuts: Column) -> Column:
 
 def _matches(docs: DataFrame, search: PassageSearch) -> DataFrame:
     docs = docs.where("doc_id IS NOT NULL")
-    anchors = pin(_anchors(map_texts(docs, search.seeds, _SEEDS)))
-    matches = pin(_chain_and_align(docs, anchors, search, search.seed_words))
+    stretches = pin_and_release(anchored_stretches(docs, search.seed_words, 2 * search.min_words))
+    start, end = _stretch_bounds()
+    long = stretches.where("doc_id != source_id").where(end - start >= search.min_words)
+    matches = pin_and_release(_align(docs, pin_and_release(map_rows(long, search.chains, _CHAIN)), search))
+
+    parts = []
+    for part in range(_TILE_PASSES):
+        tiles = _tiles(docs, stretches.where(f"pmod(xxhash64(source_id), {_TILE_PASSES}) = {part}"), matches, search)
+        parts.append(pin_and_release(map_groups(tiles, ["source_id", "row", "column"], search.tile_matches, _MATCH)))
+    further = reduce(lambda first, second: first.union(second), parts)
+    # A tile has only the words near a stretch, and a match may go on beyond them.
+    ends = further.selectExpr(
+        "doc_id", "source_id", "array(start, end - 1) AS xs", "array(source_start, source_end - 1) AS ys"
+    )
+    found = further.union(_align(docs, ends, search))
+    found = found.groupBy("doc_id").agg(F.collect_set(F.array(*found.columns[1:])).alias("matches"))
+    return matches.union(map_rows(found, _longest_matches, _MATCH))
+
 
-    marks = anchors.unionByName(matches.select("doc_id", "start", "end"), True)
-    least_spread = search.min_words - search.seed_words
+def _stretch_bounds() -> tuple[Column, Column]:
+    return F.element_at("xs", 1), F.element_at("xs", -1) + F.element_at("sizes", -1)
+
+
+def _tiles(docs: DataFrame, stretches: DataFrame, matches: DataFrame, search: PassageSearch) -> DataFrame:
+    """Stretches with the words around them, dealt so that each unexplained one meets all others of its source.
+
+    They include every holder of its seeds. A source's tiles form a grid, in which a stretch is a holder
+    throughout one column and brings its unexplained ``runs`` to one whole row.
+    """
+    start, end = _stretch_bounds()
+    cuts = matches.groupBy("doc_id").agg(F.collect_set(F.array("start", "end")).alias("cuts"))
+    near = F.filter(F.coalesce("cuts", F.array()), lambda cut: (cut[0] < end) & (cut[1] > start))
+    runs = F.zip_with("xs", "sizes", lambda x, size: F.array(x, x + size))
+    unexplained = let(
+        F.col("cuts"),
+        lambda found: F.filter(runs, lambda run: ~F.exists(found, lambda cut: (cut[0] <= run[0]) & (cut[1] >= run[1]))),
+    )
+    offset = F.greatest(start - search.min_words, F.lit(0))
     marked = (
-        marks.groupBy("doc_id")
-        .agg(*(F.collect_list(name).alias(name) for name in ("x", "source_id", "y", "start", "end")))
-        .where(F.array_max("x") - F.array_min("x") >= least_spread)
+        stretches.join(cuts.hint("merge"), "doc_id", "left")
+        .withColumns({"cuts": near, "offset": offset, "size": end + search.min_words - offset})
+        .withColumn("runs", F.when(F.col("doc_id") != F.col("source_id"), unexplained).otherwise(F.array()))
+        .drop("xs", "ys", "sizes")
     )
-    windows = map_rows(marked, search.unexplained, "doc_id long, starts array<int>")
-    windows = windows.groupBy("doc_id").agg(F.collect_set("starts").alias("ranges"))
-    doubtful = pin(join_sparse(docs, windows, ["doc_id"]))
-    seeds = map_rows(doubtful.select("doc_id", "ranges", "text"), search.long_seeds, _SEEDS)
-    anchors, seen = pin_and_measure(_anchors(seeds), anchors=F.expr("count_if(doc_id != source_id)"))
-    if not seen["anchors"]:
-        return matches
-    return matches.union(_chain_and_align(doubtful.drop("ranges"), anchors, search, search.min_words))
-
-
-def _anchors(seeds: DataFrame) -> DataFrame:
-    """``(doc_id, x, source_id, y)``: each later place of a shared seed against its very first one."""
-    seeds = pin(seeds).select("doc_id", F.inline(F.arrays_zip("at", "seed")))
-    first, last = F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last")
-    shared = group_summary(seeds, "seed", first, last).where("first.doc_id < last").drop("last")
+    asks = F.size("runs") > 0
+    rows, columns = (F.ceil(F.sum(size) / _TILE_WORDS) for size in (F.when(asks, F.col("size")), "size"))
+    gridded = with_group_summary(marked, "source_id", rows.alias("rows"), columns.alias("columns")).where("rows > 0")
+    row, column = (F.pmod(F.xxhash64("doc_id", "offset"), F.col(count)) for count in ("rows", "columns"))
+    down = F.transform(F.sequence(F.lit(0), F.col("rows") - 1), lambda other: F.array(other, column))
+    across = F.transform(F.sequence(F.lit(0), F.col("columns") - 1), lambda other: F.array(row, other))
+    coded = map_texts(possibly_among(docs, stretches, "doc_id"), _coded_words, "doc_id long, coded binary")
     return (
-        seeds.join(shared.hint("merge"), "seed")
-        .where("doc_id > first.doc_id OR at > first.at")
-        .selectExpr("doc_id", "at AS x", "first.doc_id AS source_id", "first.at AS y")
+        gridded.join(coded.hint("merge"), "doc_id")
+        .withColumn("coded", F.col("coded").substr(4 * F.col("offset") + 1, 4 * F.col("size")))
+        .withColumn("tile", F.explode(F.when(asks, F.array_union(down, across)).otherwise(down)))
+        .withColumns({"row": F.col("tile")[0], "column": F.col("tile")[1]})
+        .withColumns({"holds": F.col("column") == column, "runs": F.when(F.col("row") == row, F.col("runs"))})
+        .select("source_id", "row", "column", "doc_id", "offset", "coded", "holds", "runs", "cuts")
     )
 
 
-def _chain_and_align(docs: DataFrame, anchors: DataFrame, search: PassageSearch, seed_words: int) -> DataFrame:
-    pairs = (
-        anchors.where("doc_id != source_id")
-        .groupBy("doc_id", "source_id")
-        .agg(F.collect_list("x").alias("xs"), F.collect_list("y").alias("ys"))
-    )
-    chains = pin(map_rows(pairs, partial(search.chains, seed_words), _CHAIN))
+def _longest_matches(doc_id: int, matches: list) -> Iterator[tuple]:
+    """A document's matches, less those whose words longer ones or equal ones with a lesser source cover."""
+    covered = np.zeros(max(match[2] for match in matches), bool)
+    for source_id, start, end, *rest in sorted(matches, key=lambda match: (match[1] - match[2], match)):
+        if not covered[start:end].all():
+            covered[start:end] = True
+            yield doc_id, source_id, start, end, *rest
+
+
+def _align(docs: DataFrame, chains: DataFrame, search: PassageSearch) -> DataFrame:
     # Both sides of every chain fetch their words in one join, so each text is read and coded once.
     sides = chains.selectExpr("*", "stack(2, doc_id, xs, source_id, ys) AS (id, places)")
     needed = possibly_among(docs, sides.selectExpr("id AS doc_id"), "doc_id")
     start = F.greatest(F.array_min("places") - search.min_words, F.lit(0))
-    end = F.array_max("places") + seed_words + search.min_words
+    end = F.array_max("places") + search.seed_words + search.min_words
     with_words = (
         sides.join(map_texts(needed, _coded_words, "id long, coded binary").hint("merge"), "id")
         .withColumn("coded", F.col("coded").substr(4 * start + 1, 4 * (end - start)))
@@ -254,12 +358,14 @@ def _word_codes(coded: bytes) -> np.ndarray:
     return np.frombuffer(coded, np.uint32)
 
 
+def _places(seed: bytes, coded: bytes) -> Iterator[int]:
+    """The words at which the codes of ``seed`` start in ``coded``."""
+    at = -1
+    while (at := coded.find(seed, at + 1)) >= 0:
+        if at % 4 == 0:
+            yield at // 4
+
+
 def _edges(flags: np.ndarray) -> np.ndarray:
     """The start and the end of each run of true values, in turn."""
     return np.flatnonzero(np.diff(flags, prepend=False, append=False))
-
-
-def _none_within(flags: np.ndarray, width: int) -> np.ndarray:
-    """For each window of ``width`` flags, whether all are false."""
-    total = np.concatenate([[0], np.cumsum(flags)])
-    return total[width:] == total[:-width]

@@ -5,7 +5,7 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from importlib.resources import files
 from importlib.resources.abc import Traversable
-from itertools import batched, pairwise
+from itertools import batched, groupby, pairwise
 from threading import Lock
 from weakref import WeakSet
 
@@ -60,6 +60,20 @@ def map_rows(rows: DataFrame, function: Callable[..., Iterable[tuple]], schema:
     return map_partitions(rows, run, schema)
 
 
+def map_groups(
+    rows: DataFrame, keys: list[str], function: Callable[[list[tuple]], Iterable[list]], schema: str
+) -> DataFrame:
+    """Call ``function`` with the other values of all rows that share ``keys``; it yields lists of columns."""
+    width = len(keys)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for _, group in groupby(_python_rows(batches), lambda row: row[:width]):
+            yield from function([row[width:] for row in group])
+
+    keys_first = rows.select(*keys, *rows.drop(*keys).columns)
+    return map_partitions(keys_first.repartition(*keys).sortWithinPartitions(*keys), run, schema)
+
+
 def bytes_and_offsets(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of non-null strings or binaries end to end, and the bounds of each value in them."""
     values = values.cast(pa.large_binary())

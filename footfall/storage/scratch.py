@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from footfall.storage.paths import SharedPath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,6 +38,18 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def pin_and_release(rows: DataFrame) -> DataFrame:
+    """Like :func:`pin`, and Spark frees this pass's shuffles at once instead of at some later garbage collection."""
+    conf = rows.sparkSession.conf
+    before = conf.get(_SHUFFLE_CLEANUP_SETTING)
+    conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        # Spark reads the setting when it makes a DataFrame.
+        return pin(rows.select("*"))
+    finally:
+        conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
 def pin_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`pin`, also returning the named aggregates from the same pass."""
     observed, observation = observe(rows, **measures)

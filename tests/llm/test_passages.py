@@ -4,6 +4,8 @@ import random
 from collections import Counter
 from itertools import accumulate, combinations, pairwise, product
 
+import pytest
+
 from footfall.llm.chaining import collinear_chains
 from footfall.llm.passages import cut_repeated_passages, drop_repeated_passages, repeated_passages
 from tests.llm.support import documents, edited, prose, table, with_clashing_columns, words_of
@@ -73,6 +75,31 @@ def test_evenly_spread_edits_do_not_hide_a_passage(spark):
     assert_rows(repeated_passages(documents(spark, map(" ".join, [passage, copy]))), [(1, 0, 0, 54, 0, 54, 44)])
 
 
+def test_a_fuzzy_copy_is_found_when_a_third_document_first_held_part_of_it(spark):
+    passage = prose(0, 60)
+    texts = [passage[:45], passage, [*passage[:30], "changed", *passage[31:]]]
+    assert_rows(repeated_passages(documents(spark, map(" ".join, texts))), [(2, 1, 0, 60, 0, 60, 59)])
+
+
+@pytest.mark.parametrize("tile_words", [1_000_000, 300])
+def test_fuzzy_copies_are_found_behind_many_earlier_holders_of_every_seed(spark, monkeypatch, tile_words):
+    monkeypatch.setattr("footfall.llm.passages._TILE_WORDS", tile_words, raising=False)
+    texts, expected = [], {}
+    for n, (passage, copy, words) in enumerate(fuzzy_copies(4)):
+        for holder, start in product(range(12), range(0, len(passage) - 10, 20)):
+            texts.append(passage[start : start + 30] + prose(f"holder {n} {holder} {start}", 40))
+        texts += [prose(f"before {n}", n) + passage, copy + prose(f"after {n}", 30)]
+        expected[len(texts) - 1] = words
+    lost = missed(spark, texts, expected)
+    assert not lost, f"{len(lost)} of {len(expected)}"
+
+
+def test_a_fuzzy_run_of_one_word_is_found_behind_shorter_runs(spark):
+    texts = [prose(n, 20) + ["same"] * n for n in range(4, 40)]
+    texts += [["same"] * 70, (["same"] * 19 + ["changed"]) * 12 + ["same"] * 19]
+    assert not missed(spark, texts, {len(texts) - 1: range(259)})
+
+
 def test_only_long_repeats_go_and_no_long_window_stays_twice(spark):
     popular, short, mosaic, first, second = (prose(n, size) for n, size in enumerate((50, 49, 60, 80, 80)))
     long, period = prose("long", 50_000), prose("period", 7)
