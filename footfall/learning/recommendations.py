@@ -1,15 +1,13 @@
 """Recommending threads from a factor model of who reads what."""
 
-from functools import reduce
-
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.concurrency import side_by_side
+from footfall.learning.scoring import best_new_items
 from footfall.operators.lookup import Lookup, with_group_summary
 from footfall.operators.ordering import with_total_before
-from footfall.operators.ranking import top_k
 from footfall.operators.requests import thread_reads
 from footfall.storage.scratch import pin, pin_and_measure
 
@@ -21,7 +19,7 @@ def recommend_threads(
 ) -> DataFrame:
     """``k`` unread threads, ranked from 1, for each client that has read three or more.
 
-    Implicit-feedback ALS learns from every pair of a client and a thread, and every thread is scored, so
+    Implicit-feedback ALS learns from every pair of a client and a thread, and every thread competes, so
     a list is short only if fewer unread threads exist. With ``hold_out_latest``, each such client's newest
     thread is hidden from the model, so that the lists can be tested against it.
     """
@@ -32,22 +30,14 @@ def recommend_threads(
         lambda: _numbered(pairs.selectExpr("thread_id AS thread"), "item"),
     )
     pairs = items.join(users.join(pairs, F.expr("client = reader")), F.expr("thread_id = thread"))
-    # Among a reader's best n + k threads, k must be unread. Readers are served in tiers by n.
-    pairs, seen = pin_and_measure(
-        pairs.withColumn("tier", F.expr("int(power(32, ceil(log(32, known + 1))))")),
-        tiers=F.expr("collect_set(IF(regular, tier, NULL))"),
-    )
-    if not seen["tiers"]:
+    pairs, seen = pin_and_measure(pairs, regular=F.count_if("regular"))
+    if not seen["regular"]:
         return pairs.limit(0).selectExpr("client", "0L AS rank_no", "thread_id")
 
     model = _fit(pairs, factors, iterations)
-    regulars = pairs.where("regular")
-    lists = [
-        model.recommendForUserSubset(regulars.where(F.col("tier") == tier), tier + k) for tier in seen["tiers"]
-    ]
-    scored = reduce(DataFrame.union, lists).select("user", F.inline("recommendations"))
-    unread = scored.join(regulars, ["user", "item"], "left_anti")
-    best = pin(top_k(unread, k, [F.desc("rating"), "item"], ["user"]))
+    read = pairs.where("regular").select("user", "item")
+    readers = model.userFactors.toDF("user", "features").join(read.select("user").distinct().hint("merge"), "user")
+    best = best_new_items(readers, model.itemFactors.toDF("item", "features"), read, k)
     best = best.withColumnsRenamed({"user": "for_user", "item": "best_item"})
     named = items.join(users.join(best, F.expr("for_user = `user`")), F.expr("best_item = item"))
     return named.selectExpr("reader AS client", "rank_no", "thread AS thread_id")

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from footfall.learning import scoring
 from footfall.learning.abuse import abuse_scores, anomaly_scores
 from footfall.learning.forecast import backtest_last_week
 from footfall.learning.recommendations import recommend_threads
@@ -14,7 +15,7 @@ from footfall.learning.segments import visitor_segments
 from footfall.plans import learning as queries
 from footfall.plans import sql
 from footfall.plans.data_set import DataSet
-from tests.support import assert_rows, at, duck, request, requests, rows_of, thread
+from tests.support import assert_rows, at, duck, frame, request, requests, rows_of, thread
 
 LABELS = "SELECT ip, arg_max(abusive, (reviewed_at, verdict_id)) FROM ip_verdicts GROUP BY ip"
 
@@ -136,6 +137,31 @@ def test_threads_read_far_apart_are_still_related(spark):
     assert_rows(best, [(f"newcomer_{club}", 1, 200 + club) for club in range(3)])
 
 
+def test_best_items_equal_brute_force_and_short_ones_are_scored_for_few_users(spark, monkeypatch):
+    rng = np.random.default_rng(0)
+    items = (rng.normal(size=(100, 4)) / np.arange(1, 101)[:, None] ** 2).astype(np.float32).repeat(2, axis=0)[::-1]
+    users = np.vstack([np.zeros(4), rng.normal(size=(39, 4))]).astype(np.float32)
+    known = {(1, item) for item in range(2, 200)} | {(user, 199 - user % 7) for user in range(40)}
+    scored, pairs = scoring._scored, []
+
+    def counted(some_users, user_count, band, item_count, *rest):
+        pairs.append(user_count * item_count)
+        return scored(some_users, user_count, band, item_count, *rest)
+
+    for name, value in {"_scored": counted, "_FIRST_BAND": 32, "_TILE_USERS": 16, "_TILE_ITEMS": 40}.items():
+        monkeypatch.setattr(scoring, name, value)
+    found = scoring.best_new_items(
+        spark.createDataFrame(list(enumerate(users.tolist())), "user int, features array<float>"),
+        spark.createDataFrame(list(enumerate(items.tolist())), "item int, features array<float>"),
+        frame(spark, "user int, item int", sorted(known)),
+        k=3,
+    )
+    ranked = np.argsort(-(users.astype(float) @ items.T.astype(float)).astype(np.float32), kind="stable").tolist()
+    new = [[item for item in order if (user, item) not in known][:3] for user, order in enumerate(ranked)]
+    assert_rows(found, [(user, item, rank) for user, best in enumerate(new) for rank, item in enumerate(best, 1)])
+    assert sum(pairs) < len(users) * len(items) / 3
+
+
 def test_the_forecast_learns_from_history_of_any_age(spark):
     hours = [-(10**6), 5, 120 * 168]
     week = rows_of(backtest_last_week(requests(spark, [request(hour * 3600) for hour in hours])))
