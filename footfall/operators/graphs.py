@@ -9,7 +9,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.lookup import fits_broadcast, group_summary, row_bytes, sized, with_group_summary
+from footfall.operators.lookup import sized, with_group_summary
 from footfall.storage.scratch import pin, pin_and_measure, scratch_folder, write_and_measure, write_aside
 
 _LEVELS_PER_MERGE = 8
@@ -44,31 +44,28 @@ def shortest_paths(edges: DataFrame, root: str) -> DataFrame:
     """``(node, depth, parent)`` for every node that can be reached from ``root``, however far.
 
     ``parent`` is the least node one step nearer that links to it. The search is breadth-first, and
-    each pass saves only the edges that lead to new nodes.
+    each pass saves one row for each new node. The nodes grow with the graph, so they are never broadcast.
     """
-    edges = pin(edges.select("src", "dst").distinct())
-    start = F.lit(None).cast("string").alias("src"), F.lit(root).alias("dst"), F.col("id").alias("depth")
-    taken = latest = pin(edges.sparkSession.range(1, numPartitions=1).select(*start))
-    taken_bytes = latest_bytes = len(root)
-    size = F.sum(row_bytes(edges.select("dst")))
+    edges = pin(edges.selectExpr("src AS parent", "dst AS node").distinct())
+    start = F.lit(root).alias("node"), F.col("id").alias("depth"), F.lit(None).cast("string").alias("parent")
+    reached = latest = pin(edges.sparkSession.range(1, numPartitions=1).select(*start))
     for depth in count(1):
-        leaving = edges.join(_targets(latest, latest_bytes).toDF("src"), "src", "left_semi")
-        onward = leaving.join(_targets(taken, taken_bytes), "dst", "left_anti")
-        latest, seen = pin_and_measure(onward.selectExpr("src", "dst", f"{depth}L AS depth"), size=size)
-        if not seen["size"]:
-            break
-        latest_bytes, taken_bytes = seen["size"], taken_bytes + seen["size"]
-        taken = taken.union(latest)
+        leaving = edges.join(latest.selectExpr("node AS parent").hint("merge"), "parent", "left_semi")
+        offered = leaving.groupBy("node").agg(F.min("parent").alias("parent"))
+        onward = _unreached(offered, reached).selectExpr("node", f"{depth}L AS depth", "parent")
+        latest, seen = pin_and_measure(onward, nodes=F.count("*"))
+        if not seen["nodes"]:
+            return reached
+        reached = reached.union(latest)
         if depth % _LEVELS_PER_MERGE == 0:
-            taken = pin(taken.hint("rebalance"))
-    return taken.groupBy(F.col("dst").alias("node"), "depth").agg(F.min("src").alias("parent"))
+            reached = pin(reached.hint("rebalance"))
+        # Edges into reached nodes go whenever the depth doubles, so the many deep passes shuffle few edges.
+        if depth.bit_count() == 1:
+            edges = pin(_unreached(edges, reached))
 
 
-def _targets(edges: DataFrame, size_bytes: int) -> DataFrame:
-    """The ``dst`` of ``edges`` as a join side: broadcast as it is, or made distinct to be shuffled."""
-    if fits_broadcast(edges.sparkSession, size_bytes):
-        return F.broadcast(edges.select("dst"))
-    return group_summary(edges, "dst").hint("merge")
+def _unreached(rows: DataFrame, reached: DataFrame) -> DataFrame:
+    return rows.join(reached.select("node").hint("merge"), "node", "left_anti")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -68,6 +68,21 @@ def test_shortest_paths_take_the_least_parent(spark, join_mode):
     assert_rows(found, expected)
 
 
+def test_shortest_paths_send_no_nodes_through_the_driver(spark, monkeypatch):
+    kind, plans = type(spark.range(0)), []
+    checkpoint = kind.checkpoint
+
+    def recorded(rows):
+        saved = checkpoint(rows)
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return saved
+
+    monkeypatch.setattr(kind, "checkpoint", recorded)
+    found = shortest_paths(frame(spark, "src string, dst string", ["/a", "/b", "ac", "bc", "c/"]), "/")
+    assert_rows(found, [("/", 0, None), ("a", 1, "/"), ("b", 1, "/"), ("c", 2, "a")])
+    assert plans and not any("BroadcastExchange" in plan for plan in plans)
+
+
 def test_components_of_a_long_chain_a_hub_and_loners(spark, many_tasks):
     rng = random.Random(5)
     edges = list(pairwise(rng.sample(range(200), 200)))
