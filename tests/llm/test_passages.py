@@ -2,12 +2,18 @@
 
 import random
 from collections import Counter
+from difflib import SequenceMatcher
 from itertools import accumulate, combinations, pairwise, product
 
+import numpy as np
 import pytest
 
-from footfall.llm.chaining import collinear_chains
+from footfall.llm import passages
+from footfall.llm.chaining import align, collinear_chains
+from footfall.llm.holders import HolderIndex
 from footfall.llm.passages import cut_repeated_passages, drop_repeated_passages, repeated_passages
+from footfall.llm.screening import may_match
+from footfall.llm.words import Words
 from tests.llm.support import documents, edited, prose, table, with_clashing_columns, words_of
 from tests.support import assert_rows
 
@@ -94,6 +100,49 @@ def test_fuzzy_copies_are_found_behind_many_earlier_holders_of_every_seed(spark,
     assert not lost, f"{len(lost)} of {len(expected)}"
 
 
+def test_tiles_that_outgrow_the_text_are_searched_in_passes_smaller_than_it(spark, monkeypatch):
+    rng, phrases, passage = random.Random(2), [prose(f"phrase {n}", 4) for n in range(1500)], prose(0, 60)
+    texts = [[word for phrase in rng.sample(phrases, 25) for word in phrase] for _ in range(150)]
+    texts = list(map(" ".join, [*texts, passage[:45], passage, [*passage[:30], "changed", *passage[31:]]]))
+    texts += [" ".join(prose(f"alone {n}", 300)) for n in range(85)]
+    make_tiles, shuffled = passages._tiles, []
+
+    def measured(*arguments):
+        tiles = make_tiles(*arguments)
+        shuffled.append(tiles.selectExpr("sum(length(coded))").first()[0])
+        return tiles
+
+    monkeypatch.setattr(passages, "_tiles", measured)
+    monkeypatch.setattr(passages, "_LEAST_PASS_BYTES", 1, raising=False)
+    monkeypatch.setattr("footfall.llm.anchors._BUCKET_BYTES", 100_000)
+    assert_rows(repeated_passages(documents(spark, texts)), [(152, 151, 0, 60, 0, 60, 59)])
+    assert max(shuffled) < sum(map(len, texts)) < sum(shuffled) / 2
+
+
+def test_screening_drops_chance_seeds_and_keeps_every_fuzzy_copy():
+    texts, tiles, codes = [], [], {}
+    for n, (passage, copy, _) in enumerate(fuzzy_copies(10)):
+        texts += [passage, prose(f"left {n}", 50) + passage[10 : 14 + n % 25] + prose(f"right {n}", 50), copy]
+        tiles += [n // 5] * 3
+    values = np.array([codes.setdefault(word, len(codes)) for text in texts for word in text], np.uint32)
+    words, every = Words(values, np.cumsum([0, *map(len, texts)])), np.ones(len(texts), bool)
+    assert may_match(words, np.array(tiles), every, every, 4, 50).tolist() == [False, False, True] * (len(texts) // 3)
+
+
+def test_runs_of_one_word_that_lie_too_far_apart_have_no_candidate():
+    index = HolderIndex([np.full(90, 1, np.uint32).tobytes()], 4, 50, 0.8)
+    near, far = (np.array([1, 2, 1], np.uint32).repeat([31, gap, 31]) for gap in (5, 31))
+    assert [len(list(index.candidates(words, 0, 28, 1))) for words in (near, far)] == [1, 0]
+
+
+def test_alignment_takes_the_same_runs_as_the_standard_library():
+    rng = random.Random(3)
+    for n in range(500):
+        words, source = ([first, *rng.choices(range(2 + n % 20), k=rng.randrange(40))] for first in (-1, -2))
+        expected = SequenceMatcher(None, words, source, autojunk=False).get_matching_blocks()[:-1]
+        assert [(run.start, run.source_start, run.matched) for run in align(words, source, [(0, 0)])] == expected
+
+
 def test_a_fuzzy_run_of_one_word_is_found_behind_shorter_runs(spark):
     texts = [prose(n, 20) + ["same"] * n for n in range(4, 40)]
     texts += [["same"] * 70, (["same"] * 19 + ["changed"]) * 12 + ["same"] * 19]
