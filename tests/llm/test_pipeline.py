@@ -10,6 +10,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from footfall.llm import queries
+from footfall.storage.paths import SharedPath
 from tests.llm.support import edited, prose, table, vocabulary_file, with_clashing_columns
 from tests.support import assert_rows
 
@@ -49,6 +50,21 @@ def test_an_empty_corpus_passes_through_every_stage(spark, data_set):
     assert_rows(corpus_pipeline.run(spark, data_set([])), [])
 
 
+def test_a_stage_result_is_removed_once_the_next_is_written(spark, data_set, monkeypatch):
+    inputs, present = [], []
+
+    def stage(spark, docs, sf_dir):
+        inputs.append(SharedPath(spark, docs.inputFiles()[0]))
+        present.append([path.exists() for path in inputs])
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, stage) for name in "abc"])
+    result = corpus_pipeline.run(spark, data_set([(1, "text")]))
+    assert present[-1] == [True, False, True]
+    assert [path.exists() for path in inputs] == [True, False, False]
+    assert_rows(result.select("doc_id", "text"), [(1, "text")])
+
+
 def test_digest_columns(spark, data_set):
     def digest(text):
         return sha256(text.encode()).hexdigest()
